@@ -1,0 +1,219 @@
+"""What a task does with the ZIP archives that Spark hands it.
+
+Each function maps Arrow batches of archives to Arrow batches of results, and streams members in
+blocks, so memory doesn't grow with their size. The module imports nothing from the package and
+travels with the tasks, so executors needn't have the package installed.
+"""
+
+import hashlib
+import io
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any, BinaryIO
+from urllib.parse import quote
+from uuid import uuid4
+from zipfile import ZipFile
+
+import pyarrow as pa
+from pyarrow import fs
+
+BLOCK_BYTES = 1 << 20
+_ROWS_PER_BATCH = 1024
+_LONGEST_FILE_NAME = 200
+
+Batches = Iterator[pa.RecordBatch]
+Row = dict[str, Any]
+
+_MEMBER = pa.struct(
+    [("entry_no", pa.int32()), ("member_name", pa.string()), ("size_bytes", pa.int64())]
+)
+AUDIT_SCHEMA = pa.schema(
+    [
+        ("folder", pa.string()),
+        ("file_name", pa.string()),
+        ("members", pa.list_(_MEMBER)),
+        ("failure_detail", pa.string()),
+    ]
+)
+BLOCK_SCHEMA = pa.schema(
+    [
+        ("folder", pa.string()),
+        ("archive_name", pa.string()),
+        ("entry_no", pa.int32()),
+        ("member_name", pa.string()),
+        ("block_no", pa.int32()),
+        ("line_count", pa.int64()),
+        ("text", pa.string()),
+        ("failure_detail", pa.string()),
+    ]
+)
+EXTRACTED_SCHEMA = pa.schema(
+    [
+        ("folder", pa.string()),
+        ("member_name", pa.string()),
+        ("archive_name", pa.string()),
+        ("size_bytes", pa.int64()),
+        ("sha256", pa.string()),
+    ]
+)
+
+
+class StorageError(Exception):
+    """The storage failed, not the archive. The task must fail too, so that Spark retries it."""
+
+
+def audit(batches: Batches) -> Batches:
+    """One row per archive: its members if all of them unpack, else what went wrong."""
+    rows = (
+        {"folder": archive["folder"], "file_name": archive["file_name"], **_verify(archive)}
+        for archive in _rows(batches)
+    )
+    return _batches(rows, AUDIT_SCHEMA)
+
+
+def read_blocks(batches: Batches, suffixes: tuple[str, ...], encoding: str) -> Batches:
+    """Blocks of whole lines from members with these endings; one bare row per failed archive."""
+    rows = (row for archive in _rows(batches) for row in _blocks(archive, suffixes, encoding))
+    return _batches(rows, BLOCK_SCHEMA)
+
+
+def extract(batches: Batches, target_root: str) -> Batches:
+    """Write each archive's ``entries`` into its folder under the root. One row per file."""
+    rows = (row for archive in _rows(batches) for row in _extract(archive, target_root))
+    return _batches(rows, EXTRACTED_SCHEMA)
+
+
+def safe_file_name(member_name: str) -> str:
+    """A file name of the member's own that keeps its ending and can't leave the folder.
+
+    A leading dot or underscore is escaped too, as Spark would take the file for a hidden one.
+    """
+    name = re.sub(r"\A[._]", lambda hit: f"%{ord(hit[0]):X}", quote(member_name, safe=""))
+    if 0 < len(name) <= _LONGEST_FILE_NAME:
+        return name
+    return f"{hashlib.sha256(name.encode()).hexdigest()}+{name[-_LONGEST_FILE_NAME // 2 :]}"
+
+
+def _verify(archive: Row) -> Row:
+    try:
+        with _open(archive) as contents:
+            for entry in contents.infolist():
+                with contents.open(entry) as member:
+                    while member.read(BLOCK_BYTES):
+                        pass
+            members = [
+                {"entry_no": number, "member_name": entry.filename, "size_bytes": entry.file_size}
+                for number, entry in enumerate(contents.infolist())
+                if not entry.is_dir()
+            ]
+            return {"members": members, "failure_detail": None}
+    except (StorageError, MemoryError):
+        raise
+    except Exception as error:
+        # Each decompressor has its own exceptions, and damaged headers raise many more.
+        return {"members": None, "failure_detail": f"{type(error).__name__}: {error}"}
+
+
+def _blocks(archive: Row, suffixes: tuple[str, ...], encoding: str) -> Iterator[Row]:
+    origin = {"folder": archive["folder"], "archive_name": archive["file_name"]}
+    verdict = _verify(archive)
+    if verdict["failure_detail"]:
+        yield {**origin, "failure_detail": verdict["failure_detail"]}
+        return
+    with _open(archive) as contents:
+        for member in verdict["members"]:
+            if member["member_name"].endswith(suffixes):
+                with contents.open(contents.infolist()[member["entry_no"]]) as stream:
+                    for number, block in enumerate(_line_blocks(stream, encoding)):
+                        yield {**origin, **member, "block_no": number, **block}
+
+
+def _line_blocks(stream: BinaryIO, encoding: str) -> Iterator[Row]:
+    """Blocks of lines joined by line feeds. An empty member has one block, without text."""
+    data = stream.read(BLOCK_BYTES)
+    if not data:
+        yield {"line_count": 0, "text": None}
+    while data:
+        text = (data + stream.readline()).decode(encoding).replace("\r\n", "\n").removesuffix("\n")
+        yield {"line_count": text.count("\n") + 1, "text": text}
+        data = stream.read(BLOCK_BYTES)
+
+
+def _extract(archive: Row, target_root: str) -> Iterator[Row]:
+    store, folder = _resolve(f"{target_root}/{archive['folder']}")
+    store.create_dir(folder)
+    with _open(archive) as contents:
+        for number in archive["entries"]:
+            entry = contents.infolist()[number]
+            # A lost or repeated attempt leaves a hidden file, never half of a visible one.
+            attempt = f"{folder}/.{uuid4().hex}.partial"
+            digest = hashlib.sha256()
+            with contents.open(entry) as member, store.open_output_stream(attempt) as file:
+                while data := member.read(BLOCK_BYTES):
+                    digest.update(data)
+                    file.write(data)
+            store.move(attempt, f"{folder}/{safe_file_name(entry.filename)}")
+            yield {
+                "folder": archive["folder"],
+                "member_name": entry.filename,
+                "archive_name": archive["file_name"],
+                "size_bytes": entry.file_size,
+                "sha256": digest.hexdigest(),
+            }
+
+
+@contextmanager
+def _open(archive: Row) -> Iterator[ZipFile]:
+    inline = "file_bytes" in archive
+    source = io.BytesIO(archive["file_bytes"]) if inline else _StoredFile(archive["path"])
+    with source, ZipFile(source) as contents:
+        yield contents
+
+
+class _StoredFile(io.RawIOBase):
+    """A file in storage whose read errors can't be mistaken for a damaged archive."""
+
+    def __init__(self, uri: str) -> None:
+        try:
+            store, path = _resolve(uri)
+            self._file = store.open_input_file(path)
+        except (OSError, pa.ArrowException) as error:
+            raise StorageError(f"Cannot open {uri}") from error
+        self._uri = uri
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return self._file.read(size if size >= 0 else None)
+        except OSError as error:
+            raise StorageError(f"Cannot read {self._uri}") from error
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def seekable(self) -> bool:
+        return True
+
+
+def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a location as Hadoop writes it."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub(r"\Afile:/+", "/", uri)
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe=":/@"))
+
+
+def _rows(batches: Batches) -> Iterator[Row]:
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
+def _batches(rows: Iterator[Row], schema: pa.Schema) -> Batches:
+    pending, size = [], 0
+    for row in rows:
+        pending.append(row)
+        size += len(row.get("text") or "")
+        if size >= BLOCK_BYTES or len(pending) >= _ROWS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(pending, schema)
+            pending, size = [], 0
+    if pending:
+        yield pa.RecordBatch.from_pylist(pending, schema)
