@@ -20,15 +20,6 @@ def array_literal(values: list[Any], array_type: str | DataType = "array<string>
     return F.from_json(F.lit(json.dumps(values)), array_type)
 
 
-def computed_once(value: Column) -> Column:
-    """A costly expression that later filters use without Spark computing it again for them.
-
-    The optimiser copies a column's definition into the filters that it pushes down, but it moves
-    none past a generator. Only one such column fits in a ``select``.
-    """
-    return F.explode(F.array(value))
-
-
 def greatest_of_each(*names: str) -> list[Column]:
     """Aggregates that take each column's greatest non-null value, under the column's name."""
     return [F.max(name).alias(name) for name in names]

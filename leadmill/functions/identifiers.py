@@ -10,6 +10,7 @@ from leadmill.functions.columns import ColumnOrName
 from leadmill.functions.text import matches
 
 COMPANY_LENGTH = 8
+BRANCH_LENGTH = 4
 
 # The official modulo-11 weights of the first and the second check digit.
 _FIRST_WEIGHTS = (5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)

@@ -14,6 +14,7 @@ from leadmill.functions.fields import (
     parse_date,
     street_address,
 )
+from leadmill.operators.evaluation import compute_once
 from leadmill.operators.joins import lookup_join
 from leadmill.operators.months import list_months, month_over_month
 from leadmill.operators.ranking import top_per_group
@@ -105,59 +106,66 @@ def successors(
 ) -> DataFrame:
     """Each active establishment with the one of another company that closed there just before.
 
-    Openings and closures at an address are never paired up. Time is cut into periods as long as
-    the greatest gap, and an opening looks up one short list: the closures of its own period and
-    the one before, at most two a day. An address shared by millions costs no more per row.
+    Openings and closures at an address are never paired up. The closures become a timeline of
+    spans that don't overlap, and each opening looks up the one span that holds it, so an address
+    shared by millions costs little more per row than any other.
 
     ``site`` is what the two must have in common, if it is more than the street address.
     """
     site = street_address() if site is None else site
-    period_days = max_gap_days + 1
 
-    def events(status: str, column: str, name: str) -> DataFrame:
-        return (
-            identified(establishments.where(has_status(status)))
-            .select("cnpj", COMPANY, site.alias("site"), parse_date(column).alias(name))
-            .dropna()
-        )
+    def events(status: str, date_column: str) -> DataFrame:
+        records = identified(establishments.where(has_status(status)))
+        dated = compute_once(records, site=site, day=parse_date(date_column))
+        return dated.select("cnpj", COMPANY, "site", "day").dropna(subset=["site", "day"])
 
     def period(day: str) -> Column:
-        return F.floor(F.unix_date(day) / period_days)
+        return F.floor(F.unix_date(day) / (max_gap_days + 1))
+
+    spans = _succession_spans(events(CLOSED, "data_situacao_cadastral"), max_gap_days)
+    spans = spans.withColumn("period", F.explode(F.sequence(period("first_day"), period("last_day"))))
+    openings = events(ACTIVE, "data_inicio_atividade").withColumn("period", period("day"))
 
-    closures = (
-        events(CLOSED, "data_situacao_cadastral", "closed_on")
-        .groupBy("site", "closed_on", COMPANY)
-        .agg(F.min("cnpj").alias("cnpj"))
+    closure = F.when(F.col("nearest")[COMPANY] == F.col(COMPANY), F.col("nearest_other")).otherwise(
+        F.col("nearest")
     )
-    # Of two companies at least one is not the successor's, so no third can be the best match.
-    contenders = top_per_group(closures, ["site", "closed_on"], ["cnpj", COMPANY], 2, "rank")
-    nearby = (
-        contenders.withColumn("period", F.explode(F.array(period("closed_on"), period("closed_on") + 1)))
-        .groupBy("site", "period")
-        .agg(F.collect_list(F.struct("closed_on", "cnpj", COMPANY)).alias("closures"))
+    pair = F.struct(
+        F.datediff("day", closure["day"]).alias("gap_days"),
+        closure["cnpj"].alias("predecessor_cnpj"),
+        F.col("day").alias("opened_on"),
+        closure["day"].alias("closed_on"),
     )
-    openings = events(ACTIVE, "data_inicio_atividade", "opened_on")
-    openings = openings.withColumn("period", period("opened_on"))
-
-    def gap(closure: Column) -> Column:
-        return F.datediff("opened_on", closure["closed_on"])
-
-    def qualifies(closure: Column) -> Column:
-        return gap(closure).between(0, max_gap_days) & (closure[COMPANY] != F.col(COMPANY))
-
-    def ranked(closure: Column) -> Column:
-        return F.struct(
-            gap(closure).alias("gap_days"),
-            closure["cnpj"].alias("predecessor_cnpj"),
-            "opened_on",
-            closure["closed_on"].alias("closed_on"),
-        )
-
-    best = F.array_min(F.transform(F.filter("closures", qualifies), ranked))
     return (
-        lookup_join(openings, nearby, ["site", "period"], "inner")
+        lookup_join(openings, spans, ["site", "period"], "inner")
+        .where(F.col("day").between(F.col("first_day"), F.col("last_day")))
+        .where(pair["gap_days"] <= max_gap_days)
         .groupBy("cnpj")
-        .agg(F.min(best).alias("best"))
-        .where(F.col("best").isNotNull())
+        .agg(F.min(pair).alias("best"))
         .select("cnpj", "best.predecessor_cnpj", "best.opened_on", "best.closed_on", "best.gap_days")
     )
+
+
+def _succession_spans(closures: DataFrame, max_gap_days: int) -> DataFrame:
+    """The days from each closure at a site until the next, with the closures to link them to.
+
+    ``nearest`` is the latest closure so far, and ``nearest_other`` the latest of any other company,
+    for openings of the company that ``nearest`` belongs to. A site has one row per day at most.
+    """
+    per_company = closures.groupBy("site", "day", COMPANY).agg(F.min("cnpj").alias("cnpj"))
+    closure = F.struct("day", "cnpj", COMPANY)
+    same_day = Window.partitionBy("site", "day").orderBy("cnpj", COMPANY)
+    days = (
+        top_per_group(per_company, ["site", "day"], ["cnpj", COMPANY], 2, "rank")
+        .withColumn("runner_up", F.lead(closure).over(same_day))
+        .where(F.col("rank") == 1)
+    )
+    timeline = Window.partitionBy("site").orderBy("day")
+    displaced = F.when(F.lag(COMPANY).over(timeline) != F.col(COMPANY), F.lag(closure).over(timeline))
+    until_next = F.date_sub(F.lead("day").over(timeline), 1)
+    return days.withColumn("other", F.coalesce("runner_up", displaced)).select(
+        "site",
+        F.col("day").alias("first_day"),
+        F.least(until_next, F.date_add("day", max_gap_days)).alias("last_day"),
+        closure.alias("nearest"),
+        F.last("other", ignorenulls=True).over(timeline).alias("nearest_other"),
+    )

@@ -17,6 +17,20 @@ def entries(listing: DataFrame) -> DataFrame:
     return listing.withColumns({"folder": parent_name("href"), "file_name": basename("href")})
 
 
+def listing_of(files: DataFrame) -> DataFrame:
+    """The listing of a mirror, given as a table of its files.
+
+    Object stores keep no time for a folder, so a folder gets that of its newest file.
+    """
+    hrefs = F.explode(F.array(F.concat_ws("/", "folder", "file_name"), F.col("folder")))
+    size = F.when(F.col("href") != F.col("folder"), F.col("size_bytes"))
+    return (
+        files.withColumn("href", hrefs)
+        .groupBy("href")
+        .agg(F.max("landed_at").alias("last_modified"), F.max(size).alias("size_bytes"))
+    )
+
+
 def manifest(listing: DataFrame) -> DataFrame:
     """One row per path, with its names, its greatest size and time, and what kind of entry it is."""
     return entries(collapse_max(listing, ["href"], ["size_bytes", "last_modified"])).select(

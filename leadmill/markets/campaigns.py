@@ -7,6 +7,8 @@ from leadmill.functions.fields import clean_contact, is_usable_email
 from leadmill.functions.identifiers import company_of
 from leadmill.operators.ranking import top_per_group
 
+STRATUM = ["uf", "porte_empresa"]
+
 
 def recipients(leads: DataFrame) -> DataFrame:
     """One row per usable e-mail address, with its least lead and how many share the address."""
@@ -29,10 +31,10 @@ def stratified_sample(leads: DataFrame, per_stratum: int = 50) -> DataFrame:
 
     Leads are drawn by the hash of their identifier, so every run draws the same ones.
     """
-    strata = leads.withColumn("stratum", F.struct("uf", "porte_empresa"))
-    sizes = strata.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
-    lots = strata.withColumn("lot", F.sha2("cnpj", 256))
-    chosen = top_per_group(lots, ["stratum"], ["lot"], per_stratum, "draw")
+    stratum = F.struct(*STRATUM).alias("stratum")
+    sizes = leads.groupBy(STRATUM).count().select(stratum, F.col("count").alias("stratum_size"))
+    lots = leads.withColumn("lot", F.sha2("cnpj", 256))
+    chosen = top_per_group(lots, STRATUM, ["lot"], per_stratum, "draw").select("*", stratum)
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
     return chosen.join(sizes, "stratum").select(
         *leads.columns, "stratum_size", weight.alias("sample_weight")

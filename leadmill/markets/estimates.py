@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadmill.functions.columns import ColumnOrName, array_literal, as_column, computed_once
+from leadmill.functions.columns import ColumnOrName, array_literal, as_column
 from leadmill.functions.fields import division_of, email_domain
 from leadmill.functions.identifiers import company_of
 from leadmill.markets.accounts import MONEY, declared_capital
+from leadmill.operators.evaluation import compute_once
 from leadmill.schemas import MONTH
 from leadmill.storage.table import Table
 
@@ -98,7 +99,7 @@ def frequent_domains(history: DataFrame, min_share: float = 0.0045) -> DataFrame
         "approx_top_k", F.col("domain"), F.lit(2 * most), F.lit(max(_TRACKED_DOMAINS, 2 * most))
     )
     return (
-        history.select(MONTH, computed_once(email_domain("email")).alias("domain"))
+        compute_once(history, domain=email_domain("email"))
         .where(F.col("domain").isNotNull())
         .groupBy(MONTH)
         .agg(F.count("*").alias("leads"), top.alias("top"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from leadmill.functions.columns import greatest_of_each
 from leadmill.functions.fields import activity_code, division_of, parse_date, phone
 from leadmill.models.scorecard import Scorecard
+from leadmill.operators.evaluation import no_rows
 from leadmill.operators.joins import lookup_join
 from leadmill.operators.months import in_month, list_months
 from leadmill.operators.records import active_only, collapse_max, identified
@@ -19,8 +20,7 @@ def backtest(establishments: DataFrame, companies: DataFrame, horizon: int = HOR
     """The ``risk`` of the leads of ``horizon`` releases ago, and whether they were ``lost`` since."""
     months = list_months(establishments)
     if len(months) <= horizon:
-        no_leads = identified(establishments).limit(0)
-        return no_leads.select("cnpj", F.lit(0.0).alias("risk"), F.lit(False).alias("lost"))
+        return no_rows(establishments.sparkSession, "cnpj string, risk double, lost boolean")
     risks = closure_risk(establishments, companies, months[:-horizon], horizon)
     return _with_outcome(risks, establishments, months[-1]).select("cnpj", "risk", "lost")
 

@@ -3,17 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.markets.activities import code_counts, declared_activities, pair_counts
+from leadmill.markets.activities import declared_activities
 from leadmill.operators.joins import lookup_join
 from leadmill.storage.scratch import materialize
 
 SUGGESTIONS = 5
 
-# Every set of codes is taken to hold this one too. Its neighbours are all codes, by popularity.
-_ANY_CODE = "*"
-# Added to a code's holders, so that the neighbours of a rare code aren't overrated.
-_PRIOR_HOLDERS = 5
-
 
 def suggest_with_holdout(establishments: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     """Suggestions for every active establishment, beside a ``hidden_cnae`` to judge them by.
@@ -23,52 +18,49 @@ def suggest_with_holdout(establishments: DataFrame, count: int = SUGGESTIONS) ->
     """
     lot = F.when(~F.col("is_principal"), F.sha2(F.concat("cnpj", "cnae"), 256))
     hidden = F.when(F.count("lot") >= 2, F.min_by("cnae", "lot"))
-    sets = (
+    known = (
         declared_activities(establishments)
         .withColumn("lot", lot)
         .groupBy("cnpj")
-        .agg(F.sort_array(F.collect_list("cnae")).alias("codes"), hidden.alias("hidden_cnae"))
+        .agg(
+            F.max(F.when(F.col("is_principal"), F.col("cnae"))).alias("principal"),
+            F.collect_list("cnae").alias("codes"),
+            hidden.alias("hidden_cnae"),
+        )
         .withColumn("codes", F.array_except("codes", F.array("hidden_cnae")))
     )
-    suggested = suggest(materialize(sets, "known-activities"), count)
+    suggested = suggest(materialize(known, "known-activities"), count)
     return suggested.select("cnpj", "suggestion_rank", "suggested_cnae", "hidden_cnae")
 
 
-def suggest(sets: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
-    """For each row with sorted ``codes``, the likeliest others, as ranked ``suggested_cnae``.
+def suggest(known: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
+    """For each row with its ``codes`` and ``principal``, the likeliest others as ``suggested_cnae``.
 
-    A candidate scores the highest share that it has among the holders of any one known code. The
-    best ``count`` for a set of ``n`` codes are thus all among the first ``n + count`` neighbours
-    of its codes, and only those are looked at, once per distinct set.
+    First come the codes most often declared beside the same principal activity, then the
+    commonest of all. No more than a row's own number of codes can be struck from either ranking,
+    so only that many beyond ``count`` are looked at.
     """
-    baskets = materialize(sets.groupBy("codes").count(), "activity-baskets")
-    cues = baskets.select("codes", F.explode(F.array_append("codes", _ANY_CODE)).alias("cnae"))
-    nearest = F.slice("neighbours", 1, F.size("codes") + count)
-    unknown = F.filter(nearest, lambda other: ~F.array_contains("codes", other["other"]))
-    ranked = F.sort_array(F.flatten(F.collect_list("candidates")))["other"]
-    best = (
-        lookup_join(cues, materialize(_neighbours(baskets), "activity-neighbours"), ["cnae"], "inner")
-        .select("codes", F.slice(unknown, 1, count).alias("candidates"))
-        .groupBy("codes")
-        .agg(F.slice(F.array_distinct(ranked), 1, count).alias("best"))
+    counts = (
+        known.select("principal", F.explode("codes").alias("cnae"))
+        .groupBy("principal", "cnae")
+        .count()
     )
-    return (
-        lookup_join(sets, best, ["codes"], "inner")
-        .select(*sets.columns, F.posexplode("best").alias("suggestion_rank", "suggested_cnae"))
-        .withColumn("suggestion_rank", F.col("suggestion_rank") + 1)
+    ranking = F.sort_array(F.collect_list(F.struct(-F.col("count"), "cnae")))["cnae"]
+    companions = (
+        counts.where(F.col("cnae") != F.col("principal"))
+        .groupBy("principal")
+        .agg(ranking.alias("companions"))
     )
+    commonest = counts.groupBy("cnae").agg(F.sum("count").alias("count")).select(ranking).scalar()
 
-
-def _neighbours(baskets: DataFrame) -> DataFrame:
-    """Each ``cnae`` with the codes held together with it, the likeliest first."""
-    baskets = baskets.withColumn("codes", F.array_prepend("codes", _ANY_CODE))
-    both_ways = F.stack(F.lit(2), "cnae_a", "cnae_b", "cnae_b", "cnae_a")
-    rarity = -F.col("together") / (F.col("holders") + _PRIOR_HOLDERS)
+    depth = F.size("codes") + count
+    candidates = F.concat(
+        F.slice(F.coalesce("companions", F.array()), 1, depth), F.slice(commonest, 1, depth)
+    )
+    best = F.slice(F.array_except(candidates, "codes"), 1, count)
     return (
-        pair_counts(baskets)
-        .select(both_ways.alias("cnae", "other"), "together")
-        .where(F.col("other") != _ANY_CODE)
-        .join(code_counts(baskets), "cnae")
-        .groupBy("cnae")
-        .agg(F.sort_array(F.collect_list(F.struct(rarity.alias("rarity"), "other"))).alias("neighbours"))
+        lookup_join(known, companions, ["principal"])
+        .select(*known.columns, best.alias("best"))
+        .select(*known.columns, F.posexplode("best").alias("suggestion_rank", "suggested_cnae"))
+        .withColumn("suggestion_rank", F.col("suggestion_rank") + 1)
     )

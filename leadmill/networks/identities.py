@@ -15,8 +15,6 @@ A contact is private if few companies file it. Each rule yields a number of link
 in the establishments, or in the pairs of similar names, and never all pairs at an address.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ from leadmill.functions.text import digits_only, plain_name
 from leadmill.history.lifecycle import successors
 from leadmill.networks.contacts import CONTACT, contact_circles, contact_uses
 from leadmill.operators.graph import connected_components
-from leadmill.operators.joins import lookup_join
+from leadmill.operators.joins import lookup_join, possible_matches
 from leadmill.operators.records import collapse_max, identified
 from leadmill.operators.similarity import similar_in_blocks
 from leadmill.schemas import COMPANY
@@ -79,7 +77,6 @@ def business_identities(establishments: DataFrame, companies: DataFrame) -> Data
 
 def identity_links(establishments: DataFrame, companies: DataFrame) -> DataFrame:
     """Links ``a``-``b`` with their ``rule``: enough of them to connect all that the rules link."""
-    legal_names = collapse_max(companies, [COMPANY], ["razao_social"])
     records = identified(establishments).select(
         "cnpj",
         COMPANY,
@@ -90,70 +87,75 @@ def identity_links(establishments: DataFrame, companies: DataFrame) -> DataFrame
         F.col("correio_eletronico").alias("email"),
         digits_only(phone()).alias("phone"),
     )
+    records = materialize(records.distinct(), "identity-records")
     uses = contact_uses(records, "email", "phone")
     private = contact_circles(uses, MOST_COMPANIES_PER_CONTACT).select(CONTACT)
     uses = materialize(lookup_join(uses, private, CONTACT, "left_semi"), "private-contacts")
 
-    places = _blocks(records, "name_address", "address").union(
-        _blocks(uses, "name_contact", *CONTACT, "municipio")
-    )
-    names = F.array(_core_name("nome_fantasia"), _core_name("razao_social"))
-    named = (
-        lookup_join(_in_mixed_groups(places, ["block"]).distinct(), legal_names, [COMPANY], key_source=records)
-        .select("block", "cnpj", COMPANY, F.explode(names).alias("name"))
-        .where(F.length("name") >= _SHORTEST_NAME)
+    neighbours = _in_shared_blocks(records, "name_address", "address").union(
+        _in_shared_blocks(uses, "name_contact", *CONTACT, "municipio")
     )
-    named = materialize(named.distinct(), "named-blocks")
-    same_shop = _blocks(uses, "address_contact", "address", *CONTACT, "activity")
-    by_blocks = [
-        _spokes(named, ["block", "name"]),
-        _between_similar_names(named),
-        _spokes(same_shop, ["block"]),
-    ]
-
+    namesakes = _links_by_name(_with_names(materialize(neighbours, "neighbours"), companies))
+    same_shop = _spokes(_in_shared_blocks(uses, "address_contact", "address", *CONTACT, "activity"))
     site = F.concat(street_address(), F.lit(" "), activity_code("cnae_fiscal_principal"))
     handovers = successors(establishments, HANDOVER_DAYS, site)
     return (
-        reduce(DataFrame.union, by_blocks)
+        namesakes.union(same_shop)
         .select("a", "b", F.col("block")[0].alias("rule"))
         .union(handovers.select("cnpj", "predecessor_cnpj", F.lit("handover")))
         .where(F.col("a") != F.col("b"))
-        .distinct()
     )
 
 
+def _in_shared_blocks(records: DataFrame, rule: str, *columns: str) -> DataFrame:
+    """The records that agree in the columns with one of another company.
+
+    ``block`` holds the rule and those values, and ``hub`` is the block's least ``cnpj``.
+    """
+    block = F.array(F.lit(rule), *columns).alias("block")
+    members = records.dropna(subset=list(columns)).select(block, "cnpj", COMPANY, "nome_fantasia")
+    shared = _groups(members, ["block"]).where(F.col("sole_company").isNull())
+    return lookup_join(members, shared.select("block", "hub"), ["block"], "inner")
+
+
+def _with_names(members: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each member of a block once for its trade name and once for its legal name."""
+    relevant = possible_matches(companies, members, [COMPANY])
+    names = F.array(_core_name("nome_fantasia"), _core_name("razao_social"))
+    named = (
+        lookup_join(members, collapse_max(relevant, [COMPANY], ["razao_social"]), [COMPANY])
+        .select("block", "cnpj", COMPANY, F.explode(names).alias("name"))
+        .where(F.length("name") >= _SHORTEST_NAME)
+    )
+    return materialize(named, "named-neighbours")
+
+
 def _core_name(name: str) -> Column:
     """A name's plain words without legal forms, sorted, as their order often varies."""
     words = F.split(F.regexp_replace(plain_name(name), _LEGAL_FORMS, ""), " ")
     return F.array_join(F.sort_array(F.array_remove(words, "")), " ")
 
 
-def _blocks(records: DataFrame, rule: str, *columns: str) -> DataFrame:
-    """The records that have all the columns, with the rule and their values as ``block``."""
-    block = F.array(F.lit(rule), *columns).alias("block")
-    return records.dropna(subset=list(columns)).select(block, "cnpj", COMPANY, "nome_fantasia")
+def _links_by_name(named: DataFrame) -> DataFrame:
+    """Link the bearers of equal or similar names in a block, unless all are of one company."""
+    key = ["block", "name"]
+    names = materialize(_groups(named, key), "block-names")
+    pairs = materialize(similar_in_blocks(names.select(key), NAME_SIMILARITY), "similar-names")
+    for side in "ab":
+        bearers = names.toDF("block", f"name_{side}", side, f"company_{side}")
+        pairs = lookup_join(pairs, bearers, ["block", f"name_{side}"], "inner")
+    pairs = pairs.where(~(F.col("company_a") == F.col("company_b")).eqNullSafe(True))
 
-
-def _in_mixed_groups(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The rows of groups that span several companies, with the group's least ``cnpj`` as ``hub``."""
-    groups = (
-        rows.groupBy(key)
-        .agg(F.min("cnpj").alias("hub"), (F.min(COMPANY) != F.max(COMPANY)).alias("mixed"))
-        .where("mixed")
-        .drop("mixed")
-    )
-    return lookup_join(rows, groups, key, "inner")
+    paired = pairs.select("block", F.stack(F.lit(2), "name_a", "a", "name_b", "b"))
+    hubs = names.where(F.col("sole_company").isNull()).select(*key, "hub").union(paired).distinct()
+    return _spokes(lookup_join(named, hubs, key, "inner")).union(pairs.select("a", "b", "block"))
 
 
-def _spokes(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Link the members of each group that spans several companies, all through one of them."""
-    return _in_mixed_groups(rows, key).select(F.col("hub").alias("a"), F.col("cnpj").alias("b"), "block")
+def _groups(members: DataFrame, key: list[str]) -> DataFrame:
+    """Each group's least ``cnpj`` as ``hub``, and its ``sole_company`` if it has just one."""
+    sole_company = F.when(F.min(COMPANY) == F.max(COMPANY), F.min(COMPANY))
+    return members.groupBy(key).agg(F.min("cnpj").alias("hub"), sole_company.alias("sole_company"))
 
 
-def _between_similar_names(named: DataFrame) -> DataFrame:
-    """Link the bearers of two similar names in a block, treating each pair of names as a group."""
-    pairs = similar_in_blocks(named.select("block", "name").distinct(), NAME_SIMILARITY)
-    pairs = materialize(pairs, "similar-names")
-    sides = pairs.withColumn("name", F.explode(F.array("name_a", "name_b")))
-    bearers = lookup_join(named, sides, ["block", "name"], "inner")
-    return _spokes(bearers, ["block", "name_a", "name_b"])
+def _spokes(members: DataFrame) -> DataFrame:
+    return members.select(F.col("hub").alias("a"), F.col("cnpj").alias("b"), "block")

@@ -1,7 +1,8 @@
-"""A many-to-one join that stays balanced when a few keys hold much of the data."""
+"""Joins that stay balanced when a few keys hold much of the data, and cheap when few rows match."""
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from leadmill.session import shuffle_width
 _BUCKETS_PER_SLICE = 32
 _MOST_BUCKETS = 1 << 16
 _SLICES_PER_PARTITION = 4
+_FILTER_WORDS = 1 << 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -51,6 +53,27 @@ def lookup_join(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key, null or not, is among ``keys``, and a few others. Shuffles no row.
+
+    Put before a join, it keeps nearly all of a large table out of the shuffle. It is a Bloom
+    filter of at most 2^20 words, however many keys there are: with a million keys about one row
+    in two thousand passes wrongly, and with ten million one in twenty.
+    """
+    hashed = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(_FILTER_WORDS))
+    one = F.lit(1).cast("long")
+    bits = [F.call_function("shiftleft", one, _six_bits(hashed, at)) for at in (0, 6, 12)]
+    mask = reduce(Column.bitwiseOR, bits)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
+def _six_bits(value: Column, start: int) -> Column:
+    return F.shiftright(value, start).bitwiseAND(63).cast("int")
+
+
 def _slices_per_key(rows: DataFrame, keys: list[str]) -> Column | None:
     """Into how many slices to cut each key's rows, or None if no key is hot.
 

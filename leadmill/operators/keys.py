@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadmill.functions.identifiers import cnpj_key
+from leadmill.functions.identifiers import BRANCH_LENGTH, COMPANY_LENGTH, cnpj_key
+from leadmill.operators.joins import possible_matches
 from leadmill.operators.records import active_only
-from leadmill.schemas import IDENTIFIER
+from leadmill.schemas import COMPANY, IDENTIFIER
 
 
 def broken_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
@@ -19,10 +20,19 @@ def broken_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFr
     )
 
 
-def lead_candidates(establishments: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The distinct identifiers of active records, each with the ``cnpj`` that it would get."""
-    identifiers = active_only(establishments).select(*within, *IDENTIFIER).distinct()
-    return identifiers.withColumn("cnpj", cnpj_key())
+def doubtful_identifiers(establishments: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Distinct active identifiers with their ``cnpj``, among them all whose key is null or shared.
+
+    Two identifiers can only run together alike if one has parts of unusual lengths. Those are
+    rare, so only they and the records that might equal them are shuffled.
+    """
+    records = active_only(establishments).select(*within, *IDENTIFIER, cnpj_key().alias("cnpj"))
+    unusual = (
+        F.col("cnpj").isNull()
+        | (F.length(COMPANY) != COMPANY_LENGTH)
+        | (F.length("cnpj_ordem") != BRANCH_LENGTH)
+    )
+    return possible_matches(records, records.where(unusual), ["cnpj"]).distinct()
 
 
 def withheld_identifiers(establishments: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -35,5 +45,5 @@ def withheld_identifiers(establishments: DataFrame, within: Sequence[str] = ())
     # Each null key is a window of its own, or all of them would meet in one task.
     same_key = Window.partitionBy(*within, cnpj, F.when(cnpj.isNull(), F.struct(*IDENTIFIER)))
     reason = F.when(cnpj.isNull(), "null_key").when(F.count("*").over(same_key) > 1, "shared_key")
-    judged = lead_candidates(establishments, within).withColumn("reason", reason)
+    judged = doubtful_identifiers(establishments, within).withColumn("reason", reason)
     return judged.where(F.col("reason").isNotNull())

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from leadmill.functions.columns import ColumnOrName, array_literal, as_column, or_zero
 from leadmill.session import shuffle_width
+from leadmill.storage.scratch import materialize
 
 _BLOCKS_PER_PARTITION = 4
 _MOST_BLOCKS = 1 << 14
@@ -52,8 +53,12 @@ def with_position(
         .select("_group", "_block", (F.sum("count").over(earlier) - F.col("count")).alias("_start"))
         .where(F.col("_start") > 0)
     )
-    placed = blocks.join(starts, ["_group", "_block"], "left")
-    if up_to is not None:
+    if up_to is None:
+        placed = blocks.join(starts, ["_group", "_block"], "left")
+    else:
+        # Once stored, the starts have a known size. If they can be broadcast, the blocks that
+        # aren't needed go before the shuffle.
+        placed = blocks.join(materialize(starts, "block-starts"), ["_group", "_block"], "left")
         placed = placed.where(or_zero("_start") < as_column(up_to))
     within_block = F.row_number().over(Window.partitionBy("_group", "_block").orderBy(*order))
     numbered = placed.select(*rows.columns, (or_zero("_start") + within_block).alias(name))

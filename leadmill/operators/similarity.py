@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadmill.functions.columns import computed_once
 from leadmill.functions.text import trigrams
+from leadmill.operators.evaluation import compute_once
 from leadmill.operators.joins import lookup_join
 from leadmill.operators.ranking import top_per_group
 from leadmill.storage.scratch import materialize
@@ -93,12 +93,9 @@ def _prefix_candidates(members: DataFrame, threshold: float) -> DataFrame:
 def _verified(candidates: DataFrame, threshold: float) -> DataFrame:
     shared = F.size(F.array_intersect("set_a", "set_b"))
     similarity = shared / (F.size("set_a") + F.size("set_b") - shared)
-    return (
-        candidates.distinct()
-        .withColumns({"set_a": trigrams("name_a"), "set_b": trigrams("name_b")})
-        .select(*candidates.columns, computed_once(similarity).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+    sets = candidates.distinct().withColumns({f"set_{s}": trigrams(f"name_{s}") for s in "ab"})
+    measured = compute_once(sets, similarity=similarity).select(*candidates.columns, "similarity")
+    return measured.where(F.col("similarity") >= threshold)
 
 
 def _band_keys(name: str, threshold: float) -> Column:

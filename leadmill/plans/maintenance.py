@@ -14,7 +14,7 @@ from leadmill.sources.releases import Release
 from leadmill.storage.table import Table
 from leadmill.storage.warehouse import Warehouse
 
-TARGET_FILE_BYTES = 256 << 20
+TARGET_FILE_BYTES = 128 << 20
 
 
 def merge_release(warehouse: Warehouse, release: Release) -> DataFrame:
@@ -61,9 +61,13 @@ def compact(
     }
     if not files_wanted:
         return
-    ranged = (
+    ranged = [
         history.read(month).repartitionByRange(files, "cnpj")
         for month, files in files_wanted.items()
-    )
+        if files > 1
+    ]
+    # Months of one file are spread together, as a union would fuse single partitions into one task.
+    if small := [month for month, files in files_wanted.items() if files == 1]:
+        ranged.append(history.read(*small).repartitionByRange(2 * len(small), MONTH))
     ordered = reduce(DataFrame.union, ranged).sortWithinPartitions(MONTH, "cnpj")
     history.replace_partitions(ordered, list(files_wanted))

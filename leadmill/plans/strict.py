@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadmill.operators.dimensions import new_codes
-from leadmill.operators.keys import broken_keys, lead_candidates
+from leadmill.operators.keys import broken_keys, doubtful_identifiers
 from leadmill.plans.load import load_release
 from leadmill.schemas import MONTH
 from leadmill.session import concurrently
@@ -42,7 +42,7 @@ def load_strictly(warehouse: Warehouse, release: Release) -> None:
         "dim_municipio": broken_keys(
             new_codes(release.municipalities, warehouse.municipalities.read()), "codigo"
         ),
-        "leads": broken_keys(lead_candidates(release.establishments), "cnpj"),
+        "leads": broken_keys(doubtful_identifiers(release.establishments), "cnpj"),
     }
     sound = concurrently(warehouse.spark, *[found.isEmpty for found in violations.values()])
     for table, is_sound in zip(violations, sound, strict=True):

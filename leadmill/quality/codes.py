@@ -1,5 +1,7 @@
 """Where establishments and the tables that describe them have come apart."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,34 +19,21 @@ def unmatched_values(registry: Registry) -> DataFrame:
     A company must be in the same release. A code may also come from an earlier one, since the
     dimensions keep it.
     """
-    key = ["reference_kind", "missing_value"]
-
-    def listed(kind: str, rows: DataFrame, column: str) -> DataFrame:
-        return rows.select(F.lit(kind), column, MONTH).toDF(*key, MONTH)
-
-    listings = (
-        listed("company", registry.companies, COMPANY)
-        .union(listed("activity", registry.activities, "codigo"))
-        .union(listed("municipality", registry.municipalities, "codigo"))
-        .groupBy(key)
-        .agg(F.collect_set(MONTH).alias("months"))
-    )
-    pointers = {"company": COMPANY, "activity": "cnae_fiscal_principal", "municipality": "municipio"}
-    uses = (
-        active_only(registry.establishments)
-        .select(MONTH, labelled_rows(pointers).alias(*key))
-        .dropna()
-        .groupBy(MONTH, *key)
-        .agg(F.count("*").alias("record_count"))
-    )
-    found = F.when(
-        F.col("reference_kind") == "company", F.array_contains("months", F.col(MONTH))
-    ).otherwise(F.array_min("months") <= F.col(MONTH))
-    arrives_in = F.array_min(F.filter("months", lambda month: month > F.col(MONTH)))
-    return (
-        uses.join(listings, key, "left")
-        .where(~found.eqNullSafe(True))
-        .select(MONTH, *key, "record_count", arrives_in.alias("arrives_in"))
+    active = active_only(registry.establishments)
+    uses = _uses(active, COMPANY)
+    listed = registry.companies.select(F.col(COMPANY).alias("missing_value"), MONTH).distinct()
+    arrival = F.min(F.when(F.col("listed_in") > F.col(MONTH), F.col("listed_in")))
+    missing = {
+        "company": uses.join(listed, listed.columns, "left_anti")
+        .join(listed.withColumnRenamed(MONTH, "listed_in"), "missing_value", "left")
+        .groupBy(uses.columns)
+        .agg(arrival.alias("arrives_in")),
+        "activity": _unlisted(_uses(active, "cnae_fiscal_principal"), registry.activities),
+        "municipality": _unlisted(_uses(active, "municipio"), registry.municipalities),
+    }
+    kinds = (rows.withColumn("reference_kind", F.lit(kind)) for kind, rows in missing.items())
+    return reduce(DataFrame.unionByName, kinds).select(
+        MONTH, "reference_kind", "missing_value", "record_count", "arrives_in"
     )
 
 
@@ -66,6 +55,20 @@ def drifted_labels(registry: Registry) -> DataFrame:
     )
 
 
+def _uses(records: DataFrame, column: str) -> DataFrame:
+    values = records.select(MONTH, F.col(column).alias("missing_value")).dropna()
+    return values.groupBy(MONTH, "missing_value").agg(F.count("*").alias("record_count"))
+
+
+def _unlisted(uses: DataFrame, codes: DataFrame) -> DataFrame:
+    """The uses of codes that are first listed later, or never."""
+    arrivals = codes.groupBy(F.col("codigo").alias("missing_value")).agg(
+        F.min(MONTH).alias("arrives_in")
+    )
+    too_late = F.col("arrives_in").isNull() | (F.col("arrives_in") > F.col(MONTH))
+    return uses.join(arrivals, "missing_value", "left").where(too_late)
+
+
 def _drift(table: str, codes: DataFrame, label: str) -> DataFrame:
     stored, last = F.col("stored_label"), F.col("last_label")
     withdrawn = F.col("last_month") < newest_month(codes)

@@ -7,7 +7,8 @@ from leadmill.functions.columns import names_where
 from leadmill.functions.fields import is_active, phone
 from leadmill.functions.identifiers import check_digits, cnpj_key
 from leadmill.functions.text import only_if_matches
-from leadmill.operators.keys import broken_keys, lead_candidates
+from leadmill.operators.evaluation import compute_once
+from leadmill.operators.keys import broken_keys, doubtful_identifiers
 from leadmill.operators.records import active_only
 from leadmill.schemas import IDENTIFIER, MONTH
 
@@ -21,7 +22,7 @@ def violated_keys(
         return rows.select(F.lit(table).alias("target_table"), MONTH, F.col(key).alias("key_value"))
 
     candidates = (
-        keys("leads", lead_candidates(establishments, [MONTH]), "cnpj")
+        keys("leads", doubtful_identifiers(establishments, [MONTH]), "cnpj")
         .union(keys("dim_cnae", activities, "codigo"))
         .union(keys("dim_municipio", municipalities, "codigo"))
     )
@@ -33,10 +34,10 @@ def faulty_identifiers(establishments: DataFrame) -> DataFrame:
     expected, declared = F.col("expected_dv"), only_if_matches("cnpj_dv", "[0-9]{2}")
     fault = F.when(expected.isNull() | declared.isNull(), "format").otherwise("check_digit")
     return (
-        establishments.where(~(check_digits() == F.col("cnpj_dv")).eqNullSafe(True))
-        .groupBy(*IDENTIFIER)
+        compute_once(establishments, expected_dv=check_digits())
+        .where(~(expected == F.col("cnpj_dv")).eqNullSafe(True))
+        .groupBy(*IDENTIFIER, expected)
         .agg(F.count("*").alias("record_count"))
-        .withColumn("expected_dv", check_digits())
         .select(*IDENTIFIER, fault.alias("fault"), expected, "record_count")
     )
 

@@ -4,13 +4,11 @@ Requests crowd on a few popular leads and lists, and one list is the entire hist
 join here is a skew-safe lookup and lists are numbered in blocks.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.columns import or_zero
-from leadmill.operators.joins import lookup_join
+from leadmill.operators.joins import lookup_join, possible_matches
 from leadmill.operators.ranking import with_position
 from leadmill.schemas import DESCRIPTIVE_COLUMNS, MONTH, SNAPSHOT_COLUMNS
 from leadmill.serving.search import DEFAULT_LIMIT, MAX_LIMIT, PAGE_ORDER
@@ -35,7 +33,7 @@ FOUND, NOT_FOUND, INVALID = 200, 404, 422
 def answer_lookups(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Each lookup with its ``status_code`` and, if found, the lead."""
     lookups = requests.where(F.col("route") == LOOKUP_ROUTE).select("request_id", *LEAD_KEY)
-    asked_for = history.join(lookups.select(LEAD_KEY).distinct(), LEAD_KEY, "left_semi")
+    asked_for = possible_matches(history, lookups, LEAD_KEY)
     status = (
         F.when(F.col("cnpj").isNull() | F.col(MONTH).isNull(), INVALID)
         .when(F.col("found"), FOUND)
@@ -53,7 +51,7 @@ def answer_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
         .select("request_id", "cnpj", F.col(MONTH).alias("requested_month"))
         .dropna(subset=question)
     )
-    snapshots = history.join(lookups.select("cnpj").distinct(), "cnpj", "left_semi")
+    snapshots = possible_matches(history, lookups, ["cnpj"])
     latest = (
         lookup_join(lookups.select(question).distinct(), snapshots, ["cnpj"], "inner")
         .where(F.col(MONTH) <= F.col("requested_month"))
@@ -112,7 +110,7 @@ def _sized_pages(requests: DataFrame, history: DataFrame) -> DataFrame:
     limit, offset, total = F.col("limit"), F.col("offset"), or_zero("total")
     accepted = F.col("list_id").isNotNull() & (limit >= 1) & (offset >= 0)
     remaining = F.when(total > offset, F.try_subtract(total, offset)).otherwise(0)
-    measures: Mapping[str, Column] = {
+    measures = {
         "effective_limit": limit,
         "effective_offset": offset,
         "total_matches": total,

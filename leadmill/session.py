@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load repeats the same few hundred generated classes for every month.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from leadmill.functions.paths import basename, is_zip, parent_name
+from leadmill.operators.evaluation import no_rows
 from leadmill.schemas import DATASETS, Dataset
 from leadmill.session import shuffle_width
-from leadmill.sources import zip_tasks
+from leadmill.sources import file_tasks
 from leadmill.sources.delimited import ENCODING, parse_lines
+from leadmill.storage.folder import Folder
 
-cloudpickle.register_pickle_by_value(zip_tasks)
+cloudpickle.register_pickle_by_value(file_tasks)
 
 FILE_KEY = ["folder", "file_name"]
 ORIGIN = ("folder", "archive_name", "member_name")
@@ -31,7 +33,10 @@ def scan_landing_area(spark: SparkSession, root: str) -> DataFrame:
 
     Spark doesn't list empty files, so they count as not landed.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    if Folder(spark, root).exists():
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    else:
+        files = no_rows(spark, "path string, length bigint, modificationTime timestamp")
     return files.select(
         basename("path").alias("file_name"),
         parent_name("path").alias("folder"),
@@ -43,7 +48,7 @@ def scan_landing_area(spark: SparkSession, root: str) -> DataFrame:
 
 def inspect_archives(landed: DataFrame) -> DataFrame:
     """Each archive's ``members``, or its ``failure_detail`` if it is damaged."""
-    return _map_archives(landed, zip_tasks.audit, zip_tasks.AUDIT_SCHEMA)
+    return _map_archives(landed, file_tasks.audit, file_tasks.AUDIT_SCHEMA)
 
 
 def read_blocks(
@@ -55,8 +60,8 @@ def read_blocks(
     costlier parsing is shared out, so an outsized archive doesn't hold up the job.
     """
     suffixes = tuple(dataset.suffix for dataset in datasets)
-    task = partial(zip_tasks.read_blocks, suffixes=suffixes, encoding=encoding)
-    blocks = _map_archives(landed, task, zip_tasks.BLOCK_SCHEMA)
+    task = partial(file_tasks.read_blocks, suffixes=suffixes, encoding=encoding)
+    blocks = _map_archives(landed, task, file_tasks.BLOCK_SCHEMA)
     return blocks.repartition("folder", "archive_name", "entry_no", "block_no")
 
 
@@ -75,8 +80,17 @@ def scan_archives(landed: DataFrame, dataset: Dataset, encoding: str = ENCODING)
 
 def write_members(chosen: DataFrame, target_uri: str) -> DataFrame:
     """Write the members numbered in each archive's ``entries``, when the result is evaluated."""
-    task = partial(zip_tasks.extract, target_root=target_uri)
-    return _map_archives(chosen, task, zip_tasks.EXTRACTED_SCHEMA, "entries")
+    task = partial(file_tasks.extract, target_root=target_uri)
+    return _map_archives(chosen, task, file_tasks.EXTRACTED_SCHEMA, "entries")
+
+
+def download(
+    wanted: DataFrame, target_uri: str, headers: dict[str, str], retry_waits: Sequence[float]
+) -> DataFrame:
+    """Copy each archive from its ``url``, when the result is evaluated, and tell how it went."""
+    task = partial(file_tasks.fetch, target_root=target_uri, headers=headers, waits=retry_waits)
+    archives = wanted.select(*FILE_KEY, "url")
+    return archives.mapInArrow(task, from_arrow_schema(file_tasks.FETCHED_SCHEMA))
 
 
 def _map_archives(landed: DataFrame, task: Callable, schema: pa.Schema, *extra: str) -> DataFrame:

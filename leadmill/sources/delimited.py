@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.functions.columns import computed_once
 from leadmill.functions.paths import dataset_of
-from leadmill.functions.text import matches, null_if_empty
+from leadmill.functions.text import matches
+from leadmill.operators.evaluation import compute_once
 from leadmill.schemas import DATASETS, Dataset
 from leadmill.storage.folder import Folder
 
@@ -47,7 +47,7 @@ def read_lines(spark: SparkSession, glob: str, encoding: str = ENCODING) -> Data
 def parse_lines(lines: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
     """One record per well-formed ``line_text``, after the columns named in ``keep``."""
     fields = F.col("fields")
-    values = [null_if_empty(fields[at]).alias(name) for at, name in enumerate(dataset.fields)]
+    values = [_value(fields[at]).alias(name) for at, name in enumerate(dataset.fields)]
     return _with_fields(lines).where(F.size(fields) == len(dataset.fields)).select(*keep, *values)
 
 
@@ -75,22 +75,24 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_fields(line: Column) -> Column:
-    """A line's unquoted fields, or null if its quoting is broken.
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``fields``: the text of each field with quotes still doubled, or null if quoting is broken.
 
-    Nearly all lines quote every field or none, and have no quote or semicolon inside a field.
-    Those are recognised and split with plain replacements, which are several times faster than
-    the regular expressions that read the rest.
+    Nearly all lines quote every field and have no quote or semicolon inside one. Such a line is
+    recognised by losing all its quotes, two for each semicolon, when ``";"`` becomes ``;``. That is
+    several times faster than the regular expressions that read the other lines.
     """
-    quote = F.lit('"')
-    bare = F.replace(line, quote)
-    all_quoted = F.concat(quote, F.replace(bare, F.lit(";"), F.lit('";"')), quote)
-    contents = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD_CONTENT), 1)
-    return F.when(~line.contains('"') | (line == all_quoted), F.split(bare, ";")).when(
+    line, stripped, pieces = F.col("line_text"), F.col("_stripped"), F.col("_pieces")
+    framed = F.concat(F.lit('";'), line, F.lit(';"'))
+    quotes_lost = F.octet_length(line) + 4 - F.octet_length(stripped)
+    is_regular = ~stripped.contains('"') & (quotes_lost == 2 * (F.size(pieces) - 1))
+    fields = F.when(is_regular, F.slice(pieces, 2, F.size(pieces) - 2)).when(
         matches(line, f"{_FIELD}(?:;{_FIELD})*+"),
-        F.transform(contents, lambda content: F.replace(content, F.lit('""'), quote)),
+        F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD_CONTENT), 1),
     )
+    cut = lines.withColumn("_stripped", F.replace(framed, F.lit('";"'), F.lit(";")))
+    return compute_once(cut.withColumn("_pieces", F.split(stripped, ";")), fields=fields)
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
+def _value(field: Column) -> Column:
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

@@ -1,4 +1,4 @@
-"""What a task does with the ZIP archives that Spark hands it.
+"""What a task does with the ZIP archives that Spark hands it: fetch, verify, read or unpack them.
 
 Each function maps Arrow batches of archives to Arrow batches of results, and streams members in
 blocks, so memory doesn't grow with their size. The module imports nothing from the package and
@@ -8,10 +8,13 @@ travels with the tasks, so executors needn't have the package installed.
 import hashlib
 import io
 import re
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from http.client import HTTPException
 from typing import Any, BinaryIO
 from urllib.parse import quote
+from urllib.request import Request, urlopen
 from uuid import uuid4
 from zipfile import ZipFile
 
@@ -21,6 +24,8 @@ from pyarrow import fs
 BLOCK_BYTES = 1 << 20
 _ROWS_PER_BATCH = 1024
 _LONGEST_FILE_NAME = 200
+_ZIP_SIGNATURE = b"PK"
+_TIMEOUT_SECONDS = 120
 
 Batches = Iterator[pa.RecordBatch]
 Row = dict[str, Any]
@@ -57,6 +62,14 @@ EXTRACTED_SCHEMA = pa.schema(
         ("sha256", pa.string()),
     ]
 )
+FETCHED_SCHEMA = pa.schema(
+    [
+        ("folder", pa.string()),
+        ("file_name", pa.string()),
+        ("landed_bytes", pa.int64()),
+        ("failure_detail", pa.string()),
+    ]
+)
 
 
 class StorageError(Exception):
@@ -84,6 +97,14 @@ def extract(batches: Batches, target_root: str) -> Batches:
     return _batches(rows, EXTRACTED_SCHEMA)
 
 
+def fetch(batches: Batches, target_root: str, headers: dict[str, str], waits: list[float]) -> Batches:
+    """Copy each archive's ``url`` into its folder under the root, retrying after each wait."""
+    rows = (
+        {**archive, **_fetch(archive, target_root, headers, waits)} for archive in _rows(batches)
+    )
+    return _batches(rows, FETCHED_SCHEMA)
+
+
 def safe_file_name(member_name: str) -> str:
     """A file name of the member's own that keeps its ending and can't leave the folder.
 
@@ -141,19 +162,16 @@ def _line_blocks(stream: BinaryIO, encoding: str) -> Iterator[Row]:
 
 
 def _extract(archive: Row, target_root: str) -> Iterator[Row]:
-    store, folder = _resolve(f"{target_root}/{archive['folder']}")
-    store.create_dir(folder)
+    folder = f"{target_root}/{archive['folder']}"
     with _open(archive) as contents:
         for number in archive["entries"]:
             entry = contents.infolist()[number]
-            # A lost or repeated attempt leaves a hidden file, never half of a visible one.
-            attempt = f"{folder}/.{uuid4().hex}.partial"
             digest = hashlib.sha256()
-            with contents.open(entry) as member, store.open_output_stream(attempt) as file:
-                while data := member.read(BLOCK_BYTES):
-                    digest.update(data)
-                    file.write(data)
-            store.move(attempt, f"{folder}/{safe_file_name(entry.filename)}")
+            with contents.open(entry) as member:
+                with _new_file(folder, safe_file_name(entry.filename)) as file:
+                    while data := member.read(BLOCK_BYTES):
+                        digest.update(data)
+                        file.write(data)
             yield {
                 "folder": archive["folder"],
                 "member_name": entry.filename,
@@ -163,6 +181,51 @@ def _extract(archive: Row, target_root: str) -> Iterator[Row]:
             }
 
 
+def _fetch(archive: Row, target_root: str, headers: dict[str, str], waits: list[float]) -> Row:
+    request = Request(archive["url"])
+    for name, value in headers.items():
+        # Credentials mustn't follow a redirect to another host.
+        request.add_unredirected_header(name, value)
+    for wait in [0, *waits]:
+        time.sleep(wait)
+        try:
+            size = _download(request, f"{target_root}/{archive['folder']}", archive["file_name"])
+            return {"landed_bytes": size}
+        except (OSError, HTTPException) as error:
+            failure = f"{type(error).__name__}: {error}"
+    return {"failure_detail": failure}
+
+
+def _download(request: Request, folder: str, name: str) -> int:
+    with urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
+        data, size = response.read(BLOCK_BYTES), 0
+        if not data.startswith(_ZIP_SIGNATURE):
+            raise OSError("The response isn't an archive")
+        with _new_file(folder, name) as file:
+            while data:
+                size += file.write(data)
+                data = response.read(BLOCK_BYTES)
+            if size != int(response.headers.get("Content-Length", size)):
+                raise OSError(f"The transfer broke off after {size} bytes")
+    return size
+
+
+@contextmanager
+def _new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
+    """A file that gets its name only once complete, so a lost task leaves no visible half."""
+    store, folder = _resolve(folder_uri)
+    store.create_dir(folder)
+    attempt = f"{folder}/.{uuid4().hex}.partial"
+    file = store.open_output_stream(attempt)
+    try:
+        with file:
+            yield file
+    except Exception:
+        store.delete_file(attempt)
+        raise
+    store.move(attempt, f"{folder}/{name}")
+
+
 @contextmanager
 def _open(archive: Row) -> Iterator[ZipFile]:
     inline = "file_bytes" in archive

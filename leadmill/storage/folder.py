@@ -14,6 +14,9 @@ class Folder:
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(given).toString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._new_path(self.uri))
+
     def pattern(self, glob: str) -> str:
         """A glob below this folder in which the folder's own name is taken literally."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.uri) + "/" + glob

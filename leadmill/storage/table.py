@@ -18,9 +18,9 @@ from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadmill.operators.evaluation import no_rows
 from leadmill.storage.folder import ClaimedFolder, Folder
 
 _APPEND = "_APPEND"
@@ -71,7 +71,7 @@ class Table:
         if self.exists():
             return False
         commit, target = self._claim_commit()
-        self._write(_no_rows(self.spark, self.schema), target.uri)
+        self._write(no_rows(self.spark, self.schema), target.uri)
         self.folder.touch(f"{commit}/{_APPEND}")
         return True
 
@@ -84,6 +84,15 @@ class Table:
         rows = self._scan(self.file_format, self.schema, partitions)
         return rows if with_partition else rows.select(self.schema.names)
 
+    def folders(self, *partitions: str) -> list[str]:
+        """The folders that hold those rows, for tools that read the files themselves."""
+        return [
+            f"{self.folder.uri}/{folder}"
+            for value, stored in self._live_folders().items()
+            if not partitions or value in partitions
+            for folder in stored
+        ]
+
     def files(self) -> DataFrame:
         """The ``path``, ``size_bytes`` and partition of each data file, from listings alone."""
         listing = self._scan(_LISTING, StructType.fromDDL(_LISTING_SCHEMA))
@@ -103,23 +112,17 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders whose data has been replaced, for a retention job to clear away."""
-        live = {folder for stored in self._live_folders().values() for folder in stored}
         stored = (folder for _, folders in self._contents() for folder in folders.values())
-        return [f"{self.folder.uri}/{folder}" for folder in stored if folder not in live]
+        return sorted({f"{self.folder.uri}/{folder}" for folder in stored} - set(self.folders()))
 
     def _scan(
         self, file_format: FileFormat, schema: StructType, partitions: Sequence[str] = ()
     ) -> DataFrame:
         if self.partition_by and self.partition_by not in schema.names:
             schema = StructType(list(schema)).add(self.partition_by, "string")
-        folders = [
-            f"{self.folder.uri}/{folder}"
-            for value, stored in self._live_folders().items()
-            if not partitions or value in partitions
-            for folder in stored
-        ]
+        folders = self.folders(*partitions)
         if not folders:
-            return _no_rows(self.spark, schema)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.options(basePath=self.folder.uri, **file_format.read_options)
         return reader.load(folders, file_format.source, schema).select(schema.names)
 
@@ -182,9 +185,3 @@ class Table:
                 kept = live.get(value, []) if marker == _APPEND else []
                 live[value] = [*kept, folder]
         return live
-
-
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimiser knows to be empty."""
-    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(0).select(columns).where(F.lit(False))

@@ -55,6 +55,11 @@ class Warehouse:
         described = (_describe(name, table.read()) for name, table in self.tables.items())
         return reduce(DataFrame.unionByName, described)
 
+    def superseded(self) -> list[str]:
+        """The folders of replaced data. Nothing reads them any more, so they may be deleted."""
+        tables = [*self.tables.values(), self.withheld, self.merge_log]
+        return [folder for table in tables for folder in table.superseded()]
+
     def mark_loaded(self, month: str) -> None:
         self.folder.touch(f"{_LOADED}/{quote(month, safe='')}")
 

@@ -7,9 +7,10 @@ from leadmill.functions.columns import array_literal
 from leadmill.functions.fields import is_active
 from leadmill.operators.consolidate import CUT_COLUMNS, draft_leads, merge_drafts, with_sound_keys
 from leadmill.operators.dimensions import first_labels
+from leadmill.operators.joins import possible_matches
 from leadmill.operators.months import list_months
 from leadmill.operators.records import active_only, identified
-from leadmill.schemas import ESTABLISHMENTS, MONTH, SNAPSHOT_COLUMNS, text_schema
+from leadmill.schemas import COMPANY, ESTABLISHMENTS, MONTH, SNAPSHOT_COLUMNS, text_schema
 from leadmill.streaming.job import StreamJob, cached
 
 
@@ -44,9 +45,10 @@ class LeadSnapshots(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             if months := list_months(batch):
+                companies = self.companies.where(F.col(MONTH).isin(months))
                 incoming = draft_leads(
                     batch,
-                    self.companies.where(F.col(MONTH).isin(months)),
+                    possible_matches(companies, batch, [COMPANY, MONTH]),
                     _known_in_each(self.activities, months),
                     _known_in_each(self.municipalities, months),
                     within=[MONTH],

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.operators.joins import possible_matches
 from leadmill.schemas import MONTH
 from leadmill.serving.requests import LEAD_KEY, LOOKUP_ROUTE
 from leadmill.streaming.job import BATCH, StreamJob
@@ -38,7 +39,7 @@ class RequestTraffic(StreamJob):
             return
         # Equal requests are counted before the join, so a popular lead is one row per hour.
         demand = batch.groupBy(*_KEY, *LEAD_KEY).agg(F.count("*").alias("requests"))
-        found = self.leads.join(demand, LEAD_KEY, "left_semi")
+        found = possible_matches(self.leads, batch, LEAD_KEY)
         missed = F.col(MONTH).isNotNull() & F.col("found").isNull()
         counts = demand.join(found, LEAD_KEY, "left").select(
             *_KEY, "requests", F.when(missed, F.col("requests")).otherwise(0).alias("lookup_misses")
