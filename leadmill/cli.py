@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 # The exit status of a job that ran, but left work for a later run.
 INCOMPLETE = 3
 
-_QUERY_PACKAGES = ("plans", "intake", "serving", "quality", "history", "markets", "networks", "models")
+_QUERY_PACKAGES = "plans intake serving quality history markets networks models".split()
 
 _OPTIONS = {
     "warehouse": {"required": True, "help": "the warehouse folder"},

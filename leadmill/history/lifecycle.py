@@ -49,7 +49,9 @@ def late_arrivals(establishments: DataFrame) -> DataFrame:
     """Establishments that were already open during releases which lack them."""
     opened = parse_date("data_inicio_atividade")
     # The least struct has the first month and, within it, the earliest date that is known.
-    sighting = F.struct(F.col(MONTH).alias("first_month"), opened.isNull(), opened.alias("opened_on"))
+    sighting = F.struct(
+        F.col(MONTH).alias("first_month"), opened.isNull(), opened.alias("opened_on")
+    )
     opening_month = F.substring(F.col("opened_on").cast("string"), 1, 7)
     missed = F.filter(
         array_literal(list_months(establishments)),
@@ -68,7 +70,7 @@ def late_arrivals(establishments: DataFrame) -> DataFrame:
 def survival_curves(establishments: DataFrame, as_of: date) -> DataFrame:
     """Kaplan-Meier survival by activity division and age in years, from one release.
 
-    Establishments still open on ``as_of`` are at risk up to their age then; later dates are ignored.
+    Those still open on ``as_of`` are at risk up to their age then. Later dates are ignored.
     """
 
     def known_date(column: str) -> Column:
@@ -123,7 +125,8 @@ def successors(
         return F.floor(F.unix_date(day) / (max_gap_days + 1))
 
     spans = _succession_spans(events(CLOSED, "data_situacao_cadastral"), max_gap_days)
-    spans = spans.withColumn("period", F.explode(F.sequence(period("first_day"), period("last_day"))))
+    periods = F.sequence(period("first_day"), period("last_day"))
+    spans = spans.withColumn("period", F.explode(periods))
     openings = events(ACTIVE, "data_inicio_atividade").withColumn("period", period("day"))
 
     closure = F.when(F.col("nearest")[COMPANY] == F.col(COMPANY), F.col("nearest_other")).otherwise(
@@ -141,7 +144,8 @@ def successors(
         .where(pair["gap_days"] <= max_gap_days)
         .groupBy("cnpj")
         .agg(F.min(pair).alias("best"))
-        .select("cnpj", "best.predecessor_cnpj", "best.opened_on", "best.closed_on", "best.gap_days")
+        .select("cnpj", "best.*")
+        .select("cnpj", "predecessor_cnpj", "opened_on", "closed_on", "gap_days")
     )
 
 
@@ -160,7 +164,8 @@ def _succession_spans(closures: DataFrame, max_gap_days: int) -> DataFrame:
         .where(F.col("rank") == 1)
     )
     timeline = Window.partitionBy("site").orderBy("day")
-    displaced = F.when(F.lag(COMPANY).over(timeline) != F.col(COMPANY), F.lag(closure).over(timeline))
+    previous = F.lag(closure).over(timeline)
+    displaced = F.when(previous[COMPANY] != F.col(COMPANY), previous)
     until_next = F.date_sub(F.lead("day").over(timeline), 1)
     return days.withColumn("other", F.coalesce("runner_up", displaced)).select(
         "site",

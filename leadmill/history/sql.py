@@ -7,13 +7,17 @@ from leadmill.sources.sql import CNPJ, DESCRIPTIVE, as_date, month_pairs, newest
 def _side_by_side(rows: str, calendar: str) -> str:
     """Each month's rows as ``n``, fully joined with those of the month before as ``p``."""
     return f"""
-    (SELECT r.*, this_month FROM {rows} r JOIN {month_pairs(calendar)} ON previous_month = data_referencia) p
+    (SELECT r.*, this_month FROM {rows} r JOIN {month_pairs(calendar)}
+     ON previous_month = data_referencia) p
     FULL JOIN (SELECT r.*, this_month FROM {rows} r JOIN {month_pairs(calendar)}
-               ON this_month = data_referencia AND previous_month IS NOT NULL) n USING (cnpj, this_month)"""
+               ON this_month = data_referencia AND previous_month IS NOT NULL) n
+    USING (cnpj, this_month)"""
 
 
 _LATEST_VALUES = ", ".join(f"if(n.cnpj IS NULL, p.{c}, n.{c}) AS {c}" for c in DESCRIPTIVE_COLUMNS)
-_DIFFERING = ", ".join(f"if(p.{c} IS DISTINCT FROM n.{c}, '{c}', NULL)" for c in DESCRIPTIVE_COLUMNS)
+_DIFFERING = ", ".join(
+    f"if(p.{c} IS DISTINCT FROM n.{c}, '{c}', NULL)" for c in DESCRIPTIVE_COLUMNS
+)
 
 LEAD_CHANGE_FEED = f"""
 SELECT cnpj, {_LATEST_VALUES}, this_month AS data_referencia,
@@ -26,10 +30,12 @@ WHERE changed_columns IS DISTINCT FROM ''
 
 LEAD_VALIDITY_RANGES = f"""
 SELECT cnpj, {DESCRIPTIVE}, min(data_referencia) AS valid_from, max(data_referencia) AS valid_to,
-       CAST(row_number() OVER (PARTITION BY cnpj ORDER BY min(data_referencia)) AS INTEGER) AS version_no,
+       CAST(row_number() OVER (PARTITION BY cnpj ORDER BY min(data_referencia)) AS INTEGER)
+       AS version_no,
        max(data_referencia) = (SELECT max(data_referencia) FROM lead_history) AS is_current
 FROM (SELECT *, dense_rank() OVER (ORDER BY data_referencia)
-                - row_number() OVER (PARTITION BY cnpj, {DESCRIPTIVE} ORDER BY data_referencia) AS run
+                - row_number() OVER (PARTITION BY cnpj, {DESCRIPTIVE} ORDER BY data_referencia)
+                AS run
       FROM lead_history)
 GROUP BY cnpj, {DESCRIPTIVE}, run
 """
@@ -144,7 +150,8 @@ events AS (
             WHERE o.division = a.division AND o.age_years >= a.age_years) AS at_risk,
            count(*) AS closures
     FROM ages a WHERE closed GROUP BY division, age_years)
-SELECT *, product(1 - closures / at_risk) OVER (PARTITION BY division ORDER BY age_years) AS survival
+SELECT *,
+       product(1 - closures / at_risk) OVER (PARTITION BY division ORDER BY age_years) AS survival
 FROM events
 """
 

@@ -22,7 +22,7 @@ def fetch_archives(
     headers: dict[str, str] | None = None,
     retry_waits: Sequence[float] = RETRY_WAITS,
 ) -> DataFrame:
-    """Carry out a download plan: ``<source_url>/<month>/<name>`` to the same place in the landing area.
+    """Carry out a download plan, copying ``<source_url>/<month>/<name>`` into the landing area.
 
     Each archive's ``outcome`` is ``skipped``, ``fetched`` or ``failed``. One that is missing, cut
     short or really an error page is tried again after each of ``retry_waits`` seconds and never

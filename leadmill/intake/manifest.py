@@ -1,4 +1,4 @@
-"""What the publisher offers, from its raw listing of ``href``, ``size_bytes``, ``last_modified``."""
+"""What the publisher offers, from its listing of ``href``, ``size_bytes`` and ``last_modified``."""
 
 from datetime import UTC, datetime, timedelta
 
@@ -32,7 +32,7 @@ def listing_of(files: DataFrame) -> DataFrame:
 
 
 def manifest(listing: DataFrame) -> DataFrame:
-    """One row per path, with its names, its greatest size and time, and what kind of entry it is."""
+    """One row per path, with its names, its greatest size and time, and its kind of entry."""
     return entries(collapse_max(listing, ["href"], ["size_bytes", "last_modified"])).select(
         "href",
         "folder",

@@ -58,7 +58,8 @@ SELECT folder, file_name, size_bytes AS landed_bytes, remote_bytes, remote_modif
        coalesce(remote_bytes <> size_bytes, false) AS size_differs,
        coalesce(remote_modified > landed_at, false) AS republished
 FROM landed_files
-JOIN (SELECT folder, file_name, max(size_bytes) AS remote_bytes, max(last_modified) AS remote_modified
+JOIN (SELECT folder, file_name, max(size_bytes) AS remote_bytes,
+             max(last_modified) AS remote_modified
       FROM {_ENTRIES} GROUP BY folder, file_name) USING (folder, file_name)
 WHERE size_bytes > 0 AND (size_differs OR republished)
 """

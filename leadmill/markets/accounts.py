@@ -23,8 +23,9 @@ def footprints(establishments: DataFrame, companies: DataFrame) -> DataFrame:
     in_states = F.col("kind") == "uf"
     state = F.when(in_states, F.col("place"))
     busiest_state = F.min(F.when(state.isNotNull(), F.struct(-F.col("count"), "place")))
+    places = labelled_rows({"uf": "uf", "municipio": "municipio"})
     reach = (
-        sites.select(COMPANY, labelled_rows({"uf": "uf", "municipio": "municipio"}).alias("kind", "place"))
+        sites.select(COMPANY, places.alias("kind", "place"))
         .groupBy(COMPANY, "kind", "place")
         .count()
         .groupBy(COMPANY)

@@ -10,7 +10,7 @@ from leadmill.storage.scratch import materialize
 
 
 def declared_activities(establishments: DataFrame) -> DataFrame:
-    """One row per active ``cnpj`` and valid ``cnae`` of any of its records, with ``is_principal``."""
+    """One row per active ``cnpj`` and valid ``cnae`` in its records, with ``is_principal``."""
     secondary = F.coalesce(F.split("cnae_fiscal_secundaria", ","), F.array())
     codes = F.array_prepend(secondary, F.col("cnae_fiscal_principal"))
     return (

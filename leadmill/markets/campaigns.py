@@ -15,7 +15,9 @@ def recipients(leads: DataFrame) -> DataFrame:
     return (
         leads.where(is_usable_email(F.trim("email")))
         .groupBy(clean_contact("email").alias("email"), company_of())
-        .agg(F.min(F.struct("cnpj", "razao_social", "uf")).alias("lead"), F.count("*").alias("leads"))
+        .agg(
+            F.min(F.struct("cnpj", "razao_social", "uf")).alias("lead"), F.count("*").alias("leads")
+        )
         .groupBy("email")
         .agg(
             F.min("lead").alias("lead"),

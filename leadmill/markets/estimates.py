@@ -53,9 +53,10 @@ class ReachSummaries:
         summaries = self.table.read().where(F.col("uf").isNotNull())
         calendar = summaries.select("uf").distinct().withColumn(MONTH, F.explode(months))
         so_far = Window.partitionBy("uf", "from_month").orderBy(MONTH)
+        starts = F.filter(months, lambda month: month <= F.col(MONTH))
         return (
             calendar.join(summaries, ["uf", MONTH], "left")
-            .withColumn("from_month", F.explode(F.filter(months, lambda month: month <= F.col(MONTH))))
+            .withColumn("from_month", F.explode(starts))
             .select(
                 "uf",
                 "from_month",

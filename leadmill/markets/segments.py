@@ -66,7 +66,7 @@ def market_gaps(leads: DataFrame, top: int = 3) -> DataFrame:
     all_leads = markets.select(F.sum("lead_count")).scalar()
     activities = _activity_sizes(markets)
     # Whole numbers decide, so that no rounding error moves a market that is right at the half.
-    product = F.col("place_leads").cast("decimal(18,0)") * F.col("activity_leads").cast("decimal(18,0)")
+    product = F.col("place_leads").cast("decimal(17,0)") * F.col("activity_leads")
     is_gap = (2 * or_zero("lead_count")).cast("decimal(17,0)") * all_leads < product
 
     candidates = (

@@ -118,7 +118,8 @@ EXACT_REACH_ACROSS_MONTHS = """
 WITH months AS (SELECT DISTINCT data_referencia AS name FROM lead_history)
 SELECT uf, a.name AS from_month, b.name AS to_month, count(*) AS snapshot_rows,
        count(DISTINCT cnpj) AS leads
-FROM lead_history JOIN months a ON a.name <= data_referencia JOIN months b ON b.name >= data_referencia
+FROM lead_history
+JOIN months a ON a.name <= data_referencia JOIN months b ON b.name >= data_referencia
 WHERE uf IS NOT NULL GROUP BY ALL
 """
 

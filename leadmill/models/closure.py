@@ -17,7 +17,7 @@ TRAITS = ("age_class", "division", "porte_empresa", "situacao_especial", "has_em
 
 
 def backtest(establishments: DataFrame, companies: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """The ``risk`` of the leads of ``horizon`` releases ago, and whether they were ``lost`` since."""
+    """The ``risk`` of the leads of ``horizon`` releases ago, and whether each is ``lost`` now."""
     months = list_months(establishments)
     if len(months) <= horizon:
         return no_rows(establishments.sparkSession, "cnpj string, risk double, lost boolean")
@@ -35,7 +35,8 @@ def closure_risk(
     """
     start, cutoff = months[max(len(months) - 1 - horizon, 0)], months[-1]
     examples = _with_outcome(_traits(establishments, companies, start), establishments, cutoff)
-    scored = Scorecard.fit(examples, TRAITS, "lost").score(_traits(establishments, companies, cutoff))
+    scorecard = Scorecard.fit(examples, TRAITS, "lost")
+    scored = scorecard.score(_traits(establishments, companies, cutoff))
     return scored.select("cnpj", F.col("probability").alias("risk"), "top_trait")
 
 

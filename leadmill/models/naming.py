@@ -41,7 +41,8 @@ def _rules(occurrences: DataFrame, folds: int) -> DataFrame:
     outside = [F.count_if(F.col("fold") != fold) for fold in range(folds)]
     # The discount keeps a word that one or two companies happen to share from being trusted.
     confidence = (F.col("best.votes") - 0.5) / (F.col("all_votes") + 2)
-    rule = F.struct(confidence.alias("confidence"), F.col("best.division").alias("predicted_division"))
+    division = F.col("best.division")
+    rule = F.struct(confidence.alias("confidence"), division.alias("predicted_division"))
     return (
         occurrences.where(F.col("declared_division").isNotNull())
         .select("word", F.col("declared_division").alias("division"), company_of(), "fold")

@@ -17,7 +17,7 @@ from leadmill.functions.columns import labelled_rows, or_zero
 from leadmill.operators.joins import lookup_join
 from leadmill.storage.scratch import materialize
 
-# A value's own rate counts for half once this many of the rarer outcome are expected among its rows.
+# A value's own rate counts for half once its rows should hold this many of the rarer outcome.
 _PRIOR_EVENTS = 8
 
 
@@ -31,7 +31,7 @@ class Scorecard:
 
     @classmethod
     def fit(cls, examples: DataFrame, traits: Sequence[str], outcome: str) -> "Scorecard":
-        """Learn from rows with a boolean ``outcome``. Rare values are pulled to the overall rate."""
+        """Learn from rows with a boolean ``outcome``, pulling rare values to the overall rate."""
         values = labelled_rows({trait: _value(trait) for trait in traits})
         counts = (
             examples.select(outcome, values.alias("trait", "value"))

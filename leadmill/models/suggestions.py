@@ -34,7 +34,7 @@ def suggest_with_holdout(establishments: DataFrame, count: int = SUGGESTIONS) ->
 
 
 def suggest(known: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
-    """For each row with its ``codes`` and ``principal``, the likeliest others as ``suggested_cnae``.
+    """For each row with ``codes`` and a ``principal``, the likeliest others as ``suggested_cnae``.
 
     First come the codes most often declared beside the same principal activity, then the
     commonest of all. No more than a row's own number of codes can be struck from either ranking,

@@ -74,7 +74,7 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
         model = means.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):
             return materialize(model.transform(points).drop("features"), "clusters")
-    raise RuntimeError(f"None of {_MOST_STARTS} starts gave {clusters} clusters that all have members")
+    raise RuntimeError(f"Each of {_MOST_STARTS} starts left one of {clusters} clusters empty")
 
 
 def _distance(point: Column, other: Column) -> Column:

@@ -58,7 +58,8 @@ def business_identities(establishments: DataFrame, companies: DataFrame) -> Data
         .agg(F.max(standing).alias("standing"))
         .join(connected_components(links).withColumnRenamed("node", "cnpj"), "cnpj", "left")
         .join(evidence, "cnpj", "left")
-        .select("cnpj", F.coalesce("component", "cnpj").alias("business_id"), "standing", "evidence")
+        .withColumn("business_id", F.coalesce("component", "cnpj"))
+        .select("cnpj", "business_id", "standing", "evidence")
     )
     members = materialize(members, "business-members")
     businesses = (

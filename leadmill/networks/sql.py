@@ -37,7 +37,8 @@ FROM reach GROUP BY company
 """
 
 IRREGULAR_COMPANY_EXPOSURE = f"""
-WITH RECURSIVE {_links("estabelecimentos", "cnpj_basico", "correio_eletronico", "ddd1 || telefone1")},
+WITH RECURSIVE
+{_links("estabelecimentos", "cnpj_basico", "correio_eletronico", "ddd1 || telefone1")},
 reach(cnpj_basico, hops, nearest_irregular) AS (
     SELECT DISTINCT cnpj_basico, 0, cnpj_basico FROM {newest("estabelecimentos")}
     WHERE situacao_cadastral IN ('03', '04') AND cnpj_basico IS NOT NULL

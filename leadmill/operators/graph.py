@@ -41,7 +41,7 @@ def nearest_sources(circles: DataFrame, sources: DataFrame, max_hops: int) -> Da
     Nodes are one hop apart if they are ``members`` of the same circle. The search steps from the
     frontier to its circles and on to their members, so the pairs in a circle are never formed.
     """
-    memberships = materialize(circles, "circles").select("members", F.explode("members").alias("node"))
+    memberships = materialize(circles, "circles").withColumn("node", F.explode("members"))
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     frontiers = [materialize(start.distinct(), "frontier")]
     while len(frontiers) <= max_hops and not frontiers[-1].isEmpty():
@@ -73,7 +73,8 @@ def page_rank(
     nodes = links.select(F.col("source").alias("node")).distinct()
     even_share = 1 / max(nodes.count(), 1)
 
-    everyone = nodes.sparkSession.range(1).select(F.lit(None).cast(nodes.dtypes[0][1]).alias("node"))
+    no_node = F.lit(None).cast(nodes.schema["node"].dataType)
+    everyone = nodes.sparkSession.range(1).select(no_node.alias("node"))
     links = links.withColumn("share", F.coalesce("share", F.lit(even_share)))
     from_everyone = links.groupBy("target").agg(F.sum("share").alias("share"))
     links = links.unionByName(from_everyone, allowMissingColumns=True)
@@ -111,7 +112,9 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame, key_source: DataFrame) -> DataFrame:
+def _relabelled(
+    rows: DataFrame, column: str, labels: DataFrame, key_source: DataFrame
+) -> DataFrame:
     """Replace the nodes in a column by their labels, where they have one."""
     joined = lookup_join(rows, labels.toDF(column, "_label"), [column], key_source=key_source)
     return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)

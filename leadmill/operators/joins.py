@@ -44,7 +44,9 @@ def lookup_join(
     on = list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    slices = None if fits_broadcast(rows) else _slices_per_key(key_source or rows, on)
+    if fits_broadcast(rows):
+        return rows.join(lookup, on, how)
+    slices = _slices_per_key(key_source or rows, _key_hash(rows, lookup, on))
     if slices is None:
         return rows.join(lookup, on, how)
     # The salt depends on the row alone, so a task that is run again sends it the same way.
@@ -60,7 +62,7 @@ def possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Dat
     filter of at most 2^20 words, however many keys there are: with a million keys about one row
     in two thousand passes wrongly, and with ten million one in twenty.
     """
-    hashed = F.xxhash64(*on)
+    hashed = _key_hash(rows, keys, on)
     word = F.pmod(F.shiftright(hashed, 18), F.lit(_FILTER_WORDS))
     one = F.lit(1).cast("long")
     bits = [F.call_function("shiftleft", one, _six_bits(hashed, at)) for at in (0, 6, 12)]
@@ -70,18 +72,24 @@ def possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Dat
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
+def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
+    """A hash that is equal for equal keys of both tables, even if their types differ in width."""
+    common = left.select(*on).union(right.select(*on)).schema
+    return F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])
+
+
 def _six_bits(value: Column, start: int) -> Column:
     return F.shiftright(value, start).bitwiseAND(63).cast("int")
 
 
-def _slices_per_key(rows: DataFrame, keys: list[str]) -> Column | None:
+def _slices_per_key(rows: DataFrame, key_hash: Column) -> Column | None:
     """Into how many slices to cut each key's rows, or None if no key is hot.
 
     Keys are counted by hash bucket, so the count shuffles next to nothing and its size is fixed.
     """
     slices = _SLICES_PER_PARTITION * shuffle_width(rows.sparkSession)
     buckets = min(_BUCKETS_PER_SLICE * slices, _MOST_BUCKETS)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    bucket = F.pmod(key_hash, F.lit(buckets))
     sizes = dict(rows.groupBy(bucket).count().collect())
     slice_rows = max(1, sum(sizes.values()) / min(slices, buckets // 2))
     hot = {key: math.ceil(size / slice_rows) for key, size in sizes.items() if size > slice_rows}

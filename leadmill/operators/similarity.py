@@ -1,4 +1,4 @@
-"""Pairs of names whose trigram sets are alike, by Jaccard similarity, without comparing all pairs."""
+"""Pairs of names with a high Jaccard similarity of trigrams, found without comparing all pairs."""
 
 import math
 
@@ -104,7 +104,7 @@ def _band_keys(name: str, threshold: float) -> Column:
         raise ValueError(f"The threshold must lie between 0 and 1, not {threshold}")
     rows = max(1, math.floor(math.log(_BAND_HIT_RATE, threshold)))
     bands = math.ceil(math.log(_MISS_RATE, 1 - threshold**rows))
-    multipliers = np.random.default_rng(0).integers(1 << 32, size=(bands, rows), dtype=np.uint32) | 1
+    multipliers = np.random.default_rng(0).integers(0, 1 << 32, (bands, rows), np.uint32) | 1
 
     @F.arrow_udf("array<bigint>")
     def band_keys(sets: pa.Array) -> pa.Array:

@@ -8,7 +8,9 @@ from leadmill.sources.releases import Registry
 from leadmill.storage.warehouse import Warehouse
 
 
-def backfill(warehouse: Warehouse, registry: Registry, newest_first: bool = False) -> list[LoadReport]:
+def backfill(
+    warehouse: Warehouse, registry: Registry, newest_first: bool = False
+) -> list[LoadReport]:
     """Load every month that the warehouse hasn't finished, so a stopped run can just be rerun.
 
     ``newest_first`` makes the latest leads available soonest. Labels then come from the newest

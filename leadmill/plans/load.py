@@ -119,5 +119,5 @@ def _report_withheld(report: Table, release: Release) -> int:
     report.replace_partitions(withheld_identifiers(release.establishments), [release.month])
     withheld = report.read(release.month).count()
     if withheld:
-        log.warning("Withholding %d leads of %s; see %s", withheld, release.month, report.folder.uri)
+        log.warning("%s: %d leads withheld, see %s", release.month, withheld, report.folder.uri)
     return withheld

@@ -42,7 +42,9 @@ def full_refresh(
     return warehouse.history.read()
 
 
-def stage_establishments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stage_establishments(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The establishment staging table after each extracted month has replaced the one before."""
     lines = read_table(spark, data_dir, "release_lines")
     return _stage_months(_warehouse(spark, output).establishments, lines, ESTABLISHMENTS)
@@ -125,7 +127,9 @@ def reload_reissued_month(
     return warehouse.history.read().join(current, "cnpj", "left").fillna({"in_current": False})
 
 
-def merge_reissued_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_reissued_month(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The log of loading a month and then repairing it from its reissue."""
     warehouse = _warehouse(spark, output)
     if issues := _both_issues(spark, data_dir):

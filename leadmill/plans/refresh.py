@@ -23,9 +23,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """The months that were loaded, and the one that stopped the run, if any, with the reason."""
+    """The months loaded, the archives skipped, and the month that stopped the run, if one did."""
 
     loaded: list[LoadReport]
+    failed_archives: DataFrame
     stopped_at: str | None = None
     reason: str | None = None
 
@@ -56,23 +57,23 @@ def refresh(
     failed = write_report(failed, warehouse_root, "failed_archives")
 
     loaded: list[LoadReport] = []
+
+    def stop(month: str, reason: str) -> RefreshReport:
+        log.warning("Stopping before %s: %s", month, reason)
+        return RefreshReport(loaded, failed, month, reason)
+
     for month in ready:
         if not allow_damaged and not failed.where(F.col("folder") == month).isEmpty():
-            return _stopped(loaded, month, "damaged archives")
+            return stop(month, "damaged archives")
         try:
             release = read_release(spark, extracted, month)
         except IncompleteRelease as error:
-            return _stopped(loaded, month, f"no file of {', '.join(error.missing)}")
+            return stop(month, f"no file of {', '.join(error.missing)}")
         loaded.append(load_release(warehouse, stage_release(warehouse, release)))
 
     if len(ready) == len(due):
-        return RefreshReport(loaded)
+        return RefreshReport(loaded, failed)
     status = due[len(ready)]
     landed_archives = status["expected_archives"] - status["missing_archives"]
     reason = f"{landed_archives} of {status['expected_archives']} listed archives have landed"
-    return _stopped(loaded, status[MONTH], reason)
-
-
-def _stopped(loaded: list[LoadReport], month: str, reason: str) -> RefreshReport:
-    log.warning("Stopping before %s: %s", month, reason)
-    return RefreshReport(loaded, month, reason)
+    return stop(status[MONTH], reason)

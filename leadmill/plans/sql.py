@@ -25,7 +25,8 @@ def monthly_leads(
     def dimension(codes: str, label: str) -> str:
         return f"""(SELECT codigo, data_referencia, max({label}) AS code_label FROM {codes}
                     WHERE {loaded if newest_first else "true"} GROUP BY codigo, data_referencia
-                    QUALIFY row_number() OVER (PARTITION BY codigo ORDER BY data_referencia {order}) = 1)"""
+                    QUALIFY row_number() OVER (PARTITION BY codigo
+                                               ORDER BY data_referencia {order}) = 1)"""
 
     return f"""(
     SELECT * FROM (
@@ -38,7 +39,8 @@ def monthly_leads(
         FROM (SELECT * FROM {establishments} WHERE situacao_cadastral = '02') e
         LEFT JOIN {companies} c USING (cnpj_basico, data_referencia)
         LEFT JOIN {dimension(activities, "descricao")} a
-               ON a.codigo = cnae_fiscal_principal AND a.data_referencia {loaded_by} e.data_referencia
+               ON a.codigo = cnae_fiscal_principal
+                  AND a.data_referencia {loaded_by} e.data_referencia
         LEFT JOIN {dimension(municipalities, "nome")} m
                ON m.codigo = municipio AND m.data_referencia {loaded_by} e.data_referencia
         GROUP BY e.data_referencia, e.cnpj_basico, cnpj_ordem, cnpj_dv)
@@ -102,7 +104,8 @@ QUALIFY row_number() OVER (PARTITION BY dim_table, codigo
 
 
 def _is_refused(codes: str) -> str:
-    held = f"SELECT codigo FROM {codes} WHERE list_contains(s.loaded, data_referencia) AND codigo IS NOT NULL"
+    held = f"""SELECT codigo FROM {codes}
+               WHERE list_contains(s.loaded, data_referencia) AND codigo IS NOT NULL"""
     return f"""EXISTS (
         SELECT 1 FROM (SELECT codigo AS code, count(*) AS copies FROM {codes}
                        WHERE data_referencia = m.name GROUP BY codigo)
@@ -150,7 +153,7 @@ QUALIFY data_referencia = max(data_referencia) OVER lead
 WAREHOUSE_SETUP = f"""
 SELECT table_name, unnest(names) AS column_name,
        CAST(generate_subscripts(names, 1) AS INTEGER) AS ordinal, 'string' AS data_type,
-       CASE WHEN table_name = 'leads' THEN (SELECT count(*) FROM lead_history) ELSE 0 END AS row_count
+       if(table_name = 'leads', (SELECT count(*) FROM lead_history), 0) AS row_count
 FROM (VALUES ('estabelecimentos_raw', {list(ESTABLISHMENTS.kept)}),
              ('empresas_raw', {list(COMPANIES.kept)}),
              ('dim_cnae', {list(ACTIVITIES.kept)}),

@@ -15,7 +15,8 @@ FROM (SELECT *,
              CASE WHEN line_text <> '' AND {IS_READABLE}
                   THEN CAST(len({RAW_FIELDS}) AS INTEGER) END AS field_count,
              CASE WHEN file_name LIKE '%.ESTABELE' THEN 30 WHEN file_name LIKE '%.EMPRECSV' THEN 7
-                  WHEN file_name LIKE '%.CNAECSV' OR file_name LIKE '%.MUNICCSV' THEN 2 END AS expected
+                  WHEN file_name LIKE '%.CNAECSV' OR file_name LIKE '%.MUNICCSV' THEN 2
+             END AS expected
       FROM (FROM release_lines UNION ALL BY NAME FROM code_lines))
 WHERE expected IS NOT NULL AND field_count IS DISTINCT FROM expected
 """
@@ -47,7 +48,8 @@ WITH identifiers AS (
                 THEN cnpj_basico || cnpj_ordem END AS body
     FROM estabelecimentos GROUP BY cnpj_basico, cnpj_ordem, cnpj_dv),
 halfway AS (
-    SELECT *, {_check_digit("body", [5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2])} AS digit FROM identifiers),
+    SELECT *, {_check_digit("body", [5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2])} AS digit
+    FROM identifiers),
 checked AS (
     SELECT *, digit || {_check_digit("body || digit", [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2])}
               AS expected_dv
@@ -132,7 +134,8 @@ UNION ALL {_drift("dim_municipio", "municipios", "nome", "municipio")}
 def _profile(table: str) -> str:
     return f"""
     SELECT '{table}' AS dataset, data_referencia, field_name, count(*) AS row_count,
-           count(*) - count(text) AS null_count, count(*) FILTER (trim(text, ' ') = '') AS blank_count,
+           count(*) - count(text) AS null_count,
+           count(*) FILTER (trim(text, ' ') = '') AS blank_count,
            count(DISTINCT text) AS distinct_count, CAST(min(length(text)) AS INTEGER) AS min_length,
            CAST(max(length(text)) AS INTEGER) AS max_length
     FROM {table} UNPIVOT INCLUDE NULLS (

@@ -14,7 +14,13 @@ from leadmill.storage.table import FileFormat, Table
 LIST_KEY = ["cnae", "municipio_nome", "uf"]
 EXPORT_SCHEMA = text_schema(SNAPSHOT_COLUMNS).add("list_position", "long").add("page_no", "long")
 
-_DIALECT = {"sep": ";", "escape": '"', "lineSep": "\n", "header": "true"}
+_DIALECT = {
+    "sep": ";",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "header": "true",
+}
 
 # A null is written as nothing and an empty text as "". The reader only keeps the two apart if
 # its null marker is a text that doesn't occur. A file with quoted line breaks can't be split

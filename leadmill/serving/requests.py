@@ -96,14 +96,15 @@ def _sized_pages(requests: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy("list_id")
         .agg(F.sum("count").alias("total"))
     )
-    list_id = F.coalesce(*[F.when(F.col("route") == route, _list_id(route)) for route in PAGED_ROUTES])
+    by_route = [F.when(F.col("route") == route, _list_id(route)) for route in PAGED_ROUTES]
+    page_size = F.least(F.coalesce("page_limit", F.lit(DEFAULT_LIMIT)), F.lit(MAX_LIMIT))
     paged = (
         requests.where(F.col("route").isin(*PAGED_ROUTES))
         .withColumnRenamed("municipio", "municipio_nome")
         .select(
             "request_id",
-            list_id.alias("list_id"),
-            F.least(F.coalesce("page_limit", F.lit(DEFAULT_LIMIT)), F.lit(MAX_LIMIT)).alias("limit"),
+            F.coalesce(*by_route).alias("list_id"),
+            page_size.alias("limit"),
             or_zero("page_offset").alias("offset"),
         )
     )

@@ -17,6 +17,7 @@ PAGE_ORDER = ("cnpj", MONTH)
 
 # Spark's top-k gathers offset + limit rows in one task. Deeper pages are numbered in parallel.
 _DEEPEST_TOP_K = 100_000
+_MOST_ROWS = 2**63 - 1
 
 
 class LeadSearch:
@@ -76,5 +77,6 @@ def page(leads: DataFrame, limit: int = DEFAULT_LIMIT, offset: int = 0) -> DataF
     limit = min(limit, MAX_LIMIT)
     if offset + limit <= _DEEPEST_TOP_K:
         return leads.orderBy(*PAGE_ORDER).offset(offset).limit(limit)
+    offset = min(offset, _MOST_ROWS - limit)
     numbered = with_position(leads, [], PAGE_ORDER, "position", up_to=F.lit(offset + limit))
     return numbered.where(F.col("position") > offset).drop("position").orderBy(*PAGE_ORDER)

@@ -80,7 +80,8 @@ WHERE accepted AND place > skip AND place <= CAST(skip AS HUGEINT) + size
 
 EXPORT_LEAD_LISTS = """
 SELECT *, (list_position + 999) // 1000 AS page_no
-FROM (SELECT *, row_number() OVER (PARTITION BY cnae, municipio_nome, uf ORDER BY cnpj) AS list_position
+FROM (SELECT *,
+             row_number() OVER (PARTITION BY cnae, municipio_nome, uf ORDER BY cnpj) list_position
       FROM lead_history
       WHERE data_referencia = (SELECT max(data_referencia) FROM lead_history)
             AND cnae IS NOT NULL AND municipio_nome IS NOT NULL AND uf IS NOT NULL)

@@ -76,7 +76,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``: the text of each field with quotes still doubled, or null if quoting is broken.
+    """Add ``fields``: each field's text with quotes still doubled, or null if quoting is broken.
 
     Nearly all lines quote every field and have no quote or semicolon inside one. Such a line is
     recognised by losing all its quotes, two for each semicolon, when ``";"`` becomes ``;``. That is

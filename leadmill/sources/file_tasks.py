@@ -97,7 +97,9 @@ def extract(batches: Batches, target_root: str) -> Batches:
     return _batches(rows, EXTRACTED_SCHEMA)
 
 
-def fetch(batches: Batches, target_root: str, headers: dict[str, str], waits: list[float]) -> Batches:
+def fetch(
+    batches: Batches, target_root: str, headers: dict[str, str], waits: list[float]
+) -> Batches:
     """Copy each archive's ``url`` into its folder under the root, retrying after each wait."""
     rows = (
         {**archive, **_fetch(archive, target_root, headers, waits)} for archive in _rows(batches)

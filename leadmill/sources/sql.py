@@ -18,7 +18,8 @@ CAPITAL = """CASE WHEN regexp_full_match(capital_social, '[0-9]{1,15},[0-9]{2}')
 
 
 def newest(table: str) -> str:
-    return f"(SELECT * FROM {table} WHERE data_referencia = (SELECT max(data_referencia) FROM {table}))"
+    return f"""(SELECT * FROM {table}
+                WHERE data_referencia = (SELECT max(data_referencia) FROM {table}))"""
 
 
 def month_pairs(table: str) -> str:
@@ -29,7 +30,8 @@ def month_pairs(table: str) -> str:
 
 
 def cleaned(text: str) -> str:
-    return f"translate(trim({text}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return f"""translate(trim({text}, ' '),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
 
 
 def as_date(text: str) -> str:
@@ -40,7 +42,8 @@ def as_date(text: str) -> str:
 def records(lines: str, dataset: Dataset) -> str:
     """The well-formed records of a dataset in a table of lines."""
     values = ", ".join(
-        f"""nullif(replace(regexp_replace(fields[{at}], '(?s)^"(.*)"$', '\\1'), '""', '"'), '') AS {name}"""
+        f"""nullif(replace(regexp_replace(fields[{at}], '(?s)^"(.*)"$', '\\1'), '""', '"'), '')
+            AS {name}"""
         for at, name in enumerate(dataset.fields, start=1)
         if name in dataset.kept
     )

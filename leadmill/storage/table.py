@@ -133,7 +133,7 @@ class Table:
     def _commit(self, rows: DataFrame, marker: str, partitions: Sequence[str]) -> None:
         commit, target = self._claim_commit()
         columns = [name for name in self.schema.names if name != self.partition_by]
-        folders = [f"{self.partition_by}={quote(value, safe='')}" for value in partitions]
+        folders = [f"{self.partition_by}={_escaped(value)}" for value in partitions]
         if len(folders) == 1:
             self._write(rows.select(columns), f"{target.uri}/{folders[0]}")
         else:
@@ -185,3 +185,8 @@ class Table:
                 kept = live.get(value, []) if marker == _APPEND else []
                 live[value] = [*kept, folder]
         return live
+
+
+def _escaped(value: str) -> str:
+    """A partition value as a folder name. Spark undoes the escaping of ASCII characters only."""
+    return "".join(quote(char, safe="") if char.isascii() else char for char in value)

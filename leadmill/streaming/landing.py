@@ -36,7 +36,7 @@ class ArchiveIngest(StreamJob):
         with cached(read_blocks(batch)) as blocks:
             damaged = F.col("failure_detail").isNotNull()
             members = blocks.where(~damaged).groupBy(*ORIGIN, "entry_no")
-            outputs = {table: parse_blocks(blocks, dataset) for dataset, table in self.records.items()}
+            outputs = {self.records[each]: parse_blocks(blocks, each) for each in DATASETS}
             outputs[self.members] = members.agg(F.sum("line_count").alias("line_count"))
             # This first write fills the cache that the others share.
             self.failed.replace_partitions(blocks.where(damaged), [str(batch_id)])

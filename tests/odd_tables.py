@@ -6,6 +6,7 @@ copies, identifiers that run together alike, empty texts, gaps between months an
 
 import random
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -34,7 +35,7 @@ DATES = [
 ]
 EMAILS = [
     *(f"box{number}@mail.example" for number in range(40)),
-    *(" BOX1@Mail.Example ", "É@mail.example", "a@@mail.example", "a@mail..example", "a@", "@b.example"),
+    *(" BOX1@Mail.Example ", "É@mail.example", "a@@mail.example", "a@mail..example", "a@", "@b.c"),
     *("a b@mail.example", "a@local", "a@ Mail.example", "1130000001", "", " "),
     *[None] * 120,
 ]
@@ -53,7 +54,12 @@ POOLS = {
     "data_situacao_cadastral": DATES,
     "cnae": CODES,
     "cnae_fiscal_principal": CODES,
-    "cnae_fiscal_secundaria": ["0111301,5611203", " 8599604 ,,x,8599604", "4799123,9900800,0111302", ""],
+    "cnae_fiscal_secundaria": [
+        "0111301,5611203",
+        " 8599604 ,,x,8599604",
+        "4799123,9900800,0111302",
+        "",
+    ],
     "cep": ["01000000", "01000000", "02000000", "0100000"],
     "numero": ["1", "1", "01", "S/N"],
     "uf": ["SP", "SP", "SP", "RJ", "MG", "sp", "SP ", "", "a/b"],
@@ -71,7 +77,7 @@ POOLS = {
     "capital_social": ["0,00", "9,50", "10,00", "999999999999999,99", "1.500,00", "1500", "1,5"],
 }
 TYPES = {
-    **dict.fromkeys(["line_no", "size_bytes", "request_id", "page_limit", "page_offset"], pa.int64()),
+    **dict.fromkeys("line_no size_bytes request_id page_limit page_offset".split(), pa.int64()),
     **dict.fromkeys(["landed_at", "last_modified", "requested_at"], pa.timestamp("us", "UTC")),
     "file_bytes": pa.binary(),
 }
@@ -141,9 +147,10 @@ class _Generator(random.Random):
 
     def request(self, number: int) -> dict:
         cnpj = ["40718253000110", f"{self.randrange(130):08d}000110", "40.718.253/0001-10", None]
+        delay = timedelta(minutes=20 * self.randrange(12), microseconds=-self.randrange(2))
         return {
             "request_id": number,
-            "requested_at": CUTOFF + timedelta(minutes=20 * self.randrange(12), microseconds=-self.randrange(2)),
+            "requested_at": CUTOFF + delay,
             "route": self.choice(["cnpj", "cnpj", "list", "uf", "cnae", "full", "CNPJ"]),
             "cnpj": self.choice(cnpj),
             "uf": self.value("uf"),
@@ -156,7 +163,7 @@ class _Generator(random.Random):
 
     def line(self, dataset: Dataset) -> str:
         line = as_line(dataset, self.record(dataset)).replace("\n", "\r")
-        faulty = ["", line + ";", line[:-1], line + "x", line.partition(";")[2], "<html>", " " + line]
+        faulty = ["", line + ";", line[:-1], line + "x", line.partition(";")[2], "<p>", " " + line]
         return self.choice([line] * 14 + [line.replace('"', "")] * 3 + faulty)
 
     def lines(self, dataset: Dataset, size: int) -> list[dict]:
@@ -175,13 +182,10 @@ class _Generator(random.Random):
 
     def landed_files(self) -> list[dict]:
         files = {}
+        records = partial(self.member, ESTABLISHMENTS)
         for month in ("2026-08", "2026-09", "2026-10", "2026-11", "2026-12", "temp"):
             for dataset, name in ARCHIVE_NAMES.items():
-                files[month, f"{name}0.zip"] = zipped(self.member(dataset, "A"), self.member(dataset, "B"))
-
-            def records(name: str) -> tuple[str, str]:
-                return self.member(ESTABLISHMENTS, name)
-
+                files[month, f"{name}0.zip"] = zipped(*[self.member(dataset, s) for s in "AB"])
             files[month, "ESTABELECIMENTOS1.ZIP"] = zipped(records("A"), records("C"), records("C"))
             files[month, "Estabelecimentos0 (1).zip"] = zipped(
                 ("sub/", ""), records("sub/D"), records("../E"), records("_F"), ("G.ESTABELE", "")
@@ -208,7 +212,8 @@ class _Generator(random.Random):
             ("/share/2026-07/", None, None),
             ("/share/2026-10/", CUTOFF - timedelta(days=30), None),
             *((f"/share/{name}", CUTOFF, None) for name in ("2026-09//", "2026-10", "2026-11/")),
-            *((href, CUTOFF, None) for href in ("2026-12", "/", "", "/2026-99", "/2026-1", "/２026-01")),
+            *((href, CUTOFF, None) for href in ("2026-12", "/", "", "/2026-99", "/2026-1")),
+            ("/２026-01", CUTOFF, None),
             ("/share/2026-06/Cnaes.zip/", CUTOFF, 5),
             ("/share/2026-12/cnaes0.zip", CUTOFF, 5),
         ]

@@ -1,6 +1,7 @@
 """Builders of small inputs, plain-Python versions of the formats, and row comparison."""
 
 import io
+import re
 import warnings
 import zipfile
 from collections import Counter
@@ -9,15 +10,18 @@ from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadmill.schemas import Dataset
 from leadmill.sources.tables import TABLE_SCHEMAS
+from leadmill.storage.table import Table
 
 
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Any]) -> DataFrame:
@@ -101,22 +105,34 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+@contextmanager
+def stop_before_commit(stored: Table) -> Iterator[None]:
+    """Expect the block to be stopped when it has written the table's files but not their marker."""
+    with mock.patch.object(stored.folder, "touch", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            yield
+
+
 def files_under(folder: str | Path) -> dict[str, bytes]:
     root = Path(str(folder).removeprefix("file:"))
-    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+    files = (path for path in root.rglob("*") if path.is_file())
+    return {str(path.relative_to(root)): path.read_bytes() for path in files}
 
 
 def as_line(dataset: Dataset, record: dict) -> str:
     """A record in the publisher's format, with every field quoted."""
-    return ";".join('"' + (record.get(name) or "").replace('"', '""') + '"' for name in dataset.fields)
+    fields = ((record.get(name) or "").replace('"', '""') for name in dataset.fields)
+    return ";".join(f'"{field}"' for field in fields)
 
 
 def split_line(line: str) -> list[str | None] | None:
     """A line's fields, read one character at a time; None if its quoting is broken."""
     fields, state = [""], "start"
     for char in line:
-        if state == "quoted":
-            state, fields[-1] = ("closed", fields[-1]) if char == '"' else (state, fields[-1] + char)
+        if state == "quoted" and char == '"':
+            state = "closed"
+        elif state == "quoted":
+            fields[-1] += char
         elif char == ";":
             state, fields = "start", [*fields, ""]
         elif char == '"' and state != "bare":
@@ -136,7 +152,10 @@ def text_lines(content: bytes) -> list[str]:
 def zipped(*members: tuple[str, str], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     """An archive of named texts. A name may repeat."""
     buffer = io.BytesIO()
-    with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(buffer, "w", compression) as archive:
+    with (
+        warnings.catch_warnings(action="ignore"),
+        zipfile.ZipFile(buffer, "w", compression) as archive,
+    ):
         for name, text in members:
             archive.writestr(name, text.encode("iso-8859-1"))
     return buffer.getvalue()
@@ -152,6 +171,27 @@ def unzipped(content: bytes) -> list[tuple[str, bytes]] | None:
     """An archive's files, or None if it is damaged."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        return [(each.filename, archive.read(each)) for each in archive.infolist() if not each.is_dir()]
+        files = (entry for entry in archive.infolist() if not entry.is_dir())
+        return [(entry.filename, archive.read(entry)) for entry in files]
     except zipfile.BadZipFile:
         return None
+
+
+def landed_archives(data_dir: str) -> dict[tuple[str, str], list[tuple[str, bytes]] | None]:
+    """The members of each landed archive, by folder and name in byte order."""
+    statement = "SELECT folder, file_name, file_bytes FROM landed_files ORDER BY folder, file_name"
+    return {
+        (folder, name): unzipped(content)
+        for folder, name, content in sql_rows(data_dir, statement)
+        if name.lower().endswith(".zip")
+    }
+
+
+def extracted_files(data_dir: str) -> dict[tuple[str, str], tuple[str, bytes]]:
+    """Archive and content by month and member name, as unpacking them in turn leaves them."""
+    return {
+        (folder, name): (archive, content)
+        for (folder, archive), members in landed_archives(data_dir).items()
+        if re.fullmatch("[0-9]{4}-[0-9]{2}", folder)
+        for name, content in members or []
+    }
