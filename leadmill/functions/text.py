@@ -54,6 +54,16 @@ def plain_name(name: ColumnOrName) -> Column:
     return null_if_empty(F.trim(F.regexp_replace(folded, r"[^\p{L}\p{N}]+", " ")))
 
 
+def near_spellings(text: ColumnOrName) -> Column:
+    """The text itself and every way to drop one character from it.
+
+    Two texts share one of these if a character was added, dropped, changed or moved.
+    """
+    text = as_column(text)
+    places = F.sequence(F.lit(1), F.length(text) + 1)
+    return F.transform(places, lambda at: F.overlay(text, F.lit(""), at, 1))
+
+
 def trigrams(text: ColumnOrName) -> Column:
     """The distinct runs of three consecutive code points, found in one pass over the text."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(.{3}))."), 1))

@@ -11,25 +11,25 @@ No single coincidence links two establishments. It takes one of these, and links
 ``handover``
     the same address and activity, one opening within a month of the other's closure.
 
-A contact is private if few companies file it. Each rule yields a number of links that is linear
-in the establishments, or in the pairs of similar names, and never all pairs at an address.
+Names are similar if they differ only in accents, punctuation, legal form, word order and one
+letter. A contact is private if few companies file it. Every rule comes down to sharing a key, and
+those who share one are linked through one of them, so no pairs are formed even at an address that
+millions have filed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.fields import activity_code, is_active, parse_date, phone, street_address
-from leadmill.functions.text import digits_only, plain_name
+from leadmill.functions.text import digits_only, near_spellings, plain_name
 from leadmill.history.lifecycle import successors
 from leadmill.networks.contacts import CONTACT, contact_circles, contact_uses
 from leadmill.operators.graph import connected_components
 from leadmill.operators.joins import lookup_join, possible_matches
 from leadmill.operators.records import collapse_max, identified
-from leadmill.operators.similarity import similar_in_blocks
 from leadmill.schemas import COMPANY
 from leadmill.storage.scratch import materialize
 
-NAME_SIMILARITY = 0.6
 HANDOVER_DAYS = 31
 MOST_COMPANIES_PER_CONTACT = 5
 
@@ -93,70 +93,64 @@ def identity_links(establishments: DataFrame, companies: DataFrame) -> DataFrame
     private = contact_circles(uses, MOST_COMPANIES_PER_CONTACT).select(CONTACT)
     uses = materialize(lookup_join(uses, private, CONTACT, "left_semi"), "private-contacts")
 
-    neighbours = _in_shared_blocks(records, "name_address", "address").union(
-        _in_shared_blocks(uses, "name_contact", *CONTACT, "municipio")
+    blocks = (
+        _blocks(records, "name_address", "address")
+        .union(_blocks(uses, "name_contact", *CONTACT, "municipio"))
+        .union(_blocks(uses, "address_contact", "address", *CONTACT, "activity"))
     )
-    namesakes = _links_by_name(_with_names(materialize(neighbours, "neighbours"), companies))
-    same_shop = _spokes(_in_shared_blocks(uses, "address_contact", "address", *CONTACT, "activity"))
+    neighbours = _with_other_companies(blocks, ["rule", "block"])
+    needs_name = F.col("rule") != "address_contact"
+    spellings = _spellings(neighbours.where(needs_name), companies)
+    namesakes = _with_other_companies(spellings, ["rule", "block", "spelling"])
+
     site = F.concat(street_address(), F.lit(" "), activity_code("cnae_fiscal_principal"))
     handovers = successors(establishments, HANDOVER_DAYS, site)
     return (
-        namesakes.union(same_shop)
-        .select("a", "b", F.col("block")[0].alias("rule"))
+        neighbours.where(~needs_name)
+        .select("cnpj", "hub", "rule")
+        .union(namesakes.select("cnpj", "hub", "rule"))
         .union(handovers.select("cnpj", "predecessor_cnpj", F.lit("handover")))
+        .toDF("a", "b", "rule")
         .where(F.col("a") != F.col("b"))
+        .distinct()
+    )
+
+
+def _blocks(records: DataFrame, rule: str, *columns: str) -> DataFrame:
+    """The records that have all the columns, with their values as the rule's ``block``."""
+    block = F.to_json(F.array(*columns))
+    return records.dropna(subset=list(columns)).select(
+        F.lit(rule).alias("rule"), block.alias("block"), "cnpj", COMPANY, "nome_fantasia"
     )
 
 
-def _in_shared_blocks(records: DataFrame, rule: str, *columns: str) -> DataFrame:
-    """The records that agree in the columns with one of another company.
+def _with_other_companies(members: DataFrame, key: list[str]) -> DataFrame:
+    """The members that share their key with another company, and its least ``cnpj`` as ``hub``.
 
-    ``block`` holds the rule and those values, and ``hub`` is the block's least ``cnpj``.
+    Nearly all keys belong to one company. A first pass over hashes alone sets those aside.
     """
-    block = F.array(F.lit(rule), *columns).alias("block")
-    members = records.dropna(subset=list(columns)).select(block, "cnpj", COMPANY, "nome_fantasia")
-    shared = _groups(members, ["block"]).where(F.col("sole_company").isNull())
-    return lookup_join(members, shared.select("block", "hub"), ["block"], "inner")
+    hashed = members.withColumn("key_hash", F.xxhash64(*key))
+    is_mixed = F.min(F.xxhash64(COMPANY)) != F.max(F.xxhash64(COMPANY))
+    mixed = hashed.groupBy("key_hash").agg(is_mixed.alias("is_mixed")).where("is_mixed")
+    likely = materialize(possible_matches(hashed, mixed, ["key_hash"]), "shared-keys")
+    hub = F.when(F.min(COMPANY) != F.max(COMPANY), F.min("cnpj"))
+    return lookup_join(likely, likely.groupBy(key).agg(hub.alias("hub")).dropna(), key, "inner")
 
 
-def _with_names(members: DataFrame, companies: DataFrame) -> DataFrame:
-    """Each member of a block once for its trade name and once for its legal name."""
+def _spellings(members: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each member of a block with the near spellings of its trade name and its legal name."""
     relevant = possible_matches(companies, members, [COMPANY])
-    names = F.array(_core_name("nome_fantasia"), _core_name("razao_social"))
+    names = F.array_distinct(F.array(_core_name("nome_fantasia"), _core_name("razao_social")))
     named = (
         lookup_join(members, collapse_max(relevant, [COMPANY], ["razao_social"]), [COMPANY])
-        .select("block", "cnpj", COMPANY, F.explode(names).alias("name"))
+        .select("rule", "block", "cnpj", COMPANY, F.explode(names).alias("name"))
         .where(F.length("name") >= _SHORTEST_NAME)
     )
-    return materialize(named, "named-neighbours")
+    spellings = F.explode(near_spellings("name"))
+    return materialize(named, "named-neighbours").withColumn("spelling", spellings).drop("name")
 
 
 def _core_name(name: str) -> Column:
     """A name's plain words without legal forms, sorted, as their order often varies."""
     words = F.split(F.regexp_replace(plain_name(name), _LEGAL_FORMS, ""), " ")
     return F.array_join(F.sort_array(F.array_remove(words, "")), " ")
-
-
-def _links_by_name(named: DataFrame) -> DataFrame:
-    """Link the bearers of equal or similar names in a block, unless all are of one company."""
-    key = ["block", "name"]
-    names = materialize(_groups(named, key), "block-names")
-    pairs = materialize(similar_in_blocks(names.select(key), NAME_SIMILARITY), "similar-names")
-    for side in "ab":
-        bearers = names.toDF("block", f"name_{side}", side, f"company_{side}")
-        pairs = lookup_join(pairs, bearers, ["block", f"name_{side}"], "inner")
-    pairs = pairs.where(~(F.col("company_a") == F.col("company_b")).eqNullSafe(True))
-
-    paired = pairs.select("block", F.stack(F.lit(2), "name_a", "a", "name_b", "b"))
-    hubs = names.where(F.col("sole_company").isNull()).select(*key, "hub").union(paired).distinct()
-    return _spokes(lookup_join(named, hubs, key, "inner")).union(pairs.select("a", "b", "block"))
-
-
-def _groups(members: DataFrame, key: list[str]) -> DataFrame:
-    """Each group's least ``cnpj`` as ``hub``, and its ``sole_company`` if it has just one."""
-    sole_company = F.when(F.min(COMPANY) == F.max(COMPANY), F.min(COMPANY))
-    return members.groupBy(key).agg(F.min("cnpj").alias("hub"), sole_company.alias("sole_company"))
-
-
-def _spokes(members: DataFrame) -> DataFrame:
-    return members.select(F.col("hub").alias("a"), F.col("cnpj").alias("b"), "block")

@@ -17,9 +17,16 @@ _FILTER_WORDS = 1 << 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether the rows are known to be within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark derives a size from those of the files read. It ignores that a generator such as
+    ``explode`` multiplies rows, so a plan with one never counts as small.
+    """
+    spark = rows.sparkSession
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    generator = spark._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.GENERATE()
+    return int(plan.stats().sizeInBytes()) <= limit and not plan.containsPattern(generator)
 
 
 def lookup_join(
@@ -44,15 +51,17 @@ def lookup_join(
     on = list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
+    # The hint stops Spark from broadcasting a side on the strength of too low an estimate.
+    shuffled = lookup.hint("merge")
     if fits_broadcast(rows):
-        return rows.join(lookup, on, how)
+        return (F.broadcast(rows) if how == "inner" else rows).join(shuffled, on, how)
     slices = _slices_per_key(key_source or rows, _key_hash(rows, lookup, on))
     if slices is None:
-        return rows.join(lookup, on, how)
+        return rows.join(shuffled, on, how)
     # The salt depends on the row alone, so a task that is run again sends it the same way.
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -41,11 +41,9 @@ def with_position(
     ``order`` must tell the rows of a group apart. With ``up_to``, later positions are left out,
     and blocks that lie wholly beyond it are never sorted.
     """
-    sort_key = F.struct(*[as_column(column).alias(f"_{at}") for at, column in enumerate(order)])
+    blocks = rows if "_block" in rows.columns else in_blocks(rows, order)
     # Structs compare their nulls as equal, so a null is a group value like any other.
-    blocks = _with_block(rows.withColumn("_sort_key", sort_key)).withColumn(
-        "_group", F.struct(*group) if group else F.lit(0)
-    )
+    blocks = blocks.withColumn("_group", F.struct(*group) if group else F.lit(0))
     earlier = Window.partitionBy("_group").orderBy("_block")
     starts = (
         blocks.groupBy("_group", "_block")
@@ -62,24 +60,29 @@ def with_position(
         placed = placed.where(or_zero("_start") < as_column(up_to))
     within_block = F.row_number().over(Window.partitionBy("_group", "_block").orderBy(*order))
     numbered = placed.select(*rows.columns, (or_zero("_start") + within_block).alias(name))
-    return numbered if up_to is None else numbered.where(F.col(name) <= as_column(up_to))
+    if up_to is not None:
+        numbered = numbered.where(F.col(name) <= as_column(up_to))
+    return numbered.drop("_block")
 
 
-def _with_block(rows: DataFrame) -> DataFrame:
-    """Add ``_block``, the number of cut points at or below the row's ``_sort_key``.
+def in_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """The first step of ``with_position``, for rows that are about to be copied into many groups.
 
-    The cut points are a fixed number of keys, picked by hash. They only balance the work, and as
-    constants of the plan they are the same for a task that is run again.
+    It adds ``_block``, the number of cut points at or below the row. The cut points are a fixed
+    number of sort keys, picked by hash. They only balance the work, and as constants of the plan
+    they are the same for a task that is run again.
     """
+    sort_key = F.struct(*[as_column(column).alias(f"_{at}") for at, column in enumerate(order)])
+    keyed = rows.withColumns({"_sort_key": sort_key, "_block": F.lit(0)})
     wanted = min(_BLOCKS_PER_PARTITION * shuffle_width(rows.sparkSession), _MOST_BLOCKS) - 1
-    keys = rows.select("_sort_key")
-    picked = keys.orderBy(F.xxhash64("_sort_key")).limit(wanted).orderBy("_sort_key").collect()
-    cuts = array_literal([row[0].asDict() for row in picked], ArrayType(keys.schema[0].dataType))
-    block = F.col("_block")
-    rows = rows.withColumn("_block", F.lit(0))
+    lots = keyed.select("_sort_key", F.xxhash64("_sort_key").alias("lot"))
+    picked = lots.orderBy("lot").limit(wanted).orderBy("_sort_key").collect()
+    cuts = array_literal([row[0].asDict() for row in picked], ArrayType(lots.schema[0].dataType))
+
     # A binary search, one projection per step.
+    block = F.col("_block")
     for power in reversed(range(len(picked).bit_length())):
         step = 1 << power
         reached = F.get(cuts, block + (step - 1)) <= F.col("_sort_key")
-        rows = rows.withColumn("_block", F.when(reached, block + step).otherwise(block))
-    return rows
+        keyed = keyed.withColumn("_block", F.when(reached, block + step).otherwise(block))
+    return keyed.drop("_sort_key")

@@ -4,20 +4,22 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.functions.columns import array_literal
 from leadmill.functions.text import trigrams
 from leadmill.operators.evaluation import compute_once
-from leadmill.operators.joins import lookup_join
-from leadmill.operators.ranking import top_per_group
+from leadmill.operators.joins import lookup_join, possible_matches
 from leadmill.storage.scratch import materialize
 
 # How likely a pair right at the threshold is to share a given band, and to share none.
 _BAND_HIT_RATE = 0.16
 _MISS_RATE = 0.003
-_LARGEST_SMALL_BUCKET = 16
+_LARGEST_SMALL_BUCKET = 32
 _NAMES_PER_TILE = 1000
+_FREQUENCY_SLOTS = 1 << 15
+_MASK_WORDS = 2
 _EPSILON = 1e-9
 
 
@@ -25,83 +27,112 @@ def similar_names(names: DataFrame, threshold: float) -> DataFrame:
     """``name_a``, ``name_b`` and the exact ``similarity`` of distinct values of ``name``.
 
     MinHash bands put likely pairs into a common bucket. They miss about three in a thousand
-    pairs right at the threshold, and far fewer above it. A small bucket is checked pair by pair.
-    One that a common phrase has crowded goes through the exact filter of ``similar_in_blocks``.
+    pairs right at the threshold, and far fewer above it. No later step loses a similar pair: a
+    bucket that a common phrase has crowded is split by its names' rarest trigrams, and bit masks
+    turn away most of the remaining candidates before their trigrams are compared.
     """
-    names = names.select("name").where(F.length("name") >= 3).distinct()
-    signed = materialize(names.withColumn("bands", _band_keys("name", threshold)), "name-bands")
-    members = signed.select(F.explode("bands").alias("block"), "name")
-
-    size = F.size("names")
-    buckets = (
-        top_per_group(members, ["block"], ["name"], _LARGEST_SMALL_BUCKET + 1, "rank")
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list("name")).alias("names"))
-    )
-    buckets = materialize(buckets.where(size > 1), "name-buckets")
-    candidates = (
-        buckets.where(size <= _LARGEST_SMALL_BUCKET)
-        .select("names", F.posexplode("names").alias("at", "name_a"))
-        .select("name_a", F.explode(F.slice("names", F.col("at") + 2, size)).alias("name_b"))
+    if not 0 < threshold < 1:
+        raise ValueError(f"The threshold must lie between 0 and 1, not {threshold}")
+    signed = materialize(_signatures(names, threshold), "name-signatures")
+    members = signed.select(F.explode("bands").alias("bucket"), "entry")
+    sizes = materialize(members.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
+    is_small = F.col("count") <= _LARGEST_SMALL_BUCKET
+
+    cells = _in_buckets(members, sizes.where(is_small)).select(
+        F.col("bucket").alias("cell"), "entry", F.col("entry.size").alias("rest")
     )
-    crowded = buckets.where(size > _LARGEST_SMALL_BUCKET).select("block")
-    if not crowded.isEmpty():
-        crowds = materialize(lookup_join(members, crowded, ["block"], "left_semi"), "name-crowds")
-        candidates = candidates.union(_prefix_candidates(crowds, threshold).drop("block"))
-    return _verified(candidates, threshold)
+    if not (crowded := sizes.where(~is_small)).isEmpty():
+        cells = cells.union(_split_by_rare_trigrams(signed, crowded, threshold))
+    return _verified(_candidates(materialize(cells, "name-cells"), threshold), threshold)
+
+
+def _signatures(names: DataFrame, threshold: float) -> DataFrame:
+    """Each name's trigram ``hashes``, its ``bands``, and the ``entry`` that goes into buckets."""
+
+    def mask(word: int) -> Column:
+        def with_bit(bits: Column, hashed: Column) -> Column:
+            here = (F.pmod(F.shiftright(hashed, 6), F.lit(_MASK_WORDS)) == word).cast("long")
+            return bits.bitwiseOR(F.call_function("shiftleft", here, hashed))
+
+        return F.aggregate("hashes", F.lit(0).cast("long"), with_bit).alias(f"mask_{word}")
+
+    entry = F.struct("name", F.size("hashes").alias("size"), *map(mask, range(_MASK_WORDS)))
+    distinct = names.select("name").where(F.length("name") >= 3).distinct()
+    hashed = compute_once(distinct, hashes=F.transform(trigrams("name"), lambda run: F.hash(run)))
+    return hashed.select(entry.alias("entry"), "hashes", _band_keys(threshold).alias("bands"))
 
 
-def similar_in_blocks(members: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of similar names in the same ``block``, given distinct ``block`` and ``name``."""
-    return _verified(_prefix_candidates(members, threshold), threshold)
+def _in_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    likely = possible_matches(members, buckets, ["bucket"])
+    return lookup_join(likely, buckets.select("bucket"), ["bucket"], "left_semi")
 
 
-def _prefix_candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share one of their rarest trigrams, as all similar pairs must.
+def _split_by_rare_trigrams(signed: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """Cells of the names in a crowded bucket that share one of their rarest trigrams.
 
-    This is prefix and positional filtering (Xiao, Wang, Lin and Yu, 2008). Rarity is measured
-    within the block, so whatever its names have in common is never joined on.
+    Similar names must share one (Xiao, Wang, Lin and Yu, 2008). ``rest`` counts the trigrams from
+    that one on. Rarity only has to be judged alike for all names, so it is counted by hash slot.
     """
-    key = ["block", "trigram"]
-    tokens = members.withColumn("trigrams", trigrams("name")).select(
-        "block", "name", F.size("trigrams").alias("size"), F.explode("trigrams").alias("trigram")
+
+    def slot(hashed: Column) -> Column:
+        return F.pmod(hashed, F.lit(_FREQUENCY_SLOTS))
+
+    tokens = signed.select(F.explode("hashes").alias("hash"))
+    counted = dict(tokens.groupBy(slot(F.col("hash"))).count().collect())
+    counts = [min(counted.get(at, 0), 2**30) for at in range(_FREQUENCY_SLOTS)]
+    frequency = array_literal(counts, "array<bigint>")
+    rarest_first = F.sort_array(
+        F.transform("hashes", lambda hashed: F.shiftleft(frequency[slot(hashed)], 32) + hashed)
     )
-    rarest_first = Window.partitionBy("block", "name").orderBy("count", "trigram")
-    prefixes = (
-        lookup_join(tokens, tokens.groupBy(key).count(), key, "inner")
-        .withColumn("rest", F.col("size") - F.row_number().over(rarest_first) + 1)
-        .where((F.col("rest") >= F.col("size") * threshold - _EPSILON) & (F.col("count") > 1))
-        .withColumn("tiles", F.ceil(F.col("count") / _NAMES_PER_TILE))
+    size = F.col("entry.size")
+    prefix = F.slice(rarest_first, 1, (size * (1 - threshold) + _EPSILON).cast("int") + 1)
+    members = signed.withColumn("prefix", prefix).withColumn("bucket", F.explode("bands"))
+    return (
+        _in_buckets(members.select("bucket", "entry", "prefix"), crowded)
+        .select("bucket", "entry", F.posexplode("prefix").alias("at", "trigram"))
+        .select(F.xxhash64("bucket", "trigram"), "entry", size - F.col("at"))
     )
 
-    def side(suffix: str, tile: Column) -> DataFrame:
-        columns = [F.col(name).alias(f"{name}_{suffix}") for name in ("name", "size", "rest")]
-        return prefixes.select(*key, tile.alias("tile"), *columns)
 
-    # Should even a rare trigram have many names, its pairs are shared out among tiles.
-    one_tile = side("a", F.pmod(F.xxhash64("name"), F.col("tiles")))
+def _candidates(cells: DataFrame, threshold: float) -> DataFrame:
+    """The pairs in a cell whose sizes, positions and masks leave room for enough overlap."""
+    # Should a cell still be large, its pairs are shared out among tiles.
+    large = cells.groupBy("cell").agg(F.ceil(F.count("*") / _NAMES_PER_TILE).alias("tiles"))
+    large = materialize(large.where("tiles > 1"), "large-cells")
+    tiled = lookup_join(cells, large, ["cell"]).fillna({"tiles": 1})
+
+    def side(name: str, tile: Column) -> DataFrame:
+        rest = F.col("rest").alias(f"rest_{name}")
+        return tiled.select("cell", tile.alias("tile"), F.col("entry").alias(name), rest)
+
+    one_tile = side("a", F.pmod(F.xxhash64("entry.name"), F.col("tiles")))
     every_tile = side("b", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    overlap_needed = (F.col("size_a") + F.col("size_b")) * (threshold / (1 + threshold))
+    sizes = F.col("a.size") + F.col("b.size")
+    overlap_needed = sizes * (threshold / (1 + threshold)) - _EPSILON
+    # Each bit that is set in only one mask stands for a trigram that only one name has.
+    unshared = sum(
+        F.bit_count(F.col(f"a.mask_{word}").bitwiseXOR(F.col(f"b.mask_{word}")))
+        for word in range(_MASK_WORDS)
+    )
     return (
-        one_tile.join(every_tile, [*key, "tile"])
-        .where(F.col("name_a") < F.col("name_b"))
-        .where(F.least("rest_a", "rest_b") >= overlap_needed - _EPSILON)
-        .select("block", "name_a", "name_b")
+        one_tile.join(every_tile.hint("merge"), ["cell", "tile"])
+        .where(F.least("rest_a", "rest_b", (sizes - unshared) / 2) >= overlap_needed)
+        .where(F.col("a.name") < F.col("b.name"))
+        .select(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"))
+        .distinct()
     )
 
 
 def _verified(candidates: DataFrame, threshold: float) -> DataFrame:
     shared = F.size(F.array_intersect("set_a", "set_b"))
     similarity = shared / (F.size("set_a") + F.size("set_b") - shared)
-    sets = candidates.distinct().withColumns({f"set_{s}": trigrams(f"name_{s}") for s in "ab"})
+    sets = candidates.withColumns({f"set_{side}": trigrams(f"name_{side}") for side in "ab"})
     measured = compute_once(sets, similarity=similarity).select(*candidates.columns, "similarity")
     return measured.where(F.col("similarity") >= threshold)
 
 
-def _band_keys(name: str, threshold: float) -> Column:
-    """One hash per band of a name's MinHash signature, with bands sized for the threshold."""
-    if not 0 < threshold < 1:
-        raise ValueError(f"The threshold must lie between 0 and 1, not {threshold}")
+def _band_keys(threshold: float) -> Column:
+    """One key per band of the MinHash signature of ``hashes``. The threshold sizes the bands."""
     rows = max(1, math.floor(math.log(_BAND_HIT_RATE, threshold)))
     bands = math.ceil(math.log(_MISS_RATE, 1 - threshold**rows))
     multipliers = np.random.default_rng(0).integers(0, 1 << 32, (bands, rows), np.uint32) | 1
@@ -118,4 +149,4 @@ def _band_keys(name: str, threshold: float) -> Column:
         starts = np.arange(len(sets) + 1, dtype=np.int32) * bands
         return pa.ListArray.from_arrays(starts, keys.T.ravel().view(np.int64))
 
-    return band_keys(F.transform(trigrams(name), lambda trigram: F.hash(trigram)))
+    return band_keys("hashes")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.columns import or_zero
 from leadmill.operators.joins import lookup_join, possible_matches
-from leadmill.operators.ranking import with_position
+from leadmill.operators.ranking import in_blocks, with_position
 from leadmill.schemas import DESCRIPTIVE_COLUMNS, MONTH, SNAPSHOT_COLUMNS
 from leadmill.serving.search import DEFAULT_LIMIT, MAX_LIMIT, PAGE_ORDER
 from leadmill.storage.scratch import materialize
@@ -25,6 +25,7 @@ PAGED_ROUTES = {
     "full": (MONTH, "uf", "cnae", "municipio_nome"),
 }
 _FILTER_COLUMNS = PAGED_ROUTES["full"]
+_RUN_BITS = 6
 
 # HTTP status codes.
 FOUND, NOT_FOUND, INVALID = 200, 404, 422
@@ -77,16 +78,20 @@ def answer_pages(requests: DataFrame, history: DataFrame) -> DataFrame:
     pages = materialize(pages.select("request_id", "list_id", offset, length), "requested-pages")
 
     depths = pages.groupBy("list_id").agg(F.max(offset + length).alias("depth"))
-    members = lookup_join(_in_lists(history), depths, ["list_id"], "inner")
+    members = lookup_join(_in_lists(in_blocks(history, PAGE_ORDER)), depths, ["list_id"], "inner")
     numbered = with_position(members, ["list_id"], PAGE_ORDER, "position", up_to="depth")
 
-    slots = pages.select(
-        "request_id",
-        "list_id",
-        F.posexplode(F.sequence(offset + 1, offset + length)).alias("slot", "position"),
-    )
-    return lookup_join(slots, numbered, ["list_id", "position"], "inner").select(
-        "request_id", (F.col("slot") + 1).alias("page_position"), *SNAPSHOT_COLUMNS
+    # A page meets its leads through the few short runs of positions that it overlaps.
+    def run_of(position: Column) -> Column:
+        return F.shiftright(position, _RUN_BITS)
+
+    runs = F.explode(F.sequence(run_of(offset + 1), run_of(offset + length)))
+    numbered = numbered.withColumn("run", run_of(F.col("position")))
+    page_position = F.col("position") - offset
+    return (
+        lookup_join(pages.withColumn("run", runs), numbered, ["list_id", "run"], "inner")
+        .where(page_position.between(1, length))
+        .select("request_id", page_position.cast("int").alias("page_position"), *SNAPSHOT_COLUMNS)
     )
 
 

@@ -39,6 +39,7 @@ CASES = {
     paths.dataset_of: {"a.ESTABELE": "ESTABELE", "a.estabele": None, "ESTABELE": None},
     text.tidy_name: {"  são   José ltda. ": "SãO JOSé LTDA."},
     text.plain_name: {" São-José & Cia. ": "SAO JOSE CIA", "***": None},
+    text.near_spellings: {"SÃO": ["ÃO", "SO", "SÃ", "SÃO"], None: None},
     text.trigrams: {
         "AAAAB": ["AAA", "AAB"],
         "AB": [],

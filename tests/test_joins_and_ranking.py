@@ -56,6 +56,14 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark):
     assert "Broadcast" not in physical_plan(lookup_join(rows, even_keys(spark, 10**9), ["key"]))
 
 
+def test_an_exploded_table_is_not_taken_for_a_small_one(spark):
+    exploded = spark.range(10).select(F.explode(F.sequence("id", F.lit(1000))).alias("key"))
+    rows = skewed(spark, 3_000_000)
+    assert "Broadcast" not in physical_plan(lookup_join(rows, exploded.distinct(), ["key"]))
+    large = even_keys(spark, 10**9)
+    assert "Broadcast" not in physical_plan(lookup_join(exploded, large, ["key"], "inner"))
+
+
 def test_joins_that_salting_would_falsify_are_refused(spark):
     with pytest.raises(ValueError):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")

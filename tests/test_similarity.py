@@ -2,6 +2,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadmill.networks.queries import similar_company_names
 from leadmill.networks.sql import ALL_SIMILAR_NAMES
@@ -38,15 +39,20 @@ def test_names_crowded_by_a_common_phrase_are_still_paired(spark, threshold):
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.6, 0.8])
-def test_search_within_blocks_is_exact(spark, no_broadcast, monkeypatch, threshold):
+def test_a_bucket_that_holds_every_name_is_searched_exactly(
+    spark, no_broadcast, monkeypatch, threshold
+):
+    monkeypatch.setattr(similarity, "_band_keys", lambda threshold: F.array(F.xxhash64(F.lit(0))))
     monkeypatch.setattr(similarity, "_NAMES_PER_TILE", 10)
     draw = random.Random(2)
-    blocks = [{"".join(draw.choices("ABC", k=size % 14)) for size in range(200)} for _ in range(2)]
-    members = [(number, name) for number, names in enumerate(blocks) for name in names]
-    expected = [
-        (number, *pair)
-        for number, names in enumerate(blocks)
-        for pair in all_similar_pairs(names, threshold)
-    ]
-    found = similarity.similar_in_blocks(frame(spark, "block int, name string", members), threshold)
-    assert expected and bag(found) == bag(expected)
+    names = ["".join(draw.choices("ABC", k=size % 14)) for size in range(400)]
+    rows = frame(spark, "name string", [(name,) for name in names])
+    expected = all_similar_pairs(names, threshold)
+    assert expected and bag(similarity.similar_names(rows, threshold)) == expected
+
+
+def test_long_names_are_compared_in_full(spark):
+    text = "".join(random.Random(3).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=5000))
+    names = [text[:3000], text[100:3100], text[:1500] + text[3500:]]
+    rows = frame(spark, "name string", [(name,) for name in names])
+    assert_nearly_all(bag(similarity.similar_names(rows, 0.8)), all_similar_pairs(names, 0.8))
