@@ -43,7 +43,8 @@ def check_digits(
     first = _modulo_11_digit(values, _FIRST_WEIGHTS)
     second = _modulo_11_digit([*values, first], _SECOND_WEIGHTS)
     well_formed = matches(company, "[0-9A-Z]{8}") & matches(branch, "[0-9A-Z]{4}")
-    return F.when(well_formed, F.concat(first.cast("string"), second.cast("string")))
+    # Inside a condition Spark would cut out each character three times, which is far slower.
+    return F.concat(F.when(well_formed, ""), first.cast("string"), second.cast("string"))
 
 
 def _modulo_11_digit(values: list[Column], weights: tuple[int, ...]) -> Column:

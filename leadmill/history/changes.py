@@ -17,7 +17,7 @@ from leadmill.operators.months import (
     month_over_month,
     newest_month,
 )
-from leadmill.schemas import COMPANY, DESCRIPTIVE_COLUMNS, LEAD_COLUMNS, MONTH, SNAPSHOT_COLUMNS
+from leadmill.schemas import COMPANY, DESCRIPTIVE_COLUMNS, MONTH, SNAPSHOT_COLUMNS
 
 
 def change_feed(history: DataFrame) -> DataFrame:
@@ -48,16 +48,20 @@ def validity_ranges(history: DataFrame) -> DataFrame:
     """One row per stretch of successive months in which a lead is present and unchanged."""
     months = list_months(history)
     timeline = Window.partitionBy("cnpj").orderBy("number")
-    number, values = F.col("number"), F.struct(*DESCRIPTIVE_COLUMNS)
-    continues = (F.lag(number).over(timeline) == number - 1) & (
-        F.lag(values).over(timeline) == values
-    )
+    number, lead = F.col("number"), F.col("lead")
+    continues = (F.lag(number).over(timeline) == number - 1) & (F.lag(lead).over(timeline) == lead)
     starts = F.col("starts")
+    snapshots = history.select(
+        "cnpj",
+        MONTH,
+        month_number(months).alias("number"),
+        F.struct(*DESCRIPTIVE_COLUMNS).alias("lead"),
+    )
     return (
-        history.withColumn("number", month_number(months))
-        .withColumn("starts", ~continues.eqNullSafe(True))
+        snapshots.withColumn("starts", ~continues.eqNullSafe(True))
         .select(
-            *LEAD_COLUMNS,
+            "cnpj",
+            "lead",
             F.max(F.when(starts, F.col(MONTH))).over(timeline).alias("valid_from"),
             F.col(MONTH).alias("valid_to"),
             F.count_if(starts).over(timeline).cast("int").alias("version_no"),
@@ -65,7 +69,7 @@ def validity_ranges(history: DataFrame) -> DataFrame:
             F.lead(starts, default=True).over(timeline).alias("ends"),
         )
         .where("ends")
-        .drop("ends")
+        .select("cnpj", "lead.*", "valid_from", "valid_to", "version_no", "is_current")
     )
 
 

@@ -21,12 +21,13 @@ def predict_divisions(leads: DataFrame, folds: int = FOLDS) -> DataFrame:
     alone, so a miscoded company can't confirm its own code.
     """
     words = F.split(plain_name(F.concat_ws(" ", "nome_fantasia", "razao_social")), " ")
-    occurrences = leads.where(F.col("nome_fantasia").isNotNull()).select(
+    named = leads.where(F.col("nome_fantasia").isNotNull()).select(
         "cnpj",
         division_of(activity_code("cnae")).alias("declared_division"),
         F.pmod(F.hash(company_of()), F.lit(folds)).alias("fold"),
-        F.explode(F.array_union(F.array(F.lit("")), F.coalesce(words, F.array()))).alias("word"),
+        F.array_union(F.array(F.lit("")), F.coalesce(words, F.array())).alias("words"),
     )
+    occurrences = materialize(named, "names").withColumn("word", F.explode("words")).drop("words")
     rules = materialize(_rules(occurrences, folds), "name-rules")
     return (
         lookup_join(occurrences, rules, ["word", "fold"])
@@ -37,9 +38,12 @@ def predict_divisions(leads: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 
 def _rules(occurrences: DataFrame, folds: int) -> DataFrame:
-    """For each word and fold, the division that most companies of the other folds give it."""
+    """For each word and fold, the division that most companies of the other folds give it.
+
+    Most words belong to a single company. They say nothing about others and get no rule.
+    """
     outside = [F.count_if(F.col("fold") != fold) for fold in range(folds)]
-    # The discount keeps a word that one or two companies happen to share from being trusted.
+    # The discount keeps a word that a few companies happen to share from being trusted.
     confidence = (F.col("best.votes") - 0.5) / (F.col("all_votes") + 2)
     division = F.col("best.division")
     rule = F.struct(confidence.alias("confidence"), division.alias("predicted_division"))
@@ -53,5 +57,6 @@ def _rules(occurrences: DataFrame, folds: int) -> DataFrame:
         .where(F.col("votes") > 0)
         .groupBy("word", "fold")
         .agg(F.max(F.struct("votes", "division")).alias("best"), F.sum("votes").alias("all_votes"))
+        .where((F.col("all_votes") > 1) | (F.col("word") == ""))
         .select("word", "fold", rule.alias("rule"))
     )

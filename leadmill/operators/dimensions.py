@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.operators.ranking import top_per_group
 from leadmill.operators.records import collapse_max
 from leadmill.schemas import MONTH
 
@@ -14,11 +15,9 @@ def monthly_labels(codes: DataFrame, label: str) -> DataFrame:
 
 def first_labels(codes: DataFrame, label: str) -> DataFrame:
     """Each code with the earliest month that lists it and its label there, even a null one."""
-    return (
-        monthly_labels(codes, label)
-        .groupBy("codigo")
-        .agg(F.min_by(label, MONTH).alias(label), F.min(MONTH).alias(MONTH))
-    )
+    listed = codes.where(F.col("codigo").isNotNull())
+    first = top_per_group(listed, ["codigo"], [MONTH, F.desc_nulls_last(label)], 1, "rank")
+    return first.select("codigo", label, MONTH)
 
 
 def new_codes(codes: DataFrame, dimension: DataFrame) -> DataFrame:

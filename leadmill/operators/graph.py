@@ -1,8 +1,12 @@
 """Graph algorithms as repeated joins. Intermediate tables go to shared storage."""
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmill.functions.columns import or_zero
@@ -10,25 +14,27 @@ from leadmill.operators.joins import lookup_join
 from leadmill.storage.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
+# With Spark's default Arrow batches, a task holds a million edges at a time.
+_BATCHES_PER_PIECE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges ``a``-``b``, its component's least node and its size.
 
-    Every node merges into the neighbour with the least hash, and the smaller graph is treated
-    alike until no edge is left (Bögeholz, Brand and Todor, 2020). A steady share of the nodes goes
-    each time, so even a long chain takes only logarithmically many passes, on shrinking data.
+    Every node merges into the node with the least hash that some task sees it connected to, and
+    the smaller graph is treated alike until no edge is left. Even if no task sees two edges that
+    touch, a steady share of the nodes goes each time (Bögeholz, Brand and Todor, 2020), so a long
+    chain takes only logarithmically many passes, on shrinking data.
     """
     merges: list[DataFrame] = []
     while not (edges := _simplified(edges)).isEmpty():
-        merge = _merge_targets(edges, seed=len(merges))
+        merge = materialize(_merge_targets(edges, seed=len(merges)), "merges")
         merges.append(merge)
         edges = _relabelled(_relabelled(edges, "a", merge, edges), "b", merge, edges)
 
     labels = merges.pop() if merges else edges.toDF("node", "label")
     for merge in reversed(merges):
-        labels = _relabelled(merge, "label", labels, merge)
-    labels = materialize(labels, "component-labels")
+        labels = materialize(_relabelled(merge, "label", labels, merge), "component-labels")
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
@@ -103,12 +109,35 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with the ``label`` that it merges into: itself or a neighbour."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
+    """Each ``node`` with the ``label`` that it merges into: a node of the same component."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    def label_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while piece := list(islice(batches, _BATCHES_PER_PIECE)):
+            a, b, rank_a, rank_b = pa.Table.from_batches(piece).columns
+            ends = pa.concat_arrays(a.chunks + b.chunks).dictionary_encode()
+            ranks = np.empty(len(ends.dictionary), np.int64)
+            ranks[ends.indices] = np.concatenate([rank_a, rank_b])
+            by_rank = np.argsort(ranks)
+            pairs = np.argsort(by_rank)[ends.indices].reshape(2, -1)
+
+            # Hook each tree to the least one that it touches and flatten, until none touch.
+            roots = np.arange(len(ranks))
+            while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
+                np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+                pairs = roots[pairs]
+            nodes = ends.dictionary.take(by_rank)
+            yield pa.record_batch({"node": nodes, "label": nodes.take(roots)})
+
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("choice"))
+        edges.withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
+        .mapInArrow(label_pieces, edges.toDF("node", "label").schema)
         .groupBy("node")
-        .agg(F.min("choice")["node"].alias("label"))
+        .agg(F.min_by("label", rank("label")).alias("label"))
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -10,6 +10,8 @@ from leadmill.functions.columns import ColumnOrName, array_literal, as_column, o
 from leadmill.session import shuffle_width
 from leadmill.storage.scratch import materialize
 
+BLOCK, START, END = "_block", "_start", "_end"
+
 _BLOCKS_PER_PARTITION = 4
 _MOST_BLOCKS = 1 << 14
 
@@ -41,48 +43,50 @@ def with_position(
     ``order`` must tell the rows of a group apart. With ``up_to``, later positions are left out,
     and blocks that lie wholly beyond it are never sorted.
     """
-    blocks = rows if "_block" in rows.columns else in_blocks(rows, order)
     # Structs compare their nulls as equal, so a null is a group value like any other.
-    blocks = blocks.withColumn("_group", F.struct(*group) if group else F.lit(0))
-    earlier = Window.partitionBy("_group").orderBy("_block")
-    starts = (
-        blocks.groupBy("_group", "_block")
-        .count()
-        .select("_group", "_block", (F.sum("count").over(earlier) - F.col("count")).alias("_start"))
-        .where(F.col("_start") > 0)
-    )
+    blocks = in_blocks(rows, order).withColumn("_group", F.struct(*group) if group else F.lit(0))
+    key = ["_group", BLOCK]
+    starts = block_spans(blocks, ["_group"]).where(F.col(START) > 0).select(*key, START)
     if up_to is None:
-        placed = blocks.join(starts, ["_group", "_block"], "left")
+        placed = blocks.join(starts, key, "left")
     else:
         # Once stored, the starts have a known size. If they can be broadcast, the blocks that
         # aren't needed go before the shuffle.
-        placed = blocks.join(materialize(starts, "block-starts"), ["_group", "_block"], "left")
-        placed = placed.where(or_zero("_start") < as_column(up_to))
-    within_block = F.row_number().over(Window.partitionBy("_group", "_block").orderBy(*order))
-    numbered = placed.select(*rows.columns, (or_zero("_start") + within_block).alias(name))
-    if up_to is not None:
-        numbered = numbered.where(F.col(name) <= as_column(up_to))
-    return numbered.drop("_block")
+        placed = blocks.join(materialize(starts, "block-starts"), key, "left")
+        placed = placed.where(or_zero(START) < as_column(up_to))
+    numbered = placed.select(*rows.columns, position(["_group"], order).alias(name))
+    return numbered if up_to is None else numbered.where(F.col(name) <= as_column(up_to))
+
+
+def block_spans(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's blocks. One holds the positions after ``START``, up to and including ``END``."""
+    end = F.sum("count").over(Window.partitionBy(*group).orderBy(BLOCK))
+    sizes = blocks.groupBy(*group, BLOCK).count().withColumn(END, end)
+    return sizes.select(*group, BLOCK, (F.col(END) - F.col("count")).alias(START), END)
+
+
+def position(group: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
+    """A row's position in its group, once it has been joined to the ``START`` of its block."""
+    return or_zero(START) + F.row_number().over(Window.partitionBy(*group, BLOCK).orderBy(*order))
 
 
 def in_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """The first step of ``with_position``, for rows that are about to be copied into many groups.
+    """Add ``BLOCK``: the number of cut points in the range of ``order`` at or below the row.
 
-    It adds ``_block``, the number of cut points at or below the row. The cut points are a fixed
-    number of sort keys, picked by hash. They only balance the work, and as constants of the plan
-    they are the same for a task that is run again.
+    The cut points are a fixed number of sort keys, picked by hash. They only balance the work,
+    and as constants of the plan they are the same for a task that is run again.
     """
     sort_key = F.struct(*[as_column(column).alias(f"_{at}") for at, column in enumerate(order)])
-    keyed = rows.withColumns({"_sort_key": sort_key, "_block": F.lit(0)})
+    keyed = rows.withColumns({"_sort_key": sort_key, BLOCK: F.lit(0)})
     wanted = min(_BLOCKS_PER_PARTITION * shuffle_width(rows.sparkSession), _MOST_BLOCKS) - 1
     lots = keyed.select("_sort_key", F.xxhash64("_sort_key").alias("lot"))
     picked = lots.orderBy("lot").limit(wanted).orderBy("_sort_key").collect()
     cuts = array_literal([row[0].asDict() for row in picked], ArrayType(lots.schema[0].dataType))
 
     # A binary search, one projection per step.
-    block = F.col("_block")
+    block = F.col(BLOCK)
     for power in reversed(range(len(picked).bit_length())):
         step = 1 << power
         reached = F.get(cuts, block + (step - 1)) <= F.col("_sort_key")
-        keyed = keyed.withColumn("_block", F.when(reached, block + step).otherwise(block))
+        keyed = keyed.withColumn(BLOCK, F.when(reached, block + step).otherwise(block))
     return keyed.drop("_sort_key")

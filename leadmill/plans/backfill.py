@@ -24,6 +24,8 @@ def backfill(
 
 
 def import_history(warehouse: Warehouse, snapshots: DataFrame) -> None:
-    """Take over snapshots that were built elsewhere. Those already stored are left as they are."""
-    missing = snapshots.join(warehouse.history.read(), ["cnpj", MONTH], "left_anti")
-    warehouse.history.append(missing.sortWithinPartitions(MONTH, "cnpj"))
+    """Take over snapshots that were built elsewhere. Those already stored are left as they are.
+
+    Rows are stored in the order that they come in; ``compact`` orders them for lookups.
+    """
+    warehouse.history.append(snapshots.join(warehouse.history.read(), ["cnpj", MONTH], "left_anti"))

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.columns import labelled_rows, or_zero
 from leadmill.operators.dimensions import monthly_labels
+from leadmill.operators.joins import possible_matches
 from leadmill.operators.months import in_newest_month, newest_month
 from leadmill.operators.records import active_only
 from leadmill.schemas import COMPANY, MONTH
 from leadmill.sources.releases import Registry
+from leadmill.storage.scratch import materialize
 
 
 def unmatched_values(registry: Registry) -> DataFrame:
@@ -20,14 +22,8 @@ def unmatched_values(registry: Registry) -> DataFrame:
     dimensions keep it.
     """
     active = active_only(registry.establishments)
-    uses = _uses(active, COMPANY)
-    listed = registry.companies.select(F.col(COMPANY).alias("missing_value"), MONTH).distinct()
-    arrival = F.min(F.when(F.col("listed_in") > F.col(MONTH), F.col("listed_in")))
     missing = {
-        "company": uses.join(listed, listed.columns, "left_anti")
-        .join(listed.withColumnRenamed(MONTH, "listed_in"), "missing_value", "left")
-        .groupBy(uses.columns)
-        .agg(arrival.alias("arrives_in")),
+        "company": _absent_companies(active, registry.companies),
         "activity": _unlisted(_uses(active, "cnae_fiscal_principal"), registry.activities),
         "municipality": _unlisted(_uses(active, "municipio"), registry.municipalities),
     }
@@ -55,6 +51,29 @@ def drifted_labels(registry: Registry) -> DataFrame:
     )
 
 
+def _absent_companies(records: DataFrame, companies: DataFrame) -> DataFrame:
+    """The companies that records name and their release lacks. Only these few are traced on."""
+    key = [COMPANY, MONTH]
+    mentions = records.select(*key, F.lit(False).alias("listed")).union(
+        companies.select(*key, F.lit(True))
+    )
+    absent = (
+        mentions.where(F.col(COMPANY).isNotNull())
+        .groupBy(key)
+        .agg(F.count("*").alias("record_count"), F.bool_or("listed").alias("listed"))
+        .where(~F.col("listed"))
+    )
+    absent = materialize(absent.drop("listed"), "absent-companies")
+    listings = companies.select(COMPANY, F.col(MONTH).alias("listed_in"))
+    arrival = F.min(F.when(F.col("listed_in") > F.col(MONTH), F.col("listed_in")))
+    return (
+        absent.join(possible_matches(listings, absent, [COMPANY]).distinct(), COMPANY, "left")
+        .groupBy(absent.columns)
+        .agg(arrival.alias("arrives_in"))
+        .withColumnRenamed(COMPANY, "missing_value")
+    )
+
+
 def _uses(records: DataFrame, column: str) -> DataFrame:
     values = records.select(MONTH, F.col(column).alias("missing_value")).dropna()
     return values.groupBy(MONTH, "missing_value").agg(F.count("*").alias("record_count"))

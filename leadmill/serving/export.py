@@ -2,9 +2,10 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.functions.text import only_if_matches
 from leadmill.operators.months import in_month
 from leadmill.operators.ranking import with_position
 from leadmill.schemas import SNAPSHOT_COLUMNS, text_schema
@@ -55,10 +56,15 @@ class LeadExport:
         lists = paged_lists(in_month(history, self.month), page_size)
         # Rebalancing gathers each state into few files, and splits a state that is too large.
         self.table.replace(
-            lists.withColumn("state", F.col("uf"))
+            lists.withColumn("state", _folder_name("uf"))
             .hint("rebalance", "state")
             .sortWithinPartitions("state", *LIST_KEY, "list_position")
         )
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+def _folder_name(state: str) -> Column:
+    """The state itself, or its digest if a file system might not take it as a name."""
+    return F.coalesce(only_if_matches(state, "[0-9A-Za-z]{1,32}"), F.sha1(state))

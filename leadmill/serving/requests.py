@@ -7,9 +7,9 @@ join here is a skew-safe lookup and lists are numbered in blocks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.functions.columns import or_zero
+from leadmill.functions.columns import array_literal, or_zero
 from leadmill.operators.joins import lookup_join, possible_matches
-from leadmill.operators.ranking import in_blocks, with_position
+from leadmill.operators.ranking import BLOCK, END, START, block_spans, in_blocks, position
 from leadmill.schemas import DESCRIPTIVE_COLUMNS, MONTH, SNAPSHOT_COLUMNS
 from leadmill.serving.search import DEFAULT_LIMIT, MAX_LIMIT, PAGE_ORDER
 from leadmill.storage.scratch import materialize
@@ -25,6 +25,7 @@ PAGED_ROUTES = {
     "full": (MONTH, "uf", "cnae", "municipio_nome"),
 }
 _FILTER_COLUMNS = PAGED_ROUTES["full"]
+LIST = ["route", *(f"list_{column}" for column in _FILTER_COLUMNS)]
 _RUN_BITS = 6
 
 # HTTP status codes.
@@ -65,86 +66,89 @@ def answer_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
 
 def page_totals(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Each paged request with its effective bounds and what it matches; nulls if rejected."""
-    return _sized_pages(requests, history).drop("list_id")
+    limit, offset, total = F.col("limit"), F.col("offset"), or_zero("total")
+    remaining = F.when(total > offset, F.try_subtract(total, offset)).otherwise(0)
+    measures = {
+        "effective_limit": limit,
+        "effective_offset": offset,
+        "total_matches": total,
+        "page_rows": F.least(remaining, limit),
+        "has_more": remaining > limit,
+    }
+    return lookup_join(paged_requests(requests), list_sizes(history), LIST).select(
+        "request_id",
+        "accepted",
+        *[F.when(F.col("accepted"), value).alias(name) for name, value in measures.items()],
+    )
 
 
 def answer_pages(requests: DataFrame, history: DataFrame) -> DataFrame:
     """The leads of every accepted paged request, with their ``page_position``.
 
-    Each list that is asked for is numbered once, and only as deep as its deepest request.
+    Counting each list's leads block by block tells which blocks the pages fall in, and only those
+    are shuffled and numbered. Pages meet blocks and leads through short runs of positions.
     """
-    offset, length = F.col("effective_offset"), F.col("page_rows")
-    pages = _sized_pages(requests, history).where(length > 0)
-    pages = materialize(pages.select("request_id", "list_id", offset, length), "requested-pages")
-
-    depths = pages.groupBy("list_id").agg(F.max(offset + length).alias("depth"))
-    members = lookup_join(_in_lists(in_blocks(history, PAGE_ORDER)), depths, ["list_id"], "inner")
-    numbered = with_position(members, ["list_id"], PAGE_ORDER, "position", up_to="depth")
-
-    # A page meets its leads through the few short runs of positions that it overlaps.
-    def run_of(position: Column) -> Column:
-        return F.shiftright(position, _RUN_BITS)
+    limit, offset = F.col("limit"), F.col("offset")
+    pages = paged_requests(requests).where("accepted")
+    pages = pages.withColumn("run", _runs(offset, F.try_add(offset, limit)))
+
+    members = _in_lists(in_blocks(history, PAGE_ORDER))
+    spans = block_spans(possible_matches(members, pages, LIST), LIST)
+    needed = spans.withColumn("run", _runs(F.col(START), F.col(END))).join(
+        pages.select(*LIST, "run").distinct(), [*LIST, "run"], "left_semi"
+    )
+    needed = materialize(needed.select(*LIST, BLOCK, START).distinct(), "requested-blocks")
 
-    runs = F.explode(F.sequence(run_of(offset + 1), run_of(offset + length)))
-    numbered = numbered.withColumn("run", run_of(F.col("position")))
+    numbered = (
+        possible_matches(members, needed, [*LIST, BLOCK])
+        .join(needed, [*LIST, BLOCK])
+        .withColumn("position", position(LIST, PAGE_ORDER))
+        .withColumn("run", F.shiftright(F.col("position") - 1, _RUN_BITS))
+    )
     page_position = F.col("position") - offset
     return (
-        lookup_join(pages.withColumn("run", runs), numbered, ["list_id", "run"], "inner")
-        .where(page_position.between(1, length))
+        lookup_join(pages, numbered, [*LIST, "run"], "inner")
+        .where(page_position.between(1, limit))
         .select("request_id", page_position.cast("int").alias("page_position"), *SNAPSHOT_COLUMNS)
     )
 
 
-def _sized_pages(requests: DataFrame, history: DataFrame) -> DataFrame:
-    list_sizes = (
-        _in_lists(history.groupBy(*_FILTER_COLUMNS).count())
-        .groupBy("list_id")
-        .agg(F.sum("count").alias("total"))
-    )
-    by_route = [F.when(F.col("route") == route, _list_id(route)) for route in PAGED_ROUTES]
-    page_size = F.least(F.coalesce("page_limit", F.lit(DEFAULT_LIMIT)), F.lit(MAX_LIMIT))
-    paged = (
+def paged_requests(requests: DataFrame) -> DataFrame:
+    """Each paged request's list, ``limit`` and ``offset``, and whether it is ``accepted``."""
+    limit = F.least(F.coalesce("page_limit", F.lit(DEFAULT_LIMIT)), F.lit(MAX_LIMIT))
+    offset = or_zero("page_offset")
+    accepted = F.concat(*LIST).isNotNull() & (limit >= 1) & (offset >= 0)
+    return (
         requests.where(F.col("route").isin(*PAGED_ROUTES))
         .withColumnRenamed("municipio", "municipio_nome")
-        .select(
-            "request_id",
-            F.coalesce(*by_route).alias("list_id"),
-            page_size.alias("limit"),
-            or_zero("page_offset").alias("offset"),
-        )
-    )
-    limit, offset, total = F.col("limit"), F.col("offset"), or_zero("total")
-    accepted = F.col("list_id").isNotNull() & (limit >= 1) & (offset >= 0)
-    remaining = F.when(total > offset, F.try_subtract(total, offset)).otherwise(0)
-    measures = {
-        "effective_limit": limit,
-        "effective_offset": offset,
-        "total_matches": total,
-        "page_rows": F.least(remaining, limit),
-        "has_more": remaining > limit,
-    }
-    return lookup_join(paged, list_sizes, ["list_id"]).select(
-        "request_id",
-        "list_id",
-        accepted.alias("accepted"),
-        *[F.when(accepted, value).alias(name) for name, value in measures.items()],
+        .withColumns(_list_values())
+        .withColumns({"limit": limit, "offset": offset, "accepted": accepted})
+        .select("request_id", *LIST, "limit", "offset", "accepted")
     )
 
 
+def list_sizes(history: DataFrame) -> DataFrame:
+    """Every list that a paged request can ask for, with its ``total`` of leads."""
+    markets = history.groupBy(*_FILTER_COLUMNS).count()
+    return _in_lists(markets).groupBy(LIST).agg(F.sum("count").alias("total"))
+
+
 def _in_lists(leads: DataFrame) -> DataFrame:
-    """Each row once for every list that it belongs to."""
-    list_ids = F.array(*[_list_id(route) for route in PAGED_ROUTES])
-    return leads.withColumn("list_id", F.explode(list_ids)).where(F.col("list_id").isNotNull())
+    """Each row once per route, with the list of that route that it belongs to."""
+    routes = F.explode(array_literal(list(PAGED_ROUTES)))
+    return leads.withColumn("route", routes).withColumns(_list_values())
 
 
-def _list_id(route: str) -> Column:
-    """A text that names one list of a route; null if a value that the route needs is.
+def _list_values() -> dict[str, Column]:
+    """The values that name a list. Those that its ``route`` doesn't match on are left empty."""
 
-    Each value is preceded by its length, so different values never run together alike.
-    """
-    parts = [
-        part
-        for column in PAGED_ROUTES[route]
-        for part in (F.lit(" "), F.octet_length(column).cast("string"), F.lit(":"), F.col(column))
-    ]
-    return F.concat(F.lit(route), *parts)
+    def value(column: str) -> Column:
+        routes = [route for route, columns in PAGED_ROUTES.items() if column in columns]
+        return F.when(F.col("route").isin(routes), F.col(column)).otherwise("")
+
+    return {f"list_{column}": value(column) for column in _FILTER_COLUMNS}
+
+
+def _runs(start: Column, end: Column) -> Column:
+    """A generator of the runs that hold the positions after ``start``, up to ``end``."""
+    return F.explode(F.sequence(F.shiftright(start, _RUN_BITS), F.shiftright(end - 1, _RUN_BITS)))

@@ -7,7 +7,7 @@ quoting instead of rejecting it, so lines are read as text and split by column e
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.functions.paths import dataset_of
@@ -22,6 +22,7 @@ ENCODING = "ISO-8859-1"
 _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|[^";]*+)'
 _FIELD_CONTENT = f'"?+((?<="){_QUOTED_TEXT}|[^";]*+)"?+;'
+_FIELD_VALUE = """IF(fields[{at}] = '', NULL, replace(fields[{at}], '""', '"'))"""
 
 
 def scan_dataset(
@@ -46,9 +47,9 @@ def read_lines(spark: SparkSession, glob: str, encoding: str = ENCODING) -> Data
 
 def parse_lines(lines: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
     """One record per well-formed ``line_text``, after the columns named in ``keep``."""
-    fields = F.col("fields")
-    values = [_value(fields[at]).alias(name) for at, name in enumerate(dataset.fields)]
-    return _with_fields(lines).where(F.size(fields) == len(dataset.fields)).select(*keep, *values)
+    values = [f"{_FIELD_VALUE.format(at=at)} AS {name}" for at, name in enumerate(dataset.fields)]
+    well_formed = _with_fields(lines).where(F.size("fields") == len(dataset.fields))
+    return well_formed.selectExpr(*keep, *values)
 
 
 def dataset_records(lines: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
@@ -92,7 +93,3 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     )
     cut = lines.withColumn("_stripped", F.replace(framed, F.lit('";"'), F.lit(";")))
     return compute_once(cut.withColumn("_pieces", F.split(stripped, ";")), fields=fields)
-
-
-def _value(field: Column) -> Column:
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

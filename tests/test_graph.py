@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from leadmill.operators.graph import connected_components, nearest_sources, page_rank
-from tests.support import bag, frame, mapping
+from tests.support import bag, frame, mapping, setting
 
 
 def test_components_of_a_long_chain_a_star_and_stray_edges(spark, no_broadcast):
@@ -19,6 +19,16 @@ def test_components_of_a_long_chain_a_star_and_stray_edges(spark, no_broadcast):
     assert bag(connected_components(frame(spark, "a long, b long", edges))) == bag(expected)
 
 
+def test_components_that_no_task_sees_whole(spark):
+    draw = random.Random(2)
+    chains = [[f"é{number}-{draw.random()}" for _ in range(number**3)] for number in range(2, 8)]
+    edges = [edge for chain in chains for edge in pairwise(chain)]
+    graph = frame(spark, "a string, b string", draw.sample(edges, len(edges)))
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
+        found = bag(connected_components(graph))
+    assert found == bag((node, min(chain), len(chain)) for chain in chains for node in chain)
+
+
 def test_components_of_no_edges(spark):
     assert connected_components(frame(spark, "a string, b string", [])).collect() == []
 

@@ -90,3 +90,13 @@ def test_a_new_export_replaces_the_earlier_one_with_a_folder_per_state(spark, hi
     export.write(history.where("uf = 'RJ'"))
     assert export.table.partitions() == ["RJ"]
     assert values(export.read(), "cnpj") == ["00000001000272"]
+
+
+def test_states_that_cannot_name_a_folder_still_get_one_each(spark, tmp_path):
+    states = ["", " ", "..", "a/b", "é", "}*", "X" * 3000]
+    market = {"cnae": "1", "municipio_nome": "A", "data_referencia": "2024-01"}
+    leads = [{"cnpj": str(number), "uf": uf, **market} for number, uf in enumerate(states)]
+    export = LeadExport(spark, str(tmp_path), "2024-01")
+    export.write(table(spark, "lead_history", leads))
+    assert values(export.read(), "uf") == sorted(states)
+    assert len(export.table.partitions()) == len(states)
