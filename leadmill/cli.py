@@ -1,211 +1,273 @@
 """Load, search and maintain a warehouse of leads from the company registry."""
 
-import argparse
-import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import UTC, datetime
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.catalog import STREAMS, named_queries
 from leadmill.intake.extract import extract_archives
-from leadmill.intake.fetch import CONNECTIONS, fetch_archives
+from leadmill.intake.fetch import fetch_archives
 from leadmill.intake.landing import plan_downloads
 from leadmill.intake.manifest import LOOK_BACK_DAYS, changed_months, listing_of
-from leadmill.plans.load import load_month
+from leadmill.plans.backfill import backfill
+from leadmill.plans.load import LoadReport, load_month
 from leadmill.plans.maintenance import compact, merge_release
 from leadmill.plans.refresh import refresh
 from leadmill.schemas import MONTH
 from leadmill.serving.export import LeadExport
-from leadmill.serving.search import DEFAULT_LIMIT, LeadSearch
+from leadmill.serving.search import DEFAULT_LIMIT, InvalidSearch, LeadSearch
 from leadmill.session import build_session
 from leadmill.sources.archives import scan_landing_area
 from leadmill.sources.delimited import ENCODING
-from leadmill.sources.releases import IncompleteRelease, read_release
+from leadmill.sources.releases import IncompleteRelease, Registry, read_release
+from leadmill.sources.share import CONNECTIONS, Share
 from leadmill.storage.warehouse import Warehouse
+from leadmill.streaming.job import watch_folder
 
 log = logging.getLogger(__name__)
 
 # The exit status of a job that ran, but left work for a later run.
 INCOMPLETE = 3
 
-_QUERY_PACKAGES = "plans intake serving quality history markets networks models".split()
-
-_OPTIONS = {
-    "warehouse": {"required": True, "help": "the warehouse folder"},
-    "landing": {"required": True, "help": "the folder of landed archives, one subfolder per month"},
-    "input": {"required": True, "help": "the folder of unpacked files, one subfolder per month"},
-    "output": {"required": True, "help": "the folder to write to"},
-    "data": {"required": True, "help": "the folder of Parquet tables"},
-    "source-url": {"required": True, "help": "the address of the publisher's month folders"},
-    "month": {"required": True, "help": "the release, as YYYY-MM"},
-    "in-month": {"help": "the snapshot to search, as YYYY-MM"},
-    "listing": {"help": "the publisher's listing, as a Parquet table"},
-    "mirror": {"help": "a folder to list in place of the publisher"},
-    "as-of": {"type": datetime.fromisoformat, "help": "the run time; now if not given"},
-    "days": {"type": int, "default": LOOK_BACK_DAYS, "help": "how far back a change counts"},
-    "connections": {"type": int, "default": CONNECTIONS, "help": "downloads at a time"},
-    "refuse-damaged": {"action": "store_true", "help": "stop at a month with a damaged archive"},
-    "encoding": {"default": ENCODING, "help": "the character set of the files"},
-    "cnpj": {"help": "an identifier"},
-    "uf": {"help": "a state"},
-    "cnae": {"help": "a principal activity"},
-    "municipio": {"help": "the name of a municipality"},
-    "limit": {"type": int, "default": DEFAULT_LIMIT, "help": "the page size"},
-    "offset": {"type": int, "default": 0, "help": "how many leads to skip"},
-}
+# The share's token comes from the environment, where process listings don't show it.
+TOKEN_VARIABLE = "LEADMILL_SHARE_TOKEN"
 
 
-def setup(spark: SparkSession, args: argparse.Namespace) -> None:
+def run_setup(spark: SparkSession, args: Namespace) -> None:
     """Create the missing tables of a warehouse."""
     Warehouse(spark, args.warehouse).setup()
 
 
-def fetch(spark: SparkSession, args: argparse.Namespace) -> int | None:
+def run_fetch(spark: SparkSession, args: Namespace) -> int | None:
     """Download what the recently changed releases lack."""
-    listing = _listing(spark, args)
-    months = changed_months(listing, args.as_of or datetime.now(UTC), args.days)
-    plan = plan_downloads(listing, scan_landing_area(spark, args.landing), months)
-    outcomes = fetch_archives(plan, args.source_url, args.landing, args.connections)
-    _print(outcomes.groupBy(MONTH, "outcome").count().orderBy(MONTH, "outcome"))
-    return None if outcomes.where(F.col("outcome") == "failed").isEmpty() else INCOMPLETE
+    return None if _fetch(_listing(spark, args), args) else INCOMPLETE
 
 
-def extract(spark: SparkSession, args: argparse.Namespace) -> int | None:
-    """Unpack a month's landed archives."""
+def run_extract(spark: SparkSession, args: Namespace) -> int | None:
+    """Unpack a month's landed archives, and print those that are damaged."""
     landed = scan_landing_area(spark, f"{args.landing}/{args.month}")
     failed = extract_archives(landed, args.output).failed
     _print(failed)
     return None if failed.isEmpty() else INCOMPLETE
 
 
-def load(spark: SparkSession, args: argparse.Namespace) -> None:
+def run_load(spark: SparkSession, args: Namespace) -> None:
     """Load a month's unpacked files."""
-    load_month(spark, args.input, args.warehouse, args.month, args.encoding)
+    _print_loads([load_month(spark, args.input, args.warehouse, args.month, args.encoding)])
 
 
-def refresh_warehouse(spark: SparkSession, args: argparse.Namespace) -> int | None:
-    """Unpack and load the recently changed releases that have fully landed."""
+def run_refresh(spark: SparkSession, args: Namespace) -> int | None:
+    """Unpack and load the recently changed releases. Given a source, fetch them first."""
+    listing = _listing(spark, args)
+    if args.source_url:
+        _fetch(listing, args)
+    landed = scan_landing_area(spark, args.landing)
     report = refresh(
-        _listing(spark, args),
-        scan_landing_area(spark, args.landing),
-        args.warehouse,
-        args.as_of or datetime.now(UTC),
-        args.days,
-        allow_damaged=not args.refuse_damaged,
+        listing, landed, args.warehouse, args.as_of, args.days, not args.refuse_damaged
     )
+    _print_loads(report.loaded)
     return INCOMPLETE if report.stopped_at else None
 
 
-def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+def run_backfill(spark: SparkSession, args: Namespace) -> None:
+    """Load every month of the parsed tables that the warehouse hasn't finished."""
+    _print_loads(backfill(Warehouse(spark, args.warehouse), Registry.from_folder(spark, args.data)))
+
+
+def run_merge(spark: SparkSession, args: Namespace) -> None:
     """Repair a stored month from the unpacked files of its reissue."""
     release = read_release(spark, args.input, args.month, args.encoding)
-    actions = merge_release(Warehouse(spark, args.warehouse), release)
+    actions = merge_release(_existing_warehouse(spark, args), release)
     _print(actions.groupBy("merge_action").count().orderBy("merge_action"))
 
 
-def compact_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the history into few, ordered files, and list the folders no longer in use."""
-    warehouse = Warehouse(spark, args.warehouse)
-    compact(warehouse.history)
+def run_compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the history, or one month, into few ordered files, and list the unused folders."""
+    warehouse = _existing_warehouse(spark, args)
+    compact(warehouse.history, [args.month] if args.month else None)
     for folder in warehouse.superseded():
         print(folder)
 
 
-def search(spark: SparkSession, args: argparse.Namespace) -> None:
+def run_search(spark: SparkSession, args: Namespace) -> None:
     """Print leads as JSON lines: all, or a month's by identifier, state, activity or market."""
-    leads = LeadSearch(Warehouse(spark, args.warehouse).history.read())
-    filters = [name for name in ("cnpj", "cnae", "municipio", "uf", "in_month") if vars(args)[name]]
-    values = [vars(args)[name] for name in filters]
-    match filters:
+    leads = LeadSearch(_existing_warehouse(spark, args).history.read())
+    given = {name: vars(args)[name] for name in ("cnpj", "cnae", "municipio", "uf", "month")}
+    filters = {name: value for name, value in given.items() if value is not None}
+    match list(filters):
         case []:
             _print(leads.all(args.limit, args.offset))
-        case ["cnpj", "in_month"]:
-            _print(leads.by_cnpj(*values))
-        case ["uf", "in_month"]:
-            _print(leads.by_state(*values, args.limit, args.offset))
-        case ["cnae", "in_month"]:
-            _print(leads.by_activity(*values, args.limit, args.offset))
-        case ["cnae", "municipio", "uf", "in_month"]:
-            _print(leads.by_activity_and_place(*values, args.limit, args.offset))
+        case ["cnpj", "month"]:
+            _print(leads.by_cnpj(*filters.values()))
+        case ["uf", "month"]:
+            _print(leads.by_state(*filters.values(), args.limit, args.offset))
+        case ["cnae", "month"]:
+            _print(leads.by_activity(*filters.values(), args.limit, args.offset))
+        case ["cnae", "municipio", "uf", "month"]:
+            _print(leads.by_activity_and_place(*filters.values(), args.limit, args.offset))
         case _:
-            raise SystemExit(
-                "Give no filter, or --in-month with --cnpj, --uf, --cnae, "
-                "or all of --cnae, --municipio and --uf."
+            raise InvalidSearch(
+                "Give no filter, or --month with --cnpj, --uf, --cnae, "
+                "or all of --cnae, --municipio and --uf"
             )
 
 
-def export(spark: SparkSession, args: argparse.Namespace) -> None:
+def run_sql(spark: SparkSession, args: Namespace) -> None:
+    """Print the result of a Spark SQL query on the warehouse's tables as JSON lines."""
+    _existing_warehouse(spark, args).register_views()
+    _print(spark.sql(args.statement))
+
+
+def run_export(spark: SparkSession, args: Namespace) -> None:
     """Write a month's lead lists as delimited files, and list each state's folder."""
     lists = LeadExport(spark, args.output, args.month)
-    lists.write(Warehouse(spark, args.warehouse).history.read(args.month))
+    lists.write(_existing_warehouse(spark, args).history.read(args.month))
     for folder in lists.table.folders():
         print(folder)
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> None:
+def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of tables, and write its result to a new Parquet folder."""
-    named_queries()[args.name](spark, args.data).write.parquet(args.output)
-
+    named_queries()[args.query](spark, args.data).write.parquet(args.output)
+
+
+def run_stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on the files that reach a folder: once, or at an interval."""
+    job = STREAMS[args.job].from_folder(spark, args.output, args.data)
+    arrivals = watch_folder(spark, args.inbox, job.streamed_table, args.files_per_batch)
+    if args.every:
+        job.start(arrivals, processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(arrivals)
+
+
+_ARGUMENTS = {
+    "statement": {"help": "the query"},
+    "query": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
+    "job": {"choices": list(STREAMS)},
+    "--warehouse": {"help": "the warehouse folder"},
+    "--landing": {"help": "the folder of landed archives, one subfolder per month"},
+    "--input": {"help": "the folder of unpacked files, one subfolder per month"},
+    "--output": {"help": "the folder to write to"},
+    "--data": {"help": "the folder of Parquet tables"},
+    "--inbox": {"help": "the folder where new Parquet files arrive"},
+    "--month": {"help": "the release, as YYYY-MM"},
+    "--source-url": {"help": f"the WebDAV folder of the months; its token is ${TOKEN_VARIABLE}"},
+    "--listing": {"help": "a Parquet table to take for the source's listing"},
+    "--mirror": {"help": "a folder to list in place of the source"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "the run time; now if not given"},
+    "--days": {"type": int, "default": LOOK_BACK_DAYS, "help": "how far back a change counts"},
+    "--connections": {"type": int, "default": CONNECTIONS, "help": "requests at a time"},
+    "--refuse-damaged": {"action": "store_true", "help": "stop at a month with a damaged archive"},
+    "--encoding": {"default": ENCODING, "help": "the character set of the files"},
+    "--cnpj": {"help": "an identifier"},
+    "--uf": {"help": "a state"},
+    "--cnae": {"help": "a principal activity"},
+    "--municipio": {"help": "the name of a municipality"},
+    "--limit": {"type": int, "default": DEFAULT_LIMIT, "help": "the page size"},
+    "--offset": {"type": int, "default": 0, "help": "how many leads to skip"},
+    "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
+    "--files-per-batch": {"type": int, "help": "the most files to take at a time"},
+}
 
+# Each command with its required and its optional arguments.
+_DISCOVERY = "--listing --mirror --as-of --days --connections"
 _COMMANDS = {
-    "setup": (setup, "warehouse"),
-    "fetch": (fetch, "source-url landing listing mirror as-of days connections"),
-    "extract": (extract, "landing month output"),
-    "load": (load, "input month warehouse encoding"),
-    "refresh": (refresh_warehouse, "landing warehouse listing mirror as-of days refuse-damaged"),
-    "merge": (merge, "input month warehouse encoding"),
-    "compact": (compact_warehouse, "warehouse"),
-    "search": (search, "warehouse in-month cnpj uf cnae municipio limit offset"),
-    "export": (export, "warehouse month output"),
-    "query": (query, "data output"),
+    "setup": (run_setup, "--warehouse", ""),
+    "fetch": (run_fetch, "--source-url --landing", _DISCOVERY),
+    "extract": (run_extract, "--landing --month --output", ""),
+    "load": (run_load, "--input --month --warehouse", "--encoding"),
+    "refresh": (
+        run_refresh,
+        "--landing --warehouse",
+        f"--source-url {_DISCOVERY} --refuse-damaged",
+    ),
+    "backfill": (run_backfill, "--data --warehouse", ""),
+    "merge": (run_merge, "--input --month --warehouse", "--encoding"),
+    "compact": (run_compact, "--warehouse", "--month"),
+    "search": (
+        run_search,
+        "--warehouse",
+        "--month --cnpj --uf --cnae --municipio --limit --offset",
+    ),
+    "sql": (run_sql, "statement --warehouse", ""),
+    "export": (run_export, "--warehouse --month --output", ""),
+    "query": (run_query, "query --data --output", ""),
+    "stream": (run_stream, "job --inbox --data --output", "--every --files-per-batch"),
 }
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of each package's ``queries`` module."""
-    modules = [import_module(f"leadmill.{package}.queries") for package in _QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def main(argv: Sequence[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="leadmill", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (run, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for option in options.split():
-            command.add_argument(f"--{option}", **_OPTIONS[option])
-    commands.choices["query"].add_argument(
-        "name", choices=sorted(named_queries()), metavar="name", help="one of %(choices)s"
-    )
-    args = parser.parse_args(argv)
-
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("leadmill").setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
+    except InvalidSearch as error:
+        raise SystemExit(str(error)) from None
     except IncompleteRelease as error:
         log.error("%s", error)
         return INCOMPLETE
 
 
-def _listing(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if bool(args.listing) == bool(args.mirror):
-        raise SystemExit("Give either --listing or --mirror.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="leadmill", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (run, required, optional) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for argument in required.split():
+            command.add_argument(argument, **_ARGUMENTS[argument]).required = True
+        for argument in optional.split():
+            command.add_argument(argument, **_ARGUMENTS[argument])
+        command.set_defaults(run=run, as_of=datetime.now(UTC))
+    return parser
+
+
+def _existing_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    """A mistyped folder would otherwise pass for a warehouse without leads."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.history.exists():
+        raise SystemExit(f"There is no warehouse in {warehouse.folder.uri}")
+    return warehouse
+
+
+def _share(args: Namespace) -> Share:
+    return Share(args.source_url, os.environ.get(TOKEN_VARIABLE), args.connections)
+
+
+def _listing(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.listing and args.mirror:
+        raise SystemExit("Give only one of --listing and --mirror")
     if args.listing:
         return spark.read.parquet(args.listing)
-    return listing_of(scan_landing_area(spark, args.mirror))
+    if args.mirror:
+        return listing_of(scan_landing_area(spark, args.mirror))
+    if args.source_url:
+        return _share(args).listing(spark)
+    raise SystemExit("Give --source-url, --listing or --mirror")
+
+
+def _fetch(listing: DataFrame, args: Namespace) -> bool:
+    """Fetch what is missing, print the counts, and tell whether every archive came."""
+    landed = scan_landing_area(listing.sparkSession, args.landing)
+    plan = plan_downloads(listing, landed, changed_months(listing, args.as_of, args.days))
+    outcomes = fetch_archives(plan, _share(args), args.landing)
+    _print(outcomes.groupBy(MONTH, "outcome").count().orderBy(MONTH, "outcome"))
+    return outcomes.where(F.col("outcome") == "failed").isEmpty()
 
 
 def _print(rows: DataFrame) -> None:
     for row in rows.toLocalIterator():
-        print(json.dumps(row.asDict(), ensure_ascii=False))
+        print(json.dumps(row.asDict(recursive=True), ensure_ascii=False, default=str))
+
+
+def _print_loads(reports: Sequence[LoadReport]) -> None:
+    for report in reports:
+        print(json.dumps(asdict(report)))

@@ -67,6 +67,11 @@ def is_usable_email(email: ColumnOrName) -> Column:
     return matches(email, r"[^@ ]++@[^@ .]++(?:\.[^@ .]++)++")
 
 
+def is_usable_phone(digits: ColumnOrName) -> Column:
+    """Whether the digits can be dialled: an area code of two, then a number of eight or nine."""
+    return matches(digits, "[1-9][0-9][0-9]{8,9}")
+
+
 def email_domain(email: ColumnOrName) -> Column:
     """The cleaned text after the ``@`` of an address that has exactly one."""
     return clean_contact(F.regexp_extract(email, r"\A[^@]*+@([^@]*+)\z", 1))

@@ -44,14 +44,22 @@ def tidy_name(name: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(ascii_upper(name), " {2,}", " "))
 
 
-def plain_name(name: ColumnOrName) -> Column:
-    """A name as unaccented capital words, without punctuation; null if no word is left."""
-    folded = F.translate(
-        name,
+def unaccented_upper(text: ColumnOrName) -> Column:
+    return F.translate(
+        text,
         ascii_lowercase + _ACCENTED + _ACCENTED.lower(),
         ascii_uppercase + _UNACCENTED + _UNACCENTED,
     )
-    return null_if_empty(F.trim(F.regexp_replace(folded, r"[^\p{L}\p{N}]+", " ")))
+
+
+def plain_name(name: ColumnOrName) -> Column:
+    """A name as unaccented capital words, without punctuation; null if no word is left."""
+    return null_if_empty(F.trim(F.regexp_replace(unaccented_upper(name), r"[^\p{L}\p{N}]+", " ")))
+
+
+def loose_spelling(text: ColumnOrName) -> Column:
+    """What is left of a text when case, accents, spaces and punctuation don't count."""
+    return F.regexp_replace(unaccented_upper(text), "[^0-9A-Z]+", "")
 
 
 def near_spellings(text: ColumnOrName) -> Column:

@@ -1,39 +1,23 @@
 """Fetching the archives that haven't landed, from the executors straight to shared storage."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.schemas import MONTH
-from leadmill.sources.archives import download
+from leadmill.sources.share import Share
 from leadmill.storage.folder import Folder
 from leadmill.storage.scratch import materialize
 
-CONNECTIONS = 8
-RETRY_WAITS = (5, 30)
-
 
-def fetch_archives(
-    plan: DataFrame,
-    source_url: str,
-    landing_root: str,
-    connections: int = CONNECTIONS,
-    headers: dict[str, str] | None = None,
-    retry_waits: Sequence[float] = RETRY_WAITS,
-) -> DataFrame:
-    """Carry out a download plan, copying ``<source_url>/<month>/<name>`` into the landing area.
+def fetch_archives(plan: DataFrame, share: Share, landing_root: str) -> DataFrame:
+    """Carry out a download plan, copying archives from the share into the landing area.
 
     Each archive's ``outcome`` is ``skipped``, ``fetched`` or ``failed``. One that is missing, cut
-    short or really an error page is tried again after each of ``retry_waits`` seconds and never
-    lands, so the next plan asks for it again. ``connections`` bounds the load on the publisher.
+    short or really an error page never lands, so the next plan asks for it again.
     """
-    name_in_url = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
-    url = F.concat_ws("/", F.lit(source_url.rstrip("/")), "folder", name_in_url)
     archives = plan.withColumnRenamed(MONTH, "folder")
-    wanted = archives.where(F.col("decision") == "fetch").withColumn("url", url)
     target = Folder(plan.sparkSession, landing_root).uri
-    attempts = download(wanted.repartition(connections), target, headers or {}, retry_waits)
+    attempts = share.download(archives.where(F.col("decision") == "fetch"), target)
 
     skipped = F.col("decision") == "skip"
     outcome = (

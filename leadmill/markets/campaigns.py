@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.functions.fields import clean_contact, is_usable_email
+from leadmill.functions.fields import clean_contact, is_usable_email, is_usable_phone
 from leadmill.functions.identifiers import company_of
+from leadmill.functions.text import digits_only
+from leadmill.operators.joins import lookup_join
 from leadmill.operators.ranking import top_per_group
+from leadmill.storage.scratch import materialize
 
 STRATUM = ["uf", "porte_empresa"]
 
@@ -28,6 +31,42 @@ def recipients(leads: DataFrame) -> DataFrame:
     )
 
 
+def rate_contacts(leads: DataFrame, min_companies: int = 3) -> DataFrame:
+    """Each lead's cleaned contacts, rated ``missing``, ``unusable``, ``shared`` or ``own``.
+
+    A contact of ``min_companies`` or more companies is shared, and tends to reach a bookkeeper.
+    ``best_channel`` prefers an own contact to a shared one, and e-mail to the phone.
+    """
+    contacts = leads.select(
+        "cnpj", clean_contact("email").alias("email"), digits_only("telefone").alias("phone")
+    )
+    rated = contacts = materialize(contacts, "contacts")
+    channels = {"email": is_usable_email("email"), "phone": is_usable_phone("phone")}
+    for channel, is_usable in channels.items():
+        shared = (
+            contacts.where(is_usable)
+            .groupBy(channel)
+            .agg(F.count_distinct(company_of()).alias("companies"))
+            .where(F.col("companies") >= min_companies)
+        )
+        rating = (
+            F.when(F.col(channel).isNull(), "missing")
+            .when(~is_usable, "unusable")
+            .when(F.col("companies").isNotNull(), "shared")
+            .otherwise("own")
+        )
+        rated = lookup_join(rated, materialize(shared, "shared"), [channel], key_source=contacts)
+        rated = rated.withColumn(f"{channel}_rating", rating).drop("companies")
+
+    choices = [
+        F.when(F.col(f"{channel}_rating") == rating, channel)
+        for rating in ("own", "shared")
+        for channel in channels
+    ]
+    best = F.coalesce(*choices).alias("best_channel")
+    return rated.select("cnpj", "email", "email_rating", "phone", "phone_rating", best)
+
+
 def stratified_sample(leads: DataFrame, per_stratum: int = 50) -> DataFrame:
     """A sample per state and size class, with weights that add up to the number of leads.
 

@@ -47,6 +47,11 @@ def mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.recipients(read_newest(spark, data_dir, "lead_history"))
 
 
+def lead_contact_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each newest lead's e-mail address and phone reach the business, and which to use."""
+    return campaigns.rate_contacts(read_newest(spark, data_dir, "lead_history"))
+
+
 def stratified_lead_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of the newest leads for a trial campaign."""
     return campaigns.stratified_sample(read_newest(spark, data_dir, "lead_history"))

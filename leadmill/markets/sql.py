@@ -101,6 +101,25 @@ WHERE NOT contains(address, ' ') AND len(halves) = 2 AND halves[1] <> ''
 WINDOW same AS (PARTITION BY address) QUALIFY cnpj = min(cnpj) OVER same
 """
 
+
+def _rating(contact: str, usable: str) -> str:
+    return f"""CASE WHEN {contact} IS NULL THEN 'missing'
+                    WHEN NOT regexp_full_match({contact}, '{usable}') THEN 'unusable'
+                    WHEN count(DISTINCT left(cnpj, 8)) OVER (PARTITION BY {contact}) >= 3
+                    THEN 'shared' ELSE 'own' END"""
+
+
+LEAD_CONTACT_QUALITY = f"""
+SELECT *, CASE WHEN email_rating = 'own' THEN 'email' WHEN phone_rating = 'own' THEN 'phone'
+               WHEN email_rating = 'shared' THEN 'email' WHEN phone_rating = 'shared' THEN 'phone'
+          END AS best_channel
+FROM (SELECT cnpj, email, {_rating("email", "[^@ ]+@[^@ .]+([.][^@ .]+)+")} AS email_rating,
+             phone, {_rating("phone", "[^0].{9,10}")} AS phone_rating
+      FROM (SELECT cnpj, nullif({cleaned("email")}, '') AS email,
+                   nullif(regexp_replace(telefone, '[^0-9]', '', 'g'), '') AS phone
+            FROM {newest("lead_history")}))
+"""
+
 STRATIFIED_LEAD_SAMPLE = f"""
 SELECT *, stratum_size / count(*) OVER (PARTITION BY uf, porte_empresa) AS sample_weight
 FROM (SELECT *, count(*) OVER (PARTITION BY uf, porte_empresa) AS stratum_size

@@ -1,11 +1,13 @@
-"""Field profiles, which show a shifted layout or an emptied column before it is loaded."""
+"""Profiles that show a shifted layout, an emptied column or a lost shard before it is loaded."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.functions.columns import array_literal
+from leadmill.functions.columns import array_literal, or_zero
+from leadmill.functions.fields import is_active
+from leadmill.operators.months import list_months, month_over_month
 from leadmill.schemas import MONTH
 
 
@@ -29,3 +31,23 @@ def profile_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
             F.max(F.length(value)).alias("max_length"),
         )
     )
+
+
+def volume_shifts(establishments: DataFrame, max_drop: float = 0.05) -> DataFrame:
+    """Each state's active records beside those of the release before.
+
+    The history never revises a month, so a release that lost records should be caught first. A
+    drop ``is_suspect`` if it exceeds both ``max_drop`` and three times the chance variation of
+    such a count, its square root.
+    """
+    counts = establishments.groupBy("uf", MONTH).agg(F.count_if(is_active()).alias("active"))
+    before, after = or_zero("before.active"), or_zero("after.active")
+    tolerated = F.greatest(max_drop * before, 3 * F.sqrt(before))
+    return month_over_month(counts, "uf", ["active"], list_months(establishments)).select(
+        MONTH,
+        "uf",
+        before.alias("previous_records"),
+        after.alias("active_records"),
+        F.try_divide(after - before, before).alias("change"),
+        (before - after > tolerated).alias("is_suspect"),
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leadmill.operators.keys import withheld_identifiers
 from leadmill.quality import codes, identifiers
-from leadmill.quality.profile import profile_fields
+from leadmill.quality.profile import profile_fields, volume_shifts
 from leadmill.schemas import COMPANIES, ESTABLISHMENTS, MONTH, Dataset
 from leadmill.sources.delimited import malformed_lines
 from leadmill.sources.releases import Registry
@@ -68,3 +68,8 @@ def release_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         return fields.select(F.lit(table).alias("dataset"), "*")
 
     return profile("estabelecimentos", ESTABLISHMENTS).union(profile("empresas", COMPANIES))
+
+
+def release_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's active records from release to release, flagging drops too large for chance."""
+    return volume_shifts(read_table(spark, data_dir, "estabelecimentos"))

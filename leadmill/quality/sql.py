@@ -1,6 +1,6 @@
 """What the quality reports return, as DuckDB SQL."""
 
-from leadmill.sources.sql import CNPJ, IS_READABLE, RAW_FIELDS, newest
+from leadmill.sources.sql import CNPJ, IS_READABLE, RAW_FIELDS, month_pairs, newest
 
 _IDENTIFIERS = f"""(
     SELECT DISTINCT data_referencia, cnpj_basico, cnpj_ordem, cnpj_dv, {CNPJ} AS cnpj
@@ -144,3 +144,15 @@ def _profile(table: str) -> str:
 
 
 RELEASE_COLUMN_PROFILE = f"{_profile('estabelecimentos')} UNION ALL {_profile('empresas')}"
+
+RELEASE_VOLUME_CHECK = f"""
+SELECT this_month AS data_referencia, uf, was AS previous_records, now AS active_records,
+       (now - was) / nullif(was, 0) AS change,
+       20 * (was - now) > was AND was - now > 3 * sqrt(was) AS is_suspect
+FROM (SELECT this_month, uf,
+             count(*) FILTER (situacao_cadastral = '02' AND data_referencia = previous_month) was,
+             count(*) FILTER (situacao_cadastral = '02' AND data_referencia = this_month) now
+      FROM estabelecimentos JOIN {month_pairs("estabelecimentos")}
+      ON data_referencia IN (previous_month, this_month) AND previous_month IS NOT NULL
+      GROUP BY ALL)
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.operators.months import list_months
 from leadmill.serving import requests
+from leadmill.serving.diagnosis import diagnose
 from leadmill.serving.export import LeadExport, paged_lists
 from leadmill.serving.search import DEFAULT_LIMIT, LeadSearch
 from leadmill.sources.tables import read_table, read_tables
@@ -83,6 +84,11 @@ def answer_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_pages(*_requests_and_history(spark, data_dir))
 
 
+def diagnose_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged request that returned nothing, and why."""
+    return diagnose(*_requests_and_history(spark, data_dir))
+
+
 def export_lead_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the newest month's lists as delimited files, and read them back."""
     history = read_table(spark, data_dir, "lead_history")

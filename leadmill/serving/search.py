@@ -20,6 +20,10 @@ _DEEPEST_TOP_K = 100_000
 _MOST_ROWS = 2**63 - 1
 
 
+class InvalidSearch(ValueError):
+    """A search lacks a value or has bounds out of range."""
+
+
 class LeadSearch:
     """Searches on a lead history, such as ``Warehouse.history.read()``."""
 
@@ -63,7 +67,7 @@ class LeadSearch:
         rows = self.history
         for column, value in {MONTH: month, **values}.items():
             if value is None:
-                raise ValueError(f"A value for {column} is required")
+                raise InvalidSearch(f"A value for {column} is required")
             rows = rows.where(F.col(column) == value)
         return rows
 
@@ -71,9 +75,9 @@ class LeadSearch:
 def page(leads: DataFrame, limit: int = DEFAULT_LIMIT, offset: int = 0) -> DataFrame:
     """Skip ``offset`` leads and return the next ``limit``, which is cut to ``MAX_LIMIT``."""
     if limit < 1:
-        raise ValueError(f"The limit must be at least 1, not {limit}")
+        raise InvalidSearch(f"The limit must be at least 1, not {limit}")
     if offset < 0:
-        raise ValueError(f"The offset must not be negative, not {offset}")
+        raise InvalidSearch(f"The offset must not be negative, not {offset}")
     limit = min(limit, MAX_LIMIT)
     if offset + limit <= _DEEPEST_TOP_K:
         return leads.orderBy(*PAGE_ORDER).offset(offset).limit(limit)

@@ -78,6 +78,44 @@ FROM requests r JOIN members h ON h.list = r.list
 WHERE accepted AND place > skip AND place <= CAST(skip AS HUGEINT) + size
 """
 
+
+def _loose(text: str) -> str:
+    folded = f"translate({text}, 'ÁÀÂÃÉÊÍÓÔÕÚÜÇáàâãéêíóôõúüç', 'AAAAEEIOOOUUCAAAAEEIOOOUUC')"
+    return f"upper(regexp_replace({folded}, '[^0-9A-Za-z]', '', 'g'))"
+
+
+def _with_terms(rows: str, municipality: str) -> str:
+    return f"""
+    SELECT *, list_transform(terms, lambda term: {_loose("term")}) AS loose_terms
+    FROM (SELECT *, CASE route WHEN 'list' THEN '' ELSE data_referencia END AS period,
+                 CASE route WHEN 'list' THEN [] WHEN 'cnpj' THEN [cnpj] WHEN 'uf' THEN [uf]
+                            WHEN 'cnae' THEN [cnae] WHEN 'full' THEN [uf, cnae, {municipality}]
+                 END AS terms
+          FROM {rows})
+    WHERE terms IS NOT NULL"""
+
+
+_BY_EVERY_ROUTE = "lead_history, unnest(['list', 'cnpj', 'uf', 'cnae', 'full']) routes(route)"
+
+DIAGNOSE_FAILED_REQUESTS = f"""
+WITH asked AS ({_with_terms("lead_requests", "municipio")}),
+stocked AS (SELECT route, period, terms, loose_terms, count(*) AS total
+            FROM ({_with_terms(_BY_EVERY_ROUTE, "municipio_nome")}) GROUP BY ALL),
+matches AS (
+    SELECT request_id, max(s.period) AS newest,
+           sum(total) FILTER (s.terms = a.terms AND s.period = a.period) AS exact,
+           bool_or({_loose("s.period")} = {_loose("a.period")}) AS in_that_month
+    FROM asked a JOIN stocked s USING (route, loose_terms) GROUP BY request_id)
+SELECT request_id, route,
+       CASE WHEN period IS NULL OR list_count(terms) < len(terms) THEN 'missing_value'
+            WHEN route <> 'cnpj' AND (page_limit < 1 OR page_offset < 0) THEN 'bad_bounds'
+            WHEN route <> 'cnpj' AND exact <= page_offset THEN 'past_the_end'
+            WHEN exact > 0 THEN NULL WHEN in_that_month THEN 'spelling'
+            WHEN newest IS NOT NULL THEN 'other_month' ELSE 'no_match' END AS cause,
+       CASE WHEN cause IN ('spelling', 'other_month') THEN newest END AS found_in
+FROM asked LEFT JOIN matches USING (request_id) WHERE cause IS NOT NULL
+"""
+
 EXPORT_LEAD_LISTS = """
 SELECT *, (list_position + 999) // 1000 AS page_no
 FROM (SELECT *,

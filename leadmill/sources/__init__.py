@@ -1 +1,7 @@
-"""Readers for the registry at each stage: archives, delimited files and parsed tables."""
+"""Readers for the registry at each stage: its share, archives, delimited files and parsed tables."""
+
+from pyspark import cloudpickle
+
+from leadmill.sources import file_tasks
+
+cloudpickle.register_pickle_by_value(file_tasks)

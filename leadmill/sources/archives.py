@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,8 +21,6 @@ from leadmill.sources import file_tasks
 from leadmill.sources.delimited import ENCODING, parse_lines
 from leadmill.storage.folder import Folder
 
-cloudpickle.register_pickle_by_value(file_tasks)
-
 FILE_KEY = ["folder", "file_name"]
 ORIGIN = ("folder", "archive_name", "member_name")
 
@@ -84,15 +81,6 @@ def write_members(chosen: DataFrame, target_uri: str) -> DataFrame:
     return _map_archives(chosen, task, file_tasks.EXTRACTED_SCHEMA, "entries")
 
 
-def download(
-    wanted: DataFrame, target_uri: str, headers: dict[str, str], retry_waits: Sequence[float]
-) -> DataFrame:
-    """Copy each archive from its ``url``, when the result is evaluated, and tell how it went."""
-    task = partial(file_tasks.fetch, target_root=target_uri, headers=headers, waits=retry_waits)
-    archives = wanted.select(*FILE_KEY, "url")
-    return archives.mapInArrow(task, from_arrow_schema(file_tasks.FETCHED_SCHEMA))
-
-
 def _map_archives(landed: DataFrame, task: Callable, schema: pa.Schema, *extra: str) -> DataFrame:
     archives = landed.where(is_zip("file_name"))
     if "file_bytes" in landed.columns:

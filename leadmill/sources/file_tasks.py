@@ -1,6 +1,6 @@
-"""What a task does with the ZIP archives that Spark hands it: fetch, verify, read or unpack them.
+"""What a task does with the files that Spark hands it: list, fetch, verify, read or unpack them.
 
-Each function maps Arrow batches of archives to Arrow batches of results, and streams members in
+Each function maps Arrow batches of files to Arrow batches of results, and streams members in
 blocks, so memory doesn't grow with their size. The module imports nothing from the package and
 travels with the tasks, so executors needn't have the package installed.
 """
@@ -9,8 +9,10 @@ import hashlib
 import io
 import re
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
+from http import HTTPStatus
 from http.client import HTTPException
 from typing import Any, BinaryIO
 from urllib.parse import quote
@@ -26,6 +28,7 @@ _ROWS_PER_BATCH = 1024
 _LONGEST_FILE_NAME = 200
 _ZIP_SIGNATURE = b"PK"
 _TIMEOUT_SECONDS = 120
+_TRANSFER_ERRORS = (OSError, HTTPException)
 
 Batches = Iterator[pa.RecordBatch]
 Row = dict[str, Any]
@@ -70,6 +73,7 @@ FETCHED_SCHEMA = pa.schema(
         ("failure_detail", pa.string()),
     ]
 )
+DOCUMENT_SCHEMA = pa.schema([("text", pa.string())])
 
 
 class StorageError(Exception):
@@ -97,8 +101,17 @@ def extract(batches: Batches, target_root: str) -> Batches:
     return _batches(rows, EXTRACTED_SCHEMA)
 
 
+def list_folders(batches: Batches, headers: Mapping[str, str], waits: Sequence[float]) -> Batches:
+    """The WebDAV document that lists each ``url``. A folder that won't answer fails the task."""
+    requests = (
+        _request("PROPFIND", folder["url"], {**headers, "Depth": "1"}) for folder in _rows(batches)
+    )
+    rows = ({"text": _retried(partial(_document, request), waits)} for request in requests)
+    return _batches(rows, DOCUMENT_SCHEMA)
+
+
 def fetch(
-    batches: Batches, target_root: str, headers: dict[str, str], waits: list[float]
+    batches: Batches, target_root: str, headers: Mapping[str, str], waits: Sequence[float]
 ) -> Batches:
     """Copy each archive's ``url`` into its folder under the root, retrying after each wait."""
     rows = (
@@ -183,19 +196,39 @@ def _extract(archive: Row, target_root: str) -> Iterator[Row]:
             }
 
 
-def _fetch(archive: Row, target_root: str, headers: dict[str, str], waits: list[float]) -> Row:
-    request = Request(archive["url"])
+def _fetch(
+    archive: Row, target_root: str, headers: Mapping[str, str], waits: Sequence[float]
+) -> Row:
+    request = _request("GET", archive["url"], headers)
+    copy = partial(_download, request, f"{target_root}/{archive['folder']}", archive["file_name"])
+    try:
+        return {"landed_bytes": _retried(copy, waits)}
+    except _TRANSFER_ERRORS as error:
+        return {"failure_detail": f"{type(error).__name__}: {error}"}
+
+
+def _request(method: str, url: str, headers: Mapping[str, str]) -> Request:
+    request = Request(url, method=method)
     for name, value in headers.items():
         # Credentials mustn't follow a redirect to another host.
         request.add_unredirected_header(name, value)
-    for wait in [0, *waits]:
-        time.sleep(wait)
+    return request
+
+
+def _retried(transfer: Callable[[], Any], waits: Sequence[float]) -> Any:
+    for wait in waits:
         try:
-            size = _download(request, f"{target_root}/{archive['folder']}", archive["file_name"])
-            return {"landed_bytes": size}
-        except (OSError, HTTPException) as error:
-            failure = f"{type(error).__name__}: {error}"
-    return {"failure_detail": failure}
+            return transfer()
+        except _TRANSFER_ERRORS:
+            time.sleep(wait)
+    return transfer()
+
+
+def _document(request: Request) -> str:
+    with urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
+        if response.status != HTTPStatus.MULTI_STATUS:
+            raise OSError(f"The response from {request.full_url} isn't a listing")
+        return response.read().decode()
 
 
 def _download(request: Request, folder: str, name: str) -> int:

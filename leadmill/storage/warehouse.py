@@ -55,6 +55,11 @@ class Warehouse:
         described = (_describe(name, table.read()) for name, table in self.tables.items())
         return reduce(DataFrame.unionByName, described)
 
+    def register_views(self) -> None:
+        """Let ``spark.sql`` read the six tables by name, as they are stored now."""
+        for name, table in self.tables.items():
+            table.read().createOrReplaceTempView(name)
+
     def superseded(self) -> list[str]:
         """The folders of replaced data. Nothing reads them any more, so they may be deleted."""
         tables = [*self.tables.values(), self.withheld, self.merge_log]

@@ -3,13 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from leadmill.sources.tables import TABLE_SCHEMAS
+from leadmill.sources.tables import TABLE_SCHEMAS, read_tables
 from leadmill.storage.table import Table
 
 BATCH = "batch_id"
@@ -22,12 +22,20 @@ class StreamJob(ABC):
     tables however often, and however far, it has run for a batch, so nothing is lost or doubled.
     """
 
+    streamed_table: str
+    streamed_columns: tuple[str, ...]
+    static_tables: tuple[str, ...] = ()
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, root: str, data_dir: str) -> Self:
+        """The job, with the static tables that it joins to read from a data folder."""
+        return cls(spark, root, *read_tables(spark, data_dir, *cls.static_tables))
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan, whose state Spark keeps."""
         return stream
@@ -43,7 +51,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job with a trigger such as ``processingTime="5 minutes"``."""
         return (
-            self.transform(stream)
+            self.transform(stream.select(*self.streamed_columns))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.root}/_progress")

@@ -21,6 +21,9 @@ class ArchiveIngest(StreamJob):
     partition of every table, so running it again replaces its rows instead of adding to them.
     """
 
+    streamed_table = "landed_files"
+    streamed_columns = (*FILE_KEY, "file_bytes")
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.records = {
@@ -74,6 +77,9 @@ class ReleaseWatch(StreamJob):
     job resumed with a newer listing still counts it.
     """
 
+    streamed_table = "landed_files"
+    streamed_columns = (*FILE_KEY, "size_bytes", "landed_at")
+    static_tables = ("remote_listing",)
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, root: str, listing: DataFrame) -> None:

@@ -10,7 +10,14 @@ from leadmill.operators.dimensions import first_labels
 from leadmill.operators.joins import possible_matches
 from leadmill.operators.months import list_months
 from leadmill.operators.records import active_only, identified
-from leadmill.schemas import COMPANY, ESTABLISHMENTS, MONTH, SNAPSHOT_COLUMNS, text_schema
+from leadmill.schemas import (
+    COMPANY,
+    ESTABLISHMENTS,
+    IDENTIFIER,
+    MONTH,
+    SNAPSHOT_COLUMNS,
+    text_schema,
+)
 from leadmill.streaming.job import StreamJob, cached
 
 
@@ -22,6 +29,10 @@ class LeadSnapshots(StreamJob):
     return. A batch rewrites the months that it touches, which favours few, large batches.
     """
 
+    streamed_table = "estabelecimentos"
+    streamed_columns = (*ESTABLISHMENTS.kept, MONTH)
+    static_tables = ("empresas", "cnaes", "municipios")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -40,7 +51,7 @@ class LeadSnapshots(StreamJob):
         self.drafts = self.table("lead_snapshots", schema, MONTH)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return active_only(stream).select(*ESTABLISHMENTS.kept, MONTH)
+        return active_only(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -68,6 +79,8 @@ class StatusAlerts(StreamJob):
     alert thus shows at once, and is withdrawn if a later record of that month contradicts it.
     """
 
+    streamed_table = "estabelecimentos"
+    streamed_columns = (*IDENTIFIER, "situacao_cadastral", MONTH)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str) -> None:

@@ -17,6 +17,10 @@ class RequestTraffic(StreamJob):
     The table is stored under the number of the last batch in it, so no batch is added twice.
     """
 
+    streamed_table = "lead_requests"
+    streamed_columns = ("requested_at", "route", *LEAD_KEY)
+    static_tables = ("lead_history",)
+
     def __init__(self, spark: SparkSession, root: str, history: DataFrame) -> None:
         super().__init__(spark, root)
         self.leads = history.select(*LEAD_KEY, F.lit(True).alias("found"))

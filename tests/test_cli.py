@@ -1,10 +1,14 @@
 import json
 import shlex
+import shutil
 
 import pytest
 
-from leadmill.cli import INCOMPLETE, main
-from tests import golden
+from leadmill.cli import INCOMPLETE, TOKEN_VARIABLE, main
+from leadmill.sources import file_tasks
+from leadmill.streaming.traffic import RequestTraffic
+from tests import golden, publisher
+from tests.support import values
 
 
 @pytest.fixture
@@ -31,13 +35,15 @@ def test_from_a_mirror_to_searches_and_an_export(run, tmp_path):
         return [json.loads(line)["cnpj"][7:12] for line in run(f"search {warehouse} {filters}")]
 
     assert search("--limit 2 --offset 1") == ["10002", "30001"]
-    assert search("--in-month 2024-01 --cnpj 00000004000125") == ["40001"]
-    assert search("--in-month 2024-01 --uf RJ") == ["10002"]
-    assert search("--in-month 2024-01 --cnae 9999999") == ["40001"]
-    market = "--in-month 2024-01 --uf SP --municipio 'SAO PAULO' --cnae 4721102"
+    assert search("--month 2024-01 --cnpj 00000004000125") == ["40001"]
+    assert search("--month 2024-01 --uf RJ") == ["10002"]
+    assert search("--month 2024-01 --cnae 9999999") == ["40001"]
+    market = "--month 2024-01 --uf SP --municipio 'SAO PAULO' --cnae 4721102"
     assert search(market) == ["10001", "30001"]
-    with pytest.raises(SystemExit, match="--in-month"):
+    with pytest.raises(SystemExit, match="--month"):
         search("--uf SP")
+    with pytest.raises(SystemExit, match="at least 1"):
+        search("--limit 0")
 
     folders = run(f"export {warehouse} --month 2024-01 --output {tmp_path}/export")
     assert [folder[-8:] for folder in folders] == ["state=RJ", "state=SP"]
@@ -56,3 +62,37 @@ def test_the_steps_of_a_load_one_by_one(run, tmp_path):
 def test_a_named_query_is_written_as_parquet(spark, run, odd_dir, tmp_path):
     run(f"query release_reconciliation --data {odd_dir} --output {tmp_path}/result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 4
+
+
+def test_one_command_lists_fetches_and_loads_for_sql_to_read(run, tmp_path, monkeypatch):
+    share = golden.write_archives(tmp_path / "share", "2024-01")
+    monkeypatch.setattr(file_tasks, "urlopen", publisher.serve(share))
+    monkeypatch.setenv(TOKEN_VARIABLE, publisher.TOKEN)
+    warehouse = f"--warehouse {tmp_path}/warehouse"
+
+    lines = run(f"refresh --source-url {publisher.URL} --landing {tmp_path}/landing {warehouse}")
+    assert json.loads(lines[-1]) == {"month": "2024-01", "withheld": 0}
+    statement = "SELECT count(*) AS leads FROM leads JOIN dim_cnae ON codigo = cnae"
+    assert run(f"sql '{statement}' {warehouse}") == ['{"leads": 3}']
+
+
+def test_a_folder_that_is_no_warehouse_is_not_searched(run, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        run(f"search --warehouse {tmp_path}")
+
+
+def test_a_backfill_loads_only_the_unfinished_months(run, warehouse, odd_dir):
+    for month in ("2026-01", "2026-02", "2026-05"):
+        warehouse.mark_loaded(month)
+    command = f"backfill --data {odd_dir} --warehouse {warehouse.folder.uri}"
+    assert (run(command), run(command)) == (['{"month": "2026-04", "withheld": 0}'], [])
+
+
+def test_a_stream_takes_each_file_once(spark, run, odd_dir, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{odd_dir}/lead_requests.parquet", tmp_path / "inbox")
+    places = f"--inbox {tmp_path}/inbox --data {odd_dir} --output {tmp_path}/traffic"
+    for _ in range(2):
+        run(f"stream request_traffic {places}")
+    hours = RequestTraffic.from_folder(spark, f"{tmp_path}/traffic", odd_dir).result()
+    assert sum(values(hours, "requests")) == 400

@@ -1,13 +1,70 @@
 import io
+from datetime import UTC, datetime
+
+import pytest
 
 from leadmill.intake.fetch import fetch_archives
 from leadmill.intake.landing import plan_downloads
 from leadmill.sources import file_tasks
 from leadmill.sources.archives import scan_landing_area
-from tests.support import files_under, frame, mapping, table, zipped
+from leadmill.sources.share import Share, parse_listings
+from tests import publisher
+from tests.support import bag, files_under, frame, mapping, table, zipped
 
 ARCHIVE = zipped(("a.CNAECSV", "1;ONE"))
 
+LISTING = """<?xml version="1.0" encoding="utf-8"?>
+<D:multistatus xmlns:D="DAV:" xmlns:p="DAV:">
+  <D:response>
+    <D:href>/dav/2024-01/</D:href>
+    <D:propstat>
+      <D:prop><D:getcontentlength/></D:prop><D:status>HTTP/1.1 404 Not Found</D:status>
+    </D:propstat>
+    <D:propstat>
+      <D:prop>
+        <p:getlastmodified>Wed, 31 Jan 2024 23:59:58 GMT</p:getlastmodified>
+        <D:resourcetype><D:collection/></D:resourcetype>
+      </D:prop>
+    </D:propstat>
+  </D:response>
+  <D:response>
+    <D:href>/dav/2024-01/Munic%C3%ADpios%20+1.zip</D:href>
+    <D:propstat><D:prop><D:getcontentlength>5000000000</D:getcontentlength></D:prop></D:propstat>
+  </D:response>
+  <D:response><D:href>/dav/2024-01/100%&amp;more</D:href></D:response>
+</D:multistatus>"""
+
+
+def test_a_listing_gives_decoded_paths_with_the_times_and_sizes_that_it_states(spark):
+    assert bag(parse_listings(frame(spark, "text string", [(LISTING,)]))) == bag(
+        [
+            ("/dav/2024-01/", datetime(2024, 1, 31, 23, 59, 58, tzinfo=UTC), None),
+            ("/dav/2024-01/Municípios +1.zip", None, 5_000_000_000),
+            ("/dav/2024-01/100%&more", None, None),
+        ]
+    )
+
+
+def test_a_listing_that_is_cut_short_is_an_error_not_a_shorter_list(spark):
+    cut = LISTING.rpartition("<D:response>")[0]
+    with pytest.raises(Exception, match="MALFORMED"):
+        parse_listings(frame(spark, "text string", [(cut,)])).collect()
+
+
+def test_only_month_folders_are_listed_and_only_with_the_token(spark, tmp_path, monkeypatch):
+    for folder in ("2024-01", "temp"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "Cnaes 1.zip").write_bytes(ARCHIVE)
+    monkeypatch.setattr(file_tasks, "urlopen", publisher.serve(tmp_path))
+
+    listing = Share(publisher.URL, publisher.TOKEN).listing(spark)
+    assert mapping(listing.distinct(), "href", "size_bytes") == {
+        **dict.fromkeys(["/dav/", "/dav/2024-01/", "/dav/temp/"]),
+        "/dav/2024-01/Cnaes 1.zip": len(ARCHIVE),
+    }
+    with pytest.raises(Exception, match="401"):
+        Share(publisher.URL, retry_waits=[0]).listing(spark)
+
 
 def test_only_whole_archives_land_and_a_second_run_fetches_the_rest(spark, tmp_path):
     source, landing = tmp_path / "source" / "2024-01", tmp_path / "landing"
@@ -18,10 +75,11 @@ def test_only_whole_archives_land_and_a_second_run_fetches_the_rest(spark, tmp_p
     names = ["Cnaes +1 %41.zip", "Empresas0.zip", "Municipios.zip"]
     listing = table(spark, "remote_listing", [{"href": f"/x/2024-01/{name}"} for name in names])
     months = frame(spark, "data_referencia string", [("2024-01",)])
+    share = Share(source.parent.as_uri(), retry_waits=[0])
 
     def run():
         plan = plan_downloads(listing, scan_landing_area(spark, str(landing)), months)
-        outcomes = fetch_archives(plan, source.parent.as_uri(), str(landing), retry_waits=[0])
+        outcomes = fetch_archives(plan, share, str(landing))
         return [mapping(outcomes, "file_name", "outcome")[name] for name in names]
 
     assert run() == ["fetched", "failed", "failed"]

@@ -5,7 +5,7 @@ from importlib.util import find_spec
 
 import pytest
 
-from leadmill.cli import named_queries
+from leadmill.catalog import named_queries
 from tests.support import assert_matches_sql
 
 
