@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leadmill.functions.columns import ColumnOrName, as_column
-from leadmill.functions.text import ascii_lower, matches
+from leadmill.functions.text import matches
 from leadmill.schemas import DATASETS
 
 # How the names of the archives that a load needs begin, in lower case.
@@ -27,12 +27,12 @@ def is_month(name: ColumnOrName) -> Column:
 
 
 def is_zip(name: ColumnOrName) -> Column:
-    return ascii_lower(name).endswith(".zip")
+    return matches(name, r"(?is).*\.zip")
 
 
 def is_relevant_archive(name: ColumnOrName) -> Column:
     """Whether the name is that of an archive of one of the four datasets, in any case."""
-    return is_zip(name) & ascii_lower(name).rlike(rf"\A(?:{'|'.join(RELEVANT_PREFIXES)})")
+    return matches(name, rf"(?is)(?:{'|'.join(RELEVANT_PREFIXES)}).*\.zip")
 
 
 def dataset_of(name: ColumnOrName) -> Column:

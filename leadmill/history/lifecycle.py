@@ -15,11 +15,12 @@ from leadmill.functions.fields import (
     street_address,
 )
 from leadmill.operators.evaluation import compute_once
-from leadmill.operators.joins import lookup_join
+from leadmill.operators.joins import lookup_join, possible_matches
 from leadmill.operators.months import list_months, month_over_month
 from leadmill.operators.ranking import top_per_group
 from leadmill.operators.records import identified
 from leadmill.schemas import ACTIVE, CLOSED, COMPANY, MONTH
+from leadmill.storage.scratch import materialize
 
 SUCCESSION_DAYS = 180
 
@@ -124,10 +125,12 @@ def successors(
     def period(day: str) -> Column:
         return F.floor(F.unix_date(day) / (max_gap_days + 1))
 
+    key = ["site", "period"]
     spans = _succession_spans(events(CLOSED, "data_situacao_cadastral"), max_gap_days)
     periods = F.sequence(period("first_day"), period("last_day"))
-    spans = spans.withColumn("period", F.explode(periods))
+    spans = materialize(spans.withColumn("period", F.explode(periods)), "succession-spans")
     openings = events(ACTIVE, "data_inicio_atividade").withColumn("period", period("day"))
+    openings = materialize(possible_matches(openings, spans, key).distinct(), "openings")
 
     closure = F.when(F.col("nearest")[COMPANY] == F.col(COMPANY), F.col("nearest_other")).otherwise(
         F.col("nearest")
@@ -139,7 +142,7 @@ def successors(
         closure["day"].alias("closed_on"),
     )
     return (
-        lookup_join(openings, spans, ["site", "period"], "inner")
+        lookup_join(openings, spans, key, "inner")
         .where(F.col("day").between(F.col("first_day"), F.col("last_day")))
         .where(pair["gap_days"] <= max_gap_days)
         .groupBy("cnpj")

@@ -45,7 +45,7 @@ QUALIFY gap_rank <= 3
 """
 
 ACTIVITY_SEARCH_INDEX = f"""
-WITH records AS {_ACTIVE},
+WITH records AS (SELECT DISTINCT * FROM {_ACTIVE}),
 codes AS (
     SELECT cnpj, trim(cnae_fiscal_principal, ' ') AS cnae, true AS principal FROM records
     UNION ALL

@@ -98,7 +98,7 @@ def identity_links(establishments: DataFrame, companies: DataFrame) -> DataFrame
         .union(_blocks(uses, "name_contact", *CONTACT, "municipio"))
         .union(_blocks(uses, "address_contact", "address", *CONTACT, "activity"))
     )
-    neighbours = _with_other_companies(blocks, ["rule", "block"])
+    neighbours = materialize(_with_other_companies(blocks, ["rule", "block"]), "neighbours")
     needs_name = F.col("rule") != "address_contact"
     spellings = _spellings(neighbours.where(needs_name), companies)
     namesakes = _with_other_companies(spellings, ["rule", "block", "spelling"])

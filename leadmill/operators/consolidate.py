@@ -13,7 +13,7 @@ from leadmill.functions.columns import greatest_of_each
 from leadmill.functions.fields import phone
 from leadmill.operators.joins import lookup_join
 from leadmill.operators.records import active_only, collapse_max, identified
-from leadmill.schemas import COMPANIES, COMPANY, DESCRIPTIVE_COLUMNS, LEAD_COLUMNS
+from leadmill.schemas import COMPANIES, COMPANY, DESCRIPTIVE_COLUMNS, LEAD_COLUMNS, MONTH
 
 # Two identifiers that run together alike differ in where they are cut into parts. A draft keeps
 # the least and the greatest cut of its records, so the key check needs no shuffle of its own.
@@ -40,9 +40,14 @@ def draft_leads(
     companies: DataFrame,
     activities: DataFrame,
     municipalities: DataFrame,
-    within: Sequence[str] = (),
+    by_month: bool = False,
 ) -> DataFrame:
-    """Leads before the check for shared keys, built apart for each value of ``within``."""
+    """Leads before the check for shared keys.
+
+    With ``by_month`` the tables hold many releases. Each then gets its own companies, and only
+    the labels that the dimensions date from that month or before.
+    """
+    within = [MONTH] if by_month else []
     records = identified(active_only(establishments)).select(
         *within,
         "cnpj",
@@ -55,7 +60,7 @@ def draft_leads(
         F.col("correio_eletronico").alias("email"),
         phone().alias("telefone"),
     )
-    labelled = with_municipality(with_activity(records, activities, within), municipalities, within)
+    labelled = with_municipality(with_activity(records, activities), municipalities)
     own_columns = [name for name in DESCRIPTIVE_COLUMNS if name not in COMPANIES.kept]
     sites = labelled.groupBy("cnpj", *within).agg(
         *greatest_of_each(COMPANY, *own_columns),
@@ -66,9 +71,9 @@ def draft_leads(
     return leads.select(*LEAD_COLUMNS, *within, *CUT_COLUMNS)
 
 
-def merge_drafts(drafts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Combine drafts built from parts of a release into those that the whole would give."""
-    return drafts.groupBy("cnpj", *within).agg(
+def merge_drafts(drafts: DataFrame) -> DataFrame:
+    """Combine drafts built ``by_month`` from parts of releases into those of the whole."""
+    return drafts.groupBy("cnpj", MONTH).agg(
         *greatest_of_each(*DESCRIPTIVE_COLUMNS, "greatest_cut"),
         F.min("least_cut").alias("least_cut"),
     )
@@ -91,19 +96,22 @@ def with_company(
     return lookup_join(rows, facts, keys, key_source=key_source)
 
 
-def with_activity(rows: DataFrame, activities: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def with_activity(rows: DataFrame, activities: DataFrame) -> DataFrame:
     """Add ``cnae_descricao`` for the code in ``cnae``."""
-    labels = activities.select(
-        *within, F.col("codigo").alias("cnae"), F.col("descricao").alias("cnae_descricao")
-    )
-    return lookup_join(rows, labels, ["cnae", *within])
+    labels = activities.withColumnsRenamed({"codigo": "cnae", "descricao": "cnae_descricao"})
+    return _with_label(rows, labels, "cnae", "cnae_descricao")
 
 
-def with_municipality(
-    rows: DataFrame, municipalities: DataFrame, within: Sequence[str] = ()
-) -> DataFrame:
+def with_municipality(rows: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Add ``municipio_nome`` for the code in ``municipio``."""
-    labels = municipalities.select(
-        *within, F.col("codigo").alias("municipio"), F.col("nome").alias("municipio_nome")
-    )
-    return lookup_join(rows, labels, ["municipio", *within])
+    labels = municipalities.withColumnsRenamed({"codigo": "municipio", "nome": "municipio_nome"})
+    return _with_label(rows, labels, "municipio", "municipio_nome")
+
+
+def _with_label(rows: DataFrame, labels: DataFrame, code: str, label: str) -> DataFrame:
+    """Rows that name their month get no label that was first listed after it."""
+    if MONTH not in rows.columns:
+        return lookup_join(rows, labels.select(code, label), [code])
+    dated = lookup_join(rows, labels.select(code, label, F.col(MONTH).alias("since")), [code])
+    known = F.when(F.col("since") <= F.col(MONTH), F.col(label))
+    return dated.withColumn(label, known).drop("since")

@@ -47,7 +47,8 @@ def nearest_sources(circles: DataFrame, sources: DataFrame, max_hops: int) -> Da
     Nodes are one hop apart if they are ``members`` of the same circle. The search steps from the
     frontier to its circles and on to their members, so the pairs in a circle are never formed.
     """
-    memberships = materialize(circles, "circles").withColumn("node", F.explode("members"))
+    circles = materialize(circles.distinct(), "circles")
+    memberships = circles.withColumn("node", F.explode("members"))
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     frontiers = [materialize(start.distinct(), "frontier")]
     while len(frontiers) <= max_hops and not frontiers[-1].isEmpty():
@@ -86,7 +87,8 @@ def page_rank(
     links = links.unionByName(from_everyone, allowMissingColumns=True)
     links = materialize(links.union(everyone.select("node", "node", F.lit(0.0))), "links")
 
-    scores = everyone.withColumn("score", F.lit(even_share))
+    start = F.when(F.col("node").isNull(), 0.0).otherwise(even_share)
+    scores = nodes.union(everyone).withColumn("score", start)
     restart = F.when(F.col("node").isNull(), (1 - damping) * even_share).otherwise(0.0)
     for iteration in range(1, iterations + 1):
         scores = (

@@ -2,18 +2,21 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.columns import array_literal
+from leadmill.operators.evaluation import compute_once
 from leadmill.session import shuffle_width
 
 _BUCKETS_PER_SLICE = 32
 _MOST_BUCKETS = 1 << 16
 _SLICES_PER_PARTITION = 4
-_FILTER_WORDS = 1 << 20
+
+# A key's hash picks one of 2^20 words of the Bloom filter, and three of that word's 64 bits.
+_FILTER_WORD = f"pmod(shiftright(_hash, 18), {1 << 20})"
+_FILTER_MASK = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -41,7 +44,8 @@ def lookup_join(
     A lookup within the broadcast limit is broadcast. Otherwise the keys of ``rows`` are counted
     first, the rows of hot keys are salted into slices, and only the lookup rows that those need
     are copied to each slice. Adaptive execution can't be left to do this, as it doesn't split a
-    join whose other side comes straight from an aggregation.
+    join whose other side comes straight from an aggregation. Equal rows get the same salt, so
+    exact copies should be collapsed first.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. If ``rows`` is costly to
     compute, ``key_source`` is a cheaper table with a like spread of keys, to count instead.
@@ -71,14 +75,16 @@ def possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Dat
     filter of at most 2^20 words, however many keys there are: with a million keys about one row
     in two thousand passes wrongly, and with ten million one in twenty.
     """
-    hashed = _key_hash(rows, keys, on)
-    word = F.pmod(F.shiftright(hashed, 18), F.lit(_FILTER_WORDS))
-    one = F.lit(1).cast("long")
-    bits = [F.call_function("shiftleft", one, _six_bits(hashed, at)) for at in (0, 6, 12)]
-    mask = reduce(Column.bitwiseOR, bits)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    key_hash = _key_hash(rows, keys, on)
+    word, mask = F.expr(_FILTER_WORD), F.expr(_FILTER_MASK)
+    words = (
+        keys.select(key_hash.alias("_hash"))
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(mask).alias("_bits"))
+    )
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    hashed = compute_once(rows, _hash=key_hash)
+    return hashed.join(F.broadcast(words), passes, "left_semi").drop("_hash")
 
 
 def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
@@ -87,10 +93,6 @@ def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])
 
 
-def _six_bits(value: Column, start: int) -> Column:
-    return F.shiftright(value, start).bitwiseAND(63).cast("int")
-
-
 def _slices_per_key(rows: DataFrame, key_hash: Column) -> Column | None:
     """Into how many slices to cut each key's rows, or None if no key is hot.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from leadmill.functions.columns import ColumnOrName, array_literal, as_column, or_zero
+from leadmill.operators.evaluation import compute_once
 from leadmill.session import shuffle_width
 from leadmill.storage.scratch import materialize
 
@@ -67,7 +68,7 @@ def block_spans(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def position(group: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
     """A row's position in its group, once it has been joined to the ``START`` of its block."""
-    return or_zero(START) + F.row_number().over(Window.partitionBy(*group, BLOCK).orderBy(*order))
+    return or_zero(START) + F.row_number().over(Window.partitionBy(BLOCK, *group).orderBy(*order))
 
 
 def in_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -77,16 +78,15 @@ def in_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     and as constants of the plan they are the same for a task that is run again.
     """
     sort_key = F.struct(*[as_column(column).alias(f"_{at}") for at, column in enumerate(order)])
-    keyed = rows.withColumns({"_sort_key": sort_key, BLOCK: F.lit(0)})
     wanted = min(_BLOCKS_PER_PARTITION * shuffle_width(rows.sparkSession), _MOST_BLOCKS) - 1
-    lots = keyed.select("_sort_key", F.xxhash64("_sort_key").alias("lot"))
-    picked = lots.orderBy("lot").limit(wanted).orderBy("_sort_key").collect()
+    lots = rows.select(sort_key.alias("key"), F.xxhash64(sort_key).alias("lot"))
+    picked = lots.orderBy("lot").limit(wanted).orderBy("key").collect()
     cuts = array_literal([row[0].asDict() for row in picked], ArrayType(lots.schema[0].dataType))
 
-    # A binary search, one projection per step.
-    block = F.col(BLOCK)
-    for power in reversed(range(len(picked).bit_length())):
-        step = 1 << power
-        reached = F.get(cuts, block + (step - 1)) <= F.col("_sort_key")
-        keyed = keyed.withColumn(BLOCK, F.when(reached, block + step).otherwise(block))
-    return keyed.drop("_sort_key")
+    def advance(block: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, block + step - 1) <= sort_key, block + step).otherwise(block)
+
+    # A binary search, in steps that halve.
+    steps = [1 << power for power in reversed(range(len(picked).bit_length()))]
+    block = F.aggregate(array_literal(steps, "array<int>"), F.lit(0), advance)
+    return compute_once(rows, **{BLOCK: block})

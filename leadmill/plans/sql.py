@@ -37,7 +37,7 @@ def monthly_leads(
                max(natureza_juridica) AS natureza_juridica, max(correio_eletronico) AS email,
                max(ddd1 || telefone1) AS telefone, e.data_referencia
         FROM (SELECT * FROM {establishments} WHERE situacao_cadastral = '02') e
-        LEFT JOIN {companies} c USING (cnpj_basico, data_referencia)
+        LEFT JOIN (SELECT DISTINCT * FROM {companies}) c USING (cnpj_basico, data_referencia)
         LEFT JOIN {dimension(activities, "descricao")} a
                ON a.codigo = cnae_fiscal_principal
                   AND a.data_referencia {loaded_by} e.data_referencia

@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load repeats the same few hundred generated classes for every month.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream's state has a row per establishment, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -19,7 +19,7 @@ from leadmill.schemas import DATASETS, Dataset
 from leadmill.session import shuffle_width
 from leadmill.sources import file_tasks
 from leadmill.sources.delimited import ENCODING, parse_lines
-from leadmill.storage.folder import Folder
+from leadmill.storage.folder import Folder, literal
 
 FILE_KEY = ["folder", "file_name"]
 ORIGIN = ("folder", "archive_name", "member_name")
@@ -31,7 +31,7 @@ def scan_landing_area(spark: SparkSession, root: str) -> DataFrame:
     Spark doesn't list empty files, so they count as not landed.
     """
     if Folder(spark, root).exists():
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+        files = spark.read.load(literal(root), "binaryFile", recursiveFileLookup=True)
     else:
         files = no_rows(spark, "path string, length bigint, modificationTime timestamp")
     return files.select(

@@ -14,7 +14,7 @@ from leadmill.functions.paths import dataset_of
 from leadmill.functions.text import matches
 from leadmill.operators.evaluation import compute_once
 from leadmill.schemas import DATASETS, Dataset
-from leadmill.storage.folder import Folder
+from leadmill.storage.folder import Folder, literal
 
 ENCODING = "ISO-8859-1"
 
@@ -29,17 +29,22 @@ def scan_dataset(
     spark: SparkSession, folder: str, dataset: Dataset, encoding: str = ENCODING
 ) -> DataFrame:
     """The records in all of a folder's files of one dataset. Malformed lines are skipped."""
-    shards = Folder(spark, folder).pattern(f"*{dataset.suffix}")
-    return parse_lines(read_lines(spark, shards, encoding), dataset)
+    shards = f"*{dataset.suffix}"
+    if not Folder(spark, folder).has(shards):
+        raise FileNotFoundError(f"{folder}/{shards}")
+    return parse_lines(read_lines(spark, folder, shards, encoding), dataset)
 
 
-def read_lines(spark: SparkSession, glob: str, encoding: str = ENCODING) -> DataFrame:
-    """The lines of text files as ``line_text``. Large files are split between tasks."""
+def read_lines(spark: SparkSession, folder: str, names: str, encoding: str = ENCODING) -> DataFrame:
+    """The ``line_text`` of a folder's files with matching names. Tasks share out large files.
+
+    Filtering one listing is far quicker than a glob, whose every match Spark would list again.
+    """
     raw = F.col("value").cast("binary")
     text = F.col("line_text")
     without_return = text.substr(F.lit(1), F.length(text) - 1)
     return (
-        spark.read.text(glob, lineSep="\n")
+        spark.read.text(literal(folder), lineSep="\n", pathGlobFilter=names)
         .select(F.decode(raw, encoding).alias("line_text"))
         .select(F.when(text.endswith("\r"), without_return).otherwise(text).alias("line_text"))
     )

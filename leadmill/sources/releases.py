@@ -37,7 +37,7 @@ def read_release(
 ) -> Release:
     """The release whose delimited files lie in ``<input_root>/<month>``."""
     folder = Folder(spark, f"{input_root}/{month}")
-    missing = [dataset.name for dataset in DATASETS if not folder.glob(f"*{dataset.suffix}")]
+    missing = [dataset.name for dataset in DATASETS if not folder.has(f"*{dataset.suffix}")]
     if missing:
         raise IncompleteRelease(month, missing)
     scans = (scan_dataset(spark, folder.uri, dataset, encoding) for dataset in DATASETS)

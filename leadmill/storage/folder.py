@@ -5,6 +5,11 @@ import re
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """The path as Spark's readers need it, since they take every path for a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """Listings and marker files through Hadoop. Data only ever moves through Spark jobs."""
 
@@ -17,14 +22,14 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._new_path(self.uri))
 
-    def pattern(self, glob: str) -> str:
-        """A glob below this folder in which the folder's own name is taken literally."""
-        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.uri) + "/" + glob
+    def has(self, glob: str) -> bool:
+        """Whether any path matches. Unlike ``glob``, it is quick however many do."""
+        return len(self._matches(glob)) > 0
 
     def glob(self, glob: str) -> list[str]:
         """The relative paths that match, in order."""
-        found = self._fs.globStatus(self._new_path(self.pattern(glob))) or []
-        return sorted(status.getPath().toString()[len(self.uri) + 1 :] for status in found)
+        paths = (status.getPath().toString() for status in self._matches(glob))
+        return sorted(path[len(self.uri) + 1 :] for path in paths)
 
     def touch(self, name: str) -> None:
         self._fs.create(self._child(name)).close()
@@ -40,6 +45,9 @@ class Folder:
         self._fs.mkdirs(child)
         return ClaimedFolder(self._fs, child)
 
+    def _matches(self, glob: str):
+        return self._fs.globStatus(self._new_path(f"{literal(self.uri)}/{glob}")) or []
+
     def _child(self, name: str):
         return self._new_path(f"{self.uri}/{name}")
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from leadmill.operators.evaluation import no_rows
-from leadmill.storage.folder import ClaimedFolder, Folder
+from leadmill.storage.folder import ClaimedFolder, Folder, literal
 
 _APPEND = "_APPEND"
 _REPLACE = "_REPLACE"
@@ -120,7 +120,7 @@ class Table:
     ) -> DataFrame:
         if self.partition_by and self.partition_by not in schema.names:
             schema = StructType(list(schema)).add(self.partition_by, "string")
-        folders = self.folders(*partitions)
+        folders = [literal(folder) for folder in self.folders(*partitions)]
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.options(basePath=self.folder.uri, **file_format.read_options)

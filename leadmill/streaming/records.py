@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.functions.columns import array_literal
 from leadmill.functions.fields import is_active
 from leadmill.operators.consolidate import CUT_COLUMNS, draft_leads, merge_drafts, with_sound_keys
 from leadmill.operators.dimensions import first_labels
@@ -43,8 +42,7 @@ class LeadSnapshots(StreamJob):
     ) -> None:
         super().__init__(spark, root)
         self.companies = companies
-        self.activities = first_labels(activities, "descricao")
-        self.municipalities = first_labels(municipalities, "nome")
+        self.labels = first_labels(activities, "descricao"), first_labels(municipalities, "nome")
         schema = text_schema(SNAPSHOT_COLUMNS)
         for column in CUT_COLUMNS:
             schema.add(column, "long")
@@ -57,14 +55,9 @@ class LeadSnapshots(StreamJob):
         with cached(batch):
             if months := list_months(batch):
                 companies = self.companies.where(F.col(MONTH).isin(months))
-                incoming = draft_leads(
-                    batch,
-                    possible_matches(companies, batch, [COMPANY, MONTH]),
-                    _known_in_each(self.activities, months),
-                    _known_in_each(self.municipalities, months),
-                    within=[MONTH],
-                )
-                merged = merge_drafts(self.drafts.read(*months).unionByName(incoming), [MONTH])
+                companies = possible_matches(companies, batch, [COMPANY])
+                incoming = draft_leads(batch, companies, *self.labels, by_month=True)
+                merged = merge_drafts(self.drafts.read(*months).unionByName(incoming))
                 self.drafts.replace_partitions(merged, months)
 
     def result(self) -> DataFrame:
@@ -111,9 +104,3 @@ class StatusAlerts(StreamJob):
 
     def result(self) -> DataFrame:
         return self.alerts.read()
-
-
-def _known_in_each(labels: DataFrame, months: list[str]) -> DataFrame:
-    """Each code once for every given month from the one that first listed it."""
-    since = F.filter(array_literal(months), lambda month: month >= F.col(MONTH))
-    return labels.withColumn(MONTH, F.explode(since))

@@ -3,7 +3,6 @@ import itertools
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 
 from leadmill.schemas import COMPANIES, MUNICIPALITIES
 from leadmill.sources.delimited import malformed_lines, parse_lines, scan_dataset
@@ -71,5 +70,5 @@ def test_a_large_file_is_shared_between_tasks(spark, tmp_path):
 
 
 def test_a_dataset_without_files_is_an_error_not_an_empty_table(spark, tmp_path):
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         scan_dataset(spark, str(tmp_path), MUNICIPALITIES)

@@ -57,6 +57,13 @@ def test_a_load_fills_all_six_tables_and_a_repeat_adds_nothing(warehouse, load):
         assert bag(warehouse.history.read()) == bag(golden.snapshots("2024-01"))
 
 
+def test_folder_names_are_taken_literally(spark, tmp_path):
+    root = golden.write_files(tmp_path / "in [a] {b}*", "2024-01")
+    warehouse = Warehouse(spark, str(tmp_path / "out [a] {b}*"))
+    load_month(spark, root, warehouse.folder.uri, "2024-01")
+    assert bag(warehouse.history.read()) == bag(golden.snapshots("2024-01"))
+
+
 def test_current_leads_are_those_loaded_last_and_labels_those_loaded_first(warehouse, load):
     load("2024-02")
     codes = ["7107;RENAMED", "1;A", "1;B", ";C"]
