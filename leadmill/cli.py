@@ -165,6 +165,7 @@ _ARGUMENTS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "the run time; now if not given"},
     "--days": {"type": int, "default": LOOK_BACK_DAYS, "help": "how far back a change counts"},
     "--connections": {"type": int, "default": CONNECTIONS, "help": "requests at a time"},
+    "--refetch-stale": {"action": "store_true", "help": "replace cut or republished archives"},
     "--refuse-damaged": {"action": "store_true", "help": "stop at a month with a damaged archive"},
     "--encoding": {"default": ENCODING, "help": "the character set of the files"},
     "--cnpj": {"help": "an identifier"},
@@ -178,7 +179,7 @@ _ARGUMENTS = {
 }
 
 # Each command with its required and its optional arguments.
-_DISCOVERY = "--listing --mirror --as-of --days --connections"
+_DISCOVERY = "--listing --mirror --as-of --days --connections --refetch-stale"
 _COMMANDS = {
     "setup": (run_setup, "--warehouse", ""),
     "fetch": (run_fetch, "--source-url --landing", _DISCOVERY),
@@ -257,7 +258,8 @@ def _listing(spark: SparkSession, args: Namespace) -> DataFrame:
 def _fetch(listing: DataFrame, args: Namespace) -> bool:
     """Fetch what is missing, print the counts, and tell whether every archive came."""
     landed = scan_landing_area(listing.sparkSession, args.landing)
-    plan = plan_downloads(listing, landed, changed_months(listing, args.as_of, args.days))
+    months = changed_months(listing, args.as_of, args.days)
+    plan = plan_downloads(listing, landed, months, args.refetch_stale)
     outcomes = fetch_archives(plan, _share(args), args.landing)
     _print(outcomes.groupBy(MONTH, "outcome").count().orderBy(MONTH, "outcome"))
     return outcomes.where(F.col("outcome") == "failed").isEmpty()

@@ -37,7 +37,8 @@ def extract_archives(landed: DataFrame, target_root: str) -> Extraction:
     if failures := failed.count():
         log.warning("Skipping %d damaged archives", failures)
 
-    chosen = lookup_join(archives, _winning_entries(inspected), FILE_KEY, "inner")
+    winners = materialize(_winning_entries(inspected), "winning-entries")
+    chosen = lookup_join(archives, winners, FILE_KEY, "inner")
     target = Folder(landed.sparkSession, target_root)
     files = materialize(write_members(chosen, target.uri), "extracted-files")
     return Extraction(files.withColumnRenamed("folder", MONTH), failed)

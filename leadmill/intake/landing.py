@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.columns import or_zero
-from leadmill.functions.paths import is_month, is_relevant_archive
+from leadmill.functions.paths import is_month, is_relevant_archive, is_zip
 from leadmill.intake.manifest import entries, expected_archives, listed_months
 from leadmill.schemas import MONTH
 from leadmill.sources.archives import FILE_KEY, inspect_archives
@@ -22,8 +22,15 @@ def reconcile(listing: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
-def plan_downloads(listing: DataFrame, landed: DataFrame, months: DataFrame) -> DataFrame:
-    """For each archive that the given months need, whether to ``fetch`` or ``skip`` it."""
+def plan_downloads(
+    listing: DataFrame, landed: DataFrame, months: DataFrame, refetch_stale: bool = False
+) -> DataFrame:
+    """For each archive that the given months need, whether to ``fetch`` or ``skip`` it.
+
+    With ``refetch_stale``, a copy that is cut short or has been republished counts as absent.
+    """
+    if refetch_stale:
+        landed = landed.join(find_stale(listing, landed), FILE_KEY, "left_anti")
     decision = F.when(F.col("has_landed"), "skip").otherwise("fetch")
     return (
         reconcile(listing, landed)
@@ -86,6 +93,17 @@ def find_stale(listing: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def fingerprints(landed: DataFrame) -> DataFrame:
+    """Each month's ``fingerprint``, which changes when an archive lands, lands again or goes."""
+    files = F.bit_xor(F.xxhash64("file_name", "size_bytes", "landed_at"))
+    return (
+        landed.where(is_zip("file_name"))
+        .withColumnRenamed("folder", MONTH)
+        .groupBy(MONTH)
+        .agg(F.concat_ws("-", MONTH, F.hex(files)).alias("fingerprint"))
+    )
+
+
 def audit(landed: DataFrame) -> DataFrame:
     """Each archive's ``verdict``, ``ok`` or ``failed``, with what it holds or what is wrong."""
     unpacked = F.aggregate(

@@ -28,6 +28,7 @@ from leadmill.operators.graph import connected_components
 from leadmill.operators.joins import lookup_join, possible_matches
 from leadmill.operators.records import collapse_max, identified
 from leadmill.schemas import COMPANY
+from leadmill.session import concurrently
 from leadmill.storage.scratch import materialize
 
 HANDOVER_DAYS = 31
@@ -78,6 +79,23 @@ def business_identities(establishments: DataFrame, companies: DataFrame) -> Data
 
 def identity_links(establishments: DataFrame, companies: DataFrame) -> DataFrame:
     """Links ``a``-``b`` with their ``rule``: enough of them to connect all that the rules link."""
+    by_keys, by_handover = concurrently(
+        establishments.sparkSession,
+        lambda: _key_links(establishments, companies),
+        lambda: _handover_links(establishments),
+    )
+    links = by_keys.union(by_handover).toDF("a", "b", "rule")
+    return links.where(F.col("a") != F.col("b")).distinct()
+
+
+def _handover_links(establishments: DataFrame) -> DataFrame:
+    site = F.concat(street_address(), F.lit(" "), activity_code("cnae_fiscal_principal"))
+    handovers = successors(establishments, HANDOVER_DAYS, site)
+    return handovers.select("cnpj", "predecessor_cnpj", F.lit("handover"))
+
+
+def _key_links(establishments: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each ``cnpj`` with the ``hub`` that a ``rule`` of names, addresses or contacts ties it to."""
     records = identified(establishments).select(
         "cnpj",
         COMPANY,
@@ -102,18 +120,8 @@ def identity_links(establishments: DataFrame, companies: DataFrame) -> DataFrame
     needs_name = F.col("rule") != "address_contact"
     spellings = _spellings(neighbours.where(needs_name), companies)
     namesakes = _with_other_companies(spellings, ["rule", "block", "spelling"])
-
-    site = F.concat(street_address(), F.lit(" "), activity_code("cnae_fiscal_principal"))
-    handovers = successors(establishments, HANDOVER_DAYS, site)
-    return (
-        neighbours.where(~needs_name)
-        .select("cnpj", "hub", "rule")
-        .union(namesakes.select("cnpj", "hub", "rule"))
-        .union(handovers.select("cnpj", "predecessor_cnpj", F.lit("handover")))
-        .toDF("a", "b", "rule")
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
+    link = ["cnpj", "hub", "rule"]
+    return neighbours.where(~needs_name).select(link).union(namesakes.select(link))
 
 
 def _blocks(records: DataFrame, rule: str, *columns: str) -> DataFrame:

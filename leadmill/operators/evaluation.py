@@ -20,3 +20,21 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(0).select(columns).where(F.lit(False))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark derives for the rows from those of the files read. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are known to be within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate ignores that a generator such as ``explode`` multiplies rows, so a plan with
+    one never counts as small.
+    """
+    spark = rows.sparkSession
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    generator = spark._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.GENERATE()
+    multiplies = rows._jdf.queryExecution().optimizedPlan().containsPattern(generator)
+    return estimated_bytes(rows) <= limit and not multiplies

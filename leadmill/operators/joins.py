@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.columns import array_literal
-from leadmill.operators.evaluation import compute_once
+from leadmill.operators.evaluation import compute_once, fits_broadcast
 from leadmill.session import shuffle_width
 
 _BUCKETS_PER_SLICE = 32
@@ -19,19 +19,6 @@ _FILTER_WORD = f"pmod(shiftright(_hash, 18), {1 << 20})"
 _FILTER_MASK = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are known to be within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    Spark derives a size from those of the files read. It ignores that a generator such as
-    ``explode`` multiplies rows, so a plan with one never counts as small.
-    """
-    spark = rows.sparkSession
-    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    generator = spark._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.GENERATE()
-    return int(plan.stats().sizeInBytes()) <= limit and not plan.containsPattern(generator)
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

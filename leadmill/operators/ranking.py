@@ -74,14 +74,14 @@ def position(group: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
 def in_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``BLOCK``: the number of cut points in the range of ``order`` at or below the row.
 
-    The cut points are a fixed number of sort keys, picked by hash. They only balance the work,
-    and as constants of the plan they are the same for a task that is run again.
+    The cut points are a few randomly drawn sort keys per shuffle partition. They only balance the
+    work, and as constants of the plan they are the same for a task that is run again.
     """
     sort_key = F.struct(*[as_column(column).alias(f"_{at}") for at, column in enumerate(order)])
-    wanted = min(_BLOCKS_PER_PARTITION * shuffle_width(rows.sparkSession), _MOST_BLOCKS) - 1
-    lots = rows.select(sort_key.alias("key"), F.xxhash64(sort_key).alias("lot"))
-    picked = lots.orderBy("lot").limit(wanted).orderBy("key").collect()
-    cuts = array_literal([row[0].asDict() for row in picked], ArrayType(lots.schema[0].dataType))
+    wanted = min(_BLOCKS_PER_PARTITION * shuffle_width(rows.sparkSession), _MOST_BLOCKS)
+    drawn = rows.select(sort_key).sample(wanted / max(rows.count(), wanted), seed=0)
+    picked = [key.asDict() for (key,) in drawn.collect()]
+    cuts = F.sort_array(array_literal(picked, ArrayType(drawn.schema[0].dataType)))
 
     def advance(block: Column, step: Column) -> Column:
         return F.when(F.get(cuts, block + step - 1) <= sort_key, block + step).otherwise(block)

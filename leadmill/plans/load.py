@@ -5,6 +5,7 @@ stops anywhere is therefore finished by running it again.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,29 +67,28 @@ def load_release(warehouse: Warehouse, release: Release) -> LoadReport:
 
 def rebuild_current(warehouse: Warehouse, release: Release) -> LoadReport:
     """Check the keys, extend the dimensions and replace the current leads."""
-    report = prepare_release(warehouse, release)
-    warehouse.current.replace(release_leads(warehouse, release), release.month)
-    return report
+    return with_leads(
+        warehouse, release, lambda leads: warehouse.current.replace(leads, release.month)
+    )
 
 
-def prepare_release(warehouse: Warehouse, release: Release) -> LoadReport:
-    """What must precede any write of leads: the key check and the new codes."""
-    withheld, *_ = concurrently(
-        warehouse.spark,
-        lambda: _report_withheld(warehouse.withheld, release),
-        lambda: extend_dimensions(warehouse, release.activities, release.municipalities),
-    )
-    return LoadReport(release.month, withheld)
+def with_leads(
+    warehouse: Warehouse, release: Release, write: Callable[[DataFrame], None]
+) -> LoadReport:
+    """Store the release's new codes, and hand its leads to ``write``.
+
+    Only leads that pass the key check get there. The others are listed meanwhile.
+    """
 
+    def build() -> None:
+        extend_dimensions(warehouse, release.activities, release.municipalities)
+        labels = warehouse.activities.read(), warehouse.municipalities.read()
+        write(consolidate(release.establishments, release.companies, *labels))
 
-def release_leads(warehouse: Warehouse, release: Release) -> DataFrame:
-    """The release's leads, labelled from the stored dimensions."""
-    return consolidate(
-        release.establishments,
-        release.companies,
-        warehouse.activities.read(),
-        warehouse.municipalities.read(),
+    _, withheld = concurrently(
+        warehouse.spark, build, lambda: _report_withheld(warehouse.withheld, release)
     )
+    return LoadReport(release.month, withheld)
 
 
 def extend_dimensions(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.operators.merge import merge_actions
-from leadmill.plans.load import prepare_release, release_leads
+from leadmill.plans.load import with_leads
 from leadmill.schemas import MONTH
 from leadmill.sources.releases import Release
 from leadmill.storage.table import Table
@@ -24,11 +24,13 @@ def merge_release(warehouse: Warehouse, release: Release) -> DataFrame:
     nothing differs. The current leads follow if they are that month's.
     """
     month = release.month
-    prepare_release(warehouse, release)
-    actions = merge_actions(warehouse.history.read(month), release_leads(warehouse, release))
-    warehouse.merge_log.replace_partitions(actions, [month])
-    logged = warehouse.merge_log.read(month)
 
+    def log_actions(reissued: DataFrame) -> None:
+        actions = merge_actions(warehouse.history.read(month), reissued)
+        warehouse.merge_log.replace_partitions(actions, [month])
+
+    with_leads(warehouse, release, log_actions)
+    logged = warehouse.merge_log.read(month)
     action = F.col("merge_action")
     leads = logged.where(action != "delete").sortWithinPartitions("cnpj")
     if not logged.where(action != "keep").isEmpty():

@@ -3,18 +3,18 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import takewhile
+from itertools import dropwhile, takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from leadmill.intake.extract import extract_archives
-from leadmill.intake.landing import completeness
+from leadmill.intake.landing import completeness, fingerprints
 from leadmill.intake.manifest import LOOK_BACK_DAYS, changed_months
 from leadmill.plans.load import LoadReport, load_release, stage_release
 from leadmill.schemas import MONTH
+from leadmill.session import concurrently
 from leadmill.sources.releases import IncompleteRelease, read_release
-from leadmill.storage.reports import write_report
 from leadmill.storage.scratch import scratch_folder
 from leadmill.storage.warehouse import Warehouse
 
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """The months loaded, the archives skipped, and the month that stopped the run, if one did."""
+    """The months loaded, all archives skipped so far, and any month that stopped the run."""
 
     loaded: list[LoadReport]
     failed_archives: DataFrame
@@ -43,37 +43,66 @@ def refresh(
 
     The run stops before the first month that hasn't fully landed or lacks a dataset; the months
     before it stay loaded. Damaged archives are skipped and listed in the warehouse's
-    ``failed_archives`` report. Since the history never revises a row, ``allow_damaged=False``
-    stops at such a month instead.
+    ``failed_archives``. Since the history never revises a row, ``allow_damaged=False`` stops at
+    such a month instead. A run in which nothing new has landed opens no archive.
     """
     spark = listing.sparkSession
-    warehouse = Warehouse(spark, warehouse_root).setup()
-    due = changed_months(listing, as_of, days).join(completeness(listing, landed), MONTH).collect()
-    due.sort(key=lambda status: status["load_order"])
-    ready = [status[MONTH] for status in takewhile(lambda status: status["is_complete"], due)]
-
-    extracted = scratch_folder(spark, "extracted")
-    failed = extract_archives(landed.where(F.col("folder").isin(ready)), extracted).failed
-    failed = write_report(failed, warehouse_root, "failed_archives")
+    warehouse = Warehouse(spark, warehouse_root)
+    due, _ = concurrently(spark, lambda: _due_months(listing, landed, as_of, days), warehouse.setup)
+    ready = list(takewhile(lambda status: status["is_complete"], due))
+    pending = _pending(warehouse, ready)
+    extracted = _unpack(warehouse, landed, list(pending))
 
     loaded: list[LoadReport] = []
 
     def stop(month: str, reason: str) -> RefreshReport:
         log.warning("Stopping before %s: %s", month, reason)
-        return RefreshReport(loaded, failed, month, reason)
+        return RefreshReport(loaded, warehouse.failed_archives.read(), month, reason)
 
-    for month in ready:
-        if not allow_damaged and not failed.where(F.col("folder") == month).isEmpty():
+    for month, fingerprint in pending.items():
+        if not allow_damaged and not warehouse.failed_archives.read(month).isEmpty():
             return stop(month, "damaged archives")
         try:
             release = read_release(spark, extracted, month)
         except IncompleteRelease as error:
             return stop(month, f"no file of {', '.join(error.missing)}")
         loaded.append(load_release(warehouse, stage_release(warehouse, release)))
+        warehouse.mark_delivery(fingerprint)
 
     if len(ready) == len(due):
-        return RefreshReport(loaded, failed)
+        return RefreshReport(loaded, warehouse.failed_archives.read())
     status = due[len(ready)]
     landed_archives = status["expected_archives"] - status["missing_archives"]
     reason = f"{landed_archives} of {status['expected_archives']} listed archives have landed"
     return stop(status[MONTH], reason)
+
+
+def _due_months(listing: DataFrame, landed: DataFrame, as_of: datetime, days: int) -> list[Row]:
+    """The status of each recently changed month, oldest first."""
+    statuses = (
+        changed_months(listing, as_of, days)
+        .join(completeness(listing, landed), MONTH)
+        .join(fingerprints(landed), MONTH, "left")
+    )
+    return sorted(statuses.collect(), key=lambda status: status["load_order"])
+
+
+def _pending(warehouse: Warehouse, ready: list[Row]) -> dict[str, str]:
+    """The months to load, with their fingerprints: all from the first whose archives are new.
+
+    The last month is loaded in any case unless the current leads are already its own.
+    """
+    pending = list(dropwhile(lambda status: warehouse.has_delivery(status["fingerprint"]), ready))
+    if ready and not pending and warehouse.current.partitions() != [ready[-1][MONTH]]:
+        pending = ready[-1:]
+    return {status[MONTH]: status["fingerprint"] for status in pending}
+
+
+def _unpack(warehouse: Warehouse, landed: DataFrame, months: list[str]) -> str:
+    """Unpack the months into a scratch folder, and record their damaged archives."""
+    folder = scratch_folder(warehouse.spark, "extracted")
+    if months:
+        failed = extract_archives(landed.where(F.col("folder").isin(months)), folder).failed
+        failed = failed.withColumnRenamed("folder", MONTH)
+        warehouse.failed_archives.replace_partitions(failed, months)
+    return folder

@@ -6,6 +6,7 @@ Filters reach the Parquet scan, and in a warehouse the month picks the folders t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.operators.evaluation import estimated_bytes
 from leadmill.operators.ranking import with_position
 from leadmill.schemas import MONTH
 
@@ -15,8 +16,9 @@ MAX_LIMIT = 1000
 # The month breaks ties, so that successive pages have no gaps or overlaps.
 PAGE_ORDER = ("cnpj", MONTH)
 
-# Spark's top-k gathers offset + limit rows in one task. Deeper pages are numbered in parallel.
-_DEEPEST_TOP_K = 100_000
+# Spark's top-k gathers offset + limit rows of each task. Deeper pages are numbered in parallel.
+_DEEPEST_TOP_K = 10_000
+_BYTES_PER_TASK = 128 << 20
 _MOST_ROWS = 2**63 - 1
 
 
@@ -79,8 +81,22 @@ def page(leads: DataFrame, limit: int = DEFAULT_LIMIT, offset: int = 0) -> DataF
     if offset < 0:
         raise InvalidSearch(f"The offset must not be negative, not {offset}")
     limit = min(limit, MAX_LIMIT)
-    if offset + limit <= _DEEPEST_TOP_K:
-        return leads.orderBy(*PAGE_ORDER).offset(offset).limit(limit)
-    offset = min(offset, _MOST_ROWS - limit)
-    numbered = with_position(leads, [], PAGE_ORDER, "position", up_to=F.lit(offset + limit))
-    return numbered.where(F.col("position") > offset).drop("position").orderBy(*PAGE_ORDER)
+    depth = min(offset + limit, _MOST_ROWS)
+    if depth > _DEEPEST_TOP_K:
+        numbered = with_position(leads, [], PAGE_ORDER, "position", up_to=F.lit(depth))
+        on_page = numbered.where(F.col("position") > depth - limit)
+        return on_page.drop("position").orderBy(*PAGE_ORDER)
+    if estimated_bytes(leads) > depth * _BYTES_PER_TASK:
+        leads = _front(leads, depth)
+    return leads.orderBy(*PAGE_ORDER).offset(offset).limit(limit)
+
+
+def _front(leads: DataFrame, depth: int) -> DataFrame:
+    """A small part of a very large table that is sure to hold its first ``depth`` leads.
+
+    If that many tasks each have a lead up to some identifier, no greater one is needed. Finding
+    it reads one column, and the filter on it lets the full scan skip nearly everything.
+    """
+    firsts = leads.groupBy(F.spark_partition_id()).agg(F.min("cnpj").alias("cnpj"))
+    last = firsts.orderBy("cnpj").offset(depth - 1).first()
+    return leads if last is None else leads.where(F.col("cnpj") <= last["cnpj"])

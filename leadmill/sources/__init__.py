@@ -1,4 +1,4 @@
-"""Readers for the registry at each stage: its share, archives, delimited files and parsed tables."""
+"""Readers for the registry at each stage: share, archives, delimited files and parsed tables."""
 
 from pyspark import cloudpickle
 

@@ -22,14 +22,16 @@ from leadmill.session import concurrently
 from leadmill.storage.folder import Folder
 from leadmill.storage.table import Table
 
+_FAILURE_COLUMNS = (MONTH, "file_name", "failure_detail")
 _LOADED = "_loaded"
+_DELIVERIES = "_deliveries"
 
 
 class Warehouse:
     """The six tables under one folder, each laid out by the month that its rows came from.
 
-    Beside them, ``withheld`` lists the identifiers that each month's load had to leave out, and
-    ``merge_log`` what the latest merge of each month did.
+    Beside them, ``withheld`` lists the identifiers that each month's load had to leave out,
+    ``failed_archives`` the archives that it skipped, and ``merge_log`` what its latest merge did.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -43,6 +45,7 @@ class Warehouse:
         self.current = self._register("leads_current", LEAD_COLUMNS)
         self.history = self._register("leads", SNAPSHOT_COLUMNS)
         self.withheld = self._table("withheld_leads", (*IDENTIFIER, "cnpj", "reason", MONTH))
+        self.failed_archives = self._table("failed_archives", _FAILURE_COLUMNS)
         self.merge_log = self._table("merge_log", (*SNAPSHOT_COLUMNS, "merge_action"))
 
     def setup(self) -> "Warehouse":
@@ -62,7 +65,7 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The folders of replaced data. Nothing reads them any more, so they may be deleted."""
-        tables = [*self.tables.values(), self.withheld, self.merge_log]
+        tables = [*self.tables.values(), self.withheld, self.failed_archives, self.merge_log]
         return [folder for table in tables for folder in table.superseded()]
 
     def mark_loaded(self, month: str) -> None:
@@ -72,6 +75,13 @@ class Warehouse:
         """The months whose load ran to its end."""
         return [unquote(name.partition("/")[2]) for name in self.folder.glob(f"{_LOADED}/*")]
 
+    def mark_delivery(self, fingerprint: str) -> None:
+        self.folder.touch(f"{_DELIVERIES}/{fingerprint}")
+
+    def has_delivery(self, fingerprint: str) -> bool:
+        """Whether a month's archives with that fingerprint were loaded to the end."""
+        return self.folder.has(f"{_DELIVERIES}/{fingerprint}")
+
     def _table(self, name: str, columns: tuple[str, ...]) -> Table:
         return Table(self.spark, f"{self.folder.uri}/{name}", text_schema(columns), MONTH)
 

@@ -17,8 +17,6 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Most generated code runs once on a few rows, too briefly to repay optimising it.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Half an hour off any whole UTC hour, to expose results that depend on the zone.
@@ -41,10 +39,15 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def folders(data_root: Path, odd_dir: str) -> dict[str, str]:
+    """Realistic tables, and small ones full of awkward rows."""
+    return {"sample": str(data_root / "sf0.01"), "odd": odd_dir}
+
+
 @pytest.fixture(params=["sample", "odd"])
-def data_dir(request: pytest.FixtureRequest, data_root: Path, odd_dir: str) -> str:
-    """Realistic tables, and then small ones full of awkward rows."""
-    return odd_dir if request.param == "odd" else str(data_root / "sf0.01")
+def data_dir(request: pytest.FixtureRequest, folders: dict[str, str]) -> str:
+    return folders[request.param]
 
 
 @pytest.fixture

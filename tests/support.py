@@ -5,7 +5,8 @@ import re
 import warnings
 import zipfile
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -89,6 +90,20 @@ def assert_matches_sql(rows: DataFrame, data_dir: str, statement: str) -> None:
     assert list(expected - found)[:3] == list(found - expected)[:3] == []
 
 
+@contextmanager
+def side_by_side(session: pytest.Session, test: Callable, run: Callable) -> Iterator[dict]:
+    """Start ``run`` on the parameters of each selected case of a test, and give their futures.
+
+    On small tables a query mostly waits for Spark to plan it, which takes one core.
+    """
+    cases = [item for item in session.items if item.function is test]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {case: pool.submit(run, **case.callspec.params) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan with each operator's details in full."""
     execution = rows._jdf.queryExecution()

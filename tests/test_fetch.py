@@ -88,6 +88,21 @@ def test_only_whole_archives_land_and_a_second_run_fetches_the_rest(spark, tmp_p
     assert run() == ["skipped", "fetched", "failed"]
 
 
+@pytest.mark.parametrize("refetch_stale", [False, True])
+def test_cut_and_republished_archives_are_fetched_again_only_on_request(spark, refetch_stale):
+    earlier, later = (datetime(2024, 1, day, tzinfo=UTC) for day in (1, 2))
+    published = {"Cnaes.zip": (earlier, 5), "Empresas.zip": (earlier, 9), "Cnaes2.zip": (later, 5)}
+    entries = [(f"2024-01/{name}", *details) for name, details in published.items()]
+    plan = plan_downloads(
+        table(spark, "remote_listing", entries),
+        table(spark, "landed_files", [(name, "2024-01", 5, earlier) for name in published]),
+        frame(spark, "data_referencia string", [("2024-01",)]),
+        refetch_stale,
+    )
+    stale = "fetch" if refetch_stale else "skip"
+    assert mapping(plan, "file_name", "decision") == dict(zip(published, ["skip", stale, stale]))
+
+
 def test_a_transfer_that_breaks_off_is_discarded_and_tried_again(spark, tmp_path, monkeypatch):
     bodies, requests = [ARCHIVE[:20], ARCHIVE], []
 

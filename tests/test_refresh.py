@@ -4,14 +4,24 @@ import pyarrow as pa
 import pytest
 
 from leadmill.intake.manifest import listing_of
+from leadmill.plans.load import load_month
 from leadmill.plans.queries import full_refresh
 from leadmill.plans.refresh import refresh
 from leadmill.plans.sql import monthly_leads
-from leadmill.schemas import DATASETS
+from leadmill.schemas import DATASETS, ESTABLISHMENTS, MONTH
 from leadmill.sources.archives import scan_landing_area
 from leadmill.sources.sql import records
 from tests import golden
-from tests.support import bag, connect, extracted_files, table, text_lines, values
+from tests.support import (
+    bag,
+    connect,
+    extracted_files,
+    files_under,
+    table,
+    text_lines,
+    values,
+    zipped,
+)
 
 MONTHS = ["2024-01", "2024-02", "2024-03"]
 
@@ -74,3 +84,24 @@ def test_without_recent_changes_the_tables_are_only_created(warehouse, run):
     report = run(days_later=16)
     assert (report.loaded, report.stopped_at) == ([], None)
     assert all(each.exists() and each.read().isEmpty() for each in warehouse.tables.values())
+
+
+def test_only_months_from_the_first_changed_one_are_loaded_again(spark, warehouse, landing, run):
+    def months_loaded():
+        return [report.month for report in run().loaded]
+
+    # An error page, made up for this test.
+    (landing / "2024-01" / "Empresas9.zip").write_text("<html>")
+    assert months_loaded() == MONTHS
+    stored = files_under(warehouse.folder.uri)
+    assert months_loaded() == [] and files_under(warehouse.folder.uri) == stored
+
+    late = golden.file_text(ESTABLISHMENTS, {ESTABLISHMENTS: ["00000009;0001;00;NOVA;02"]})
+    (landing / "2024-02" / "Estabelecimentos9.zip").write_bytes(zipped(("S.ESTABELE", late)))
+    assert months_loaded() == MONTHS[1:]
+    assert values(warehouse.history.read().where("nome_fantasia = 'NOVA'"), MONTH) == ["2024-02"]
+    assert values(warehouse.failed_archives.read(), MONTH) == ["2024-01"]
+
+    by_hand = golden.write_files(landing.parent / "files", "2023-12")
+    load_month(spark, by_hand, warehouse.folder.uri, "2023-12")
+    assert months_loaded() == warehouse.current.partitions() == MONTHS[-1:]

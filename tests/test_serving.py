@@ -58,6 +58,17 @@ def test_a_deep_page_is_found_without_gathering_all_before_it(spark):
     assert page(leads, 3, 2**63 - 1).isEmpty()
 
 
+@pytest.mark.parametrize(("offset", "is_bounded"), [(0, True), (37, True), (38, False)])
+def test_a_page_of_a_very_large_table_is_bounded_first(spark, monkeypatch, offset, is_bounded):
+    monkeypatch.setattr("leadmill.serving.search._BYTES_PER_TASK", 1)
+    leads = spark.range(4000, numPartitions=40).selectExpr(
+        "lpad(id * 7919 % 2000, 14, '0') AS cnpj", "string(id DIV 2000) AS data_referencia"
+    )
+    found = page(leads, 3, offset)
+    assert ("Filter" in physical_plan(found)) == is_bounded
+    assert found.collect() == sorted(leads.collect())[offset : offset + 3]
+
+
 def test_a_search_of_the_warehouse_reads_one_month_and_shuffles_nothing(warehouse, history):
     warehouse.history.append(history)
     plan = physical_plan(LeadSearch(warehouse.history.read()).by_state("SP", "2024-01"))

@@ -6,7 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from leadmill.catalog import named_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, side_by_side
 
 
 def stated_queries():
@@ -16,6 +16,16 @@ def stated_queries():
             yield pytest.param(query, statement, id=name)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders):
+    def compare(query, statement, tables):
+        assert_matches_sql(query(spark, folders[tables]), folders[tables], statement)
+
+    with side_by_side(request.session, test_query_matches_its_statement, compare) as started:
+        yield started
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_statement(request, comparisons, query, statement, tables):
+    comparisons[request.node].result()
