@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.columns import greatest_of_each
 from leadmill.functions.fields import activity_code
+from leadmill.operators.joins import lookup_join
 from leadmill.operators.records import active_only, identified
 from leadmill.storage.scratch import materialize
 
@@ -39,15 +40,6 @@ def activity_sets(declared: DataFrame) -> DataFrame:
     return declared.groupBy("cnpj").agg(F.sort_array(F.collect_list("cnae")).alias("codes"))
 
 
-def code_counts(baskets: DataFrame) -> DataFrame:
-    """How many establishments hold each ``cnae``, from distinct ``codes`` with their ``count``."""
-    return (
-        baskets.select(F.explode("codes").alias("cnae"), "count")
-        .groupBy("cnae")
-        .agg(F.sum("count").alias("holders"))
-    )
-
-
 def pair_counts(baskets: DataFrame) -> DataFrame:
     """How many establishments hold ``cnae_a`` ``together`` with a greater ``cnae_b``.
 
@@ -64,13 +56,19 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
 
 
 def related_activities(establishments: DataFrame, min_together: int = 3) -> DataFrame:
-    """Pairs of activities declared together, with their ``lift`` over what chance would give."""
-    sets = activity_sets(declared_activities(establishments))
-    baskets = materialize(sets.groupBy("codes").count(), "activity-baskets")
-    holders = code_counts(baskets)
-    pairs = pair_counts(baskets).where(F.col("together") >= min_together)
+    """Pairs of activities declared together, with their ``lift`` over what chance would give.
+
+    A pair can't be commoner than its codes, so rare codes go first. A long list of made-up ones
+    then yields no pairs at all.
+    """
+    declared = materialize(declared_activities(establishments).drop("is_principal"), "declared")
+    holders = declared.groupBy("cnae").count().where(F.col("count") >= min_together)
+    holders = materialize(holders, "common-activities")
+    sets = activity_sets(lookup_join(declared, holders, ["cnae"], "left_semi"))
+    pairs = pair_counts(sets.groupBy("codes").count()).where(F.col("together") >= min_together)
     for side in "ab":
         pairs = pairs.join(holders.toDF(f"cnae_{side}", f"count_{side}"), f"cnae_{side}")
+    all_sets = declared.select(F.count_distinct("cnpj")).scalar()
     by_chance = F.col("count_a").cast("double") * F.col("count_b")
-    lift = F.col("together").cast("double") * baskets.select(F.sum("count")).scalar() / by_chance
+    lift = F.col("together").cast("double") * all_sets / by_chance
     return pairs.select("cnae_a", "cnae_b", "together", "count_a", "count_b", lift.alias("lift"))

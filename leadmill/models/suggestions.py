@@ -40,8 +40,11 @@ def suggest(known: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     commonest of all. No more than a row's own number of codes can be struck from either ranking,
     so only that many beyond ``count`` are looked at.
     """
-    declared = known.select("principal", F.explode("codes").alias("cnae"))
-    counts = materialize(declared.groupBy("principal", "cnae").count(), "activity-counts")
+    counts = (
+        known.select("principal", F.explode("codes").alias("cnae"))
+        .groupBy("principal", "cnae")
+        .count()
+    )
     ranking = F.sort_array(F.collect_list(F.struct(-F.col("count"), "cnae")))["cnae"]
     companions = (
         counts.where(F.col("cnae") != F.col("principal"))
@@ -56,7 +59,7 @@ def suggest(known: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     )
     best = F.slice(F.array_except(candidates, "codes"), 1, count)
     return (
-        lookup_join(known, materialize(companions, "companions"), ["principal"])
+        lookup_join(known, companions, ["principal"])
         .select(*known.columns, best.alias("best"))
         .select(*known.columns, F.posexplode("best").alias("suggestion_rank", "suggested_cnae"))
         .withColumn("suggestion_rank", F.col("suggestion_rank") + 1)

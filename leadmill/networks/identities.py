@@ -154,7 +154,7 @@ def _spellings(members: DataFrame, companies: DataFrame) -> DataFrame:
         .select("rule", "block", "cnpj", COMPANY, F.explode(names).alias("name"))
         .where(F.length("name") >= _SHORTEST_NAME)
     )
-    spellings = F.explode(near_spellings("name"))
+    spellings = F.explode(near_spellings("name", F.xxhash64))
     return materialize(named, "named-neighbours").withColumn("spelling", spellings).drop("name")
 
 

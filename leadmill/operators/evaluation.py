@@ -1,4 +1,4 @@
-"""Ways to spare Spark work that its optimiser wouldn't avoid by itself."""
+"""What Spark's optimiser knows of a table's size, and ways to spare work that it wouldn't."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -15,6 +15,7 @@ BLOCK, START, END = "_block", "_start", "_end"
 
 _BLOCKS_PER_PARTITION = 4
 _MOST_BLOCKS = 1 << 14
+_DRAWS_PER_BLOCK = 8
 
 
 def top_per_group(
@@ -74,19 +75,22 @@ def position(group: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
 def in_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``BLOCK``: the number of cut points in the range of ``order`` at or below the row.
 
-    The cut points are a few randomly drawn sort keys per shuffle partition. They only balance the
-    work, and as constants of the plan they are the same for a task that is run again.
+    The cut points come from a sample of fixed size. They only balance the work, and as constants
+    of the plan they are the same for a task that is run again.
     """
     sort_key = F.struct(*[as_column(column).alias(f"_{at}") for at, column in enumerate(order)])
-    wanted = min(_BLOCKS_PER_PARTITION * shuffle_width(rows.sparkSession), _MOST_BLOCKS)
-    drawn = rows.select(sort_key).sample(wanted / max(rows.count(), wanted), seed=0)
-    picked = [key.asDict() for (key,) in drawn.collect()]
-    cuts = F.sort_array(array_literal(picked, ArrayType(drawn.schema[0].dataType)))
-
-    def advance(block: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, block + step - 1) <= sort_key, block + step).otherwise(block)
-
-    # A binary search, in steps that halve.
-    steps = [1 << power for power in reversed(range(len(picked).bit_length()))]
-    block = F.aggregate(array_literal(steps, "array<int>"), F.lit(0), advance)
-    return compute_once(rows, **{BLOCK: block})
+    keyed = rows.withColumns({"_sort_key": sort_key, BLOCK: F.lit(0)})
+    blocks = min(_BLOCKS_PER_PARTITION * shuffle_width(rows.sparkSession), _MOST_BLOCKS)
+    draws = blocks * _DRAWS_PER_BLOCK
+    sample = keyed.select("_sort_key").sample(draws / max(rows.count(), draws), seed=0)
+    (drawn,) = sample.select(F.sort_array(F.collect_list("_sort_key"))).first()
+    picked = [key.asDict() for key in drawn[_DRAWS_PER_BLOCK::_DRAWS_PER_BLOCK]]
+    cuts = array_literal(picked, ArrayType(sample.schema[0].dataType))
+
+    # A binary search, one projection per step. A filter pushed through them would triple with each.
+    block = F.col(BLOCK)
+    for power in reversed(range(len(picked).bit_length())):
+        step = 1 << power
+        reached = F.get(cuts, block + (step - 1)) <= F.col("_sort_key")
+        keyed = keyed.withColumn(BLOCK, F.when(reached, block + step).otherwise(block))
+    return compute_once(keyed.drop("_sort_key"), **{BLOCK: block})

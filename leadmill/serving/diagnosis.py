@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.functions.columns import array_literal
 from leadmill.functions.text import loose_spelling
 from leadmill.operators.joins import lookup_join, possible_matches
 from leadmill.schemas import MONTH
-from leadmill.serving.requests import LIST, LOOKUP_ROUTE, list_sizes, paged_requests
+from leadmill.serving.requests import FILTER_COLUMNS, LOOKUP_ROUTE, PAGED_ROUTES, page_bounds
 from leadmill.storage.scratch import materialize
 
+_ROUTES = {LOOKUP_ROUTE: (MONTH, "cnpj"), **PAGED_ROUTES}
 _EXACT = ["route", "terms", MONTH]
 _LOOSE = ["route", "loose_terms"]
 
@@ -20,11 +22,7 @@ def diagnose(requests: DataFrame, history: DataFrame) -> DataFrame:
     would match but for its ``spelling``, it would match in an ``other_month``, or there is
     ``no_match`` at all. ``found_in`` is the newest month in which such a near miss has leads.
     """
-    lookups = requests.where(F.col("route") == LOOKUP_ROUTE).withColumns(
-        {"accepted": F.lit(True), "offset": F.lit(0)}
-    )
-    asked = _in_terms(paged_requests(requests), lookups, "request_id", "accepted", "offset")
-    stocked = _in_terms(list_sizes(history), history.withColumn("total", F.lit(1)), "total")
+    asked, stocked = _loosely(_questions(requests)), _loosely(_stock(history))
     stocked = materialize(possible_matches(stocked, asked, _LOOSE), "near-matches")
     near = stocked.groupBy(_LOOSE).agg(F.collect_set(MONTH).alias("months"))
 
@@ -32,7 +30,7 @@ def diagnose(requests: DataFrame, history: DataFrame) -> DataFrame:
     in_that_month = F.exists(months, lambda month: loose_spelling(month) == loose_spelling(MONTH))
     cause = (
         F.when(F.col(MONTH).isNull() | F.exists("terms", F.isnull), "missing_value")
-        .when(~F.col("accepted"), "bad_bounds")
+        .when(~F.col("in_range"), "bad_bounds")
         .when(total.isNotNull(), F.when(total <= F.col("offset"), "past_the_end"))
         .when(in_that_month, "spelling")
         .when(months.isNotNull(), "other_month")
@@ -48,11 +46,36 @@ def diagnose(requests: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _in_terms(lists: DataFrame, leads: DataFrame, *columns: str) -> DataFrame:
-    """Lists and single leads alike as a route, a month and the other ``terms`` that name them."""
-    route, month, *terms = LIST
-    both = lists.select(route, F.array(terms), month, *columns).union(
-        leads.select(F.lit(LOOKUP_ROUTE), F.array("cnpj"), MONTH, *columns)
+def _questions(requests: DataFrame) -> DataFrame:
+    """What each request asks for. A lookup ignores any page bounds sent with it."""
+    is_paged = F.col("route") != LOOKUP_ROUTE
+    bounds = {name: F.when(is_paged, F.col(name)) for name in ("page_limit", "page_offset")}
+    known = (
+        requests.where(F.col("route").isin(*_ROUTES))
+        .withColumnRenamed("municipio", "municipio_nome")
+        .withColumns(bounds)
+        .withColumns(page_bounds())
     )
-    named = both.toDF(*_EXACT, *columns)
-    return named.withColumn("loose_terms", F.transform("terms", loose_spelling))
+    return _in_terms(known, "request_id", "in_range", "offset")
+
+
+def _stock(history: DataFrame) -> DataFrame:
+    """Everything that a request can ask for, with its ``total`` of leads."""
+    markets = history.groupBy(*FILTER_COLUMNS, F.lit(None).cast("string").alias("cnpj")).count()
+    by_route = markets.withColumn("route", F.explode(array_literal(list(PAGED_ROUTES))))
+    lists = _in_terms(by_route, "count").groupBy(_EXACT).agg(F.sum("count").alias("total"))
+    leads = history.withColumns({"route": F.lit(LOOKUP_ROUTE), "total": F.lit(1)})
+    return lists.union(_in_terms(leads, "total"))
+
+
+def _in_terms(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each row's route, the month if the route takes one, and the other ``terms`` that it takes."""
+    route = F.col("route")
+    terms = [F.when(route == name, F.array(*taken[1:])) for name, taken in _ROUTES.items()]
+    monthly = [name for name, taken in _ROUTES.items() if MONTH in taken]
+    month = F.when(route.isin(monthly), F.col(MONTH)).otherwise("")
+    return rows.select(route, F.coalesce(*terms).alias("terms"), month.alias(MONTH), *columns)
+
+
+def _loosely(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("loose_terms", F.transform("terms", loose_spelling))

@@ -7,7 +7,7 @@ join here is a skew-safe lookup and lists are numbered in blocks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.functions.columns import array_literal, or_zero
+from leadmill.functions.columns import or_zero
 from leadmill.operators.joins import lookup_join, possible_matches
 from leadmill.operators.ranking import BLOCK, END, START, block_spans, in_blocks, position
 from leadmill.schemas import DESCRIPTIVE_COLUMNS, MONTH, SNAPSHOT_COLUMNS
@@ -24,8 +24,7 @@ PAGED_ROUTES = {
     "cnae": (MONTH, "cnae"),
     "full": (MONTH, "uf", "cnae", "municipio_nome"),
 }
-_FILTER_COLUMNS = PAGED_ROUTES["full"]
-LIST = ["route", *(f"list_{column}" for column in _FILTER_COLUMNS)]
+FILTER_COLUMNS = PAGED_ROUTES["full"]
 _RUN_BITS = 6
 
 # HTTP status codes.
@@ -75,7 +74,9 @@ def page_totals(requests: DataFrame, history: DataFrame) -> DataFrame:
         "page_rows": F.least(remaining, limit),
         "has_more": remaining > limit,
     }
-    return lookup_join(paged_requests(requests), list_sizes(history), LIST).select(
+    markets = history.groupBy(*FILTER_COLUMNS).count()
+    sizes = _in_lists(markets).groupBy("list_id").agg(F.sum("count").alias("total"))
+    return lookup_join(_paged_requests(requests), sizes, ["list_id"]).select(
         "request_id",
         "accepted",
         *[F.when(F.col("accepted"), value).alias(name) for name, value in measures.items()],
@@ -89,64 +90,68 @@ def answer_pages(requests: DataFrame, history: DataFrame) -> DataFrame:
     are shuffled and numbered. Pages meet blocks and leads through short runs of positions.
     """
     limit, offset = F.col("limit"), F.col("offset")
-    pages = paged_requests(requests).where("accepted")
+    pages = _paged_requests(requests).where("accepted")
     pages = pages.withColumn("run", _runs(offset, F.try_add(offset, limit)))
+    by_run, by_block = ["run", "list_id"], [BLOCK, "list_id"]
 
     members = _in_lists(in_blocks(history, PAGE_ORDER))
-    spans = block_spans(possible_matches(members, pages, LIST), LIST)
-    needed = spans.withColumn("run", _runs(F.col(START), F.col(END))).join(
-        pages.select(*LIST, "run").distinct(), [*LIST, "run"], "left_semi"
+    needed = (
+        block_spans(possible_matches(members, pages, ["list_id"]), ["list_id"])
+        .withColumn("run", _runs(F.col(START), F.col(END)))
+        .join(pages.select(by_run).distinct(), by_run, "left_semi")
     )
-    needed = materialize(needed.select(*LIST, BLOCK, START).distinct(), "requested-blocks")
+    needed = materialize(needed.select(*by_block, START).distinct(), "requested-blocks")
 
     numbered = (
-        possible_matches(members, needed, [*LIST, BLOCK])
-        .join(needed, [*LIST, BLOCK])
-        .withColumn("position", position(LIST, PAGE_ORDER))
+        possible_matches(members, needed, by_block)
+        .join(needed, by_block)
+        .withColumn("position", position(["list_id"], PAGE_ORDER))
         .withColumn("run", F.shiftright(F.col("position") - 1, _RUN_BITS))
     )
     page_position = F.col("position") - offset
     return (
-        lookup_join(pages, numbered, [*LIST, "run"], "inner")
+        lookup_join(pages, numbered, by_run, "inner")
         .where(page_position.between(1, limit))
         .select("request_id", page_position.cast("int").alias("page_position"), *SNAPSHOT_COLUMNS)
     )
 
 
-def paged_requests(requests: DataFrame) -> DataFrame:
-    """Each paged request's list, ``limit`` and ``offset``, and whether it is ``accepted``."""
+def page_bounds() -> dict[str, Column]:
+    """A request's effective ``limit`` and ``offset``, and whether they are ``in_range``."""
     limit = F.least(F.coalesce("page_limit", F.lit(DEFAULT_LIMIT)), F.lit(MAX_LIMIT))
     offset = or_zero("page_offset")
-    accepted = F.concat(*LIST).isNotNull() & (limit >= 1) & (offset >= 0)
+    return {"limit": limit, "offset": offset, "in_range": (limit >= 1) & (offset >= 0)}
+
+
+def _paged_requests(requests: DataFrame) -> DataFrame:
+    """Each paged request's list, ``limit`` and ``offset``, and whether it is ``accepted``."""
+    by_route = [F.when(F.col("route") == route, _list_id(route)) for route in PAGED_ROUTES]
+    accepted = F.col("list_id").isNotNull() & F.col("in_range")
     return (
         requests.where(F.col("route").isin(*PAGED_ROUTES))
         .withColumnRenamed("municipio", "municipio_nome")
-        .withColumns(_list_values())
-        .withColumns({"limit": limit, "offset": offset, "accepted": accepted})
-        .select("request_id", *LIST, "limit", "offset", "accepted")
+        .withColumns({"list_id": F.coalesce(*by_route), **page_bounds()})
+        .select("request_id", "list_id", "limit", "offset", accepted.alias("accepted"))
     )
 
 
-def list_sizes(history: DataFrame) -> DataFrame:
-    """Every list that a paged request can ask for, with its ``total`` of leads."""
-    markets = history.groupBy(*_FILTER_COLUMNS).count()
-    return _in_lists(markets).groupBy(LIST).agg(F.sum("count").alias("total"))
-
-
 def _in_lists(leads: DataFrame) -> DataFrame:
-    """Each row once per route, with the list of that route that it belongs to."""
-    routes = F.explode(array_literal(list(PAGED_ROUTES)))
-    return leads.withColumn("route", routes).withColumns(_list_values())
+    """Each row once for every list that it belongs to."""
+    list_ids = F.array(*[_list_id(route) for route in PAGED_ROUTES])
+    return leads.withColumn("list_id", F.explode(list_ids)).where(F.col("list_id").isNotNull())
 
 
-def _list_values() -> dict[str, Column]:
-    """The values that name a list. Those that its ``route`` doesn't match on are left empty."""
+def _list_id(route: str) -> Column:
+    """A text that names one list of a route; null if a value that the route needs is.
 
-    def value(column: str) -> Column:
-        routes = [route for route, columns in PAGED_ROUTES.items() if column in columns]
-        return F.when(F.col("route").isin(routes), F.col(column)).otherwise("")
-
-    return {f"list_{column}": value(column) for column in _FILTER_COLUMNS}
+    Each value is preceded by its length, so different values never run together alike.
+    """
+    parts = [
+        part
+        for column in PAGED_ROUTES[route]
+        for part in (F.lit(" "), F.octet_length(column).cast("string"), F.lit(":"), F.col(column))
+    ]
+    return F.concat(F.lit(route), *parts)
 
 
 def _runs(start: Column, end: Column) -> Column:

@@ -7,7 +7,7 @@ import pytest
 
 from leadmill.history.lifecycle import successors
 from leadmill.networks.contacts import contact_groups
-from leadmill.networks.identities import business_identities
+from leadmill.networks.identities import business_identities, identity_links
 from leadmill.networks.queries import resolve_business_identities
 from leadmill.sources.sql import CNPJ, newest
 from tests.support import bag, establishment, sql_rows, table
@@ -90,6 +90,13 @@ def test_each_rule_links_and_a_single_coincidence_does_not(spark):
     assert found.where("business_id = cnpj AND evidence IS NULL").count() == len(unrelated)
 
 
+def test_very_long_names_are_compared_to_their_last_letter(spark):
+    name = "".join(random.Random(1).choices("ABCDEFGH", k=10_000))
+    records = [site("A", 1, name + "XX"), site("B", 1, name + "XY"), site("C", 1, name + "ZZ")]
+    found = identity_links(table(spark, "estabelecimentos", records), table(spark, "empresas", []))
+    assert bag(found) == bag([("B10", "A10", "name_address")])
+
+
 def test_identities_partition_all_establishments(spark, odd_dir):
     found = resolve_business_identities(spark, odd_dir).toPandas()
     expected = sql_rows(odd_dir, f"SELECT DISTINCT {CNPJ} FROM {newest('estabelecimentos')}")

@@ -1,5 +1,6 @@
 """Reports whose verdicts are worked out by hand. All contacts are made up for the tests."""
 
+from leadmill.markets.activities import related_activities
 from leadmill.markets.campaigns import rate_contacts
 from leadmill.quality.profile import volume_shifts
 from leadmill.schemas import MONTH
@@ -57,3 +58,13 @@ def test_a_lost_shard_is_suspect_but_a_dip_in_a_small_state_is_not(spark):
     ]
     suspect = mapping(volume_shifts(table(spark, "estabelecimentos", records)), "uf", "is_suspect")
     assert suspect == {"SP": True, "RJ": False, "MG": True, "AC": False, None: False}
+
+
+def test_a_huge_list_of_activities_counts_in_full_without_being_paired_in_full(spark):
+    lists = [",".join(f"{code:07d}" for code in range(100_000)), *["0000001,0099999"] * 2, "9" * 7]
+    records = [
+        establishment(f"{number}/0/0", cnae_fiscal_secundaria=codes)
+        for number, codes in enumerate(lists)
+    ]
+    pairs = related_activities(table(spark, "estabelecimentos", records))
+    assert bag(pairs) == bag([("0000001", "0099999", 3, 3, 3, 4 / 3)])
