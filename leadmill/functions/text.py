@@ -1,6 +1,5 @@
 """Text tests and normalisation. Case changes touch ASCII letters only, whatever the locale."""
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -63,17 +62,6 @@ def loose_spelling(text: ColumnOrName) -> Column:
     return F.regexp_replace(unaccented_upper(text), "[^0-9A-Z]+", "")
 
 
-def near_spellings(text: ColumnOrName, encode: Callable[[Column], Column] = as_column) -> Column:
-    """The text itself and every way to drop one character from it.
-
-    Two texts share one of these if a character was added, dropped, changed or moved. With a hash
-    for ``encode``, the result grows with the text's length instead of with its square.
-    """
-    text = as_column(text)
-    places = F.sequence(F.lit(1), F.length(text) + 1)
-    return F.transform(places, lambda at: encode(F.overlay(text, F.lit(""), at, 1)))
-
-
 def trigrams(text: ColumnOrName) -> Column:
     """The distinct runs of three consecutive code points, found in one pass over the text."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(.{3}))."), 1))

@@ -104,22 +104,17 @@ def survival_curves(establishments: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def successors(
-    establishments: DataFrame, max_gap_days: int = SUCCESSION_DAYS, site: Column | None = None
-) -> DataFrame:
+def successors(establishments: DataFrame, max_gap_days: int = SUCCESSION_DAYS) -> DataFrame:
     """Each active establishment with the one of another company that closed there just before.
 
     Openings and closures at an address are never paired up. The closures become a timeline of
     spans that don't overlap, and each opening looks up the one span that holds it, so an address
     shared by millions costs little more per row than any other.
-
-    ``site`` is what the two must have in common, if it is more than the street address.
     """
-    site = street_address() if site is None else site
 
     def events(status: str, date_column: str) -> DataFrame:
         records = identified(establishments.where(has_status(status)))
-        dated = compute_once(records, site=site, day=parse_date(date_column))
+        dated = compute_once(records, site=street_address(), day=parse_date(date_column))
         return dated.select("cnpj", COMPANY, "site", "day").dropna(subset=["site", "day"])
 
     def period(day: str) -> Column:

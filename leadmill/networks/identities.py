@@ -1,50 +1,64 @@
 """Which establishments of different companies are one real business.
 
-No single coincidence links two establishments. It takes one of these, and links are transitive:
+No single coincidence links two establishments. It takes two, in any release, and links are
+transitive:
 
 ``name_address``
-    a similar trade or legal name at the same address;
+    a similar trade or legal name at the same premises;
 ``name_contact``
-    a similar name, with the same private contact in the same municipality;
+    a similar name with the same contact, in the same municipality;
 ``address_contact``
-    the same address, private contact and principal activity;
+    the same premises and contact, with the same principal activity;
 ``handover``
-    the same address and activity, one opening within a month of the other's closure.
+    the same premises and contact, one opening within three months of the other's closure.
 
-Names are similar if they differ only in accents, punctuation, legal form, word order and one
-letter. A contact is private if few companies file it. Every rule comes down to sharing a key, and
-those who share one are linked through one of them, so no pairs are formed even at an address that
-millions have filed.
+A name, building or contact counts by how exclusive it is: the companies that coincide, over all
+the establishments that have it. A bookkeeper's phone or an office tower is thus worth next to
+nothing, while a business keeps its evidence however often it registers. Two units of a building
+are different premises, and a record without a unit goes with the only unit that fits.
+
+Every rule comes down to sharing a key, and those who share one are linked through one of them, so
+no pairs are formed even at an address that millions have filed.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.functions.fields import activity_code, is_active, parse_date, phone, street_address
-from leadmill.functions.text import digits_only, near_spellings, plain_name
-from leadmill.history.lifecycle import successors
-from leadmill.networks.contacts import CONTACT, contact_circles, contact_uses
+from leadmill.functions.fields import activity_code, has_status, is_active, parse_date
+from leadmill.functions.matching import (
+    building_keys,
+    contact_keys,
+    name_key,
+    near_name_keys,
+    unit_key,
+)
 from leadmill.operators.graph import connected_components
-from leadmill.operators.joins import lookup_join, possible_matches
+from leadmill.operators.joins import lookup_join
 from leadmill.operators.records import collapse_max, identified
-from leadmill.schemas import COMPANY
+from leadmill.schemas import CLOSED, COMPANY, MONTH
 from leadmill.session import concurrently
 from leadmill.storage.scratch import materialize
 
-HANDOVER_DAYS = 31
-MOST_COMPANIES_PER_CONTACT = 5
+HANDOVER_MONTHS = 3
+# The two coincidences of a rule must be this exclusive between them.
+LEAST_WEIGHT = 0.5
 
-# Words for legal forms, which say nothing about which business a name stands for.
-_LEGAL_FORMS = r"\b(?:LTDA|ME|MEI|EPP|EIRELI|CIA|SA|S A)\b"
-# Shorter names are mostly placeholders and initials.
-_SHORTEST_NAME = 5
+_COMPARED = (
+    "nome_fantasia logradouro numero complemento cep municipio ddd1 telefone1 ddd2 telefone2 "
+    "correio_eletronico cnae_fiscal_principal situacao_cadastral data_situacao_cadastral "
+    "data_inicio_atividade"
+).split()
+_SPREADS = ("spread", "other_spread")
 
 
 def business_identities(establishments: DataFrame, companies: DataFrame) -> DataFrame:
-    """Each establishment of one release with the business that it belongs to.
+    """Each establishment of any release with the business that it belongs to.
 
-    ``business_id`` is the business's least ``cnpj`` and ``current_cnpj`` its newest active one,
-    the one to contact. ``evidence`` names the rules that link this establishment directly.
+    ``business_id`` is the business's least ``cnpj``. ``current_cnpj``, the one to contact, is the
+    newest of those that were active when last listed. ``evidence`` names the rules that link this
+    establishment directly.
     """
     links = materialize(identity_links(establishments, companies), "identity-links")
     evidence = (
@@ -56,11 +70,11 @@ def business_identities(establishments: DataFrame, companies: DataFrame) -> Data
     members = (
         identified(establishments)
         .groupBy("cnpj")
-        .agg(F.max(standing).alias("standing"))
+        .agg(F.max(F.struct(MONTH, standing.alias("standing"))).alias("last"))
         .join(connected_components(links).withColumnRenamed("node", "cnpj"), "cnpj", "left")
         .join(evidence, "cnpj", "left")
         .withColumn("business_id", F.coalesce("component", "cnpj"))
-        .select("cnpj", "business_id", "standing", "evidence")
+        .select("cnpj", "business_id", "last.standing", "evidence")
     )
     members = materialize(members, "business-members")
     businesses = (
@@ -79,86 +93,125 @@ def business_identities(establishments: DataFrame, companies: DataFrame) -> Data
 
 def identity_links(establishments: DataFrame, companies: DataFrame) -> DataFrame:
     """Links ``a``-``b`` with their ``rule``: enough of them to connect all that the rules link."""
-    by_keys, by_handover = concurrently(
-        establishments.sparkSession,
-        lambda: _key_links(establishments, companies),
-        lambda: _handover_links(establishments),
+    keys = materialize(_rule_keys(establishments, companies), "identity-keys")
+    by_member = keys.groupBy("key", COMPANY).agg(
+        F.count_distinct("cnpj").alias("sites"),
+        *(F.min(name).alias(f"least_{name}") for name in ("cnpj", "unit", "closing")),
+        *(F.max(name).alias(name) for name in ("unit", "closing", "spread", "other_spread")),
+    )
+    coinciding = F.count("*")
+    exclusive = sum(coinciding / F.greatest(F.max(name), coinciding) for name in _SPREADS)
+    # A key that several branches of one company have can't tell which of them is meant.
+    weight = exclusive * (coinciding / F.sum("sites")) ** 2
+    one_unit = F.min("least_unit").eqNullSafe(F.max("unit"))
+    both_sides = F.coalesce(F.min("least_closing") != F.max("closing"), F.lit(True))
+    links = (coinciding > 1) & (weight >= LEAST_WEIGHT) & one_unit & both_sides
+    hubs = by_member.groupBy("key").agg(F.when(links, F.min("least_cnpj")).alias("hub")).dropna()
+    linked = lookup_join(keys, materialize(hubs, "identity-hubs"), ["key"], "inner")
+    return linked.select("cnpj", "hub", "rule").toDF("a", "b", "rule").where("a != b").distinct()
+
+
+def _rule_keys(establishments: DataFrame, companies: DataFrame) -> DataFrame:
+    """Every ``key`` under which a ``rule`` might link a ``cnpj``, with its two values' spreads."""
+    spark = establishments.sparkSession
+    records, legal_names = concurrently(
+        spark, lambda: _records(establishments), lambda: _legal_names(companies)
+    )
+    trade_names = records.select(F.col("cnpj").alias("holder"), "name")
+    names = trade_names.union(legal_names).distinct().groupBy("name").count().where("count > 1")
+    buildings, contacts, names = concurrently(
+        spark,
+        lambda: _shared(records, "building"),
+        lambda: _shared(records, "contact"),
+        lambda: materialize(names.toDF("name", "name_spread"), "name-spreads"),
+    )
+
+    def having(rows: DataFrame, kind: str, shared: DataFrame) -> DataFrame:
+        values = rows.withColumn(kind, F.explode(f"{kind}s"))
+        return materialize(lookup_join(values, shared, [kind], "inner"), f"shared-{kind}s")
+
+    def named(rows: DataFrame) -> DataFrame:
+        legal = lookup_join(rows.drop("name"), legal_names, [COMPANY], "inner")
+        either = rows.unionByName(legal).dropna(subset="name").distinct()
+        spread = lookup_join(either, names, ["name"], key_source=rows)
+        return spread.withColumn("spelling", F.explode(near_name_keys("name")))
+
+    housed, reached = concurrently(
+        spark,
+        lambda: having(records, "building", buildings),
+        lambda: having(records, "contact", contacts),
+    )
+    both = having(housed, "contact", contacts)
+    own = ["cnpj", COMPANY, "name"]
+    housed = named(housed.select(*own, "building", "building_spread", "unit"))
+    reached = named(reached.select(*own, "contact", "contact_spread", "municipio"))
+    after_closure = F.sequence("closed", F.col("closed") + HANDOVER_MONTHS)
+    events = both.withColumns({"time": F.col("opened"), "closing": F.lit(False)}).unionByName(
+        both.withColumns({"time": F.explode(after_closure), "closing": F.lit(True)})
+    )
+    keys = [
+        _keyed(housed, "name_address", ["name", "building"], "spelling", "building"),
+        _keyed(reached, "name_contact", ["name", "contact"], "spelling", "contact", "municipio"),
+        _keyed(both, "address_contact", ["building", "contact"], "building", "contact", "activity"),
+        _keyed(events, "handover", ["building", "contact"], "building", "contact", "time"),
+    ]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), keys)
+
+
+def _keyed(rows: DataFrame, rule: str, evidence: list[str], *columns: str) -> DataFrame:
+    """The rows that have all the columns, keyed by them: in a building, also by their unit."""
+    keys = [F.xxhash64(F.lit(rule), *columns)]
+    if "unit" in rows.columns:
+        keys.append(F.xxhash64(keys[0], F.coalesce("unit", F.lit(0))))
+    return rows.dropna(subset=list(columns)).select(
+        F.lit(rule).alias("rule"),
+        F.explode(F.array(*keys)).alias("key"),
+        *(name for name in ("cnpj", COMPANY, "unit", "closing") if name in rows.columns),
+        *(F.col(f"{kind}_spread").alias(name) for kind, name in zip(evidence, _SPREADS)),
     )
-    links = by_keys.union(by_handover).toDF("a", "b", "rule")
-    return links.where(F.col("a") != F.col("b")).distinct()
 
 
-def _handover_links(establishments: DataFrame) -> DataFrame:
-    site = F.concat(street_address(), F.lit(" "), activity_code("cnae_fiscal_principal"))
-    handovers = successors(establishments, HANDOVER_DAYS, site)
-    return handovers.select("cnpj", "predecessor_cnpj", F.lit("handover"))
+def _records(establishments: DataFrame) -> DataFrame:
+    """What is compared of each distinct record. Dates are numbers of months."""
 
+    def month_of(day: str) -> Column:
+        return F.months_between(F.trunc(parse_date(day), "month"), F.lit("1900-01-01")).cast("int")
 
-def _key_links(establishments: DataFrame, companies: DataFrame) -> DataFrame:
-    """Each ``cnpj`` with the ``hub`` that a ``rule`` of names, addresses or contacts ties it to."""
-    records = identified(establishments).select(
+    def hashed(values: Column) -> Column:
+        return F.transform(values, lambda value: F.xxhash64(value))
+
+    distinct = identified(establishments).select("cnpj", COMPANY, *_COMPARED).distinct()
+    records = distinct.select(
         "cnpj",
         COMPANY,
-        "nome_fantasia",
         "municipio",
-        street_address().alias("address"),
+        _proper_name("nome_fantasia"),
+        hashed(building_keys()).alias("buildings"),
+        F.get(hashed(F.array_compact(F.array(unit_key()))), 0).alias("unit"),
+        hashed(contact_keys()).alias("contacts"),
         activity_code("cnae_fiscal_principal").alias("activity"),
-        F.col("correio_eletronico").alias("email"),
-        digits_only(phone()).alias("phone"),
-    )
-    records = materialize(records.distinct(), "identity-records")
-    uses = contact_uses(records, "email", "phone")
-    private = contact_circles(uses, MOST_COMPANIES_PER_CONTACT).select(CONTACT)
-    uses = materialize(lookup_join(uses, private, CONTACT, "left_semi"), "private-contacts")
-
-    blocks = (
-        _blocks(records, "name_address", "address")
-        .union(_blocks(uses, "name_contact", *CONTACT, "municipio"))
-        .union(_blocks(uses, "address_contact", "address", *CONTACT, "activity"))
-    )
-    neighbours = materialize(_with_other_companies(blocks, ["rule", "block"]), "neighbours")
-    needs_name = F.col("rule") != "address_contact"
-    spellings = _spellings(neighbours.where(needs_name), companies)
-    namesakes = _with_other_companies(spellings, ["rule", "block", "spelling"])
-    link = ["cnpj", "hub", "rule"]
-    return neighbours.where(~needs_name).select(link).union(namesakes.select(link))
-
-
-def _blocks(records: DataFrame, rule: str, *columns: str) -> DataFrame:
-    """The records that have all the columns, with their values as the rule's ``block``."""
-    block = F.to_json(F.array(*columns))
-    return records.dropna(subset=list(columns)).select(
-        F.lit(rule).alias("rule"), block.alias("block"), "cnpj", COMPANY, "nome_fantasia"
+        month_of("data_inicio_atividade").alias("opened"),
+        F.when(has_status(CLOSED), month_of("data_situacao_cadastral")).alias("closed"),
     )
+    return materialize(records, "identity-records")
 
 
-def _with_other_companies(members: DataFrame, key: list[str]) -> DataFrame:
-    """The members that share their key with another company, and its least ``cnpj`` as ``hub``.
+def _legal_names(companies: DataFrame) -> DataFrame:
+    """Each company's distinct names, of which it has at most one per release."""
+    by_release = collapse_max(companies, [COMPANY, MONTH], ["razao_social"]).drop(MONTH).distinct()
+    names = materialize(by_release.select(COMPANY, _proper_name("razao_social")), "legal-names")
+    return names.dropna()
 
-    Nearly all keys belong to one company. A first pass over hashes alone sets those aside.
-    """
-    hashed = members.withColumn("key_hash", F.xxhash64(*key))
-    is_mixed = F.min(F.xxhash64(COMPANY)) != F.max(F.xxhash64(COMPANY))
-    mixed = hashed.groupBy("key_hash").agg(is_mixed.alias("is_mixed")).where("is_mixed")
-    likely = materialize(possible_matches(hashed, mixed, ["key_hash"]), "shared-keys")
-    hub = F.when(F.min(COMPANY) != F.max(COMPANY), F.min("cnpj"))
-    return lookup_join(likely, likely.groupBy(key).agg(hub.alias("hub")).dropna(), key, "inner")
-
-
-def _spellings(members: DataFrame, companies: DataFrame) -> DataFrame:
-    """Each member of a block with the near spellings of its trade name and its legal name."""
-    relevant = possible_matches(companies, members, [COMPANY])
-    names = F.array_distinct(F.array(_core_name("nome_fantasia"), _core_name("razao_social")))
-    named = (
-        lookup_join(members, collapse_max(relevant, [COMPANY], ["razao_social"]), [COMPANY])
-        .select("rule", "block", "cnpj", COMPANY, F.explode(names).alias("name"))
-        .where(F.length("name") >= _SHORTEST_NAME)
-    )
-    spellings = F.explode(near_spellings("name", F.xxhash64))
-    return materialize(named, "named-neighbours").withColumn("spelling", spellings).drop("name")
+
+def _proper_name(name: str) -> Column:
+    """The name's key, or null if it has neither letters nor numbers."""
+    keys = F.filter(F.array(name_key(name)), lambda key: F.coalesce(key.letters, key.numbers) != "")
+    return F.get(keys, 0).alias("name")
 
 
-def _core_name(name: str) -> Column:
-    """A name's plain words without legal forms, sorted, as their order often varies."""
-    words = F.split(F.regexp_replace(plain_name(name), _LEGAL_FORMS, ""), " ")
-    return F.array_join(F.sort_array(F.array_remove(words, "")), " ")
+def _shared(records: DataFrame, kind: str) -> DataFrame:
+    """The buildings or contacts that several companies have, with their number of establishments."""
+    holders = records.select("cnpj", COMPANY, F.explode(f"{kind}s").alias(kind)).distinct()
+    spread = F.when(F.min(F.xxhash64(COMPANY)) != F.max(F.xxhash64(COMPANY)), F.count("*"))
+    spreads = holders.groupBy(kind).agg(spread.alias(f"{kind}_spread")).dropna()
+    return materialize(spreads, f"{kind}-spreads")

@@ -1,13 +1,15 @@
-"""The network reports, run on the newest month of the tables in a data folder."""
+"""The network reports, run on the tables in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.functions.text import tidy_name
-from leadmill.networks import contacts
+from leadmill.networks import contacts, filings
 from leadmill.networks.hubs import hub_scores
 from leadmill.networks.identities import business_identities
 from leadmill.operators.similarity import similar_names
-from leadmill.sources.tables import read_newest, read_newest_release
+from leadmill.sources.tables import read_newest, read_table, read_tables
+
+_FILED_AND_LISTED = "estabelecimentos", "empresas", "pending_registrations"
 
 
 def shared_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +40,15 @@ def similar_company_names(spark: SparkSession, data_dir: str, threshold: float =
 
 def resolve_business_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each establishment with the real business that it belongs to, across registrations."""
-    return business_identities(*read_newest_release(spark, data_dir))
+    return business_identities(*read_tables(spark, data_dir, "estabelecimentos", "empresas"))
+
+
+def screen_pending_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each pending filing is a new business, or one that is known or filed already."""
+    return filings.screen_filings(*read_tables(spark, data_dir, *_FILED_AND_LISTED))
+
+
+def identity_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair that clerks have reviewed, with their opinion beside the resolver's."""
+    identities = filings.identities_with_filings(*read_tables(spark, data_dir, *_FILED_AND_LISTED))
+    return filings.compare_with_reviews(identities, read_table(spark, data_dir, "identity_reviews"))

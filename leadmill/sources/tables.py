@@ -33,6 +33,16 @@ TABLE_SCHEMAS = {
         "file_name string, folder string, size_bytes bigint, landed_at timestamp, file_bytes binary"
     ),
     "remote_listing": "href string, last_modified timestamp, size_bytes bigint",
+    "transfer_replies": (
+        "file_name string, folder string, attempt_no bigint, http_status int, "
+        "content_type string, file_bytes binary"
+    ),
+    "pending_registrations": text_schema([*ESTABLISHMENTS.fields, "razao_social"]).add(
+        "filing_id", "long"
+    ),
+    "identity_reviews": (
+        "review_id bigint, reviewed_at timestamp, cnpj_a string, cnpj_b string, same_business boolean"
+    ),
 }
 
 

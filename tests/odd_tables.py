@@ -78,7 +78,11 @@ POOLS = {
 }
 TYPES = {
     **dict.fromkeys("line_no size_bytes request_id page_limit page_offset".split(), pa.int64()),
-    **dict.fromkeys(["landed_at", "last_modified", "requested_at"], pa.timestamp("us", "UTC")),
+    **dict.fromkeys(["attempt_no", "filing_id", "review_id"], pa.int64()),
+    **dict.fromkeys(["landed_at", "last_modified"], pa.timestamp("us", "UTC")),
+    **dict.fromkeys(["requested_at", "reviewed_at"], pa.timestamp("us", "UTC")),
+    "http_status": pa.int32(),
+    "same_business": pa.bool_(),
     "file_bytes": pa.binary(),
 }
 ARCHIVE_NAMES = dict(zip(DATASETS, ["Estabelecimentos", "Empresas", "Cnaes", "Municipios"]))
@@ -109,6 +113,9 @@ class _Generator(random.Random):
             "code_lines": self.lines(ACTIVITIES, 4) + self.lines(MUNICIPALITIES, 4),
             "landed_files": landed,
             "remote_listing": self.listing(landed),
+            "transfer_replies": self.replies(landed),
+            "pending_registrations": [self.filing(number) for number in range(60)],
+            "identity_reviews": [self.review(number) for number in range(60)],
         }
 
     def value(self, column: str) -> str | None:
@@ -161,6 +168,29 @@ class _Generator(random.Random):
             "page_offset": self.choice([None, None, 0, 1, 2, 20, 600, 2**63 - 1, -1, -(2**63)]),
         }
 
+    def filing(self, number: int) -> dict:
+        name = self.value("razao_social")
+        return {"filing_id": number, **self.record(ESTABLISHMENTS), "razao_social": name}
+
+    def review(self, number: int) -> dict:
+        pair = self.choices(["40718253000110", "00000001000110", "00000002000110", "4", None], k=2)
+        opinion = {"same_business": self.choice([True, False, None]), "reviewed_at": CUTOFF}
+        return {"review_id": number, "cnpj_a": pair[0], "cnpj_b": pair[1], **opinion}
+
+    def replies(self, landed: list[dict]) -> list[dict]:
+        return [
+            {
+                "file_name": file["file_name"],
+                "folder": file["folder"],
+                "attempt_no": attempt,
+                "http_status": status,
+                "content_type": "application/zip",
+                "file_bytes": zipped(self.member(ESTABLISHMENTS, file["file_name"]))[:length],
+            }
+            for file in landed
+            for attempt, status, length in [(1, 503, None), (2, 200, 40), (4, 200, None)]
+        ]
+
     def line(self, dataset: Dataset) -> str:
         line = as_line(dataset, self.record(dataset)).replace("\n", "\r")
         faulty = ["", line + ";", line[:-1], line + "x", line.partition(";")[2], "<p>", " " + line]

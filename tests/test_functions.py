@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from leadmill.functions import fields, identifiers, paths, text
+from leadmill.functions import fields, identifiers, matching, paths, text
 from tests.support import frame, mapping
 
 CASES = {
@@ -39,7 +39,7 @@ CASES = {
     paths.dataset_of: {"a.ESTABELE": "ESTABELE", "a.estabele": None, "ESTABELE": None},
     text.tidy_name: {"  são   José ltda. ": "SãO JOSé LTDA."},
     text.plain_name: {" São-José & Cia. ": "SAO JOSE CIA", "***": None},
-    text.near_spellings: {"SÃO": ["ÃO", "SO", "SÃ", "SÃO"], None: None},
+    matching.numbers_in: {"N. 007 BL 0": "7 0", "S/N": None, None: None},
     text.trigrams: {
         "AAAAB": ["AAA", "AAB"],
         "AB": [],

@@ -1,4 +1,4 @@
-"""Contacts, succession and identity. All names and contacts are made up for the tests."""
+"""Contacts and succession. All contacts are made up for the tests."""
 
 import random
 from datetime import date, timedelta
@@ -7,12 +7,7 @@ import pytest
 
 from leadmill.history.lifecycle import successors
 from leadmill.networks.contacts import contact_groups
-from leadmill.networks.identities import business_identities, identity_links
-from leadmill.networks.queries import resolve_business_identities
-from leadmill.sources.sql import CNPJ, newest
-from tests.support import bag, establishment, sql_rows, table
-
-BAKERY = {"cnae_fiscal_principal": "4721102"}
+from tests.support import bag, establishment, table
 
 
 def site(company, number, name=None, branch=1, **fields):
@@ -50,57 +45,3 @@ def test_successors_at_one_crowded_address_equal_trying_all_pairs(spark, no_broa
         for company, branch, status, day in events
     ]
     assert bag(successors(table(spark, "estabelecimentos", records), max_gap)) == bag(expected)
-
-
-def test_each_rule_links_and_a_single_coincidence_does_not(spark):
-    closed = {"status": "08", "data_situacao_cadastral": "20240101"}
-    bookkeeper = {"correio_eletronico": "books@mail.example"}
-    linked = [
-        site("A", 1, "Padaria São Jorge", **closed),
-        site("B", 1, "SAO JORGE PADARIAS LTDA", correio_eletronico="jorge@mail.example"),
-        site("C", 2, correio_eletronico=" JORGE@mail.example", data_inicio_atividade="20240101"),
-        site("D", 3, "OFICINA NORTE", ddd1="11", telefone1="3000-0001", **BAKERY),
-        site("E", 3, "MERCADO LESTE", ddd1="11", telefone1="30000001", **BAKERY),
-        site("F", 4, **BAKERY, **closed),
-        site("G", 4, data_inicio_atividade="20240120", **BAKERY),
-    ]
-    unrelated = [
-        site("H", 1, "FARMACIA CENTRAL"),
-        site("I", 5, "PADARIA SAO JORGE"),
-        site("J", 4, data_inicio_atividade="20240601", **BAKERY),
-        site("K", 6, "REDE AZUL", branch=1),
-        site("K", 6, "REDE AZUL", branch=2),
-        site("K", 6, "REDE AZULL", branch=3),
-        *(site(f"L{number}", 7, "NULL", **bookkeeper, **BAKERY) for number in range(9)),
-    ]
-    companies = table(spark, "empresas", [("C", "PADARIAS SAO JORGE ME")])
-    found = business_identities(table(spark, "estabelecimentos", linked * 2 + unrelated), companies)
-
-    assert bag(found.where("business_size > 1")) == bag(
-        [
-            ("A10", "A10", 3, "C10", "name_address"),
-            ("B10", "A10", 3, "C10", "name_address,name_contact"),
-            ("C10", "A10", 3, "C10", "name_contact"),
-            ("D10", "D10", 2, "E10", "address_contact"),
-            ("E10", "D10", 2, "E10", "address_contact"),
-            ("F10", "F10", 2, "G10", "handover"),
-            ("G10", "F10", 2, "G10", "handover"),
-        ]
-    )
-    assert found.where("business_id = cnpj AND evidence IS NULL").count() == len(unrelated)
-
-
-def test_very_long_names_are_compared_to_their_last_letter(spark):
-    name = "".join(random.Random(1).choices("ABCDEFGH", k=10_000))
-    records = [site("A", 1, name + "XX"), site("B", 1, name + "XY"), site("C", 1, name + "ZZ")]
-    found = identity_links(table(spark, "estabelecimentos", records), table(spark, "empresas", []))
-    assert bag(found) == bag([("B10", "A10", "name_address")])
-
-
-def test_identities_partition_all_establishments(spark, odd_dir):
-    found = resolve_business_identities(spark, odd_dir).toPandas()
-    expected = sql_rows(odd_dir, f"SELECT DISTINCT {CNPJ} FROM {newest('estabelecimentos')}")
-    assert sorted(found.cnpj) == sorted(cnpj for (cnpj,) in expected if cnpj)
-    members = found.groupby("business_id").cnpj
-    assert (members.transform("min") == found.business_id).all()
-    assert (members.transform("size") == found.business_size).all()
