@@ -5,7 +5,6 @@ stops anywhere is therefore finished by running it again.
 """
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,28 +66,23 @@ def load_release(warehouse: Warehouse, release: Release) -> LoadReport:
 
 def rebuild_current(warehouse: Warehouse, release: Release) -> LoadReport:
     """Check the keys, extend the dimensions and replace the current leads."""
-    return with_leads(
-        warehouse, release, lambda leads: warehouse.current.replace(leads, release.month)
-    )
+    leads, report = checked_leads(warehouse, release)
+    warehouse.current.replace(leads, release.month)
+    return report
 
 
-def with_leads(
-    warehouse: Warehouse, release: Release, write: Callable[[DataFrame], None]
-) -> LoadReport:
-    """Store the release's new codes, and hand its leads to ``write``.
-
-    Only leads that pass the key check get there. The others are listed meanwhile.
-    """
+def checked_leads(warehouse: Warehouse, release: Release) -> tuple[DataFrame, LoadReport]:
+    """The release's leads that pass the key check, once its new codes and the others are stored."""
 
-    def build() -> None:
+    def build() -> DataFrame:
         extend_dimensions(warehouse, release.activities, release.municipalities)
         labels = warehouse.activities.read(), warehouse.municipalities.read()
-        write(consolidate(release.establishments, release.companies, *labels))
+        return consolidate(release.establishments, release.companies, *labels)
 
-    _, withheld = concurrently(
+    leads, withheld = concurrently(
         warehouse.spark, build, lambda: _report_withheld(warehouse.withheld, release)
     )
-    return LoadReport(release.month, withheld)
+    return leads, LoadReport(release.month, withheld)
 
 
 def extend_dimensions(

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.operators.merge import merge_actions
-from leadmill.plans.load import with_leads
+from leadmill.operators.months import stamp_month
+from leadmill.plans.load import checked_leads
 from leadmill.schemas import MONTH
 from leadmill.sources.releases import Release
+from leadmill.storage.scratch import materialize
 from leadmill.storage.table import Table
 from leadmill.storage.warehouse import Warehouse
 
@@ -18,26 +20,24 @@ TARGET_FILE_BYTES = 128 << 20
 
 
 def merge_release(warehouse: Warehouse, release: Release) -> DataFrame:
-    """Make a stored month equal to a reissue of it, and return the logged action for each lead.
+    """Make a stored month equal to a reissue of it, and return the action taken for each lead.
 
-    Unlike loading the reissue, this also updates and deletes. The month isn't rewritten if
-    nothing differs. The current leads follow if they are that month's.
+    Unlike loading the reissue, this also updates and deletes. The current leads follow if they are
+    that month's. If nothing differs, neither the month nor the log of an earlier merge is touched.
     """
-    month = release.month
-
-    def log_actions(reissued: DataFrame) -> None:
-        actions = merge_actions(warehouse.history.read(month), reissued)
+    month, action = release.month, F.col("merge_action")
+    reissued, _ = checked_leads(warehouse, release)
+    actions = merge_actions(warehouse.history.read(month), reissued)
+    actions = materialize(stamp_month(actions, month), "merge").select(warehouse.merge_log.schema.names)
+    differs = not actions.where(action != "keep").isEmpty()
+    if differs or month not in warehouse.merge_log.partitions():
         warehouse.merge_log.replace_partitions(actions, [month])
-
-    with_leads(warehouse, release, log_actions)
-    logged = warehouse.merge_log.read(month)
-    action = F.col("merge_action")
-    leads = logged.where(action != "delete").sortWithinPartitions("cnpj")
-    if not logged.where(action != "keep").isEmpty():
+    if differs:
+        leads = actions.where(action != "delete").sortWithinPartitions("cnpj")
         if warehouse.current.partitions() == [month]:
             warehouse.current.replace(leads, month)
         warehouse.history.replace_partitions(leads, [month])
-    return logged
+    return actions
 
 
 def file_layout(history: Table) -> DataFrame:

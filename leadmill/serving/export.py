@@ -10,8 +10,9 @@ from leadmill.operators.months import in_month
 from leadmill.operators.ranking import with_position
 from leadmill.schemas import SNAPSHOT_COLUMNS, text_schema
 from leadmill.serving.search import MAX_LIMIT
-from leadmill.storage.table import FileFormat, Table
+from leadmill.storage.folder import Folder, literal
 
+REPLACED = "_replaced"
 LIST_KEY = ["cnae", "municipio_nome", "uf"]
 EXPORT_SCHEMA = text_schema(SNAPSHOT_COLUMNS).add("list_position", "long").add("page_no", "long")
 
@@ -26,16 +27,13 @@ _DIALECT = {
 # A null is written as nothing and an empty text as "". The reader only keeps the two apart if
 # its null marker is a text that doesn't occur. A file with quoted line breaks can't be split
 # between tasks, so files are kept short.
-DELIMITED = FileFormat(
-    "csv",
-    read_options={**_DIALECT, "multiLine": "true", "nullValue": uuid4().hex},
-    write_options={
-        **_DIALECT,
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "maxRecordsPerFile": "1000000",
-    },
-)
+_READING = {**_DIALECT, "multiLine": "true", "nullValue": uuid4().hex}
+_WRITING = {
+    **_DIALECT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "maxRecordsPerFile": "1000000",
+}
 
 
 def paged_lists(leads: DataFrame, page_size: int = MAX_LIMIT) -> DataFrame:
@@ -45,24 +43,40 @@ def paged_lists(leads: DataFrame, page_size: int = MAX_LIMIT) -> DataFrame:
 
 
 class LeadExport:
-    """The export of one month, in ``<root>/<month>``."""
+    """The export of one month: plain ``<root>/<month>/state=<uf>`` folders that any tool can read."""
 
     def __init__(self, spark: SparkSession, root: str, month: str) -> None:
-        self.month = month
-        self.table = Table(spark, f"{root}/{month}", EXPORT_SCHEMA, "state", DELIMITED)
+        self.spark, self.month = spark, month
+        self.root = Folder(spark, root)
+        self.folder = Folder(spark, f"{self.root.uri}/{month}")
 
     def write(self, history: DataFrame, page_size: int = MAX_LIMIT) -> None:
-        """Export every list of the month in full, in place of an earlier export."""
-        lists = paged_lists(in_month(history, self.month), page_size)
+        """Export every list of the month in full, in place of an earlier export.
+
+        The files take the month's folder only when all are written. The earlier export isn't
+        deleted, but kept under ``<root>/_replaced``.
+        """
+        lists = paged_lists(in_month(history, self.month), page_size).select(EXPORT_SCHEMA.names)
         # Rebalancing gathers each state into few files, and splits a state that is too large.
-        self.table.replace(
+        ordered = (
             lists.withColumn("state", _folder_name("uf"))
             .hint("rebalance", "state")
             .sortWithinPartitions("state", *LIST_KEY, "list_position")
         )
+        with self.root.staging() as staging:
+            fresh = Folder(self.spark, f"{staging.uri}/lists")
+            ordered.write.options(**_WRITING).partitionBy("state").csv(fresh.uri)
+            if self.folder.exists():
+                self.folder.move_to(f"{self.root.uri}/{REPLACED}/{self.month}-{uuid4().hex}")
+            fresh.move_to(self.folder.uri)
+
+    def states(self) -> list[str]:
+        """The folder of each state."""
+        return [f"{self.folder.uri}/{name}" for name in self.folder.glob("state=*")]
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        reader = self.spark.read.options(recursiveFileLookup=True, **_READING)
+        return reader.csv(literal(self.folder.uri), EXPORT_SCHEMA)
 
 
 def _folder_name(state: str) -> Column:

@@ -1,6 +1,9 @@
 """A folder on any file system that Spark can reach: local, HDFS or an object store."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +26,7 @@ class Folder:
         return self._fs.exists(self._new_path(self.uri))
 
     def has(self, glob: str) -> bool:
-        """Whether any path matches. Unlike ``glob``, it is quick however many do."""
+        """Whether any path matches."""
         return len(self._matches(glob)) > 0
 
     def glob(self, glob: str) -> list[str]:
@@ -45,6 +48,22 @@ class Folder:
         self._fs.mkdirs(child)
         return ClaimedFolder(self._fs, child)
 
+    @contextmanager
+    def staging(self) -> Iterator["ClaimedFolder"]:
+        """A new subfolder, hidden from readers, that goes with what is left in it after the block."""
+        folder = self.claim_subfolder(f"_staging-{uuid4().hex}")
+        try:
+            yield folder
+        finally:
+            folder.remove()
+
+    def move_to(self, path: str) -> None:
+        """Give the folder another path, which must be free."""
+        target = self._new_path(path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._new_path(self.uri), target):
+            raise OSError(f"Cannot move {self.uri} to {path}")
+
     def _matches(self, glob: str):
         return self._fs.globStatus(self._new_path(f"{literal(self.uri)}/{glob}")) or []
 

@@ -1,4 +1,4 @@
-"""A table of files whose writes appear all at once or not at all.
+"""A Parquet table whose writes appear all at once or not at all.
 
 Overwriting a folder deletes first, so a stop in between loses the table, and a job can't
 replace a table that it reads. Here every write goes to a new numbered folder, which counts once
@@ -13,11 +13,11 @@ A table has one writer at a time and any number of readers.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadmill.operators.evaluation import no_rows
@@ -27,18 +27,9 @@ _APPEND = "_APPEND"
 _REPLACE = "_REPLACE"
 _REPLACE_PARTITIONS = "_REPLACE_PARTITIONS"
 
+# The commit folders that this run has made, by table. No others are ever removed.
+_OWN_COMMITS: dict[str, dict[str, ClaimedFolder]] = defaultdict(dict)
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source with the options to read and to write it."""
-
-    source: str
-    read_options: Mapping[str, str] = field(default_factory=dict)
-    write_options: Mapping[str, str] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
-_LISTING = FileFormat("binaryFile")
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -49,19 +40,12 @@ class Table:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition_by: str | None = None,
-        file_format: FileFormat = PARQUET,
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.partition_by = partition_by
-        self.file_format = file_format
         self.folder = Folder(spark, path)
-        self._written: dict[str, ClaimedFolder] = {}
 
     def exists(self) -> bool:
         return bool(self._commits())
@@ -81,7 +65,7 @@ class Table:
 
     def read(self, *partitions: str, with_partition: bool = False) -> DataFrame:
         """The rows stored now, in the given partitions or else in all. Later writes don't show."""
-        rows = self._scan(self.file_format, self.schema, partitions)
+        rows = self._scan("parquet", self.schema, partitions)
         return rows if with_partition else rows.select(self.schema.names)
 
     def folders(self, *partitions: str) -> list[str]:
@@ -95,11 +79,14 @@ class Table:
 
     def files(self) -> DataFrame:
         """The ``path``, ``size_bytes`` and partition of each data file, from listings alone."""
-        listing = self._scan(_LISTING, StructType.fromDDL(_LISTING_SCHEMA))
+        listing = self._scan("binaryFile", StructType.fromDDL(_LISTING_SCHEMA))
         return listing.drop("modificationTime", "content").withColumnRenamed("length", "size_bytes")
 
     def append(self, rows: DataFrame, partition: str | None = None) -> None:
-        """Add rows: to the named partition, or else each to the one that it names itself."""
+        """Add rows: to the named partition, or else each to the one that it names itself.
+
+        Adding no rows to a table that exists leaves no trace.
+        """
         self._commit(rows, _APPEND, [] if partition is None else [partition])
 
     def replace(self, rows: DataFrame, partition: str | None = None) -> None:
@@ -111,26 +98,44 @@ class Table:
         self._commit(rows, _REPLACE_PARTITIONS, partitions)
 
     def superseded(self) -> list[str]:
-        """Folders whose data has been replaced, for a retention job to clear away."""
-        stored = (folder for _, folders in self._contents() for folder in folders.values())
+        """Folders of replaced data and unfinished writes, for a retention job to clear away."""
+        stored = {folder for _, folders in self._contents() for folder in folders.values()}
+        stored |= set(self.folder.glob("commit=*")) - {commit for commit, _ in self._commits()}
         return sorted({f"{self.folder.uri}/{folder}" for folder in stored} - set(self.folders()))
 
-    def _scan(
-        self, file_format: FileFormat, schema: StructType, partitions: Sequence[str] = ()
-    ) -> DataFrame:
+    def free_own(self) -> None:
+        """Remove what this run wrote and has since replaced or abandoned.
+
+        Every replacement does this first, so readers of the version before it aren't disturbed.
+        """
+        if own := _OWN_COMMITS[self.folder.uri]:
+            stored = self._live_folders().values()
+            live = {folder.partition("/")[0] for folders in stored for folder in folders}
+            # Even without rows, the last replacement is what hides the data before it.
+            commits = self._commits()
+            replacements = [each for each in commits if each[1] == _REPLACE]
+            live |= {commit for commit, _ in replacements[-1:] + commits[-1:]}
+            for commit in sorted(own.keys() - live):
+                own.pop(commit).remove()
+
+    def _scan(self, source: str, schema: StructType, partitions: Sequence[str] = ()) -> DataFrame:
         if self.partition_by and self.partition_by not in schema.names:
             schema = StructType(list(schema)).add(self.partition_by, "string")
         folders = [literal(folder) for folder in self.folders(*partitions)]
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.options(basePath=self.folder.uri, **file_format.read_options)
-        return reader.load(folders, file_format.source, schema).select(schema.names)
+        reader = self.spark.read.options(basePath=self.folder.uri)
+        return reader.load(folders, source, schema).select(schema.names)
 
     def _write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-        writer = rows.write.mode("append").options(**self.file_format.write_options)
-        writer.partitionBy(*partition_by).save(path, self.file_format.source)
+        rows.write.mode("append").partitionBy(*partition_by).parquet(path)
 
     def _commit(self, rows: DataFrame, marker: str, partitions: Sequence[str]) -> None:
+        if marker != _APPEND:
+            self.free_own()
+        added = Observation() if marker == _APPEND and self.exists() else None
+        if added:
+            rows = rows.observe(added, F.count("*").alias("rows"))
         commit, target = self._claim_commit()
         columns = [name for name in self.schema.names if name != self.partition_by]
         folders = [f"{self.partition_by}={_escaped(value)}" for value in partitions]
@@ -141,23 +146,16 @@ class Table:
             self._write(rows.select(*columns, *by), target.uri, by)
             for folder in folders:
                 self.folder.make_subfolder(f"{commit}/{folder}")
-        if marker != _APPEND:
-            self._drop_own_superseded()
-        self.folder.touch(f"{commit}/{marker}")
-        self._written[commit] = target
+        if added and added.get.get("rows") == 0:
+            _OWN_COMMITS[self.folder.uri].pop(commit).remove()
+        else:
+            self.folder.touch(f"{commit}/{marker}")
 
     def _claim_commit(self) -> tuple[str, ClaimedFolder]:
         taken = [int(name.partition("=")[2]) for name in self.folder.glob("commit=*")]
         commit = f"commit={max(taken, default=0) + 1:06d}"
-        return commit, self.folder.claim_subfolder(commit)
-
-    def _drop_own_superseded(self) -> None:
-        """Free what this run wrote and replaced, one replacement late for the sake of readers."""
-        if self._written:
-            stored = self._live_folders().values()
-            live = {folder.partition("/")[0] for folders in stored for folder in folders}
-            for commit in self._written.keys() - live:
-                self._written.pop(commit).remove()
+        folder = _OWN_COMMITS[self.folder.uri][commit] = self.folder.claim_subfolder(commit)
+        return commit, folder
 
     def _commits(self) -> list[list[str]]:
         """Folder and marker of each finished write, oldest first."""

@@ -64,9 +64,13 @@ class Warehouse:
             table.read().createOrReplaceTempView(name)
 
     def superseded(self) -> list[str]:
-        """The folders of replaced data. Nothing reads them any more, so they may be deleted."""
-        tables = [*self.tables.values(), self.withheld, self.failed_archives, self.merge_log]
-        return [folder for table in tables for folder in table.superseded()]
+        """The folders of replaced data and unfinished writes. Between jobs they may be deleted."""
+        return [folder for table in self._all_tables() for folder in table.superseded()]
+
+    def free_own(self) -> None:
+        """Remove the replaced data that this run wrote itself. Earlier reads may then fail."""
+        for table in self._all_tables():
+            table.free_own()
 
     def mark_loaded(self, month: str) -> None:
         self.folder.touch(f"{_LOADED}/{quote(month, safe='')}")
@@ -82,6 +86,9 @@ class Warehouse:
         """Whether a month's archives with that fingerprint were loaded to the end."""
         return self.folder.has(f"{_DELIVERIES}/{fingerprint}")
 
+    def _all_tables(self) -> list[Table]:
+        return [*self.tables.values(), self.withheld, self.failed_archives, self.merge_log]
+
     def _table(self, name: str, columns: tuple[str, ...]) -> Table:
         return Table(self.spark, f"{self.folder.uri}/{name}", text_schema(columns), MONTH)
 

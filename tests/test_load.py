@@ -5,7 +5,7 @@ import pytest
 from leadmill.operators.consolidate import consolidate
 from leadmill.operators.dimensions import first_labels
 from leadmill.plans.backfill import backfill, import_history
-from leadmill.plans.load import load_month
+from leadmill.plans.load import load_month, load_release
 from leadmill.plans.sql import BUILD_CURRENT_LEADS
 from leadmill.plans.strict import KeyViolation, load_strictly
 from leadmill.schemas import ACTIVITIES, COMPANIES, DATASETS, ESTABLISHMENTS, MONTH, MUNICIPALITIES
@@ -57,6 +57,23 @@ def test_a_load_fills_all_six_tables_and_a_repeat_adds_nothing(warehouse, load):
         assert bag(warehouse.history.read()) == bag(golden.snapshots("2024-01"))
 
 
+def test_repeated_loads_keep_at_most_two_copies_of_what_they_replace(spark, warehouse, tmp_path):
+    root = golden.write_files(tmp_path / "files", "2024-01")
+    for _ in range(5):
+        load_month(spark, root, warehouse.folder.uri, "2024-01")
+    replaced = warehouse.establishments, warehouse.companies, warehouse.current
+    assert [len(each.folder.glob("commit=*")) for each in replaced] == [2, 2, 2]
+    warehouse.free_own()
+    assert warehouse.superseded() == [] and bag(warehouse.current.read()) == bag(golden.LEADS)
+
+
+def test_no_leads_are_stored_before_the_withheld_ones_are_reported(spark, warehouse, tmp_path):
+    release = read_release(spark, golden.write_files(tmp_path / "files", "2024-01"), "2024-01")
+    with stop_before_commit(warehouse.withheld):
+        load_release(warehouse, release)
+    assert not warehouse.current.exists()
+
+
 def test_folder_names_are_taken_literally(spark, tmp_path):
     root = golden.write_files(tmp_path / "in [a] {b}*", "2024-01")
     warehouse = Warehouse(spark, str(tmp_path / "out [a] {b}*"))

@@ -30,9 +30,11 @@ def test_merge_repairs_one_month_and_a_repeat_rewrites_nothing(spark, warehouse,
     assert bag(warehouse.current.read()) == bag(repaired.drop(MONTH))
     assert bag(warehouse.history.read("2024-01")) == bag(golden.snapshots("2024-01"))
 
-    stored = files_under(warehouse.history.folder.uri)
+    tables = warehouse.history, warehouse.current, warehouse.merge_log
+    stored = [files_under(each.folder.uri) for each in tables]
     assert values(merge_release(warehouse, reissue), "merge_action") == ["keep"] * 4
-    assert files_under(warehouse.history.folder.uri) == stored
+    assert [files_under(each.folder.uri) for each in tables] == stored
+    assert bag(warehouse.merge_log.read()) == bag(actions)
 
 
 @pytest.fixture

@@ -95,12 +95,15 @@ def test_any_text_survives_the_export(spark, tmp_path):
 
 
 def test_a_new_export_replaces_the_earlier_one_with_a_folder_per_state(spark, history, tmp_path):
-    LeadExport(spark, str(tmp_path), "2024-01").write(history)
-    export = LeadExport(spark, str(tmp_path), "2024-01")
-    assert export.table.partitions() == ["RJ", "SP"]
-    export.write(history.where("uf = 'RJ'"))
-    assert export.table.partitions() == ["RJ"]
-    assert values(export.read(), "cnpj") == ["00000001000272"]
+    def export(rows):
+        LeadExport(spark, str(tmp_path), "2024-01").write(rows)
+        plain = spark.read.csv(str(tmp_path), sep=";", header=True, recursiveFileLookup=True)
+        folders = {path.parent for path in (tmp_path / "2024-01").rglob("*.csv")}
+        return sorted(str(each.relative_to(tmp_path)) for each in folders), values(plain, "cnpj")
+
+    listed = sorted(lead[0] for lead in golden.LEADS if all(lead[3:6]))
+    assert export(history) == (["2024-01/state=RJ", "2024-01/state=SP"], listed)
+    assert export(history.where("uf = 'RJ'")) == (["2024-01/state=RJ"], ["00000001000272"])
 
 
 def test_states_that_cannot_name_a_folder_still_get_one_each(spark, tmp_path):
@@ -110,4 +113,4 @@ def test_states_that_cannot_name_a_folder_still_get_one_each(spark, tmp_path):
     export = LeadExport(spark, str(tmp_path), "2024-01")
     export.write(table(spark, "lead_history", leads))
     assert values(export.read(), "uf") == sorted(states)
-    assert len(export.table.partitions()) == len(states)
+    assert len(export.states()) == len(states)

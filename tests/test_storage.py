@@ -65,19 +65,34 @@ def test_files_without_their_marker_are_not_read(spark, open_table, tmp_path):
     open_table().append(rows(spark, ("kept", "1")))
     rows(spark, ("unfinished", "1")).write.partitionBy("part").parquet(f"{tmp_path}/commit=000002")
     assert values(open_table().read(), "value") == ["kept"]
+    assert open_table().superseded() == [f"file:{tmp_path}/commit=000002"]
 
 
 def test_a_run_frees_only_what_it_wrote_itself(spark, open_table, tmp_path):
-    open_table().replace(rows(spark, ("earlier run", "1")))
+    rows(spark, ("earlier run", "1")).write.partitionBy("part").parquet(f"{tmp_path}/commit=000001")
+    (tmp_path / "commit=000001" / "_REPLACE").touch()
     earlier = files_under(tmp_path)
-    table = open_table()
     for number in range(4):
+        table = open_table()
         reader = table.read()
         table.replace(rows(spark, (str(number), "1")))
         assert reader.count() == 1
     assert earlier.items() <= files_under(tmp_path).items()
     assert sorted(path.name[-1] for path in tmp_path.iterdir()) == ["1", "4", "5"]
     assert [folder.split("/")[-2][-1] for folder in table.superseded()] == ["1", "4"]
+    table.replace(rows(spark))
+    open_table().free_own()
+    assert sorted(path.name[-1] for path in tmp_path.iterdir()) == ["1", "6"]
+    assert table.read().isEmpty()
+
+
+def test_appending_nothing_leaves_no_trace(spark, open_table, tmp_path):
+    table = open_table()
+    table.append(rows(spark, ("a", "1")))
+    stored = files_under(tmp_path)
+    table.append(rows(spark))
+    table.append(table.read().join(table.read(), "value", "left_anti"), "1")
+    assert files_under(tmp_path) == stored
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
