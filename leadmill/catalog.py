@@ -1,8 +1,10 @@
 """The queries and the streaming jobs by name, for the command line and for schedulers."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
+from datetime import datetime
 from importlib import import_module
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,7 @@ from leadmill.streaming.records import LeadSnapshots, StatusAlerts
 from leadmill.streaming.traffic import RequestTraffic
 
 _QUERY_PACKAGES = "plans intake serving quality history markets networks models".split()
+_PARSERS = {int: int, float: float, datetime: datetime.fromisoformat}
 
 STREAMS: dict[str, type[StreamJob]] = {
     "archive_ingest": ArchiveIngest,
@@ -31,3 +34,22 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def query_arguments(
+    query: Callable, settings: Iterable[str], implied: Mapping[str, Any]
+) -> dict[str, Any]:
+    """A query's keyword arguments from ``NAME=VALUE`` texts, over the ``implied`` ones that it takes.
+
+    What a search looks for must be given. Raises ``ValueError`` if it isn't, or a name is unknown.
+    """
+    _, _, *parameters = inspect.signature(query).parameters.values()
+    kinds = {parameter.name: parameter.annotation for parameter in parameters}
+    arguments = {name: value for name, value in implied.items() if name in kinds}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in kinds:
+            raise ValueError(f"{query.__name__} takes {', '.join(kinds) or 'nothing'}, not {name}")
+        arguments[name] = _PARSERS.get(kinds[name], str)(text)
+    if missing := [name for name, kind in kinds.items() if kind is str and name not in arguments]:
+        raise ValueError(f"{query.__name__} needs a value for {', '.join(missing)}")
+    return arguments

@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.catalog import STREAMS, named_queries
+from leadmill.catalog import STREAMS, named_queries, query_arguments
 from leadmill.intake.extract import extract_archives
 from leadmill.intake.fetch import fetch_archives
 from leadmill.intake.landing import plan_downloads
@@ -19,13 +19,14 @@ from leadmill.intake.manifest import LOOK_BACK_DAYS, changed_months, listing_of
 from leadmill.plans.backfill import backfill
 from leadmill.plans.load import LoadReport, load_month
 from leadmill.plans.maintenance import compact, merge_release
+from leadmill.plans.recovery import recover
 from leadmill.plans.refresh import refresh
 from leadmill.schemas import MONTH
 from leadmill.serving.export import LeadExport
 from leadmill.serving.search import DEFAULT_LIMIT, InvalidSearch, LeadSearch
 from leadmill.session import build_session
-from leadmill.sources.archives import scan_landing_area
 from leadmill.sources.delimited import ENCODING
+from leadmill.sources.files import scan_landing_area
 from leadmill.sources.releases import IncompleteRelease, Registry, read_release
 from leadmill.sources.share import CONNECTIONS, Share
 from leadmill.storage.warehouse import Warehouse
@@ -72,13 +73,26 @@ def run_refresh(spark: SparkSession, args: Namespace) -> int | None:
     report = refresh(
         listing, landed, args.warehouse, args.as_of, args.days, not args.refuse_damaged
     )
+    Warehouse(spark, args.warehouse).free_own()
     _print_loads(report.loaded)
     return INCOMPLETE if report.stopped_at else None
 
 
+def run_recover(spark: SparkSession, args: Namespace) -> int | None:
+    """Set aside the recent releases' damaged archives, fetch them again and add the missing leads."""
+    listing = _listing(spark, args)
+    report = recover(listing, _share(args), args.landing, args.warehouse, args.as_of, args.days)
+    Warehouse(spark, args.warehouse).free_own()
+    _print(report.failed)
+    _print_loads(report.refresh.loaded)
+    return INCOMPLETE if report.refresh.stopped_at or not report.failed.isEmpty() else None
+
+
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
     """Load every month of the parsed tables that the warehouse hasn't finished."""
-    _print_loads(backfill(Warehouse(spark, args.warehouse), Registry.from_folder(spark, args.data)))
+    warehouse = Warehouse(spark, args.warehouse)
+    _print_loads(backfill(warehouse, Registry.from_folder(spark, args.data)))
+    warehouse.free_own()
 
 
 def run_merge(spark: SparkSession, args: Namespace) -> None:
@@ -89,10 +103,13 @@ def run_merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the history, or one month, into few ordered files, and list the unused folders."""
-    warehouse = _existing_warehouse(spark, args)
-    compact(warehouse.history, [args.month] if args.month else None)
-    for folder in warehouse.superseded():
+    """Rewrite the history, or one month, into few ordered files."""
+    compact(_existing_warehouse(spark, args).history, [args.month] if args.month else None)
+
+
+def run_unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of replaced data and unfinished writes, for a retention job to delete."""
+    for folder in _existing_warehouse(spark, args).superseded():
         print(folder)
 
 
@@ -129,13 +146,19 @@ def run_export(spark: SparkSession, args: Namespace) -> None:
     """Write a month's lead lists as delimited files, and list each state's folder."""
     lists = LeadExport(spark, args.output, args.month)
     lists.write(_existing_warehouse(spark, args).history.read(args.month))
-    for folder in lists.table.folders():
+    for folder in lists.states():
         print(folder)
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of tables, and write its result to a new Parquet folder."""
-    named_queries()[args.query](spark, args.data).write.parquet(args.output)
+    query = named_queries()[args.query]
+    implied = {"as_of": args.as_of, "output": args.files or f"{args.output.rstrip('/')}-files"}
+    try:
+        arguments = query_arguments(query, args.set or [], implied)
+    except ValueError as error:
+        raise SystemExit(str(error)) from None
+    query(spark, args.data, **arguments).write.parquet(args.output)
 
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:
@@ -174,6 +197,8 @@ _ARGUMENTS = {
     "--municipio": {"help": "the name of a municipality"},
     "--limit": {"type": int, "default": DEFAULT_LIMIT, "help": "the page size"},
     "--offset": {"type": int, "default": 0, "help": "how many leads to skip"},
+    "--set": {"action": "append", "metavar": "NAME=VALUE", "help": "a parameter of the query"},
+    "--files": {"help": "the folder for the files that the query keeps; OUTPUT-files if not given"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most files to take at a time"},
 }
@@ -190,9 +215,15 @@ _COMMANDS = {
         "--landing --warehouse",
         f"--source-url {_DISCOVERY} --refuse-damaged",
     ),
+    "recover": (
+        run_recover,
+        "--source-url --landing --warehouse",
+        "--listing --mirror --as-of --days --connections",
+    ),
     "backfill": (run_backfill, "--data --warehouse", ""),
     "merge": (run_merge, "--input --month --warehouse", "--encoding"),
     "compact": (run_compact, "--warehouse", "--month"),
+    "unused": (run_unused, "--warehouse", ""),
     "search": (
         run_search,
         "--warehouse",
@@ -200,7 +231,7 @@ _COMMANDS = {
     ),
     "sql": (run_sql, "statement --warehouse", ""),
     "export": (run_export, "--warehouse --month --output", ""),
-    "query": (run_query, "query --data --output", ""),
+    "query": (run_query, "query --data --output", "--set --as-of --files"),
     "stream": (run_stream, "job --inbox --data --output", "--every --files-per-batch"),
 }
 
@@ -260,7 +291,7 @@ def _fetch(listing: DataFrame, args: Namespace) -> bool:
     landed = scan_landing_area(listing.sparkSession, args.landing)
     months = changed_months(listing, args.as_of, args.days)
     plan = plan_downloads(listing, landed, months, args.refetch_stale)
-    outcomes = fetch_archives(plan, _share(args), args.landing)
+    outcomes = fetch_archives(plan, listing, _share(args), args.landing)
     _print(outcomes.groupBy(MONTH, "outcome").count().orderBy(MONTH, "outcome"))
     return outcomes.where(F.col("outcome") == "failed").isEmpty()
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.paths import is_month
-from leadmill.operators.joins import lookup_join
 from leadmill.schemas import MONTH
-from leadmill.sources.archives import FILE_KEY, inspect_archives, write_members
+from leadmill.sources.archives import FILE_KEY, stage_members
+from leadmill.sources.files import move_files
 from leadmill.storage.folder import Folder
 from leadmill.storage.scratch import materialize
 
@@ -27,29 +27,22 @@ class Extraction:
 def extract_archives(landed: DataFrame, target_root: str) -> Extraction:
     """Unpack the archives of month folders into ``<target_root>/<month>``.
 
-    All archives are verified first, so a damaged one writes nothing and each file has a single
-    writer. Where a month has a member name twice, the archive with the greatest name wins, and
-    within it the last member. The landed files are only read.
+    Each archive is inflated once, into a staging folder, and its checksums are tested on the way.
+    The members of sound archives are then moved into place, so a damaged one leaves no file. Where
+    a month has a member name twice, the archive with the greatest name wins, and within it the last
+    member. That is decided on names alone. The landed files are only read.
     """
-    archives = landed.where(is_month("folder"))
-    inspected = materialize(inspect_archives(archives), "archive-contents")
-    failed = inspected.where(F.col("members").isNull()).select(*FILE_KEY, "failure_detail")
-    if failures := failed.count():
-        log.warning("Skipping %d damaged archives", failures)
-
-    winners = materialize(_winning_entries(inspected), "winning-entries")
-    chosen = lookup_join(archives, winners, FILE_KEY, "inner")
     target = Folder(landed.sparkSession, target_root)
-    files = materialize(write_members(chosen, target.uri), "extracted-files")
-    return Extraction(files.withColumnRenamed("folder", MONTH), failed)
-
-
-def _winning_entries(inspected: DataFrame) -> DataFrame:
-    """For each archive, the numbers of the members that it is to write."""
-    return (
-        inspected.select(*FILE_KEY, F.inline("members"))
-        .groupBy("folder", "member_name")
-        .agg(F.max(F.struct("file_name", "entry_no")).alias("winner"))
-        .groupBy("folder", "winner.file_name")
-        .agg(F.sort_array(F.collect_list("winner.entry_no")).alias("entries"))
-    )
+    with target.staging() as staging:
+        staged = materialize(stage_members(landed.where(is_month("folder")), staging.uri), "staged")
+        candidate = F.struct("file_name", "entry_no", "size_bytes", "sha256", "path")
+        winners = (
+            staged.select(*FILE_KEY, F.inline("members"))
+            .groupBy("folder", "member_name")
+            .agg(F.max(candidate).alias("winner"))
+            .select("folder", "member_name", "winner.*")
+        )
+        log.info("Unpacked %d files into %s", move_files(winners, target.uri), target.uri)
+    files = winners.select("folder", "member_name", "file_name", "size_bytes", "sha256")
+    failed = staged.where(F.col("members").isNull()).select(*FILE_KEY, "failure_detail")
+    return Extraction(files.withColumnsRenamed({"folder": MONTH, "file_name": "archive_name"}), failed)

@@ -1,23 +1,34 @@
 """Fetching the archives that haven't landed, from the executors straight to shared storage."""
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.intake.manifest import published
 from leadmill.schemas import MONTH
-from leadmill.sources.share import Share
+from leadmill.sources.archives import FILE_KEY
 from leadmill.storage.folder import Folder
 from leadmill.storage.scratch import materialize
 
 
-def fetch_archives(plan: DataFrame, share: Share, landing_root: str) -> DataFrame:
-    """Carry out a download plan, copying archives from the share into the landing area.
+class ArchiveSource(Protocol):
+    def download(self, archives: DataFrame, target_uri: str) -> DataFrame:
+        """Land the archives, and give each its ``landed_bytes`` or its ``failure_detail``."""
+
+
+def fetch_archives(
+    plan: DataFrame, listing: DataFrame, source: ArchiveSource, landing_root: str
+) -> DataFrame:
+    """Carry out a download plan, copying archives from the source into the landing area.
 
     Each archive's ``outcome`` is ``skipped``, ``fetched`` or ``failed``. One that is missing, cut
     short or really an error page never lands, so the next plan asks for it again.
     """
-    archives = plan.withColumnRenamed(MONTH, "folder")
+    archives = materialize(plan.withColumnRenamed(MONTH, "folder"), "download-plan")
+    wanted = archives.where(F.col("decision") == "fetch").join(published(listing), FILE_KEY, "left")
     target = Folder(plan.sparkSession, landing_root).uri
-    attempts = share.download(archives.where(F.col("decision") == "fetch"), target)
+    attempts = source.download(wanted, target)
 
     skipped = F.col("decision") == "skip"
     outcome = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.columns import or_zero
 from leadmill.functions.paths import is_month, is_relevant_archive, is_zip
-from leadmill.intake.manifest import entries, expected_archives, listed_months
+from leadmill.intake.manifest import expected_archives, listed_months, published
 from leadmill.schemas import MONTH
 from leadmill.sources.archives import FILE_KEY, inspect_archives
 
@@ -70,17 +70,9 @@ def completeness(listing: DataFrame, landed: DataFrame) -> DataFrame:
 
 def find_stale(listing: DataFrame, landed: DataFrame) -> DataFrame:
     """Files that count as landed, but differ in size from the publisher's or are older."""
-    remote = (
-        entries(listing)
-        .groupBy(*FILE_KEY)
-        .agg(
-            F.max("size_bytes").alias("remote_bytes"),
-            F.max("last_modified").alias("remote_modified"),
-        )
-    )
     return (
         landed.where(F.col("size_bytes") > 0)
-        .join(remote, FILE_KEY)
+        .join(published(listing), FILE_KEY)
         .select(
             *FILE_KEY,
             F.col("size_bytes").alias("landed_bytes"),
@@ -93,6 +85,43 @@ def find_stale(listing: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def plan_repairs(listing: DataFrame, landed: DataFrame, months: DataFrame) -> DataFrame:
+    """The expected archives that must be fetched again, each with the first ``reason`` that applies.
+
+    A copy may be ``absent``, ``empty``, ``damaged``, of the ``wrong_size`` or ``republished`` since it
+    landed. ``in_look_back`` tells whether its month is among ``months``, which a regular run covers.
+    Archives are tested where they are read, and nothing is changed.
+    """
+    is_expected = is_month("folder") & is_relevant_archive("file_name")
+    copies = landed.where(is_expected)
+    damaged = inspect_archives(copies).select(*FILE_KEY, "failure_detail").dropna()
+    due = months.select(F.col(MONTH).alias("folder"), F.lit(True).alias("due"))
+    reason = (
+        F.when(F.col("size_bytes").isNull(), "absent")
+        .when(F.col("size_bytes") <= 0, "empty")
+        .when(F.col("failure_detail").isNotNull(), "damaged")
+        .when(F.col("size_bytes") != F.col("remote_bytes"), "wrong_size")
+        .when(F.col("remote_modified") > F.col("landed_at"), "republished")
+    )
+    return (
+        published(listing)
+        .where(is_expected)
+        .join(copies.select(*FILE_KEY, "size_bytes", "landed_at"), FILE_KEY, "left")
+        .join(damaged, FILE_KEY, "left")
+        .join(due, "folder", "left")
+        .select(
+            F.col("folder").alias(MONTH),
+            "file_name",
+            reason.alias("reason"),
+            F.col("size_bytes").alias("landed_bytes"),
+            "remote_bytes",
+            "remote_modified",
+            F.col("due").isNotNull().alias("in_look_back"),
+        )
+        .dropna(subset="reason")
+    )
+
+
 def fingerprints(landed: DataFrame) -> DataFrame:
     """Each month's ``fingerprint``, which changes when an archive lands, lands again or goes."""
     files = F.bit_xor(F.xxhash64("file_name", "size_bytes", "landed_at"))

@@ -17,6 +17,18 @@ def entries(listing: DataFrame) -> DataFrame:
     return listing.withColumns({"folder": parent_name("href"), "file_name": basename("href")})
 
 
+def published(listing: DataFrame) -> DataFrame:
+    """Each ``folder`` and ``file_name`` with the greatest size and time that are listed for it."""
+    return (
+        entries(listing)
+        .groupBy("folder", "file_name")
+        .agg(
+            F.max("size_bytes").alias("remote_bytes"),
+            F.max("last_modified").alias("remote_modified"),
+        )
+    )
+
+
 def listing_of(files: DataFrame) -> DataFrame:
     """The listing of a mirror, given as a table of its files.
 

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_LEAST_TASK_BYTES = 1 << 19
+
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters can use without computing them again.
@@ -27,6 +29,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def has_input_files(rows: DataFrame) -> bool:
+    """Whether the listing that Spark has already made for a scan holds any file, even an empty one."""
+    return len(rows._jdf.inputFiles()) > 0
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a table whose files are too few to keep the cores busy. Others stay as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = estimated_bytes(rows) // _LEAST_TASK_BYTES
+    return rows.repartition(min(tasks, cores)) if 1 < tasks < 8 * cores else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are known to be within ``spark.sql.autoBroadcastJoinThreshold``.
 

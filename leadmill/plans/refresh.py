@@ -15,6 +15,7 @@ from leadmill.plans.load import LoadReport, load_release, stage_release
 from leadmill.schemas import MONTH
 from leadmill.session import concurrently
 from leadmill.sources.releases import IncompleteRelease, read_release
+from leadmill.storage.folder import Folder
 from leadmill.storage.scratch import scratch_folder
 from leadmill.storage.warehouse import Warehouse
 
@@ -44,29 +45,31 @@ def refresh(
     The run stops before the first month that hasn't fully landed or lacks a dataset; the months
     before it stay loaded. Damaged archives are skipped and listed in the warehouse's
     ``failed_archives``. Since the history never revises a row, ``allow_damaged=False`` stops at
-    such a month instead. A run in which nothing new has landed opens no archive.
+    such a month instead. A run in which nothing new has landed opens no archive, and only one
+    month at a time is kept unpacked.
     """
     spark = listing.sparkSession
     warehouse = Warehouse(spark, warehouse_root)
     due, _ = concurrently(spark, lambda: _due_months(listing, landed, as_of, days), warehouse.setup)
     ready = list(takewhile(lambda status: status["is_complete"], due))
-    pending = _pending(warehouse, ready)
-    extracted = _unpack(warehouse, landed, list(pending))
-
+    scratch = Folder(spark, scratch_folder(spark, "extracted"))
     loaded: list[LoadReport] = []
 
     def stop(month: str, reason: str) -> RefreshReport:
         log.warning("Stopping before %s: %s", month, reason)
         return RefreshReport(loaded, warehouse.failed_archives.read(), month, reason)
 
-    for month, fingerprint in pending.items():
-        if not allow_damaged and not warehouse.failed_archives.read(month).isEmpty():
-            return stop(month, "damaged archives")
-        try:
-            release = read_release(spark, extracted, month)
-        except IncompleteRelease as error:
-            return stop(month, f"no file of {', '.join(error.missing)}")
-        loaded.append(load_release(warehouse, stage_release(warehouse, release)))
+    for month, fingerprint in _pending(warehouse, ready).items():
+        with scratch.staging() as extracted:
+            failed = extract_archives(landed.where(F.col("folder") == month), extracted.uri).failed
+            warehouse.failed_archives.replace_partitions(failed, [month])
+            if not allow_damaged and not failed.isEmpty():
+                return stop(month, "damaged archives")
+            try:
+                release = read_release(spark, extracted.uri, month)
+            except IncompleteRelease as error:
+                return stop(month, f"no file of {', '.join(error.missing)}")
+            loaded.append(load_release(warehouse, stage_release(warehouse, release)))
         warehouse.mark_delivery(fingerprint)
 
     if len(ready) == len(due):
@@ -96,13 +99,3 @@ def _pending(warehouse: Warehouse, ready: list[Row]) -> dict[str, str]:
     if ready and not pending and warehouse.current.partitions() != [ready[-1][MONTH]]:
         pending = ready[-1:]
     return {status[MONTH]: status["fingerprint"] for status in pending}
-
-
-def _unpack(warehouse: Warehouse, landed: DataFrame, months: list[str]) -> str:
-    """Unpack the months into a scratch folder, and record their damaged archives."""
-    folder = scratch_folder(warehouse.spark, "extracted")
-    if months:
-        failed = extract_archives(landed.where(F.col("folder").isin(months)), folder).failed
-        failed = failed.withColumnRenamed("folder", MONTH)
-        warehouse.failed_archives.replace_partitions(failed, months)
-    return folder

@@ -9,40 +9,19 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from leadmill.functions.paths import basename, is_zip, parent_name
-from leadmill.operators.evaluation import no_rows
+from leadmill.functions.paths import is_zip
 from leadmill.schemas import DATASETS, Dataset
-from leadmill.session import shuffle_width
 from leadmill.sources import file_tasks
 from leadmill.sources.delimited import ENCODING, parse_lines
-from leadmill.storage.folder import Folder, literal
+from leadmill.sources.files import map_files
 
 FILE_KEY = ["folder", "file_name"]
 ORIGIN = ("folder", "archive_name", "member_name")
 
 
-def scan_landing_area(spark: SparkSession, root: str) -> DataFrame:
-    """The table of landed files for a folder tree, from its listing alone.
-
-    Spark doesn't list empty files, so they count as not landed.
-    """
-    if Folder(spark, root).exists():
-        files = spark.read.load(literal(root), "binaryFile", recursiveFileLookup=True)
-    else:
-        files = no_rows(spark, "path string, length bigint, modificationTime timestamp")
-    return files.select(
-        basename("path").alias("file_name"),
-        parent_name("path").alias("folder"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("landed_at"),
-        "path",
-    )
-
-
 def inspect_archives(landed: DataFrame) -> DataFrame:
     """Each archive's ``members``, or its ``failure_detail`` if it is damaged."""
     return _map_archives(landed, file_tasks.audit, file_tasks.AUDIT_SCHEMA)
@@ -75,18 +54,12 @@ def scan_archives(landed: DataFrame, dataset: Dataset, encoding: str = ENCODING)
     return parse_blocks(read_blocks(landed, [dataset], encoding), dataset)
 
 
-def write_members(chosen: DataFrame, target_uri: str) -> DataFrame:
-    """Write the members numbered in each archive's ``entries``, when the result is evaluated."""
-    task = partial(file_tasks.extract, target_root=target_uri)
-    return _map_archives(chosen, task, file_tasks.EXTRACTED_SCHEMA, "entries")
+def stage_members(landed: DataFrame, staging_uri: str) -> DataFrame:
+    """Like ``inspect_archives``, but each member is also written to a ``path`` in the folder."""
+    task = partial(file_tasks.audit, staging_root=staging_uri)
+    return _map_archives(landed, task, file_tasks.AUDIT_SCHEMA)
 
 
-def _map_archives(landed: DataFrame, task: Callable, schema: pa.Schema, *extra: str) -> DataFrame:
-    archives = landed.where(is_zip("file_name"))
-    if "file_bytes" in landed.columns:
-        archives = archives.select(*FILE_KEY, "file_bytes", *extra)
-    else:
-        # Paths are tiny but stand for much work, so they are spread by number, not by size.
-        archives = archives.select(*FILE_KEY, "path", *extra)
-        archives = archives.repartition(shuffle_width(landed.sparkSession))
-    return archives.mapInArrow(task, from_arrow_schema(schema))
+def _map_archives(landed: DataFrame, task: Callable, schema: pa.Schema) -> DataFrame:
+    content = "file_bytes" if "file_bytes" in landed.columns else "path"
+    return map_files(landed.where(is_zip("file_name")).select(*FILE_KEY, content), task, schema)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.paths import dataset_of
 from leadmill.functions.text import matches
-from leadmill.operators.evaluation import compute_once
+from leadmill.operators.evaluation import compute_once, has_input_files
 from leadmill.schemas import DATASETS, Dataset
 from leadmill.storage.folder import Folder, literal
 
@@ -30,9 +30,11 @@ def scan_dataset(
 ) -> DataFrame:
     """The records in all of a folder's files of one dataset. Malformed lines are skipped."""
     shards = f"*{dataset.suffix}"
-    if not Folder(spark, folder).has(shards):
-        raise FileNotFoundError(f"{folder}/{shards}")
-    return parse_lines(read_lines(spark, folder, shards, encoding), dataset)
+    if Folder(spark, folder).exists():
+        lines = read_lines(spark, folder, shards, encoding)
+        if has_input_files(lines):
+            return parse_lines(lines, dataset)
+    raise FileNotFoundError(f"{folder}/{shards}")
 
 
 def read_lines(spark: SparkSession, folder: str, names: str, encoding: str = ENCODING) -> DataFrame:

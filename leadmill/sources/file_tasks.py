@@ -1,4 +1,4 @@
-"""What a task does with the files that Spark hands it: list, fetch, verify, read or unpack them.
+"""What a task does with the files that Spark hands it: list, fetch, verify, unpack or move them.
 
 Each function maps Arrow batches of files to Arrow batches of results, and streams members in
 blocks, so memory doesn't grow with their size. The module imports nothing from the package and
@@ -18,15 +18,15 @@ from typing import Any, BinaryIO
 from urllib.parse import quote
 from urllib.request import Request, urlopen
 from uuid import uuid4
-from zipfile import ZipFile
+from zipfile import ZipFile, ZipInfo
 
 import pyarrow as pa
 from pyarrow import fs
 
 BLOCK_BYTES = 1 << 20
 _ROWS_PER_BATCH = 1024
+_MOST_HELD_BYTES = 64 << 20
 _LONGEST_FILE_NAME = 200
-_ZIP_SIGNATURE = b"PK"
 _TIMEOUT_SECONDS = 120
 _TRANSFER_ERRORS = (OSError, HTTPException)
 
@@ -34,7 +34,13 @@ Batches = Iterator[pa.RecordBatch]
 Row = dict[str, Any]
 
 _MEMBER = pa.struct(
-    [("entry_no", pa.int32()), ("member_name", pa.string()), ("size_bytes", pa.int64())]
+    [
+        ("entry_no", pa.int32()),
+        ("member_name", pa.string()),
+        ("size_bytes", pa.int64()),
+        ("sha256", pa.string()),
+        ("path", pa.string()),
+    ]
 )
 AUDIT_SCHEMA = pa.schema(
     [
@@ -56,15 +62,6 @@ BLOCK_SCHEMA = pa.schema(
         ("failure_detail", pa.string()),
     ]
 )
-EXTRACTED_SCHEMA = pa.schema(
-    [
-        ("folder", pa.string()),
-        ("member_name", pa.string()),
-        ("archive_name", pa.string()),
-        ("size_bytes", pa.int64()),
-        ("sha256", pa.string()),
-    ]
-)
 FETCHED_SCHEMA = pa.schema(
     [
         ("folder", pa.string()),
@@ -74,17 +71,26 @@ FETCHED_SCHEMA = pa.schema(
     ]
 )
 DOCUMENT_SCHEMA = pa.schema([("text", pa.string())])
+PATH_SCHEMA = pa.schema([("path", pa.string())])
+LISTING_SCHEMA = pa.schema(
+    [("path", pa.string()), ("size_bytes", pa.int64()), ("landed_at", pa.timestamp("us", "UTC"))]
+)
+REPLY_SCHEMA = pa.schema([*FETCHED_SCHEMA, ("attempt_no", pa.int64()), ("path", pa.string())])
 
 
 class StorageError(Exception):
     """The storage failed, not the archive. The task must fail too, so that Spark retries it."""
 
 
-def audit(batches: Batches) -> Batches:
-    """One row per archive: its members if all of them unpack, else what went wrong."""
+def audit(batches: Batches, staging_root: str | None = None) -> Batches:
+    """One row per archive: its members if all of them unpack, else what went wrong.
+
+    Given a staging root, each member is written below it while it is tested.
+    """
+    consume = partial(_staged, staging_root) if staging_root else _drained
     rows = (
-        {"folder": archive["folder"], "file_name": archive["file_name"], **_verify(archive)}
-        for archive in _rows(batches)
+        {"folder": row["folder"], "file_name": row["file_name"], **_verify(row, consume)}
+        for row in _rows(batches)
     )
     return _batches(rows, AUDIT_SCHEMA)
 
@@ -95,10 +101,50 @@ def read_blocks(batches: Batches, suffixes: tuple[str, ...], encoding: str) -> B
     return _batches(rows, BLOCK_SCHEMA)
 
 
-def extract(batches: Batches, target_root: str) -> Batches:
-    """Write each archive's ``entries`` into its folder under the root. One row per file."""
-    rows = (row for archive in _rows(batches) for row in _extract(archive, target_root))
-    return _batches(rows, EXTRACTED_SCHEMA)
+def stage_replies(batches: Batches, staging_root: str) -> Batches:
+    """Test the body of each reply that isn't refused yet, and write sound ones below the root."""
+
+    def judged(reply: Row) -> Row:
+        fault = reply["failure_detail"] or _verify(reply)["failure_detail"]
+        body = reply.pop("file_bytes")
+        if fault:
+            return {**reply, "failure_detail": fault}
+        path = _write(f"{staging_root}/{uuid4().hex}", reply["file_name"], body)
+        return {**reply, "landed_bytes": len(body), "path": path}
+
+    return _batches(map(judged, _rows(batches)), REPLY_SCHEMA)
+
+
+def write(batches: Batches, target_root: str) -> Batches:
+    """Write each file's bytes into its folder under the root."""
+
+    def written(file: Row) -> Row:
+        folder = f"{target_root}/{_landing_name(file['folder'])}"
+        return {"path": _write(folder, file["file_name"], file["file_bytes"])}
+
+    return _batches(map(written, _rows(batches)), PATH_SCHEMA)
+
+
+def move(batches: Batches, target_root: str) -> Batches:
+    """Move each ``path`` into its folder under the root, unless a lost task has done so before."""
+
+    def moved(file: Row) -> Row:
+        store, source = _resolve(file["path"])
+        _, folder = _resolve(f"{target_root}/{file['folder']}")
+        target = f"{folder}/{source.rpartition('/')[2]}"
+        staged, placed = store.get_file_info([source, target])
+        if staged.is_file or not placed.is_file:
+            store.create_dir(folder)
+            store.move(source, target)
+        return file
+
+    return _batches(map(moved, _rows(batches)), PATH_SCHEMA)
+
+
+def list_files(batches: Batches, recursive: bool) -> Batches:
+    """Replace each folder, which is a row without a size, by its entries that aren't hidden."""
+    rows = (entry for row in _rows(batches) for entry in _entries(row, recursive))
+    return _batches(rows, LISTING_SCHEMA)
 
 
 def list_folders(batches: Batches, headers: Mapping[str, str], waits: Sequence[float]) -> Batches:
@@ -131,18 +177,52 @@ def safe_file_name(member_name: str) -> str:
     return f"{hashlib.sha256(name.encode()).hexdigest()}+{name[-_LONGEST_FILE_NAME // 2 :]}"
 
 
-def _verify(archive: Row) -> Row:
+def _landing_name(name: str) -> str:
+    """The name itself, unless no visible file could have it."""
+    usable = re.fullmatch(r"[^._/\0][^/\0]*", name) and len(name.encode()) <= _LONGEST_FILE_NAME
+    return name if usable else safe_file_name(name)
+
+
+def _entries(row: Row, recursive: bool) -> Iterator[Row]:
+    if row.get("size_bytes") is not None:
+        yield row
+        return
+    store, folder = _resolve(row["path"])
+    for info in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+        if not info.base_name.startswith((".", "_")):
+            path = f"{row['path'].rstrip('/')}/{info.base_name}"
+            entry = {"path": path, "size_bytes": info.size, "landed_at": info.mtime}
+            yield from _entries(entry, recursive) if recursive else [entry]
+
+
+def _drained(archive: ZipFile, entry: ZipInfo) -> Row:
+    with archive.open(entry) as member:
+        while member.read(BLOCK_BYTES):
+            pass
+    return {}
+
+
+def _staged(staging_root: str, archive: ZipFile, entry: ZipInfo) -> Row:
+    folder, name = f"{staging_root}/{uuid4().hex}", safe_file_name(entry.filename)
+    digest = hashlib.sha256()
+    with archive.open(entry) as member, _StagedFile(folder, name) as file:
+        while data := member.read(BLOCK_BYTES):
+            digest.update(data)
+            file.write(data)
+    return {"sha256": digest.hexdigest(), "path": f"{folder}/{name}"}
+
+
+def _verify(archive: Row, consume: Callable[[ZipFile, ZipInfo], Row] = _drained) -> Row:
+    """Have ``consume`` read each member to its end, which tests its checksum."""
     try:
         with _open(archive) as contents:
-            for entry in contents.infolist():
-                with contents.open(entry) as member:
-                    while member.read(BLOCK_BYTES):
-                        pass
-            members = [
-                {"entry_no": number, "member_name": entry.filename, "size_bytes": entry.file_size}
-                for number, entry in enumerate(contents.infolist())
-                if not entry.is_dir()
-            ]
+            members = []
+            for number, entry in enumerate(contents.infolist()):
+                if entry.is_dir():
+                    _drained(contents, entry)
+                    continue
+                facts = {"member_name": entry.filename, "size_bytes": entry.file_size}
+                members.append({"entry_no": number, **facts, **consume(contents, entry)})
             return {"members": members, "failure_detail": None}
     except (StorageError, MemoryError):
         raise
@@ -152,15 +232,26 @@ def _verify(archive: Row) -> Row:
 
 
 def _blocks(archive: Row, suffixes: tuple[str, ...], encoding: str) -> Iterator[Row]:
+    """No line may go out before the whole archive is tested. What fits memory is held till then."""
+    room = _MOST_HELD_BYTES
+
+    def hold(contents: ZipFile, entry: ZipInfo) -> Row:
+        nonlocal room
+        if entry.file_size > room or not entry.filename.endswith(suffixes):
+            return _drained(contents, entry)
+        room -= entry.file_size
+        return {"held": io.BytesIO(contents.read(entry))}
+
     origin = {"folder": archive["folder"], "archive_name": archive["file_name"]}
-    verdict = _verify(archive)
+    verdict = _verify(archive, hold)
     if verdict["failure_detail"]:
         yield {**origin, "failure_detail": verdict["failure_detail"]}
         return
     with _open(archive) as contents:
         for member in verdict["members"]:
             if member["member_name"].endswith(suffixes):
-                with contents.open(contents.infolist()[member["entry_no"]]) as stream:
+                entry = contents.infolist()[member["entry_no"]]
+                with member.pop("held", None) or contents.open(entry) as stream:
                     for number, block in enumerate(_line_blocks(stream, encoding)):
                         yield {**origin, **member, "block_no": number, **block}
 
@@ -176,31 +267,17 @@ def _line_blocks(stream: BinaryIO, encoding: str) -> Iterator[Row]:
         data = stream.read(BLOCK_BYTES)
 
 
-def _extract(archive: Row, target_root: str) -> Iterator[Row]:
-    folder = f"{target_root}/{archive['folder']}"
-    with _open(archive) as contents:
-        for number in archive["entries"]:
-            entry = contents.infolist()[number]
-            digest = hashlib.sha256()
-            with contents.open(entry) as member:
-                with _new_file(folder, safe_file_name(entry.filename)) as file:
-                    while data := member.read(BLOCK_BYTES):
-                        digest.update(data)
-                        file.write(data)
-            yield {
-                "folder": archive["folder"],
-                "member_name": entry.filename,
-                "archive_name": archive["file_name"],
-                "size_bytes": entry.file_size,
-                "sha256": digest.hexdigest(),
-            }
+def _write(folder_uri: str, name: str, content: bytes) -> str:
+    with _new_file(folder_uri, _landing_name(name)) as (file, _):
+        file.write(content)
+    return f"{folder_uri}/{_landing_name(name)}"
 
 
 def _fetch(
     archive: Row, target_root: str, headers: Mapping[str, str], waits: Sequence[float]
 ) -> Row:
     request = _request("GET", archive["url"], headers)
-    copy = partial(_download, request, f"{target_root}/{archive['folder']}", archive["file_name"])
+    copy = partial(_download, request, f"{target_root}/{archive['folder']}", archive)
     try:
         return {"landed_bytes": _retried(copy, waits)}
     except _TRANSFER_ERRORS as error:
@@ -231,34 +308,37 @@ def _document(request: Request) -> str:
         return response.read().decode()
 
 
-def _download(request: Request, folder: str, name: str) -> int:
-    with urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
-        data, size = response.read(BLOCK_BYTES), 0
-        if not data.startswith(_ZIP_SIGNATURE):
-            raise OSError("The response isn't an archive")
-        with _new_file(folder, name) as file:
-            while data:
-                size += file.write(data)
-                data = response.read(BLOCK_BYTES)
-            if size != int(response.headers.get("Content-Length", size)):
-                raise OSError(f"The transfer broke off after {size} bytes")
+def _download(request: Request, folder: str, archive: Row) -> int:
+    """Land the archive if it has the listed size and all its members unpack."""
+    with (
+        urlopen(request, timeout=_TIMEOUT_SECONDS) as response,
+        _new_file(folder, _landing_name(archive["file_name"])) as (file, path),
+    ):
+        size = 0
+        while data := response.read(BLOCK_BYTES):
+            size += file.write(data)
+        file.close()
+        if archive["remote_bytes"] not in (None, size):
+            raise OSError(f"{size} bytes came, but {archive['remote_bytes']} are listed")
+        if fault := _verify({"path": path})["failure_detail"]:
+            raise OSError(f"The response isn't a sound archive ({fault})")
     return size
 
 
 @contextmanager
-def _new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
-    """A file that gets its name only once complete, so a lost task leaves no visible half."""
+def _new_file(folder_uri: str, name: str) -> Iterator[tuple[pa.NativeFile, str]]:
+    """A file and its interim location. It gets its name only once complete and accepted."""
     store, folder = _resolve(folder_uri)
     store.create_dir(folder)
-    attempt = f"{folder}/.{uuid4().hex}.partial"
-    file = store.open_output_stream(attempt)
+    interim = f".{uuid4().hex}.partial"
+    file = store.open_output_stream(f"{folder}/{interim}")
     try:
         with file:
-            yield file
+            yield file, f"{folder_uri}/{interim}"
     except Exception:
-        store.delete_file(attempt)
+        store.delete_file(f"{folder}/{interim}")
         raise
-    store.move(attempt, f"{folder}/{name}")
+    store.move(f"{folder}/{interim}", f"{folder}/{name}")
 
 
 @contextmanager
@@ -269,22 +349,45 @@ def _open(archive: Row) -> Iterator[ZipFile]:
         yield contents
 
 
-class _StoredFile(io.RawIOBase):
-    """A file in storage whose read errors can't be mistaken for a damaged archive."""
+@contextmanager
+def _storage_errors(action: str) -> Iterator[None]:
+    """Keep a failure of the storage from being mistaken for a damaged archive."""
+    try:
+        yield
+    except (OSError, pa.ArrowException) as error:
+        raise StorageError(f"Cannot {action}") from error
+
+
+class _StagedFile:
+    def __init__(self, folder_uri: str, name: str) -> None:
+        self._action = f"write {folder_uri}/{name}"
+        with _storage_errors(self._action):
+            store, folder = _resolve(folder_uri)
+            store.create_dir(folder)
+            self._file = store.open_output_stream(f"{folder}/{name}", compression=None)
+
+    def write(self, data: bytes) -> None:
+        with _storage_errors(self._action):
+            self._file.write(data)
 
+    def __enter__(self) -> "_StagedFile":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        with _storage_errors(self._action):
+            self._file.close()
+
+
+class _StoredFile(io.RawIOBase):
     def __init__(self, uri: str) -> None:
-        try:
+        self._action = f"read {uri}"
+        with _storage_errors(self._action):
             store, path = _resolve(uri)
             self._file = store.open_input_file(path)
-        except (OSError, pa.ArrowException) as error:
-            raise StorageError(f"Cannot open {uri}") from error
-        self._uri = uri
 
     def read(self, size: int = -1) -> bytes:
-        try:
+        with _storage_errors(self._action):
             return self._file.read(size if size >= 0 else None)
-        except OSError as error:
-            raise StorageError(f"Cannot read {self._uri}") from error
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
         return self._file.seek(offset, whence)

@@ -1,12 +1,15 @@
 """One month's release as four DataFrames, from files or from tables of parsed records."""
 
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.operators.months import in_month, list_months, stamp_month
-from leadmill.schemas import DATASETS, MONTH
+from leadmill.schemas import DATASETS, MONTH, Dataset
+from leadmill.session import concurrently
 from leadmill.sources.delimited import ENCODING, scan_dataset
 from leadmill.sources.tables import read_tables
 from leadmill.storage.folder import Folder
@@ -36,12 +39,16 @@ def read_release(
     spark: SparkSession, input_root: str, month: str, encoding: str = ENCODING
 ) -> Release:
     """The release whose delimited files lie in ``<input_root>/<month>``."""
-    folder = Folder(spark, f"{input_root}/{month}")
-    missing = [dataset.name for dataset in DATASETS if not folder.has(f"*{dataset.suffix}")]
-    if missing:
+    folder = Folder(spark, f"{input_root}/{month}").uri
+
+    def scan(dataset: Dataset) -> DataFrame | None:
+        with suppress(FileNotFoundError):
+            return stamp_month(scan_dataset(spark, folder, dataset, encoding), month)
+
+    scans = concurrently(spark, *(partial(scan, dataset) for dataset in DATASETS))
+    if missing := [dataset.name for dataset, rows in zip(DATASETS, scans) if rows is None]:
         raise IncompleteRelease(month, missing)
-    scans = (scan_dataset(spark, folder.uri, dataset, encoding) for dataset in DATASETS)
-    return Release(month, *(stamp_month(records, month) for records in scans))
+    return Release(month, *scans)
 
 
 @dataclass(frozen=True)

@@ -44,11 +44,14 @@ class Share:
         return top.union(self._entries(months.select(self._url_of(F.col("name"), F.lit("")))))
 
     def download(self, archives: DataFrame, target_uri: str) -> DataFrame:
-        """Copy each archive to the target, when the result is evaluated, and tell how it went."""
+        """Copy each archive to the target, when the result is evaluated, and tell how it went.
+
+        One lands only if it is sound and as long as its ``remote_bytes``, where those are known.
+        """
         task = partial(
             file_tasks.fetch, target_root=target_uri, headers=self._headers, waits=self.retry_waits
         )
-        wanted = archives.select(*FILE_KEY, self._url_of(*map(F.col, FILE_KEY)))
+        wanted = archives.select(*FILE_KEY, "remote_bytes", self._url_of(*map(F.col, FILE_KEY)))
         schema = from_arrow_schema(file_tasks.FETCHED_SCHEMA)
         return wanted.repartition(self.connections).mapInArrow(task, schema)
 

@@ -10,13 +10,16 @@ from leadmill.intake import queries, sql
 from leadmill.intake.extract import extract_archives
 from leadmill.intake.landing import audit
 from leadmill.schemas import ESTABLISHMENTS, MUNICIPALITIES
-from leadmill.sources.archives import read_blocks, scan_archives, scan_landing_area
+from leadmill.sources.archives import read_blocks, scan_archives
 from leadmill.sources.delimited import scan_dataset
+from leadmill.sources.files import scan_landing_area
+from leadmill.storage.scratch import materialize
 from tests.support import (
     bag,
     extracted_files,
     files_under,
     landed_archives,
+    physical_plan,
     split_line,
     sql_rows,
     table,
@@ -92,6 +95,23 @@ def test_extraction_writes_the_winning_members_and_can_be_repeated(spark, data_d
         assert bag(written) == bag((month, content) for (month, _), (_, content) in files.items())
 
 
+def test_extraction_opens_each_archive_once_and_shuffles_none(
+    spark, tmp_path, no_broadcast, monkeypatch
+):
+    plans = []
+
+    def record(rows, purpose):
+        plans.append(physical_plan(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("leadmill.intake.extract.materialize", record)
+    archives = landed(spark, A=zipped(("a", "kept")), B=with_wrong_checksum(("a", "x"), ("b", "x")))
+    files = extract_archives(archives, str(tmp_path)).files
+    (opening,) = (plan for plan in [*plans, physical_plan(files)] if "file_bytes" in plan)
+    assert "Exchange" not in opening
+    assert files_under(tmp_path) == {"2024-01/a": b"kept"}
+
+
 def test_no_member_name_escapes_the_month_folder_or_hides_from_the_load(spark, tmp_path):
     names = ["../../up", "/top", "a/b", "a%2Fb", "C:\\x", "_under", ".dot", "a b*[é]", "n" * 400]
     members = [(f"{name}.MUNICCSV", f"{number};x") for number, name in enumerate(names)]
@@ -102,7 +122,9 @@ def test_no_member_name_escapes_the_month_folder_or_hides_from_the_load(spark, t
     assert codes == [str(number) for number in range(len(names))]
 
 
-def test_a_large_member_is_parsed_in_several_blocks_without_losing_a_line(spark):
+@pytest.mark.parametrize("held_bytes", [0, 1 << 30])
+def test_a_large_member_is_parsed_in_blocks_without_losing_a_line(spark, monkeypatch, held_bytes):
+    monkeypatch.setattr("leadmill.sources.file_tasks._MOST_HELD_BYTES", held_bytes)
     count = 60_000
     text = "".join(f'"{number}";"{"Ã" * 50}"\r\n' for number in range(count))
     archives = landed(spark, Municipios=zipped(("a.MUNICCSV", text)))
@@ -118,6 +140,7 @@ def test_archives_in_folders_are_read_in_place_and_left_alone(spark, tmp_path):
         "Good one %41.zip": good,
         "Cut.zip": good[:-9],
         "Page.ZIP": b"<html>",
+        "Empty.zip": b"",
         "Sum.zip": with_wrong_checksum(("b.MUNICCSV", "2;TWO")),
     }
     (tmp_path / "2024-01").mkdir()
@@ -128,7 +151,7 @@ def test_archives_in_folders_are_read_in_place_and_left_alone(spark, tmp_path):
     assert bag(files.select("folder", "file_name", "size_bytes")) == bag(
         ("2024-01", name, len(content)) for name, content in contents.items()
     )
-    assert values(audit(files), "verdict") == ["failed", "failed", "failed", "ok"]
+    assert values(audit(files), "verdict") == ["failed"] * 4 + ["ok"]
     assert values(scan_archives(files, MUNICIPALITIES), "nome") == ["ONE"]
     assert files_under(tmp_path / "2024-01") == contents
 

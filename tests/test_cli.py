@@ -29,7 +29,9 @@ def test_from_a_mirror_to_searches_and_an_export(run, tmp_path):
     (fetched,) = run(f"fetch {places} --source-url file://{mirror}")
     assert json.loads(fetched) == {"data_referencia": "2024-01", "outcome": "fetched", "count": 4}
     run(f"refresh {places} {warehouse}")
-    assert len(run(f"compact {warehouse}")) == 1
+    run(f"recover {places} {warehouse} --source-url file://{mirror}")
+    run(f"compact {warehouse}")
+    assert len(run(f"unused {warehouse}")) == 1
 
     def search(filters):
         return [json.loads(line)["cnpj"][7:12] for line in run(f"search {warehouse} {filters}")]
@@ -64,6 +66,23 @@ def test_a_named_query_is_written_as_parquet(spark, run, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 4
 
 
+def test_a_named_query_takes_parameters_and_keeps_its_files(spark, run, odd_dir, tmp_path):
+    def query(name, arguments):
+        run(f"query {arguments} --data {odd_dir} --output {tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    assert query("december", "updated_months --as-of 2026-12-20").count() == 5
+    assert query("january", "updated_months --set as_of=2027-01-20").isEmpty()
+    page = query("page", "leads_by_uf --set uf=RJ --set month=2025-09 --set limit=2 --set offset=0")
+    assert values(page, "uf") == ["RJ", "RJ"]
+    query("lists", "export_lead_lists")
+    assert list(tmp_path.glob("lists-files/2025-12/state=SP/*.csv"))
+    with pytest.raises(SystemExit, match="needs a value for cnpj, month"):
+        query("nothing", "lead_by_cnpj")
+    with pytest.raises(SystemExit, match="not colour"):
+        query("nothing", "list_leads --set colour=red")
+
+
 def test_one_command_lists_fetches_and_loads_for_sql_to_read(run, tmp_path, monkeypatch):
     share = golden.write_archives(tmp_path / "share", "2024-01")
     monkeypatch.setattr(file_tasks, "urlopen", publisher.serve(share))

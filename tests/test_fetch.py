@@ -6,7 +6,7 @@ import pytest
 from leadmill.intake.fetch import fetch_archives
 from leadmill.intake.landing import plan_downloads
 from leadmill.sources import file_tasks
-from leadmill.sources.archives import scan_landing_area
+from leadmill.sources.files import scan_landing_area
 from leadmill.sources.share import Share, parse_listings
 from tests import publisher
 from tests.support import bag, files_under, frame, mapping, table, zipped
@@ -79,7 +79,7 @@ def test_only_whole_archives_land_and_a_second_run_fetches_the_rest(spark, tmp_p
 
     def run():
         plan = plan_downloads(listing, scan_landing_area(spark, str(landing)), months)
-        outcomes = fetch_archives(plan, share, str(landing))
+        outcomes = fetch_archives(plan, listing, share, str(landing))
         return [mapping(outcomes, "file_name", "outcome")[name] for name in names]
 
     assert run() == ["fetched", "failed", "failed"]
@@ -103,21 +103,20 @@ def test_cut_and_republished_archives_are_fetched_again_only_on_request(spark, r
     assert mapping(plan, "file_name", "decision") == dict(zip(published, ["skip", stale, stale]))
 
 
-def test_a_transfer_that_breaks_off_is_discarded_and_tried_again(spark, tmp_path, monkeypatch):
-    bodies, requests = [ARCHIVE[:20], ARCHIVE], []
+def test_a_body_of_another_size_than_listed_is_fetched_again(spark, tmp_path, monkeypatch):
+    bodies, requests = [ARCHIVE[:20], zipped(), ARCHIVE], []
 
     def respond(request, timeout):
         requests.append(request)
-        response = io.BytesIO(bodies.pop(0))
-        response.headers = {"Content-Length": str(len(ARCHIVE))}
-        return response
+        return io.BytesIO(bodies.pop(0))
 
     monkeypatch.setattr(file_tasks, "urlopen", respond)
-    row = ("2024-01", "Cnaes.zip", "https://registry.example/2024-01/Cnaes.zip")
-    wanted = frame(spark, "folder string, file_name string, url string", [row]).toArrow()
+    row = ("2024-01", "Cnaes.zip", "https://registry.example/2024-01/Cnaes.zip", len(ARCHIVE))
+    columns = "folder string, file_name string, url string, remote_bytes long"
+    wanted = frame(spark, columns, [row]).toArrow()
     headers = {"Accept": "application/zip"}
-    (result,) = file_tasks.fetch(wanted.to_batches(), f"file:{tmp_path}", headers, [0])
+    (result,) = file_tasks.fetch(wanted.to_batches(), f"file:{tmp_path}", headers, [0, 0])
 
     assert result["landed_bytes"].to_pylist() == [len(ARCHIVE)]
-    assert [request.get_header("Accept") for request in requests] == ["application/zip"] * 2
+    assert [request.get_header("Accept") for request in requests] == ["application/zip"] * 3
     assert files_under(tmp_path) == {"2024-01/Cnaes.zip": ARCHIVE}

@@ -3,13 +3,14 @@ from datetime import UTC, datetime, timedelta
 import pyarrow as pa
 import pytest
 
+from leadmill.intake.extract import extract_archives
 from leadmill.intake.manifest import listing_of
 from leadmill.plans.load import load_month
 from leadmill.plans.queries import full_refresh
 from leadmill.plans.refresh import refresh
 from leadmill.plans.sql import monthly_leads
 from leadmill.schemas import DATASETS, ESTABLISHMENTS, MONTH
-from leadmill.sources.archives import scan_landing_area
+from leadmill.sources.files import scan_landing_area
 from leadmill.sources.sql import records
 from tests import golden
 from tests.support import (
@@ -105,3 +106,15 @@ def test_only_months_from_the_first_changed_one_are_loaded_again(spark, warehous
     by_hand = golden.write_files(landing.parent / "files", "2023-12")
     load_month(spark, by_hand, warehouse.folder.uri, "2023-12")
     assert months_loaded() == warehouse.current.partitions() == MONTHS[-1:]
+
+
+def test_each_month_is_freed_before_the_next_is_unpacked(run, monkeypatch):
+    folders = []
+
+    def extract(landed, target):
+        assert not any(map(files_under, folders))
+        folders.append(target)
+        return extract_archives(landed, target)
+
+    monkeypatch.setattr("leadmill.plans.refresh.extract_archives", extract)
+    assert len(run().loaded) == len(folders) == len(MONTHS)
