@@ -1,11 +1,12 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,43 @@ from leadmill.storage.table import Table
 
 BATCH = "batch_id"
 
+_SLOT = "slot"
+_SLOTS_PER_TIER = 8
+
+
+class BatchLog:
+    """A table that batches only add to, and whose rows ``merge`` combines when it is read.
+
+    ``merge`` must give the same whether it gets rows once or twice, together or in parts. Every
+    eighth batch folds the seven before it into its own slot, every 64th the seven such slots, and
+    so on. So a row is rewritten, and a read opens, only logarithmically many times the batches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        merge: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        self.table = Table(spark, path, schema, _SLOT)
+        self._merge = merge
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows. Doing so again for the same batch changes nothing."""
+        tier, number = 0, batch_id + 1
+        while number % _SLOTS_PER_TIER == 0:
+            tier, number = tier + 1, number // _SLOTS_PER_TIER
+        slot = f"{tier}-{number % _SLOTS_PER_TIER}"
+        folded = [f"{lower}-{place}" for lower in range(tier) for place in range(1, _SLOTS_PER_TIER)]
+        if folded:
+            earlier = self.table.read(slot, *folded)
+            rows = self._merge(earlier.union(rows.select(earlier.columns)))
+        self.table.replace_partitions(rows.withColumn(_SLOT, F.lit(slot)), [slot, *folded])
+
+    def read(self) -> DataFrame:
+        return self._merge(self.table.read())
+
 
 class StreamJob(ABC):
     """A stream that maintains tables under ``root`` and saves its progress beside them.

@@ -1,12 +1,12 @@
 """Jobs on the stream of establishment records. Records may come in any order and more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadmill.functions.fields import is_active
 from leadmill.operators.consolidate import CUT_COLUMNS, draft_leads, merge_drafts, with_sound_keys
 from leadmill.operators.dimensions import first_labels
-from leadmill.operators.joins import possible_matches
 from leadmill.operators.months import list_months
 from leadmill.operators.records import active_only, identified
 from leadmill.schemas import (
@@ -17,15 +17,15 @@ from leadmill.schemas import (
     SNAPSHOT_COLUMNS,
     text_schema,
 )
-from leadmill.streaming.job import StreamJob, cached
+from leadmill.streaming.job import BATCH, BatchLog, StreamJob, cached
 
 
 class LeadSnapshots(StreamJob):
     """Merges records into the stored snapshots of their months.
 
-    A lead's values are maxima, so the stored row is all the state that is needed and a record
-    that comes twice changes nothing. Withheld leads stay stored, out of sight, so that they can't
-    return. A batch rewrites the months that it touches, which favours few, large batches.
+    A lead's values are maxima, which merge in any order, so a batch stores only its own drafts and
+    a record that comes twice changes nothing. Withheld leads stay stored, out of sight, so that
+    they can't return.
     """
 
     streamed_table = "estabelecimentos"
@@ -46,7 +46,7 @@ class LeadSnapshots(StreamJob):
         schema = text_schema(SNAPSHOT_COLUMNS)
         for column in CUT_COLUMNS:
             schema.add(column, "long")
-        self.drafts = self.table("lead_snapshots", schema, MONTH)
+        self.drafts = BatchLog(spark, f"{root}/lead_snapshots", schema, merge_drafts)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return active_only(stream)
@@ -55,10 +55,9 @@ class LeadSnapshots(StreamJob):
         with cached(batch):
             if months := list_months(batch):
                 companies = self.companies.where(F.col(MONTH).isin(months))
-                companies = possible_matches(companies, batch, [COMPANY])
+                companies = companies.join(batch.select(COMPANY).distinct(), COMPANY, "left_semi")
                 incoming = draft_leads(batch, companies, *self.labels, by_month=True)
-                merged = merge_drafts(self.drafts.read(*months).unionByName(incoming))
-                self.drafts.replace_partitions(merged, months)
+                self.drafts.add(incoming, batch_id)
 
     def result(self) -> DataFrame:
         return with_sound_keys(self.drafts.read())
@@ -67,9 +66,10 @@ class LeadSnapshots(StreamJob):
 class StatusAlerts(StreamJob):
     """Stores an alert for each month in which an establishment is deactivated or activated.
 
-    Spark's state holds, per establishment, the months with a record and those with an active one.
-    A batch yields the establishments that it touched, and their alerts are worked out afresh. An
-    alert thus shows at once, and is withdrawn if a later record of that month contradicts it.
+    Spark's state holds, per establishment, the months with an active record and those with another.
+    A batch works out afresh the alerts of the establishments that it touched, and stores just
+    those, in place of their earlier ones. An alert thus shows at once, and is withdrawn if a later
+    record contradicts it.
     """
 
     streamed_table = "estabelecimentos"
@@ -78,29 +78,38 @@ class StatusAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.alerts = self.table("alerts", text_schema(["cnpj", MONTH, "previous_month", "alert"]))
+        alert = f"struct<{MONTH}: string, previous_month: string, alert: string>"
+        schema = StructType.fromDDL(f"cnpj string, {BATCH} bigint, alerts array<{alert}>")
+        self.alerts = BatchLog(spark, f"{root}/alerts", schema, _latest_alerts)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
             identified(stream)
             .groupBy("cnpj")
             .agg(
-                F.sort_array(F.collect_set(MONTH)).alias("listed"),
                 F.collect_set(F.when(is_active(), F.col(MONTH))).alias("active"),
+                F.collect_set(F.when(~is_active(), F.col(MONTH))).alias("other"),
             )
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        active_now = F.array_contains("active", F.col(MONTH))
-        with cached(batch):
-            alerts = (
-                batch.select("*", F.posexplode("listed").alias("at", MONTH))
-                .withColumn("previous_month", F.get("listed", F.col("at") - 1))
-                .where(active_now != F.array_contains("active", F.col("previous_month")))
-                .withColumn("alert", F.when(active_now, "activated").otherwise("deactivated"))
-            )
-            untouched = self.alerts.read().join(batch, "cnpj", "left_anti")
-            self.alerts.replace(untouched.union(alerts.select(untouched.columns)))
+        def alert(month: Column, place: Column) -> Column:
+            previous, active = F.get("listed", place - 1), F.array_contains("active", month)
+            kind = F.when(active, "activated").otherwise("deactivated")
+            details = month.alias(MONTH), previous.alias("previous_month"), kind.alias("alert")
+            return F.when(active != F.array_contains("active", previous), F.struct(*details))
+
+        # An establishment whose records all agree has no alert and never had one.
+        mixed = batch.where((F.size("active") > 0) & (F.size("other") > 0))
+        listed = mixed.withColumn("listed", F.sort_array(F.array_union("active", "other")))
+        alerts = F.array_compact(F.transform("listed", alert)).alias("alerts")
+        number = F.lit(batch_id).cast("long").alias(BATCH)
+        self.alerts.add(listed.select("cnpj", number, alerts), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().select("cnpj", F.inline("alerts"))
+
+
+def _latest_alerts(rows: DataFrame) -> DataFrame:
+    latest = F.max(BATCH).alias(BATCH), F.max_by("alerts", BATCH).alias("alerts")
+    return rows.groupBy("cnpj").agg(*latest)

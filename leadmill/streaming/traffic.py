@@ -1,9 +1,12 @@
 """The job on the stream of search requests."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.operators.joins import possible_matches
+from leadmill.operators.months import list_months
 from leadmill.schemas import MONTH
 from leadmill.serving.requests import LEAD_KEY, LOOKUP_ROUTE
 from leadmill.streaming.job import BATCH, StreamJob
@@ -14,7 +17,8 @@ _KEY = ["window_start", "route"]
 class RequestTraffic(StreamJob):
     """Keeps the number of requests, and of lookups that find nothing, per route and UTC hour.
 
-    The table is stored under the number of the last batch in it, so no batch is added twice.
+    The table is stored under the number of the last batch in it, so no batch is added twice. A batch
+    reads only the stored months that it asks for, and without lookups no history at all.
     """
 
     streamed_table = "lead_requests"
@@ -43,7 +47,7 @@ class RequestTraffic(StreamJob):
             return
         # Equal requests are counted before the join, so a popular lead is one row per hour.
         demand = batch.groupBy(*_KEY, *LEAD_KEY).agg(F.count("*").alias("requests"))
-        found = possible_matches(self.leads, batch, LEAD_KEY)
+        found = self._asked_for(batch)
         missed = F.col(MONTH).isNotNull() & F.col("found").isNull()
         counts = demand.join(found, LEAD_KEY, "left").select(
             *_KEY, "requests", F.when(missed, F.col("requests")).otherwise(0).alias("lookup_misses")
@@ -54,3 +58,15 @@ class RequestTraffic(StreamJob):
 
     def result(self) -> DataFrame:
         return self.hours.read()
+
+    @cached_property
+    def _stored_months(self) -> list[str]:
+        return list_months(self.leads)
+
+    def _asked_for(self, batch: DataFrame) -> DataFrame:
+        """The leads that the batch may be looking up."""
+        lookups = batch.where(F.col(MONTH).isNotNull())
+        if lookups.isEmpty():
+            return self.leads.limit(0)
+        months = list_months(lookups.where(F.col(MONTH).isin(self._stored_months)))
+        return possible_matches(self.leads.where(F.col(MONTH).isin(months)), lookups, LEAD_KEY)

@@ -3,15 +3,24 @@
 from datetime import UTC, datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from leadmill.schemas import MUNICIPALITIES
-from leadmill.streaming.job import watch_folder
+from leadmill.streaming.job import BatchLog, watch_folder
 from leadmill.streaming.landing import ArchiveIngest, ReleaseWatch
 from leadmill.streaming.records import LeadSnapshots, StatusAlerts
 from leadmill.streaming.traffic import RequestTraffic
-from tests.support import bag, establishment, table, values, with_wrong_checksum, zipped
+from tests.support import (
+    bag,
+    establishment,
+    physical_plan,
+    table,
+    values,
+    with_wrong_checksum,
+    zipped,
+)
 
 
 @pytest.fixture
@@ -116,3 +125,39 @@ def test_late_requests_count_once_in_their_own_hour(spark, deliver):
     send((at(1), "cnpj", "known"), (at(1, 59), "cnpj", "unknown"), (at(23), "uf", "unknown"))
     late = send((at(1, 30), "cnpj", "unknown"), (at(1, 30), "cnpj", None))
     assert late == bag([(at(1), "cnpj", 4, 2), (at(23), "uf", 1, 0)])
+
+
+def rows_by_file(folder):
+    return {path: pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")}
+
+
+@pytest.mark.parametrize("kind", [LeadSnapshots, StatusAlerts])
+def test_a_batch_of_one_record_writes_one_row(spark, odd_dir, tmp_path, kind):
+    def send(records):
+        table(spark, "estabelecimentos", records).write.mode("append").parquet(f"{tmp_path}/inbox")
+        job = kind.from_folder(spark, f"{tmp_path}/job", odd_dir)
+        job.catch_up(watch_folder(spark, f"{tmp_path}/inbox", "estabelecimentos"))
+        return rows_by_file(tmp_path / "job")
+
+    states = [("2024-01", "02"), ("2024-02", "08")]
+    before = send([establishment(f"{n}/0/0", *state) for n in range(50) for state in states])
+    after = send([establishment("7/0/0", "2024-01")])
+    assert before.items() <= after.items() and sum(after.values()) == sum(before.values()) + 1
+
+
+def test_a_log_folds_its_batches_now_and_then_even_if_they_are_repeated(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), spark.range(0).schema, lambda rows: rows.distinct())
+    for batch_id in [*range(8), 7, 8, 15, 62, 63, 63, 64]:
+        log.add(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert values(log.read(), "id") == [*range(9), 15, 62, 63, 64]
+    assert set(values(log.table.files(), "slot")) == {"2-1", "0-1"}
+
+
+def test_a_batch_of_requests_reads_only_the_months_that_it_looks_up(spark, odd_dir, tmp_path):
+    job, plans = RequestTraffic.from_folder(spark, str(tmp_path), odd_dir), []
+    job.hours.replace = lambda rows, batch: plans.append(physical_plan(rows))
+    for route in ("cnpj", "uf"):
+        asked = {"requested_at": at(1), "route": route, "cnpj": "123"}
+        requests = [{**asked, "data_referencia": month} for month in ("2025-09", "no month")]
+        job.write_batch(job.transform(table(spark, "lead_requests", requests)), 0)
+    assert "EqualTo(data_referencia,2025-09)" in plans[0] and "lead_history" not in plans[1]
