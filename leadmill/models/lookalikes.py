@@ -25,7 +25,7 @@ _SHOWN = ("cnpj", "razao_social", "municipio_nome", "uf", "cnae")
 
 
 def rank_lookalikes(history: DataFrame, requests: DataFrame) -> DataFrame:
-    """The newest leads that nobody has looked up yet, most promising first.
+    """All the newest leads, most promising first, each telling whether it ``was_looked_up``.
 
     A scorecard learns what sets the looked-up leads apart from the rest. Each counts once however
     often it was asked for, with its last known values if it has left the registry since.
@@ -49,11 +49,14 @@ def rank_lookalikes(history: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(*TRAITS), MONTH).alias("latest"))
         .select("latest.*", F.lit(True).alias("is_seed"))
     )
-    others = snapshots.where(F.col(MONTH) == newest_month(history)).join(
-        looked_up, "cnpj", "left_anti"
+    newest = (
+        snapshots.where(F.col(MONTH) == newest_month(history))
+        .join(looked_up.withColumn("was_looked_up", F.lit(True)), "cnpj", "left")
+        .fillna({"was_looked_up": False})
     )
-    examples = seeds.union(others.select(*TRAITS, F.lit(False)))
-    scored = Scorecard.fit(examples, TRAITS, "is_seed").score(others)
-    scored = scored.select(*_SHOWN, F.col("probability").alias("resemblance"), "top_trait")
+    examples = seeds.union(newest.where(~F.col("was_looked_up")).select(*TRAITS, F.lit(False)))
+    scored = Scorecard.fit(examples, TRAITS, "is_seed").score(newest)
+    resemblance = F.col("probability").alias("resemblance")
+    scored = scored.select(*_SHOWN, "was_looked_up", resemblance, "top_trait")
     best_first = [-F.col("resemblance"), "cnpj"]
     return with_position(materialize(scored, "lookalikes"), [], best_first, "lookalike_rank")

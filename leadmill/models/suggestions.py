@@ -1,10 +1,12 @@
 """Activities that an establishment probably has without declaring them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.functions.columns import or_zero
 from leadmill.markets.activities import declared_activities
 from leadmill.operators.joins import lookup_join
+from leadmill.operators.ranking import top_per_group
 from leadmill.storage.scratch import materialize
 
 SUGGESTIONS = 5
@@ -38,28 +40,35 @@ def suggest(known: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
 
     First come the codes most often declared beside the same principal activity, then the
     commonest of all. No more than a row's own number of codes can be struck from either ranking,
-    so only that many beyond ``count`` are looked at.
+    so a row gets only that many beyond ``count``. Rankings stay tables of rows until then.
     """
-    counts = (
-        known.select("principal", F.explode("codes").alias("cnae"))
-        .groupBy("principal", "cnae")
-        .count()
-    )
-    ranking = F.sort_array(F.collect_list(F.struct(-F.col("count"), "cnae")))["cnae"]
-    companions = (
-        counts.where(F.col("cnae") != F.col("principal"))
-        .groupBy("principal")
-        .agg(ranking.alias("companions"))
-    )
-    commonest = counts.groupBy("cnae").agg(F.sum("count").alias("count")).select(ranking).scalar()
+    depth = (F.size("codes") + count).alias("depth")
+    counts = known.select("principal", F.explode("codes").alias("cnae"))
+    counts = materialize(counts.groupBy("principal", "cnae").count(), "activity-counts")
+    # Nulls don't join, so a missing principal is the empty code, which has no companions.
+    rows = known.select("*", F.coalesce("principal", F.lit("")).alias("group"), depth)
+    needs = materialize(rows.select("group", "depth").distinct(), "ranking-depths")
+    (deepest,) = needs.agg(or_zero(F.max("depth"))).first()
+
+    order = [F.desc("count"), "cnae"]
+    beside = counts.where(F.col("cnae") != F.col("principal")).toDF("group", "cnae", "count")
+    overall = counts.groupBy("cnae").agg(F.sum("count").alias("count"))
+    companions = top_per_group(beside, ["group"], order, deepest, "rank")
+    commonest = top_per_group(overall.orderBy(order).limit(deepest), [], order, deepest, "rank")
+
+    def ranking(column: str) -> Column:
+        return F.array_compact(F.sort_array(F.collect_list(F.struct("rank", column)))[column])
 
-    depth = F.size("codes") + count
-    candidates = F.concat(
-        F.slice(F.coalesce("companions", F.array()), 1, depth), F.slice(commonest, 1, depth)
+    candidates = (
+        needs.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
+        .join(companions.select("group", "rank", "cnae"), ["group", "rank"], "left")
+        .join(commonest.select("rank", F.col("cnae").alias("common")), "rank", "left")
+        .groupBy("group", "depth")
+        .agg(F.concat(ranking("cnae"), ranking("common")).alias("candidates"))
     )
-    best = F.slice(F.array_except(candidates, "codes"), 1, count)
+    best = F.slice(F.array_except("candidates", "codes"), 1, count)
     return (
-        lookup_join(known, companions, ["principal"])
+        lookup_join(rows, materialize(candidates, "candidates"), ["group", "depth"])
         .select(*known.columns, best.alias("best"))
         .select(*known.columns, F.posexplode("best").alias("suggestion_rank", "suggested_cnae"))
         .withColumn("suggestion_rank", F.col("suggestion_rank") + 1)

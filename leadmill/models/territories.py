@@ -62,7 +62,7 @@ def _profiles(leads: DataFrame, min_leads: int) -> DataFrame:
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Add ``cluster_id``, iterating until no centre moves."""
+    """Add ``cluster_id``, iterating until no centre moves. A start that doesn't settle is dropped."""
     distinct = profiles.select("profile").distinct()
     if distinct.count() <= clusters:
         numbered = F.posexplode(F.sort_array(F.collect_list("profile")))
@@ -72,9 +72,9 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     means = KMeans(k=clusters, predictionCol="cluster_id", tol=0, maxIter=_MOST_ITERATIONS)
     for seed in range(_MOST_STARTS):
         model = means.setSeed(seed).fit(points)
-        if all(model.summary.clusterSizes):
+        if model.summary.numIter < _MOST_ITERATIONS and all(model.summary.clusterSizes):
             return materialize(model.transform(points).drop("features"), "clusters")
-    raise RuntimeError(f"Each of {_MOST_STARTS} starts left one of {clusters} clusters empty")
+    raise RuntimeError(f"None of {_MOST_STARTS} starts converged to {clusters} clusters with members")
 
 
 def _distance(point: Column, other: Column) -> Column:

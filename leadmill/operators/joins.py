@@ -60,7 +60,8 @@ def possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Dat
 
     Put before a join, it keeps nearly all of a large table out of the shuffle. It is a Bloom
     filter of at most 2^20 words, however many keys there are: with a million keys about one row
-    in two thousand passes wrongly, and with ten million one in twenty.
+    in two thousand passes wrongly, and with ten million one in twenty. Beyond that it stops
+    paying, so it is for keys that are few beside the rows, such as requests or exceptions.
     """
     key_hash = _key_hash(rows, keys, on)
     word, mask = F.expr(_FILTER_WORD), F.expr(_FILTER_MASK)

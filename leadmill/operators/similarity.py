@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadmill.functions.columns import array_literal
 from leadmill.functions.text import trigrams
 from leadmill.operators.evaluation import compute_once
-from leadmill.operators.joins import lookup_join, possible_matches
+from leadmill.operators.joins import lookup_join
 from leadmill.storage.scratch import materialize
 
 # How likely a pair right at the threshold is to share a given band, and to share none.
@@ -63,8 +63,7 @@ def _signatures(names: DataFrame, threshold: float) -> DataFrame:
 
 
 def _in_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    likely = possible_matches(members, buckets, ["bucket"])
-    return lookup_join(likely, buckets.select("bucket"), ["bucket"], "left_semi")
+    return lookup_join(members, buckets.select("bucket"), ["bucket"], "left_semi")
 
 
 def _split_by_rare_trigrams(signed: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:

@@ -149,6 +149,13 @@ def test_there_are_six_clusters_or_one_per_distinct_mix(spark, mixes):
     assert set(values(clustered, "cluster_id")) == set(range(min(mixes, 6)))
 
 
+def test_clusters_that_have_not_settled_are_refused(spark, large_dir, monkeypatch):
+    monkeypatch.setattr("leadmill.models.territories._MOST_ITERATIONS", 2)
+    monkeypatch.setattr("leadmill.models.territories._MOST_STARTS", 1)
+    with pytest.raises(RuntimeError, match="converged"):
+        queries.municipality_clusters(spark, large_dir)
+
+
 def test_lookalikes_share_what_sets_the_looked_up_leads_apart(spark):
     leads = [
         {"cnpj": f"{n:014d}", "uf": "SP" if n % 2 else None, "cnae": "47" if n < 100 else "01"}
@@ -161,9 +168,10 @@ def test_lookalikes_share_what_sets_the_looked_up_leads_apart(spark):
 
     ranked = rank_lookalikes(table(spark, "lead_history", history), requests)
     ranked = ranked.orderBy("lookalike_rank").collect()
-    assert [row.lookalike_rank for row in ranked] == list(range(1, 360))
-    assert {int(row.cnpj) for row in ranked[:60]} == set(range(40, 100))
-    assert {row.top_trait for row in ranked[:60]} <= {"cnae", "division"}
+    assert [row.lookalike_rank for row in ranked] == list(range(1, len(leads[10:]) + 1))
+    assert {int(row.cnpj) for row in ranked[:90]} == set(range(10, 100))
+    assert {int(row.cnpj) for row in ranked if row.was_looked_up} == {*range(10, 40), 399}
+    assert {row.top_trait for row in ranked[:90]} <= {"cnae", "division"}
 
 
 def test_lookalikes_rank_held_out_lookups_above_other_leads(spark, large_dir):
@@ -175,4 +183,6 @@ def test_lookalikes_rank_held_out_lookups_above_other_leads(spark, large_dir):
 
     requests = table(spark, "lead_requests", [{"route": "cnpj", "cnpj": cnpj} for cnpj in known])
     ranked = rank_lookalikes(read_table(spark, large_dir, "lead_history"), requests).toPandas()
+    assert len(ranked) == len(leads)
+    ranked = ranked[~ranked.was_looked_up]
     assert area_under_roc(ranked.resemblance, ranked.cnpj.isin(held_out)) >= 0.7
