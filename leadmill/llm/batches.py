@@ -12,10 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.functions.columns import ColumnOrName, as_column
-from leadmill.operators.evaluation import estimated_bytes
 
 _SLICE_BYTES = 6 << 20
-_LEAST_TASK_BYTES = 1 << 19
 
 
 def id_and_text(documents: DataFrame, *others: ColumnOrName) -> DataFrame:
@@ -23,13 +21,6 @@ def id_and_text(documents: DataFrame, *others: ColumnOrName) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table whose files are too few to keep the cores busy. Others stay as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = estimated_bytes(rows) // _LEAST_TASK_BYTES
-    return rows.repartition(min(tasks, cores)) if 1 < tasks < 8 * cores else rows
-
-
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
 

@@ -27,7 +27,6 @@ class BlockMaxIndex:
     """An index of unit vectors. It prunes best if similar vectors are listed together."""
 
     def __init__(self, vectors: Sequence[SparseVector], terms: int, block_size: int = 64) -> None:
-        self._size = len(vectors)
         self._block_size = block_size
         self._blocks = -(-len(vectors) // block_size)
         owners = np.repeat(np.arange(len(vectors)), [len(vector.terms) for vector in vectors])

@@ -129,11 +129,12 @@ _VERBS = ("licensed under", "released under", "distributed under", "available un
 _ARTICLES = ("", "the", "a", "the terms of the")
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+_RESERVATION = "All rights reserved."
 
 
 def known_wordings() -> Iterator[tuple[str, str]]:
     """Pairs of a licence and one wording that grants or states it."""
-    yield RIGHTS_RESERVED, "All rights reserved."
+    yield RIGHTS_RESERVED, _RESERVATION
     for family, (title, versions) in _FAMILIES.items():
         for version in versions:
             licence = f"{family}-{version}".rstrip("-")
@@ -142,8 +143,9 @@ def known_wordings() -> Iterator[tuple[str, str]]:
             for words in product(_SUBJECTS, _VERBS, _ARTICLES, names):
                 yield licence, " ".join(words)
             if licence in _TEXTS:
-                for heading in ("", *names, f"The {title} ({licence})"):
-                    yield licence, f"{heading}\n\n{_TEXTS[licence]}"
+                headings = "", *names, f"The {title} ({licence})"
+                for parts in product(headings, ("", _RESERVATION), [_TEXTS[licence]]):
+                    yield licence, "\n\n".join(parts)
 
 
 def _names(family: str, title: str, version: str) -> list[str]:

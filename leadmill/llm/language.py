@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.columns import ColumnOrName
-from leadmill.llm.batches import per_text, share, spread, text_slices
+from leadmill.llm.batches import per_text, share, text_slices
 from leadmill.llm.words import letter_words, offsets_of, positions_in
+from leadmill.operators.evaluation import spread
 from leadmill.operators.joins import lookup_join
 from leadmill.storage.scratch import materialize
 

@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.columns import or_zero
-from leadmill.llm.batches import id_and_text, share, spread, text_slices
+from leadmill.llm.batches import id_and_text, share, text_slices
 from leadmill.llm.log_bilinear import LogBilinear, Shape, Trainer
 from leadmill.llm.words import Words, offsets_of, spaced_words
+from leadmill.operators.evaluation import spread
 from leadmill.operators.joins import lookup_join
 from leadmill.storage.scratch import materialize
 

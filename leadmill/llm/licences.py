@@ -11,29 +11,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.functions.columns import ColumnOrName
-from leadmill.llm.batches import spread
 from leadmill.llm.known_licences import known_wordings
+from leadmill.operators.evaluation import compute_once, spread
 from leadmill.storage.scratch import materialize
 
-# A line that, after any comment marks, claims a copyright by a sign, a year or a placeholder.
-_COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[\[<{]y)|©|\(c\)[ \t]*+\d{4}).*+\n?"
+# A claim of copyright by a sign, a year or a placeholder, up to any reservation of rights.
+_COPYRIGHT_LINE = (
+    r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[\[<{]y)|©|\(c\)[ \t]*+\d{4})"
+    r".*?(?:(?=all rights reserved)|\n|\z)"
+)
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t]++\D)"
 _LINE_NOISE = rf"(?md)^[ \t#/*;%!(<>'=-]{{0,80}}?(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
 
-# Spellings that mean the same in a licence, without spaces or hyphens, and the form that is kept.
+# Spellings that mean the same in a licence, and the form that is kept.
 _EQUIVALENTS = {
     "acknowledgement": "acknowledgment",
     "authoris": "authoriz",
     "behaviour": "behavior",
     "centre": "center",
-    "copyrightowner": "copyrightholder",
+    "copyright owner": "copyright holder",
     "favour": "favor",
     "https": "http",
     "judgement": "judgment",
     "licenc": "licens",
+    "non commercial": "noncommercial",
+    "non infringement": "noninfringement",
     "organis": "organiz",
+    "per cent": "percent",
     "programme": "program",
     "recognis": "recogniz",
+    "sub licens": "sublicens",
     "utilis": "utiliz",
     "whilst": "while",
     "wilful": "willful",
@@ -57,66 +64,75 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     The entire text is looked up, and so is each of its paragraphs and lines, since a notice usually
     heads or ends other content. A match has the ``licence``, the ``scope`` (``text``, ``paragraph``
-    or ``line``) and the ``digest``. ``is_licence_text`` tells whether the entire text matched.
+    or ``line``) and the ``digest``. ``is_licence_text`` tells whether the entire text matched, in
+    which case its parts add no licence.
 
     A null or empty text matches nothing, and a wording listed under several licences matches them
     all. Catalogue rows with a null are ignored. Each repeated row gets the matches of its id, and
     null is an id like any other. Other columns are ignored, and no documents give no rows.
     """
-    wordings = catalogue.dropna(subset=["licence", "text"]).select(
-        "licence", _canonical_lines("text").alias("lines")
-    )
-    known = wordings.select("licence", _digest("lines").alias("digest"), _letters("lines").alias("n"))
+    wordings = catalogue.dropna(subset=["licence", "text"])
+    wordings = compute_once(wordings.select("licence", "text"), text=_canonical_lines("text"))
+    known = wordings.select("licence", _digest("text").alias("digest"), _length("text").alias("n"))
     known = materialize(known.where(F.col("n") > 0).distinct(), "licence-digests")
     count, shortest, longest = known.agg(F.count("*"), F.min("n"), F.max("n")).first()
     known = known.select("licence", "digest")
     known = F.broadcast(known) if count <= _MOST_BROADCAST_WORDINGS else known
 
     def scoped(scope: str, parts: Column) -> Column:
-        return F.transform(parts, lambda part: F.struct(F.lit(scope).alias("scope"), part.alias("part")))
+        label = F.lit(scope).alias("scope")
+        return F.transform(parts, lambda part: F.struct(label, part.alias("part")))
+
+    def split_at(separator: str) -> Column:
+        several = F.col("lines").contains(separator)
+        return F.when(several, F.split("lines", f"[\f{separator}]")).otherwise(F.array())
 
-    lines = F.col("lines")
     parts = F.concat(
-        scoped("text", F.array(lines)),
-        scoped("paragraph", F.when(lines.contains("\n\n"), F.split(lines, "\n\n")).otherwise(F.array())),
-        scoped("line", F.when(lines.contains("\n"), F.split(lines, "\n")).otherwise(F.array())),
+        scoped("text", F.array("lines")),
+        scoped("paragraph", split_at("\f")),
+        scoped("line", split_at("\n")),
     )
     rows = documents.select(F.struct("doc_id").alias("key"), F.col("text").cast("string"))
-    canonical = spread(rows).select("key", F.explode(F.array(_canonical_lines("text"))).alias("lines"))
+    canonical = compute_once(spread(rows), lines=_canonical_lines("text"))
     # No change of spelling halves or doubles a text, so parts of other lengths can't match.
-    plausible = _letters("part").between((shortest or 2) / 2, (longest or 0) * 2)
+    plausible = _length("part").between((shortest or 2) / 2, (longest or 0) * 2)
     found = (
-        canonical.select("key", F.inline(parts))
-        .where(plausible)
-        .select("key", "scope", F.explode(F.array(_digest("part"))).alias("digest"))
+        compute_once(canonical.select("key", F.inline(parts)).where(plausible), digest=_digest("part"))
         .join(known, "digest")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("licence", "scope", "digest"))).alias("matches"))
     )
     matches = F.coalesce("matches", F.array())
+    entire = F.filter(matches, lambda match: match["scope"] == "text")
+    decisive = F.when(F.size(entire) > 0, entire).otherwise(matches)
     return (
         rows.select("key")
         .join(found, "key", "left")
         .select(
             "key.doc_id",
-            F.array_distinct(matches["licence"]).alias("licences"),
-            F.array_contains(matches["scope"], "text").alias("is_licence_text"),
+            F.array_distinct(decisive["licence"]).alias("licences"),
+            (F.size(entire) > 0).alias("is_licence_text"),
             matches.alias("matches"),
         )
     )
 
 
 def _canonical_lines(text: ColumnOrName) -> Column:
-    """The text's lower-case letters and digits, still in their lines."""
-    lowered = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit(" & "), F.lit(" and "))
-    return F.regexp_replace(F.regexp_replace(lowered, _LINE_NOISE, ""), r"[^\p{L}\p{N}\n]++", "")
+    """The text's lower-case words, one character apart: a space, a line feed or a form feed.
+
+    The last stands for a blank line. A line of nothing but comment marks isn't blank.
+    """
+    text = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("&"), F.lit(" and "))
+    text = F.regexp_replace(F.regexp_replace(text, _LINE_NOISE, ""), r"\n[ \t\r]*+\n", "\f")
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n\f]{2,}+|[^\p{L}\p{N}\n\f ]", " ")
+    return F.regexp_replace(text, r"(?=[ \n\f]{2})(?:[ \n]*+(\f)| ?(\n))[ \n\f]*+", "$1$2")
 
 
 def _unwrapped(lines: ColumnOrName) -> Column:
-    return F.replace(lines, F.lit("\n"))
+    return F.trim(F.replace(F.replace(lines, F.lit("\n"), F.lit(" ")), F.lit("\f"), F.lit(" ")))
 
 
-def _letters(lines: ColumnOrName) -> Column:
+def _length(lines: ColumnOrName) -> Column:
     return F.octet_length(_unwrapped(lines))
 
 

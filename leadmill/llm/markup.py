@@ -1,5 +1,6 @@
 """A page as a flat list of elements over its runs of text, with a hash of every subtree."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -26,6 +27,8 @@ _ENDS_ITEM = {
     "a": ({"a"}, BLOCKS),
 }
 _IN_HEAD = frozenset("base link meta noscript script style template title".split())
+# Python refuses numbers of thousands of digits, and eight already lie beyond Unicode.
+_ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{99})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -52,7 +55,7 @@ class Page:
 def parse_page(html: str | None) -> Page:
     """Parse any markup, however broken or deep. Character references are decoded."""
     reader = _Reader()
-    reader.feed(html or "")
+    reader.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html or ""))
     reader.close()
     return reader.page
 
@@ -91,6 +94,10 @@ class _Reader(HTMLParser):
                 element.has_text = True
                 digest.update(trimmed.encode(errors="replace"))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        # The base class raises on unknown sections, which browsers take for comments.
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self._pop_through("")

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.llm.article import article_text
-from leadmill.llm.batches import bounded_runs, byte_lengths, spread
+from leadmill.llm.batches import bounded_runs, byte_lengths
 from leadmill.llm.markup import BLOCKS, parse_page
+from leadmill.operators.evaluation import spread
 from leadmill.operators.joins import lookup_join
 from leadmill.storage.scratch import materialize
 

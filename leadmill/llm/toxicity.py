@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from leadmill.functions.columns import ColumnOrName
-from leadmill.llm.batches import id_and_text, per_text, share, spread, text_slices
+from leadmill.llm.batches import id_and_text, per_text, share, text_slices
 from leadmill.llm.block_max import BlockMaxIndex, SparseVector
 from leadmill.llm.words import Words, letter_words, offsets_of
+from leadmill.operators.evaluation import spread
 from leadmill.storage.scratch import materialize
 
 _STEM_LETTERS = 5
