@@ -1,17 +1,18 @@
 """The article of one page, given the subtrees that recur on its host.
 
 Recurring subtrees are the site's template and are deleted. Furniture that differs from page to
-page, such as adverts and comments, can't be counted; it is known by its tag, role or class name.
+page, such as adverts and comments, can't be counted. It is known by its markup or its label, or is
+left outside the container of the article's paragraphs.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from itertools import accumulate, groupby
 
 from leadmill.llm.markup import BLOCKS, HEADINGS, Element, Page
 
-# Tags whose content isn't shown as text; then the tags, roles and name parts of page furniture.
+# Tags whose content isn't shown; then the tags, roles, name parts and labels of page furniture.
 _UNSHOWN = frozenset(
     "audio button canvas datalist head iframe noscript object script select style svg template "
     "textarea title video".split()
@@ -22,17 +23,24 @@ _FURNITURE_ROLES = frozenset(
     "search".split()
 )
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies share sharing sidebar signup "
-    "social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo related replies share sharing "
+    "sidebar signup social sponsor sponsored subscribe widget".split()
 )
+_FURNITURE_LABEL = re.compile(
+    r"[\W\d]*(advertisement|sponsored|(reader )?comments|replies|related( \w+)?|share this)[\W\d]*",
+    re.IGNORECASE,
+)
+# Classes such as "has-sidebar" describe the layout of their element and not its purpose.
+_LAYOUT_CLASS = re.compile(r"(?<![a-z])(has|with|no|tag|category)[-_]\S*")
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Blocks that make up running text.
 _PROSE = HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td tfoot th thead tr "
     "ul".split()
 )
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_BOXES = BLOCKS - _PROSE - {"html", "body"}
 
 
 def article_text(page: Page, recurring: Mapping[int, bool]) -> str:
@@ -41,62 +49,82 @@ def article_text(page: Page, recurring: Mapping[int, bool]) -> str:
     Authors repeat themselves and pages get copied, so two things are spared: running text inside
     the article, unless nearly every page has it, and an article that recurs as a whole.
     """
-    shown = _without(page, (element for element in page.elements if _is_unshown(element)))
-    kept = _without(page, _furniture(page, _Sizes(page, shown)), shown)
     template = [element for element in page.elements if element.fingerprint in recurring]
-    all_sizes, own_sizes = _Sizes(page, kept), _Sizes(page, _without(page, template, kept))
-    body = _marked_article(page, all_sizes) or _densest(page, own_sizes)
+    sitewide = [element for element in template if recurring[element.fingerprint]]
+    shown = _Text(page).without(filter(_is_unshown, page.elements))
+    text = shown.without(_furniture(page, shown, shown.without(sitewide)))
+    unique, varying = text.without(template), text.without(sitewide)
+    is_copy = recurring.get(page.elements[0].fingerprint, False)
+
+    headline = next((e for e in page.elements if e.tag == "h1" and varying.prose(e)), None)
+    body = (
+        _marked_article(page, text)
+        or _container(page, varying if headline else unique, headline)
+        or _container(page, text if is_copy else varying, None)
+    )
     if not body:
-        everywhere = (element for element in template if recurring[element.fingerprint])
-        copied_sizes = _Sizes(page, _without(page, everywhere, kept))
-        body = _densest(page, copied_sizes) or _densest(page, all_sizes) or page.elements[0]
-
-    inside = _descendants(page, body)
-    is_copy = 2 * own_sizes.text(body) < all_sizes.text(body) and recurring.get(body.fingerprint)
-    usual = _usual_kind(inside, all_sizes)
+        return ""
+    inside = [e for e in page.elements[page.elements.index(body) + 1 :] if e.start < body.stop]
+    usual = _usual_kind(inside, text)
 
-    def is_template(element: Element) -> bool:
-        if element.fingerprint not in recurring or 2 * all_sizes.prose(element) > all_sizes.text(body):
+    def is_foreign(element: Element) -> bool:
+        if element.tag not in BLOCKS or 2 * text.prose(element) > text.prose(body):
             return False
-        if (element.tag in _PROSE and not _kind(element)[1]) or _kind(element) == usual:
-            return recurring[element.fingerprint] and not is_copy
-        return recurring[element.fingerprint] or body.fingerprint not in recurring
-
-    kept = _without(page, filter(is_template, inside), kept)
-    span = slice(_headline(page, body, all_sizes, recurring).start, body.stop)
-    runs = (run for run, keep in zip(page.runs[span], kept[span]) if keep or run is None)
-    blocks = ("".join(parts) for ended, parts in groupby(runs, lambda run: run is None) if not ended)
-    return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
-
-
-class _Sizes:
-    """How many characters of the kept runs each element holds."""
-
-    def __init__(self, page: Page, kept: Sequence[bool]) -> None:
-        lengths = [len(run.strip()) if run and keep else 0 for run, keep in zip(page.runs, kept)]
-        unlinked = _without(page, (element for element in page.elements if element.tag == "a"))
-        self._text = [0, *accumulate(lengths)]
-        self._prose = [0, *accumulate(length * plain for length, plain in zip(lengths, unlinked))]
-
-    def text(self, element: Element) -> int:
-        return self._text[element.stop] - self._text[element.start]
+        is_prose = _kind(element) == usual or (element.tag in _PROSE and not _kind(element)[1])
+        if element.fingerprint in recurring:
+            if recurring[element.fingerprint]:
+                return not is_copy
+            if not is_prose and body.fingerprint not in recurring:
+                return True
+        is_list = element.tag in _BOXES or element.tag in ("ul", "ol") or not is_prose
+        return is_list and 3 * varying.prose(element) < varying.size(element)
+
+    start = body.start
+    if headline and headline.stop <= start and not varying.between(headline, body):
+        start = headline.start
+        text = text.without(e for e in sitewide if start <= e.start and e.stop <= body.start)
+    return text.without(filter(is_foreign, inside)).blocks(start, body.stop)
+
+
+class _Text:
+    """A page's text with some elements deleted, and how much of it each element holds."""
+
+    def __init__(self, page: Page, runs: list[str | None] | None = None) -> None:
+        self._page, self._runs = page, page.runs if runs is None else runs
+        lengths = [len(run.strip()) if run else 0 for run in self._runs]
+        self._sizes = [0, *accumulate(lengths)]
+        for run in page.linked_runs:
+            lengths[run] = 0
+        self._prose = [0, *accumulate(lengths)]
+
+    def without(self, elements: Iterable[Element]) -> "_Text":
+        """The elements must come in page order. The ends of their blocks stay."""
+        runs, done = list(self._runs), 0
+        for element in elements:
+            if element.stop > done:
+                span, done = slice(element.start, element.stop), element.stop
+                runs[span] = [run and "" for run in runs[span]]
+        return _Text(self._page, runs) if done else self
+
+    def size(self, element: Element) -> int:
+        return self._sizes[element.stop] - self._sizes[element.start]
 
     def prose(self, element: Element) -> int:
         """The characters outside links."""
         return self._prose[element.stop] - self._prose[element.start]
 
     def between(self, earlier: Element, later: Element) -> int:
-        return self._text[later.start] - self._text[earlier.stop]
+        return self._sizes[later.start] - self._sizes[earlier.stop]
 
+    def opening(self, element: Element) -> str:
+        """The text that the element starts with, if it comes within a few tags."""
+        runs = self._runs[element.start : min(element.start + 4, element.stop)]
+        return next((run for run in runs if run and not run.isspace()), "")
 
-def _without(page: Page, deleted: Iterable[Element], kept: Sequence[bool] = ()) -> list[bool]:
-    """Which runs are left of those ``kept``, by default all. The elements come in page order."""
-    left, done = list(kept) or [True] * len(page.runs), 0
-    for element in deleted:
-        if element.stop > done:
-            left[element.start : element.stop] = [False] * (element.stop - element.start)
-            done = element.stop
-    return left
+    def blocks(self, start: int, stop: int) -> str:
+        parts = groupby(self._runs[start:stop], lambda run: run is None)
+        blocks = (" ".join("".join(runs).split()) for ended, runs in parts if not ended)
+        return "\n".join(filter(None, blocks))
 
 
 def _is_unshown(element: Element) -> bool:
@@ -108,74 +136,77 @@ def _is_marked(element: Element) -> bool:
     return element.tag in ("article", "main") or element.attributes.get("role") == "main"
 
 
-def _looks_like_furniture(element: Element) -> bool:
+def _looks_like_furniture(element: Element, text: _Text) -> bool:
     given = element.attributes
     if element.tag in _FURNITURE_TAGS or given.get("role") in _FURNITURE_ROLES:
         return True
-    names = _NAME_PARTS.findall(f"{given.get('class') or ''} {given.get('id') or ''}") if given else ()
-    return any(name.lower() in _FURNITURE_NAMES for name in names)
+    if element.tag in _BOXES and _FURNITURE_LABEL.fullmatch(text.opening(element)):
+        return True
+    names = _LAYOUT_CLASS.sub("", f"{given.get('class') or ''} {given.get('id') or ''}")
+    return any(name.lower() in _FURNITURE_NAMES for name in _NAME_PARTS.findall(names))
 
 
-def _furniture(page: Page, sizes: _Sizes) -> list[Element]:
-    """What looks like furniture, except wrappers of the article and the header with its headline."""
-    spared, in_article = set(), set()
+def _furniture(page: Page, shown: _Text, varying: _Text) -> list[Element]:
+    """What looks like furniture, except wrappers of the article and the header of its headline."""
+    spared, in_article, whole = set(), set(), varying.prose(page.elements[0])
     for element in page.elements:
-        if element.tag in ("html", "body"):
+        if element.tag in ("", "html", "body"):
             spared.add(element)
         if _is_marked(element) or element.parent in in_article:
             in_article.add(element)
-        is_headline = element.tag == "h1" and sizes.prose(element) > 0
+        is_headline = element.tag == "h1" and varying.prose(element) > 0
         if is_headline or (_is_marked(element) and element.tag != "article"):
             holder = element
-            while holder and holder not in spared:
-                if element in in_article or 2 * sizes.prose(holder) > sizes.prose(page.elements[0]):
+            while holder not in spared:
+                if element in in_article or 2 * varying.prose(holder) > whole:
                     spared.add(holder)
                 holder = holder.parent
-    return [each for each in page.elements if each not in spared and _looks_like_furniture(each)]
+    candidates = (each for each in page.elements if shown.size(each) and each not in spared)
+    return [element for element in candidates if _looks_like_furniture(element, shown)]
 
 
-def _marked_article(page: Page, sizes: _Sizes) -> Element | None:
-    """The innermost element marked as main content that has most of the text so marked."""
-    marked = [element for element in page.elements if _is_marked(element) and sizes.text(element)]
-    most = max(map(sizes.prose, marked), default=0)
-    articles = [each for each in marked if each.tag == "article" and 2 * sizes.prose(each) > most]
-    return max(articles or marked, key=sizes.prose, default=None)
+def _marked_article(page: Page, text: _Text) -> Element | None:
+    """The article element with most of the text marked as main content, or else that content."""
+    marked = [element for element in page.elements if _is_marked(element) and text.size(element)]
+    most = max(map(text.prose, marked), default=0)
+    articles = [each for each in marked if each.tag == "article" and 2 * text.prose(each) > most]
+    return max(articles or marked, key=text.prose, default=None)
 
 
-def _densest(page: Page, sizes: _Sizes) -> Element | None:
-    """The innermost container in which prose outweighs link text the most, if there is prose."""
-    containers = [
-        element
-        for element in reversed(page.elements)
-        if element.tag in ("", "td") or (element.tag in BLOCKS and element.tag not in _PROSE)
-    ]
-    best = max(containers, key=lambda element: 2 * sizes.prose(element) - sizes.text(element))
-    return best if sizes.prose(best) else None
+def _container(page: Page, text: _Text, headline: Element | None) -> Element | None:
+    """The box with the most prose in its own paragraphs, or the first sizeable one from a headline.
 
-
-def _descendants(page: Page, body: Element) -> list[Element]:
-    later = page.elements[page.elements.index(body) + 1 :]
-    return [element for element in later if element.start < body.stop]
+    If it has siblings of its own class, they are sections of one article, and their parent is
+    taken.
+    """
+    root = page.elements[0]
+    boxes, own = {root: root}, {root: text.prose(root)}
+    for element in page.elements[1:]:
+        boxes[element] = boxes[element.parent]
+        if (element.tag in _BOXES or element.tag == "td") and element.has_blocks:
+            own[boxes[element]] -= text.prose(element)
+            boxes[element], own[element] = element, text.prose(element)
+    best = max(own, key=own.get)
+    if not own[best]:
+        return None
+    if headline:
+        own[boxes[headline]] -= text.prose(headline)
+        onwards = [boxes[headline], *(box for box in own if box.start >= headline.stop)]
+        best = next((box for box in onwards if 5 * own[box] >= max(own[best], 1)), best)
+    if best.tag == "section" or _kind(best)[1]:
+        alike = [box for box in own if box.parent is best.parent and _kind(box) == _kind(best)]
+        return best.parent if sum(text.prose(box) > 0 for box in alike) > 1 else best
+    return best
 
 
 def _kind(element: Element) -> tuple[str, str | None]:
     return element.tag, element.attributes.get("class")
 
 
-def _usual_kind(elements: list[Element], sizes: _Sizes) -> tuple[str, str | None] | None:
+def _usual_kind(elements: list[Element], text: _Text) -> tuple[str, str | None] | None:
     """The tag and class of the innermost blocks that hold the most prose: the site's paragraphs."""
-    blocks = [element for element in elements if element.tag in BLOCKS]
-    parents, prose = {element.parent for element in blocks}, Counter()
-    for element in blocks:
-        if element not in parents:
-            prose[_kind(element)] += sizes.prose(element)
+    prose = Counter()
+    for element in elements:
+        if element.tag in BLOCKS and (element.tag == "p" or not element.has_blocks):
+            prose[_kind(element)] += text.prose(element)
     return max(prose, key=prose.get, default=None)
-
-
-def _headline(page: Page, body: Element, sizes: _Sizes, recurring: Mapping[int, bool]) -> Element:
-    """The page's own headline if it stands right before the body, or else the body."""
-    for element in page.elements:
-        if element.tag == "h1" and element.stop <= body.start and not sizes.between(element, body):
-            if sizes.prose(element) and not recurring.get(element.fingerprint):
-                return element
-    return body

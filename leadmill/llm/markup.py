@@ -42,14 +42,16 @@ class Element:
     stop: int = 0
     fingerprint: int = 0
     has_text: bool = False
+    has_blocks: bool = False
 
 
 @dataclass
 class Page:
-    """``elements`` are in page order, the first spanning all. A None among ``runs`` ends a block."""
+    """``elements`` are in page order, the first spanning all. A None in ``runs`` ends a block."""
 
     elements: list[Element]
     runs: list[str | None]
+    linked_runs: list[int]
 
 
 def parse_page(html: str | None) -> Page:
@@ -63,7 +65,7 @@ def parse_page(html: str | None) -> Page:
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.page = Page([], [])
+        self.page = Page([], [], [])
         self._open: list[tuple[Element, xxh3_64]] = []
         self._open_tags: Counter[str] = Counter()
         self._push("", {})
@@ -77,6 +79,7 @@ class _Reader(HTMLParser):
             if tag != "br" and self._open_tags["p"]:
                 self._pop_through("p")
             self.page.runs.append(None)
+            self._open[-1][0].has_blocks = True
         if tag not in _VOID:
             self._push(tag, dict(attrs))
 
@@ -87,6 +90,8 @@ class _Reader(HTMLParser):
             self.page.runs.append(None)
 
     def handle_data(self, data: str) -> None:
+        if self._open_tags["a"]:
+            self.page.linked_runs.append(len(self.page.runs))
         self.page.runs.append(data)
         if trimmed := data.strip():
             element, digest = self._open[-1]
@@ -128,6 +133,7 @@ class _Reader(HTMLParser):
                 self.page.runs.append(None)
             if element.has_text and self._open:
                 element.parent.has_text = True
+                element.parent.has_blocks |= element.has_blocks
                 self._open[-1][1].update(digest.digest())
             if element.tag == tag:
                 return

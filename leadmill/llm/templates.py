@@ -40,17 +40,19 @@ class Recurrence:
 
 
 def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """Each ``host`` that has a ``template``: its recurring subtrees, and whether each is sitewide."""
+    """Each ``host`` with a ``template``: its recurring subtrees, and whether each is sitewide."""
 
     def count_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             counts = Counter()
             for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                blocks = (each for each in parse_page(html).elements if each.tag in BLOCKS)
+                whole, *elements = parse_page(html).elements
+                blocks = [whole, *(element for element in elements if element.tag in BLOCKS)]
                 if subtrees := {block.fingerprint for block in blocks if block.has_text}:
                     counts.update((host, subtree) for subtree in (_ANY_PAGE, *subtrees))
             if counts:
-                yield pa.record_batch([*map(list, zip(*counts)), [*counts.values()]], schema=_COUNTS)
+                hosts, subtrees = map(list, zip(*counts))
+                yield pa.record_batch([hosts, subtrees, list(counts.values())], schema=_COUNTS)
 
     hosted = spread(pages.select(_host().alias("host"), F.col("html").cast("string")))
     counts = hosted.where(F.col("host") != "").mapInArrow(
@@ -88,7 +90,8 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
                     entries = batch["template"][at : at + 1].flatten().flatten()
                     templates[host] = dict(zip(*(field.to_pylist() for field in entries)))
                 texts.append(article_text(parse_page(html.as_py()), templates[host]))
-            yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            identities = batch.select(["page_id", "url"])
+            yield identities.append_column("text", pa.array(texts, pa.string()))
 
     rows = pages.select("page_id", "url", _host().alias("host"), F.col("html").cast("string"))
     templates = materialize(site_templates(pages, recurrence), "templates")

@@ -42,6 +42,10 @@ def bare_page(*paragraphs):
         ("<body class='has-sidebar'><form><h1>a</h1><p>b<button>c</button></p></form>", "a\nb"),
         ("<div><a href='/'>one</a><a href='/'>two</a></div><div>a <a href='/'>b</a> cd", "a b cd"),
         ("<h1>a</h1><article><p>b</p></article>", "a\nb"),
+        ("<div><h1>a</h1><p>b c</p></div><div><div><p>remark</p></div></div>", "a\nb c"),
+        ("<p>by</p><div><section><p>a b c</section><section><p>d</section></div>", "a b c\nd"),
+        ("<article><p>a b</p><ul><li><a href='/'>more</a></ul><div><h3>2 Comments</h3>c", "a b"),
+        ("<table><tr><td><a href='/'>a</a><br><a href='/'>b</a><td>c<br>d</table>", "c\nd"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("</div></p><p>a</b></html><p>b<![bad[ ]]>", "a\nb"),
         (f"&#{65:05000d};&#{'9' * 5000};", "A\ufffd"),
@@ -60,16 +64,17 @@ def test_subtrees_that_recur_on_a_host_are_deleted_there_only(spark, request, jo
     articles |= {n: [*articles[n], "A line that some authors like"] for n in range(10)}
     articles |= {n: articles[0] for n in range(30, 45)}
     rows = [
-        (n, f"http://user@Site.example:{80 + n % 2}/{n}", bare_page(*paragraphs, "Signed, the staff"))
+        (n, f"http://user@Site.example:{80 + n % 2}/{n}", bare_page(*paragraphs, "The staff"))
         for n, paragraphs in articles.items()
     ]
     alone = bare_page("Own words")
     odd = [(50, "https://other.example/", alone), (51, None, alone), (52, "//site.example", None)]
+    odd.append((53, "http://site.example/blank", bare_page()))
     found = mapping(extract_main_text(pages(spark, rows + odd)), "page_id", "text")
 
     assert {n: found[n] for n in articles} == {n: "\n".join(each) for n, each in articles.items()}
-    assert found[50] == found[51] and found[50].endswith("Tell a friend about us\nKept by the owner")
-    assert found[52] == ""
+    assert found[50] == found[51] and found[50].endswith("about us\nKept by the owner")
+    assert found[52] == found[53] == ""
 
 
 def test_a_host_of_nothing_but_copies_keeps_its_article_however_long(spark):
