@@ -51,9 +51,9 @@ def nearest_codes(
 
     Both tables have a ``vec_id`` and a ``code``, an array of 64-bit words; other columns are
     ignored. Codes are compared with those of their own length. A query never finds its own id, it
-    gets all others if there are fewer than ``k``, and ties go to the smaller id. A row takes no part
-    if its id is null, or its code is null or empty or holds a null. A repeated id counts once, with
-    its least code. If either table is empty, so is the result.
+    gets all others if there are fewer than ``k``, and ties go to the smaller id. A row takes no
+    part if its id is null, or its code is null or empty or holds a null. A repeated id counts once,
+    with its least code. If either table is empty, so is the result.
     """
 
     def points(rows: DataFrame) -> DataFrame:

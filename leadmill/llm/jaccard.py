@@ -71,7 +71,7 @@ class JaccardJoin:
         return self._per_document(self._sets, "text_id", F.col("text_id"))
 
     def components(self) -> DataFrame:
-        """Each ``doc_id`` with its ``n_shingles`` and ``component_id``, the least id it can reach."""
+        """Each ``doc_id`` with its ``n_shingles`` and ``component_id``, the least id it reaches."""
         labelled = self._sets.select("text_id", "size").join(self._labels(), "text_id", "left")
         return self._per_document(labelled, "component_id", F.coalesce("label", "text_id"))
 
@@ -129,8 +129,8 @@ class JaccardJoin:
         hubs = hubs.where((F.col("texts") > 1) & F.col("hub").isNotNull()).drop("texts")
         met = lookup_join(entries, materialize(hubs, "shingle-hubs"), ["shingle"], "inner")
         edges = met.where(reaches(threshold, left, size, F.col("least_size")))
-        near = connected_components(edges.select(F.col("text_id").alias("a"), F.col("hub").alias("b")))
-        near = near.select(F.col("node").alias("text_id"), F.col("component").alias("neighbourhood"))
+        near = connected_components(edges.select("text_id", "hub").toDF("a", "b"))
+        near = near.select("node", "component").toDF("text_id", "neighbourhood")
 
         summaries = candidates.select("text_id", "typicality", _load().alias("load"))
         near = materialize(summaries.join(near, "text_id"), "neighbours")
@@ -139,7 +139,8 @@ class JaccardJoin:
             F.max_by("text_id", F.struct("typicality", "text_id")).alias("pivot"),
         )
         near = lookup_join(near.select("text_id", "neighbourhood"), layouts, ["neighbourhood"])
-        return candidates.join(materialize(near, "blocks"), "text_id").select(*_SET, "blocks", "pivot")
+        placed = candidates.join(materialize(near, "blocks"), "text_id")
+        return placed.select(*_SET, "blocks", "pivot")
 
     def _labels(self) -> DataFrame:
         """Each ``text_id`` that may link, with the least one of its component as ``label``."""

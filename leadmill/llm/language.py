@@ -132,7 +132,8 @@ class _GainTable:
         owners, places = owners[places >= 0], places[places >= 0]
         counts = self._offsets[places + 1] - self._offsets[places]
         entries = positions_in(self._offsets[places], counts)
-        np.add.at(gains, (self._languages[entries], np.repeat(owners, counts)), self._gains[entries])
+        cells = self._languages[entries], np.repeat(owners, counts)
+        np.add.at(gains, cells, self._gains[entries])
         return owners
 
 

@@ -40,9 +40,9 @@ class ModelSettings:
     """The model predicts ``word_classes`` tokens and ``ending_classes`` classes of the others.
 
     It looks at ``context`` tokens, as vectors of ``dimensions``. The texts are split among the
-    ``turns`` of training, so all are used; a small corpus is repeated up to ``least_events`` tokens.
-    ``smoothing`` is added to every count. The counts of ``broadcast_tokens`` tokens are broadcast,
-    which changes the plan but no result.
+    ``turns`` of training, so all are used; a small corpus is repeated up to ``least_events``
+    tokens. ``smoothing`` is added to every count. The counts of ``broadcast_tokens`` tokens are
+    broadcast, which changes the plan but no result.
     """
 
     word_classes: int = 256
@@ -132,7 +132,7 @@ class LanguageModel:
         )
 
     def _head(self) -> Broadcast:
-        """The tokens above the least count that leaves no more than ``broadcast_tokens`` of them."""
+        """The tokens above the least count that leaves at most ``broadcast_tokens`` of them."""
         # There are at most about sqrt(2 * tokens) different counts.
         histogram = self._counts.groupBy("count").agg(F.count("*").alias("tokens")).toArrow()
         histogram = histogram.sort_by([("count", "descending")])
@@ -169,7 +169,7 @@ class LanguageModel:
                     trainer.train(events, batch_size=min(max(len(events) // 256, 256), 2048))
             if seen:
                 # The leading 1 sums to the total weight of the tasks.
-                weighted = np.append(1.0, trainer.model.weights) * (seen / all_tokens * _FIXED_POINT)
+                weighted = np.append(1.0, trainer.model.weights) * _FIXED_POINT * seen / all_tokens
                 yield pa.record_batch({"at": np.arange(len(weighted)), "sum": np.int64(weighted)})
 
         parts = texts.mapInArrow(train_task, "at long, sum long")
@@ -234,4 +234,5 @@ def _learn_classes(counts: DataFrame, settings: ModelSettings) -> _Classes:
     others = by_ending.where(~F.col("ending").isin(list(endings)))
     (other_mass,) = others.agg(or_zero(F.round(F.sum("mass"), 6))).first()
     masses = np.array([*words.values(), *endings.values(), other_mass]) + smoothing
-    return _Classes(pa.array(list(words), pa.string()), pa.array(list(endings), pa.string()), masses)
+    spellings = (pa.array(list(each), pa.string()) for each in (words, endings))
+    return _Classes(*spellings, masses)

@@ -94,10 +94,11 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
     rows = documents.select(F.struct("doc_id").alias("key"), F.col("text").cast("string"))
     canonical = compute_once(spread(rows), lines=_canonical_lines("text"))
+    pieces = canonical.select("key", F.inline(parts))
     # No change of spelling halves or doubles a text, so parts of other lengths can't match.
     plausible = _length("part").between((shortest or 2) / 2, (longest or 0) * 2)
     found = (
-        compute_once(canonical.select("key", F.inline(parts)).where(plausible), digest=_digest("part"))
+        compute_once(pieces.where(plausible), digest=_digest("part"))
         .join(known, "digest")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("licence", "scope", "digest"))).alias("matches"))

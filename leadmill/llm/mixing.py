@@ -7,6 +7,7 @@ budget of words is spent (Efraimidis and Spirakis, 2006). Keys are hashes, so re
 Only built-in functions are used, texts are never shuffled, and no task sorts a whole source.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -106,7 +107,7 @@ class Mixture:
         quality = F.nanvl(self.quality(F.col("document"), F.col("size")).cast("double"), F.lit(0.0))
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id"), 12) + 0.5) / 2**52
         key = F.when(F.col("quality") > 0, -F.log(uniform) / F.col("quality"))
-        return rows.withColumn("quality", quality).withColumn("key", key.otherwise(float("inf")))
+        return rows.withColumn("quality", quality).withColumn("key", key.otherwise(math.inf))
 
     def _ranked(self, documents: DataFrame) -> DataFrame:
         """The documents with their source's budgets and the words ``before`` them in key order.
@@ -115,7 +116,8 @@ class Mixture:
         the total of the source's earlier ranges, is the running sum within the source.
         """
         keys = materialize(self._keyed(documents).drop("document"), "mix-keys")
-        (typical,) = keys.where(F.col("quality").between(1e-300, 1e290)).agg(F.avg("quality")).first()
+        usual = keys.where((F.col("quality") > 0) & (F.col("quality") < math.inf))
+        (typical,) = usual.agg(F.avg("quality")).first()
         ranges = _RANGES_PER_PARTITION * shuffle_width(documents.sparkSession)
         keys = keys.withColumn("range", F.floor(-ranges * F.expm1(-F.col("key") * (typical or 1))))
 
@@ -145,7 +147,8 @@ class Mixture:
         onwards = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         words = self.budget * F.sum("source_size").over(onwards) - _sum_before("limit", filling)
         weight = F.sum("weight").over(onwards) - _sum_before("weight", filling)
-        levels = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(words, weight)))
+        level = F.when(F.col("weight") > 0, F.try_divide(words, weight))
+        levels = sources.withColumn("level", level)
         share = F.col("weight") * or_zero(F.max("level").over(onwards))
         targets = levels.select("origin", "source_size", F.least("limit", share).alias("target"))
         whole, size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))

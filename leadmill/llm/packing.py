@@ -216,7 +216,7 @@ def _sequences(pieces: Iterator[_Piece], capacity: np.ndarray) -> Iterator[list[
     while arrived := list(islice(pieces, _PIECES_PER_POOL)):
         pool = last + arrived
         demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in pool]).T.copy()
-        *full, last = ([pool[at] for at in chosen] for chosen in dot_product_bins(demands, capacity))
+        *full, last = ([pool[at] for at in held] for held in dot_product_bins(demands, capacity))
         yield from full
     if last:
         yield last

@@ -40,7 +40,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_binary_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the ten others whose signs differ from its own the least."""
-    codes = _read(spark, data_dir, "embeddings").select("vec_id", sign_code("embedding").alias("code"))
+    vectors = _read(spark, data_dir, "embeddings")
+    codes = vectors.select("vec_id", sign_code("embedding").alias("code"))
     return nearest_codes(codes, codes.where(_is_query()), k=10)
 
 

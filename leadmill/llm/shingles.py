@@ -67,14 +67,16 @@ def shingle_corpus(
     weight = F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW
     digests = materialize(rows.select("doc_id", "digest", weight.alias("bytes")), "text-digests")
     groups = digests.groupBy("digest").agg(
-        F.min("doc_id").alias("text_id"), F.max("bytes").alias("bytes"), F.count("*").alias("copies")
+        F.min("doc_id").alias("text_id"),
+        F.max("bytes").alias("bytes"),
+        F.count("*").alias("copies"),
     )
     groups = materialize(groups, "distinct-texts")
     (total_bytes,) = groups.agg(F.sum("bytes")).first()
     chunks = math.ceil((total_bytes or 1) / chunk_bytes)
 
     # The heaviest groups of copies are reduced before the shuffle, and all others after it.
-    heaviest = groups.where(F.col("copies") > 1).orderBy(-F.col("copies") * F.col("bytes"), "digest")
+    heaviest = groups.where("copies > 1").orderBy(-F.col("copies") * F.col("bytes"), "digest")
     heaviest = heaviest.limit(_HEAVIEST_GROUPS).select("digest", "text_id")
     tasks = max(min(shuffle_width(rows.sparkSession), 2 * chunks), chunks // _CHUNKS_PER_TASK)
     texts = (
@@ -173,7 +175,8 @@ class _Counter:
         slots, counts = np.unique(self._slots(shingles), return_counts=True)
         buckets, lengths = np.unique(slots >> 32, return_counts=True)
         entries = _lists(slots.astype(np.int32), lengths), _lists(_saturated(counts), lengths)
-        return pa.table([pa.repeat(chunk["chunk"][0], len(buckets)), buckets, *entries], schema=_PACKET)
+        sender = pa.repeat(chunk["chunk"][0], len(buckets))
+        return pa.table([sender, buckets, *entries], schema=_PACKET)
 
     def describe(self, chunk: pa.Table, replies: pa.Table) -> pa.Table:
         shingles, sizes = shingle_sets(chunk["text"].combine_chunks(), self.width)

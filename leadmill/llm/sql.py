@@ -3,7 +3,7 @@
 NEAREST_BINARY_CODES = """
 WITH codes AS (
     SELECT vec_id, len(embedding) AS bits,
-           array_to_string([CASE WHEN x > 0 THEN '1' ELSE '0' END FOR x IN embedding], '')::BIT AS code
+           array_to_string([if(x > 0, '1', '0') FOR x IN embedding], '')::BIT AS code
     FROM embeddings
     WHERE len(embedding) > 0 AND len([x FOR x IN embedding IF NOT isnan(x)]) = len(embedding)),
 distances AS (
@@ -35,7 +35,8 @@ reached AS (
     SELECT doc_id, doc_id AS other FROM sets
     UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
 SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+FROM sets
+JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
 """
 
 UNIGRAM_SCORES = f"""

@@ -36,14 +36,15 @@ _JUDGEMENT = pa.struct({"score": pa.float64(), "evidence": pa.list_(_EXAMPLE)})
 class ToxicitySettings:
     """The model holds at most ``most_examples`` labelled texts, drawn by a hash of their ids.
 
-    A term is kept if its log-likelihood ratio against the label is at least ``least_evidence`` and
-    toxic examples use it ``least_lift`` times as often as others; then the ``most_terms`` strongest.
-    ``neighbours`` distinct example vectors vote, and the ``shown`` nearest are the evidence.
+    A term is kept if its log-likelihood ratio against the label is at least ``least_evidence``, by
+    default significant at 0.1%, and toxic examples use it ``least_lift`` times as often as others;
+    and then only the ``most_terms`` strongest. ``neighbours`` distinct example vectors vote, and
+    the ``shown`` nearest are the evidence.
     """
 
     most_examples: int = 100_000
     most_terms: int = 20_000
-    least_evidence: float = 15.0
+    least_evidence: float = 10.83
     least_lift: float = 8.0
     neighbours: int = 15
     shown: int = 3
@@ -57,7 +58,10 @@ class ToxicityScorer:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        settings: ToxicitySettings = ToxicitySettings(),
     ) -> "ToxicityScorer":
         """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
@@ -70,18 +74,21 @@ class ToxicityScorer:
         terms = _telling_terms(examples, settings)
         counted = per_text(lambda texts: _term_counts(texts, terms), "text", "array<bigint>")
         vectors = examples.groupBy(counted.alias("counts")).agg(
-            F.min("doc_id").alias("doc_id"), F.sum("toxic").alias("toxic"), F.count("*").alias("all")
+            F.min("doc_id").alias("doc_id"),
+            F.sum("toxic").alias("toxic"),
+            F.count("*").alias("all"),
         )
         voters = _Voters(vectors.toArrow(), terms, _inverse_frequencies(documents, terms), settings)
         return cls(share(documents.sparkSession, voters))
 
     def judge(self, text: ColumnOrName) -> Column:
-        """A struct of the whole text's ``score``, the chance that it is toxic, and its ``evidence``.
+        """A struct of the whole text's ``score``, the chance that it is toxic, and ``evidence``.
 
-        The evidence lists the nearest examples' ``doc_id``, ``cosine`` and ``toxic`` label. Examples
-        with equal vectors are listed once, under their least id and with their mean label. Of
-        equally near vectors the first in the index's order by content is taken. A text that is null
-        or has no words scores 0 without evidence, as does every text if there were no examples.
+        The evidence lists the nearest examples' ``doc_id``, ``cosine`` and ``toxic`` label.
+        Examples with equal vectors are listed once, under their least id and with their mean label.
+        Of equally near vectors the first in the index's order by content is taken. A text that is
+        null or has no words scores 0 without evidence, as does every text if there were no
+        examples.
         """
         voters = self._voters
         return per_text(lambda texts: voters.value.judge(texts), text, from_arrow_type(_JUDGEMENT))
@@ -217,7 +224,7 @@ class _Voters:
             return used[weights.argmax()], len(used) > 1, used[0], weights.max(), keys[at]
 
         order = np.array(sorted(vectors, key=by_heaviest_term), np.int64)
-        ids, toxic, texts = (examples[name].to_numpy()[order] for name in ("doc_id", "toxic", "all"))
+        ids, toxic, texts = (examples[key].to_numpy()[order] for key in ("doc_id", "toxic", "all"))
         # Texts of a single term have one vector, whatever its count. The order puts them together.
         content = [b"".join(part.tobytes() for part in vectors[at]) for at in order]
         firsts = [at for at in range(len(order)) if not at or content[at] != content[at - 1]]
@@ -225,7 +232,8 @@ class _Voters:
         self._index = BlockMaxIndex(vectors, len(idf)) if vectors else None
         if self._index:
             self._ids = np.minimum.reduceat(ids, firsts)
-            self._toxic, self._texts = np.add.reduceat(toxic, firsts), np.add.reduceat(texts, firsts)
+            self._toxic = np.add.reduceat(toxic, firsts)
+            self._texts = np.add.reduceat(texts, firsts)
             self._curve = _platt_curve(*np.array(list(self._left_out_votes(vectors))).T)
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
@@ -262,6 +270,6 @@ class _Voters:
 
 
 def _toxic_share(cosines: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> float:
-    """The toxic share of the vote, in which each vector weighs the inverse square of its distance."""
+    """The toxic share of a vote in which a vector weighs the inverse square of its distance."""
     weights = (1 - cosines + _SOFTENING) ** -2 * (1 + np.log(texts))
     return weights @ (toxic / texts) / weights.sum() if len(weights) else 0.0

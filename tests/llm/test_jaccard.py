@@ -114,7 +114,8 @@ def test_components_and_pairs_equal_brute_force_across_many_small_blocks(spark,
         for doc_id, text in rows
     )
     pairs = combinations(sorted(text_ids.values()), 2)
-    assert bag(join.pairs()) == bag((a, b) for a, b in pairs if similar(sets[a], sets[b], threshold))
+    links = [(a, b) for a, b in pairs if similar(sets[a], sets[b], threshold)]
+    assert bag(join.pairs()) == bag(links)
 
 
 def test_one_row_of_each_group_stays_at_another_width_and_threshold(spark):

@@ -47,7 +47,7 @@ def test_the_gradient_is_that_of_the_noise_contrastive_objective():
         total = 0
         for number, (*context, target) in enumerate(events):
             odds = scores_by_hand(weights, context) - np.log(3 * NOISE)
-            total -= np.logaddexp(0, -odds[target]) + np.logaddexp(0, odds[drawn[number // 4]]).sum()
+            total -= np.logaddexp(0, [-odds[target], *odds[drawn[number // 4]]]).sum()
         return total / len(events)
 
     steps = 1e-5 * np.eye(len(model.weights))
@@ -69,7 +69,8 @@ def test_word_order_is_learnt_and_odd_rows_are_scored_whatever_is_broadcast(spar
     rows = [(n, "one two three four " * draw.randint(1, 9) + f"rare{n % 40}") for n in range(200)]
     training = documents(spark, [*rows, (None, None), (201, "")])
     texts = ["ONE two\tthree four rare7", "four three two one rare7", None, "", "Ünknown"]
-    asked = [*enumerate(texts), (0, texts[0]), (None, texts[0]), (5, "one two three four " * 99_999)]
+    long_text = "one two three four " * 99_999
+    asked = [*enumerate(texts), (0, texts[0]), (None, texts[0]), (5, long_text)]
 
     def scored(broadcast_tokens):
         settings = ModelSettings(6, 4, least_events=100_000, broadcast_tokens=broadcast_tokens)

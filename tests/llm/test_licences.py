@@ -16,10 +16,10 @@ def test_only_differences_of_meaning_change_the_digest(spark):
         "The copyright holder grants a sub-license & more, at https://a.example/",
         "Copyright (c) 2019 Ann Other\r\nTHE COPYRIGHT\nOWNER grants a sublicence and more at "
         "http://a.example",
-        " * © 2001-2004 Example Ltd\n * 1. The copyright holder\n * grants a “sublicense” and more\n"
+        " * © 2001 Example Ltd\n * 1. The copyright holder\n * grants a “sublicense” and more\n"
         " * — at https://a.example",
     ]
-    others = ["The copyright holder grants no sub-license & more, at https://a.example/", "v2", "v3"]
+    others = [same[0].replace("grants a", "grants no"), "v2", "v3"]
     texts = frame(spark, "text string", [(text,) for text in [*same, *others, None, "?"]])
     digests = mapping(texts.withColumn("digest", canonical_digest("text")), "text", "digest")
     assert len({digests[text] for text in same}) == 1 and digests[None] == digests["?"]
@@ -32,17 +32,19 @@ def test_entire_texts_paragraphs_and_lines_are_matched(spark):
         (f"MIT License\n\nCopyright (c) 2020 Ann Other\n\n{MIT}", ["MIT"], True),
         (textwrap.fill(MIT.upper().replace("SUBLICENSE", "SUB-LICENCE"), 31), ["MIT"], True),
         (BSD_3_CLAUSE.replace("1.", "*").replace("2.", "(b)"), ["BSD-3-Clause"], True),
-        (f"Copyright 2020 Ann Other\nAll rights reserved.\n\n{BSD_3_CLAUSE}", ["BSD-3-Clause"], True),
+        (f"Copyright 2020 Ann\nAll rights reserved.\n\n{BSD_3_CLAUSE}", ["BSD-3-Clause"], True),
         (f"# Copyright 2020 Ann Other\n#\n{commented}\n\nimport os\n", ["Apache-2.0"], False),
         (MIT.replace("without restriction", "with restriction"), [], False),
         (MIT + " Except on Sundays.", [], False),
         ("It was never released under the MIT License.", [], False),
         (f"{babble(1, 200_000)}\nLicenced under the GPL v2", ["GPL-2.0"], False),
-        ("SPDX-License-Identifier: MIT\n© Ann Other. All rights reserved", [RIGHTS_RESERVED, "MIT"], False),
+        ("Licensed under MIT\n© Ann Other. All rights reserved", [RIGHTS_RESERVED, "MIT"], False),
+        ("// SPDX-License-Identifier: ISC\nint main();", ["ISC"], False),
         *((text, [], False) for text in (None, "", "\n\n", "Copyright 2020 Ann Other")),
     ]
     rows = [(number, text) for number, (text, *_) in enumerate(cases)]
-    scanned = scan_licences(documents(spark, [*rows, rows[0], (None, MIT)]), licence_catalogue(spark))
+    table = documents(spark, [*rows, rows[0], (None, MIT)])
+    scanned = scan_licences(table, licence_catalogue(spark))
     expected = [(number, str(found), whole) for number, (_, found, whole) in enumerate(cases)]
     assert bag((row[0], str(row[1]), row[2]) for row in scanned.collect()) == bag(
         [*expected, expected[0], (None, "['MIT']", True)]
@@ -51,7 +53,8 @@ def test_entire_texts_paragraphs_and_lines_are_matched(spark):
 
 
 def test_a_catalogue_of_ones_own_may_have_ties_and_gaps(spark):
-    wordings = [("A", "Do as you like"), ("B", "do as you like."), (None, "x"), ("C", None), ("D", "")]
+    wordings = [("A", "Do as you like"), ("B", "do as you like.")]
+    wordings += [(None, "x"), ("C", None), ("D", "")]
     texts = documents(spark, [(1, "Do as you like!"), (2, "x"), (3, "")])
     scanned = scan_licences(texts, frame(spark, CATALOGUE, wordings))
     assert mapping(scanned, "doc_id", "licences") == {1: ["A", "B"], 2: [], 3: []}
@@ -73,7 +76,7 @@ def test_the_licence_lines_of_the_corpus_are_found(spark, small_dir):
         "Released under the MIT License.": "MIT",
     }
     expected = {
-        row.doc_id: ",".join(name for line, name in statements.items() if line in row.text.split("\n"))
+        row.doc_id: "".join(statements.get(line, "") for line in set(row.text.split("\n")))
         for row in read(small_dir, "documents").itertuples()
     }
     assert mapping(document_licences(spark, small_dir), "doc_id", "licences") == expected

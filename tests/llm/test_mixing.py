@@ -42,7 +42,8 @@ def test_the_allocation_equals_drawing_documents_one_by_one(spark, rows):
         quality, uniform = float(row[2] or 0), ((hashes[row[0]] % 2**64 >> 12) + 0.5) / 2**52
         return -math.log(uniform) / quality if quality > 0 else math.inf, row[0] or 0
 
-    drawn = [(n, len((t or "").encode().split()), s) for n, t, _, s in sorted(rows + rows[:50], key=key)]
+    by_key = sorted(rows + rows[:50], key=key)
+    drawn = [(n, len((text or "").encode().split()), source) for n, text, _, source in by_key]
     sizes = Counter()
     for _, size, source in drawn:
         sizes[source] += size
@@ -53,7 +54,8 @@ def test_the_allocation_equals_drawing_documents_one_by_one(spark, rows):
     for doc_id, size, source in drawn:
         epochs, rest = divmod(math.floor(targets[source] + 0.5), sizes[source] or 1)
         taken = epochs * size + max(0, min(size, rest - used[source]))
-        expected.append((doc_id, size, sizes[source], float(targets[source]), taken, source, epochs))
+        target = float(targets[source])
+        expected.append((doc_id, size, sizes[source], target, taken, source, epochs))
         used[source] += size
 
     mixture = Mixture(repeating_weights(1, 2, 3), quality=by_language)
@@ -70,7 +72,7 @@ def test_the_mix_repeats_whole_rows_as_often_as_they_are_allocated(spark, rows,
 
 
 def test_better_documents_are_drawn_more_often_and_unweighted_sources_never(spark):
-    rows = [(n, "w", "4" if n % 2 else "1", "kept" if n < 20_000 else "other") for n in range(21_000)]
+    rows = [(n, "w", "14"[n % 2], "kept" if n < 20_000 else "other") for n in range(21_000)]
     mixture = Mixture(named_weights({"kept": 1.0}), budget=0.05, quality=by_language)
     drawn = Counter(mixture.resample(documents(spark, rows)).select("source", "lang").collect())
     assert drawn.total() == drawn["kept", "4"] + drawn["kept", "1"] == 1050
@@ -79,7 +81,8 @@ def test_better_documents_are_drawn_more_often_and_unweighted_sources_never(spar
 
 def test_a_budget_beyond_all_limits_takes_every_document_three_times(spark, rows):
     mixture = Mixture(repeating_weights(1, 2), budget=10)
-    assert all(row.taken == 3 * row.size for row in mixture.allocate(documents(spark, rows)).collect())
+    found = mixture.allocate(documents(spark, rows)).collect()
+    assert all(row.taken == 3 * row.size for row in found)
     nothing = documents(spark, [])
     assert mixture.allocate(nothing).collect() == mixture.resample(nothing).collect() == []
 

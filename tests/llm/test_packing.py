@@ -103,7 +103,8 @@ def test_no_rows_give_no_pieces_and_limits_must_be_positive(spark):
 
 def test_the_corpus_is_packed_whole_with_little_padding(spark, small_dir):
     pieces, encode = packed_sequences(spark, small_dir).collect(), encoder()
-    ids = {row.doc_id: [*encode(row.text), END] for row in read(small_dir, "documents").itertuples()}
+    corpus = read(small_dir, "documents")
+    ids = {row.doc_id: [*encode(row.text), END] for row in corpus.itertuples()}
     assert_within(pieces, Limits())
     for piece in pieces:
         held = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")

@@ -20,7 +20,7 @@ VECTORS = "vec_id long, embedding array<double>"
 
 def brute_force(rows, asked, k, distance):
     for query_id, query in asked:
-        others = [(key, point) for key, point in rows if key != query_id and len(point) == len(query)]
+        others = [row for row in rows if row[0] != query_id and len(row[1]) == len(query)]
         nearest = sorted((distance(query, point), key) for key, point in others)[:k]
         yield from ((query_id, rank, key, far) for rank, (far, key) in enumerate(nearest, 1))
 
@@ -55,7 +55,8 @@ def test_codes_are_searched_exactly_across_shards_and_blocks(spark):
     unusable = [(None, [1]), (400, None), (405, []), (410, [1, None])]
     codes = with_clashes(frame(spark, CODES, rows + rows[:20] + unusable))
     found = nearest_codes(codes, codes.where("vec_id % 5 = 0"), 6, shard_rows=100, block_rows=40)
-    assert bag(found) == bag(brute_force(rows, [row for row in rows if row[0] % 5 == 0], 6, hamming))
+    asked = [row for row in rows if row[0] % 5 == 0]
+    assert bag(found) == bag(brute_force(rows, asked, 6, hamming))
 
 
 def test_sign_codes_have_a_word_for_every_64_components(spark):

@@ -70,7 +70,7 @@ def test_insults_are_found_anywhere_and_toxic_examples_are_the_evidence(spark, c
 
 def test_the_model_holds_no_more_examples_than_it_may(spark, corpus):
     known = labels(spark, [(n, int(n % 5 == 0)) for n in range(200)])
-    few = ToxicitySettings(most_examples=12, least_evidence=0, least_lift=0, neighbours=50, shown=50)
+    few = ToxicitySettings(12, least_evidence=0, least_lift=0, neighbours=50, shown=50)
     (found,) = judged(spark, ToxicityScorer.fit(documents(spark, corpus), known, few), ["ba do ki"])
     assert 0 < len(found.evidence) <= 12
 
