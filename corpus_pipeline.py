@@ -5,7 +5,6 @@ near duplicates. What is left is mixed to the sources' target weights and packed
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadmill.llm.jaccard import JaccardJoin
 from leadmill.llm.language import LanguageIdentifier
