@@ -39,7 +39,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def query_arguments(
     query: Callable, settings: Iterable[str], implied: Mapping[str, Any]
 ) -> dict[str, Any]:
-    """A query's keyword arguments from ``NAME=VALUE`` texts, over the ``implied`` ones that it takes.
+    """A query's arguments from ``NAME=VALUE`` texts, over the ``implied`` ones that it takes.
 
     What a search looks for must be given. Raises ``ValueError`` if it isn't, or a name is unknown.
     """

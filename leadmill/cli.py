@@ -79,7 +79,7 @@ def run_refresh(spark: SparkSession, args: Namespace) -> int | None:
 
 
 def run_recover(spark: SparkSession, args: Namespace) -> int | None:
-    """Set aside the recent releases' damaged archives, fetch them again and add the missing leads."""
+    """Set aside recent releases' damaged archives, fetch them again and add the missing leads."""
     listing = _listing(spark, args)
     report = recover(listing, _share(args), args.landing, args.warehouse, args.as_of, args.days)
     Warehouse(spark, args.warehouse).free_own()

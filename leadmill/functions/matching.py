@@ -51,7 +51,8 @@ def building_keys() -> Column:
     street = null_if_empty(loose_spelling("logradouro"))
     number = numbers_in("numero")
     by_code = F.concat(F.lit("code "), digits_only("cep"), F.lit(" "), F.coalesce(number, street))
-    by_street = F.concat(F.trim("municipio"), F.lit(" "), street, F.concat_ws(" ", F.lit(""), number))
+    house = F.concat(F.lit(" "), F.coalesce(number, F.lit("")))
+    by_street = F.concat(F.trim("municipio"), F.lit(" "), street, house)
     return F.array_compact(F.array(by_code, by_street))
 
 

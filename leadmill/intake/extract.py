@@ -45,4 +45,5 @@ def extract_archives(landed: DataFrame, target_root: str) -> Extraction:
         log.info("Unpacked %d files into %s", move_files(winners, target.uri), target.uri)
     files = winners.select("folder", "member_name", "file_name", "size_bytes", "sha256")
     failed = staged.where(F.col("members").isNull()).select(*FILE_KEY, "failure_detail")
-    return Extraction(files.withColumnsRenamed({"folder": MONTH, "file_name": "archive_name"}), failed)
+    names = {"folder": MONTH, "file_name": "archive_name"}
+    return Extraction(files.withColumnsRenamed(names), failed)

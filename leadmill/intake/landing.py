@@ -86,11 +86,11 @@ def find_stale(listing: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def plan_repairs(listing: DataFrame, landed: DataFrame, months: DataFrame) -> DataFrame:
-    """The expected archives that must be fetched again, each with the first ``reason`` that applies.
+    """The expected archives to fetch again, each with the first ``reason`` that applies.
 
-    A copy may be ``absent``, ``empty``, ``damaged``, of the ``wrong_size`` or ``republished`` since it
-    landed. ``in_look_back`` tells whether its month is among ``months``, which a regular run covers.
-    Archives are tested where they are read, and nothing is changed.
+    A copy may be ``absent``, ``empty``, ``damaged``, of the ``wrong_size`` or ``republished`` since
+    it landed. ``in_look_back`` tells whether its month is among ``months``, which a regular run
+    covers. Archives are tested where they are read, and nothing is changed.
     """
     is_expected = is_month("folder") & is_relevant_archive("file_name")
     copies = landed.where(is_expected)

@@ -50,7 +50,9 @@ def stale_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.find_stale(*_listing_and_landed(spark, data_dir))
 
 
-def archive_repair_plan(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+def archive_repair_plan(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """Every expected archive that must be fetched again, and why."""
     listing, landed = _listing_and_landed(spark, data_dir)
     return landing.plan_repairs(listing, landed, changed_months(listing, as_of))

@@ -62,7 +62,7 @@ def _profiles(leads: DataFrame, min_leads: int) -> DataFrame:
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Add ``cluster_id``, iterating until no centre moves. A start that doesn't settle is dropped."""
+    """Add ``cluster_id``, from the first start after which the centres stop moving."""
     distinct = profiles.select("profile").distinct()
     if distinct.count() <= clusters:
         numbered = F.posexplode(F.sort_array(F.collect_list("profile")))
@@ -74,7 +74,7 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
         model = means.setSeed(seed).fit(points)
         if model.summary.numIter < _MOST_ITERATIONS and all(model.summary.clusterSizes):
             return materialize(model.transform(points).drop("features"), "clusters")
-    raise RuntimeError(f"None of {_MOST_STARTS} starts converged to {clusters} clusters with members")
+    raise RuntimeError(f"None of {_MOST_STARTS} starts converged to {clusters} filled clusters")
 
 
 def _distance(point: Column, other: Column) -> Column:

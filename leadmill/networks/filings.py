@@ -28,12 +28,14 @@ def identities_with_filings(
     return materialize(identities, "identities")
 
 
-def screen_filings(establishments: DataFrame, companies: DataFrame, filings: DataFrame) -> DataFrame:
+def screen_filings(
+    establishments: DataFrame, companies: DataFrame, filings: DataFrame
+) -> DataFrame:
     """Each filing's ``verdict``, so that only new businesses are treated as new leads.
 
     It is ``registered`` if the releases hold the business, under ``registered_cnpj`` among others;
-    ``repeated`` if an earlier filing, ``first_filing_id``, is for the same business; ``unidentified``
-    if the identifier is incomplete; and otherwise ``new``.
+    ``repeated`` if an earlier filing, ``first_filing_id``, is for the same business;
+    ``unidentified`` if the identifier is incomplete; and otherwise ``new``.
     """
     identities = identities_with_filings(establishments, companies, filings)
     filed = filings.select("filing_id", cnpj_key().alias("cnpj"))
@@ -54,7 +56,12 @@ def screen_filings(establishments: DataFrame, companies: DataFrame, filings: Dat
         .otherwise("new")
     )
     return lookup_join(filed, earliest, ["business_id"]).select(
-        "filing_id", "cnpj", verdict.alias("verdict"), "registered_cnpj", "first_filing_id", "evidence"
+        "filing_id",
+        "cnpj",
+        verdict.alias("verdict"),
+        "registered_cnpj",
+        "first_filing_id",
+        "evidence",
     )
 
 
@@ -68,7 +75,8 @@ def compare_with_reviews(identities: DataFrame, reviews: DataFrame) -> DataFrame
     pairs = (
         reviews.dropna(subset=["cnpj_a", "cnpj_b", "same_business"])
         .groupBy(
-            F.least("cnpj_a", "cnpj_b").alias("cnpj_a"), F.greatest("cnpj_a", "cnpj_b").alias("cnpj_b")
+            F.least("cnpj_a", "cnpj_b").alias("cnpj_a"),
+            F.greatest("cnpj_a", "cnpj_b").alias("cnpj_b"),
         )
         .agg(latest.alias("reviewed_same"))
     )

@@ -210,7 +210,7 @@ def _proper_name(name: str) -> Column:
 
 
 def _shared(records: DataFrame, kind: str) -> DataFrame:
-    """The buildings or contacts that several companies have, with their number of establishments."""
+    """The buildings or contacts of several companies, with their number of establishments."""
     holders = records.select("cnpj", COMPANY, F.explode(f"{kind}s").alias(kind)).distinct()
     spread = F.when(F.min(F.xxhash64(COMPANY)) != F.max(F.xxhash64(COMPANY)), F.count("*"))
     spreads = holders.groupBy(kind).agg(spread.alias(f"{kind}_spread")).dropna()

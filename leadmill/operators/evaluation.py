@@ -30,7 +30,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def has_input_files(rows: DataFrame) -> bool:
-    """Whether the listing that Spark has already made for a scan holds any file, even an empty one."""
+    """Whether the listing that Spark has made for a scan holds any file, even an empty one."""
     return len(rows._jdf.inputFiles()) > 0
 
 

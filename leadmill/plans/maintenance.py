@@ -28,7 +28,8 @@ def merge_release(warehouse: Warehouse, release: Release) -> DataFrame:
     month, action = release.month, F.col("merge_action")
     reissued, _ = checked_leads(warehouse, release)
     actions = merge_actions(warehouse.history.read(month), reissued)
-    actions = materialize(stamp_month(actions, month), "merge").select(warehouse.merge_log.schema.names)
+    actions = stamp_month(actions, month).select(warehouse.merge_log.schema.names)
+    actions = materialize(actions, "merge-actions")
     differs = not actions.where(action != "keep").isEmpty()
     if differs or month not in warehouse.merge_log.partitions():
         warehouse.merge_log.replace_partitions(actions, [month])
@@ -40,6 +41,27 @@ def merge_release(warehouse: Warehouse, release: Release) -> DataFrame:
     return actions
 
 
+def free_replaced(warehouse: Warehouse) -> DataFrame:
+    """Remove the replaced data and unfinished writes of this run, and account for each table.
+
+    Another run's data is never removed. It shows as ``rows_on_disk`` beyond ``live_rows``, and
+    ``Warehouse.superseded`` lists its folders. No live row is touched, so a stop loses none.
+    """
+    tables = warehouse.setup().tables
+    before = {name: table.folder.size_bytes() for name, table in tables.items()}
+    warehouse.free_own()
+
+    def account(name: str, table: Table) -> DataFrame:
+        return table.read().select(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("live_rows"),
+            table.read_all_files().select(F.count("*")).scalar().alias("rows_on_disk"),
+            F.lit(before[name] - table.folder.size_bytes()).cast("long").alias("bytes_freed"),
+        )
+
+    return reduce(DataFrame.union, (account(*each) for each in tables.items()))
+
+
 def file_layout(history: Table) -> DataFrame:
     """The number of data files and their bytes for each stored month."""
     return (

@@ -14,8 +14,8 @@ from leadmill.intake.manifest import LOOK_BACK_DAYS
 from leadmill.intake.queries import RUN_TIME
 from leadmill.operators.months import in_month, list_months
 from leadmill.plans.backfill import backfill, import_history
-from leadmill.plans.load import extend_dimensions, load_release, rebuild_current
-from leadmill.plans.maintenance import merge_release
+from leadmill.plans.load import extend_dimensions, load_release, rebuild_current, stage_release
+from leadmill.plans.maintenance import free_replaced, merge_release
 from leadmill.plans.master import LeadMaster
 from leadmill.plans.refresh import refresh
 from leadmill.plans.strict import backfill_strictly
@@ -159,6 +159,16 @@ def warehouse_setup(
     return warehouse.describe()
 
 
+def free_replaced_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each table's storage after loading every release and freeing what those loads replaced."""
+    root = _warehouse(spark, output).folder.uri
+    registry = Registry.from_folder(spark, data_dir)
+    for month in registry.months():
+        warehouse = Warehouse(spark, root)
+        load_release(warehouse, stage_release(warehouse, registry.release(month)))
+    return free_replaced(Warehouse(spark, root))
+
+
 def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
     return Warehouse(spark, root or scratch_folder(spark, "warehouse"))
 

@@ -23,7 +23,7 @@ DISCARDED = "_discarded"
 
 @dataclass(frozen=True)
 class RecoveryReport:
-    """The archives that were ``discarded``, the transfers that ``failed``, and how the load went."""
+    """The archives ``discarded``, the transfers that ``failed``, and how the load went."""
 
     discarded: DataFrame
     failed: DataFrame

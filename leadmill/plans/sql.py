@@ -161,3 +161,15 @@ FROM (VALUES ('estabelecimentos_raw', {list(ESTABLISHMENTS.kept)}),
              ('leads_current', {list(LEAD_COLUMNS)}),
              ('leads', {list(SNAPSHOT_COLUMNS)})) layouts(table_name, names)
 """
+
+LIVE_ROWS_AFTER_ALL_LOADS = f"""
+WITH latest AS (SELECT max(data_referencia) AS month FROM estabelecimentos)
+SELECT 'estabelecimentos_raw' AS table_name, count(*) AS live_rows FROM {newest("estabelecimentos")}
+UNION ALL SELECT 'empresas_raw', count(*) FROM empresas WHERE data_referencia = (FROM latest)
+UNION ALL SELECT 'dim_cnae', count(DISTINCT codigo) FROM cnaes
+          WHERE data_referencia <= (FROM latest)
+UNION ALL SELECT 'dim_municipio', count(DISTINCT codigo) FROM municipios
+          WHERE data_referencia <= (FROM latest)
+UNION ALL SELECT 'leads_current', count(*) FROM ({BUILD_CURRENT_LEADS})
+UNION ALL SELECT 'leads', count(*) FROM ({ALL_SNAPSHOTS})
+"""

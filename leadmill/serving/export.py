@@ -43,7 +43,7 @@ def paged_lists(leads: DataFrame, page_size: int = MAX_LIMIT) -> DataFrame:
 
 
 class LeadExport:
-    """The export of one month: plain ``<root>/<month>/state=<uf>`` folders that any tool can read."""
+    """One month's export: plain ``<root>/<month>/state=<uf>`` folders that any tool can read."""
 
     def __init__(self, spark: SparkSession, root: str, month: str) -> None:
         self.spark, self.month = spark, month

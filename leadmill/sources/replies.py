@@ -57,7 +57,8 @@ class RecordedReplies:
                 .groupBy(FILE_KEY)
                 .agg(F.min(good).alias("good"), fault.alias("fault"))
             )
-            outcomes = materialize(archives.select(FILE_KEY).join(verdicts, FILE_KEY, "left"), "replies")
+            outcomes = archives.select(FILE_KEY).join(verdicts, FILE_KEY, "left")
+            outcomes = materialize(outcomes, "replies")
             move_files(outcomes.select("folder", "good.path").dropna(), target_uri)
         failure = F.when(F.col("good").isNull(), F.coalesce("fault", F.lit("There was no reply")))
         return outcomes.select(*FILE_KEY, "good.landed_bytes", failure.alias("failure_detail"))

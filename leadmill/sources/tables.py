@@ -41,7 +41,8 @@ TABLE_SCHEMAS = {
         "filing_id", "long"
     ),
     "identity_reviews": (
-        "review_id bigint, reviewed_at timestamp, cnpj_a string, cnpj_b string, same_business boolean"
+        "review_id bigint, reviewed_at timestamp, cnpj_a string, cnpj_b string, "
+        "same_business boolean"
     ),
 }
 

@@ -25,6 +25,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._new_path(self.uri))
 
+    def size_bytes(self) -> int:
+        """The size of all files below the folder."""
+        return self._fs.getContentSummary(self._new_path(self.uri)).getLength()
+
     def has(self, glob: str) -> bool:
         """Whether any path matches."""
         return len(self._matches(glob)) > 0
@@ -50,7 +54,7 @@ class Folder:
 
     @contextmanager
     def staging(self) -> Iterator["ClaimedFolder"]:
-        """A new subfolder, hidden from readers, that goes with what is left in it after the block."""
+        """A new subfolder, hidden from readers, that is removed with its rest after the block."""
         folder = self.claim_subfolder(f"_staging-{uuid4().hex}")
         try:
             yield folder

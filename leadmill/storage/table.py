@@ -82,6 +82,13 @@ class Table:
         listing = self._scan("binaryFile", StructType.fromDDL(_LISTING_SCHEMA))
         return listing.drop("modificationTime", "content").withColumnRenamed("length", "size_bytes")
 
+    def read_all_files(self) -> DataFrame:
+        """The rows in every data file of the table, whether or not they still count."""
+        if not self.folder.has("commit=*"):
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{literal(self.folder.uri)}/commit=*")
+
     def append(self, rows: DataFrame, partition: str | None = None) -> None:
         """Add rows: to the named partition, or else each to the one that it names itself.
 

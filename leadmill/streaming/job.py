@@ -43,7 +43,7 @@ class BatchLog:
         while number % _SLOTS_PER_TIER == 0:
             tier, number = tier + 1, number // _SLOTS_PER_TIER
         slot = f"{tier}-{number % _SLOTS_PER_TIER}"
-        folded = [f"{lower}-{place}" for lower in range(tier) for place in range(1, _SLOTS_PER_TIER)]
+        folded = [f"{lower}-{at}" for lower in range(tier) for at in range(1, _SLOTS_PER_TIER)]
         if folded:
             earlier = self.table.read(slot, *folded)
             rows = self._merge(earlier.union(rows.select(earlier.columns)))

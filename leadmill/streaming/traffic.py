@@ -17,8 +17,8 @@ _KEY = ["window_start", "route"]
 class RequestTraffic(StreamJob):
     """Keeps the number of requests, and of lookups that find nothing, per route and UTC hour.
 
-    The table is stored under the number of the last batch in it, so no batch is added twice. A batch
-    reads only the stored months that it asks for, and without lookups no history at all.
+    The table is stored under the number of the last batch in it, so no batch is added twice. A
+    batch reads only the stored months that it asks for, and without lookups no history at all.
     """
 
     streamed_table = "lead_requests"

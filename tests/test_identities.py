@@ -17,7 +17,7 @@ LONG_NAME = "".join(random.Random(1).choices("ABCDEFGH", k=10_000))
 
 
 def site(company, number, name=None, branch=1, **fields):
-    address = {"cep": "01000000", "logradouro": "DAS FLORES", "numero": str(number), "municipio": "7"}
+    address = {"cep": "01000000", "logradouro": "DO CAIS", "numero": str(number), "municipio": "7"}
     return establishment(f"{company}/{branch}/0", nome_fantasia=name, **address | fields)
 
 
@@ -34,7 +34,7 @@ SAME = {
     ],
     "renamed": [
         site("D", 3, "OFICINA NORTE", complemento="SALA 5", **phone(1), **BAKERY),
-        site("E", "003", "MERCADO LESTE", complemento="Sl 05", ddd2="11", telefone2="30000001", **BAKERY),
+        site("E", "003", "MERCADO", complemento="Sl 05", ddd2="11", telefone2="30000001", **BAKERY),
     ],
     "handed over": [
         site("F", 4, **phone(2), **BAKERY, **CLOSED),
@@ -42,7 +42,7 @@ SAME = {
     ],
     "short name": [site("H", 5, "ZAPO LTDA"), site("I", 5, "ZAPO LTDA", complemento="SALA 1")],
     "first letter": [site("J", 6, "PADARIA SOL NASCENTE"), site("K", 6, "BADARIA SOL NASCENTE")],
-    "no house number": [site("L", "S/N", "CASA VERDE"), site("M", "sn", "CASAVERDE", municipio=None)],
+    "no house number": [site("L", "S/N", "CASA VERDE"), site("M", "sn", "CASAVERDE", municipio="")],
     "long name": [site("N", 7, LONG_NAME + "XX"), site("O", 7, LONG_NAME + "XY", cep=None)],
     "older release": [
         site("P", 8, "FLOR DO CAMPO", month="2023-12"),
@@ -58,11 +58,11 @@ UNRELATED = [
     site("c", 4, data_inicio_atividade="20240120", **BAKERY),
     site("d", 7, LONG_NAME + "ZZ"),
     site("e", "S/N", "CASA VERDE", logradouro="DOS LIRIOS"),
-    *(site("f", 11, name, branch) for branch, name in enumerate(["REDE AZUL"] * 2 + ["REDE AZULL"])),
-    *(site(f"g{n}-", 12, f"LOJA {n}", complemento=f"LOJA {n}", **phone(4)) for n in (101, 102, 202)),
+    *(site("f", 11, name, n) for n, name in enumerate(["REDE AZUL"] * 2 + ["REDE AZULL"])),
+    *(site(f"g{n}", 12, f"LOJA {n}", complemento=f"LJ {n}", **phone(4)) for n in (101, 102, 202)),
     *(site(f"h{n}-", 13, f"BOX {n}", **phone(5), **BAKERY) for n in (1, 2)),
     *(site(f"i{n}-", 14, "LANCHONETE", complemento=f"SALA {n}") for n in "AB"),
-    *(site(f"j{n}-", 15, f"FIRMA {n}" if n > 4 else "NULL", **BOOKKEEPER, **BAKERY) for n in range(40)),
+    *(site(f"j{n}-", 15, f"F {n}" if n > 4 else "NULL", **BOOKKEEPER, **BAKERY) for n in range(40)),
     *(site(f"k{n}-", 200 + n, "NULL") for n in range(40)),
 ]
 

@@ -5,9 +5,10 @@ import pytest
 
 from leadmill.operators.months import in_month
 from leadmill.plans.load import load_month
-from leadmill.plans.maintenance import compact, file_layout, merge_release
+from leadmill.plans.maintenance import compact, file_layout, free_replaced, merge_release
 from leadmill.plans.master import LeadMaster
-from leadmill.plans.sql import UPSERT_LATEST_LEADS
+from leadmill.plans.queries import free_replaced_data
+from leadmill.plans.sql import LIVE_ROWS_AFTER_ALL_LOADS, UPSERT_LATEST_LEADS
 from leadmill.schemas import ESTABLISHMENTS, MONTH
 from leadmill.sources.releases import read_release
 from leadmill.sources.tables import read_table
@@ -37,6 +38,18 @@ def test_merge_repairs_one_month_and_a_repeat_rewrites_nothing(spark, warehouse,
     assert bag(warehouse.merge_log.read()) == bag(actions)
 
 
+def test_freeing_leaves_only_live_rows_and_files_of_others(spark, warehouse, odd_dir, tmp_path):
+    notes = tmp_path / "warehouse" / "leads_current" / "notes.txt"
+    notes.parent.mkdir(parents=True)
+    notes.write_text("Not the warehouse's")
+    freed = free_replaced_data(spark, odd_dir, warehouse.folder.uri)
+
+    assert_matches_sql(freed.select("table_name", "live_rows"), odd_dir, LIVE_ROWS_AFTER_ALL_LOADS)
+    assert all(row.live_rows == row.rows_on_disk for row in freed.collect())
+    assert mapping(freed, "table_name", "bytes_freed")["leads_current"] > 0
+    assert values(free_replaced(warehouse), "bytes_freed") == [0] * 6 and notes.exists()
+
+
 @pytest.fixture
 def fragmented(spark, warehouse, odd_dir):
     warehouse.history.append(read_table(spark, odd_dir, "lead_history").repartition(6))

@@ -11,7 +11,16 @@ from leadmill.schemas import ESTABLISHMENTS
 from leadmill.sources.files import scan_landing_area
 from leadmill.sources.replies import RecordedReplies
 from tests import golden
-from tests.support import bag, files_under, frame, mapping, table, values, with_wrong_checksum, zipped
+from tests.support import (
+    bag,
+    files_under,
+    frame,
+    mapping,
+    table,
+    values,
+    with_wrong_checksum,
+    zipped,
+)
 
 SOUND = zipped(("a.CNAECSV", "1;ONE"))
 DAMAGED = with_wrong_checksum(("a.CNAECSV", "1;ONE"))
@@ -32,7 +41,9 @@ def test_each_archive_gets_the_first_reason_that_applies(spark):
     listing = [(f"/2024-01/{name}", time, size) for name, (_, size, time, _) in cases.items()]
     copies = {name: case[0] for name, case in cases.items()} | {"EMPRESAS0.ZIP": SOUND}
     landed = [
-        (name, "2024-01", len(copy), EARLIER, copy) for name, copy in copies.items() if copy is not None
+        (name, "2024-01", len(copy), EARLIER, copy)
+        for name, copy in copies.items()
+        if copy is not None
     ]
     plan = plan_repairs(
         table(spark, "remote_listing", [*listing, *listing, ("/2023-12/Cnaes9.zip", None, None)]),
@@ -47,7 +58,7 @@ def test_each_archive_gets_the_first_reason_that_applies(spark):
 
 def test_an_archive_of_the_listed_size_with_a_bad_checksum_is_planned(spark, data_root):
     plan = archive_repair_plan(spark, str(data_root / "sf0.1"))
-    (row,) = plan.where("data_referencia = '2026-10' AND file_name = 'Estabelecimentos2.zip'").collect()
+    (row,) = (row for row in plan.collect() if row[:2] == ("2026-10", "Estabelecimentos2.zip"))
     assert (row.reason, row.landed_bytes, row.in_look_back) == ("damaged", row.remote_bytes, True)
 
 
@@ -63,7 +74,7 @@ def test_an_archive_comes_with_its_first_good_reply(spark, tmp_path):
     replies = [("A.zip", "2024-01", at, *reply) for at, reply in enumerate(bad + good, start=2)]
     replies += [("B.zip", "2024-01", 1, *bad[1]), ("B.zip", "2024-01", 16, *good[0])]
     replies += [("Unwanted.zip", "2024-01", 1, *good[0])]
-    wanted = frame(spark, "folder string, file_name string", [("2024-01", f"{x}.zip") for x in "ABC"])
+    wanted = table(spark, "landed_files", [(f"{name}.zip", "2024-01") for name in "ABC"])
 
     source = RecordedReplies(table(spark, "transfer_replies", replies))
     assert mapping(source.download(wanted, f"file:{tmp_path}"), "file_name", "failure_detail") == {
@@ -74,7 +85,7 @@ def test_an_archive_comes_with_its_first_good_reply(spark, tmp_path):
     assert files_under(tmp_path) == {"2024-01/A.zip": SOUND}
 
 
-def test_recovery_adds_the_missing_leads_and_stops_where_a_transfer_fails(spark, warehouse, tmp_path):
+def test_recovery_adds_missing_leads_and_stops_where_a_transfer_fails(spark, warehouse, tmp_path):
     landing, root, now = tmp_path / "landing", warehouse.folder.uri, datetime.now(UTC)
     for month in ("2024-01", "2024-02"):
         golden.write_archives(landing, month)
@@ -83,7 +94,8 @@ def test_recovery_adds_the_missing_leads_and_stops_where_a_transfer_fails(spark,
     refresh(listing, scan_landing_area(spark, str(landing)), root, now)
 
     late = golden.file_text(ESTABLISHMENTS, {ESTABLISHMENTS: ["00000009;0001;00;NOVA;02"]})
-    reply = ("Estabelecimentos9.zip", "2024-01", 1, 200, "application/zip", zipped(("S.ESTABELE", late)))
+    body = zipped(("S.ESTABELE", late))
+    reply = ("Estabelecimentos9.zip", "2024-01", 1, 200, "application/zip", body)
     source = RecordedReplies(table(spark, "transfer_replies", [reply]))
     report = recover(listing, source, str(landing), root, now)
 
