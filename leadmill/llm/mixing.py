@@ -7,7 +7,6 @@ budget of words is spent (Efraimidis and Spirakis, 2006). Keys are hashes, so re
 Only built-in functions are used, texts are never shuffled, and no task sorts a whole source.
 """
 
-import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -20,7 +19,8 @@ from leadmill.operators.joins import lookup_join
 from leadmill.session import shuffle_width
 from leadmill.storage.scratch import materialize
 
-_RANGES_PER_PARTITION = 4
+# Weights are kept within this factor of 1, so that every key is finite and positive.
+_MOST_QUALITY = 1e200
 
 
 def word_count(text: ColumnOrName) -> Column:
@@ -105,21 +105,19 @@ class Mixture:
         )
         rows = compute_once(rows, size=word_count("document.text"))
         quality = F.nanvl(self.quality(F.col("document"), F.col("size")).cast("double"), F.lit(0.0))
+        quality = F.least(F.greatest(quality, F.lit(1 / _MOST_QUALITY)), F.lit(_MOST_QUALITY))
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id"), 12) + 0.5) / 2**52
-        key = F.when(F.col("quality") > 0, -F.log(uniform) / F.col("quality"))
-        return rows.withColumn("quality", quality).withColumn("key", key.otherwise(math.inf))
+        return rows.withColumn("key", -F.log(uniform) / quality)
 
     def _ranked(self, documents: DataFrame) -> DataFrame:
         """The documents with their source's budgets and the words ``before`` them in key order.
 
-        Keys are cut into ranges of about equal probability. A running sum within the range, plus
-        the total of the source's earlier ranges, is the running sum within the source.
+        Keys are cut into ranges of equal ratio, so whatever the weights, each is likely to hold
+        only a small share of a source. A running sum within the range, plus the total of the
+        source's earlier ranges, is the running sum within the source.
         """
         keys = materialize(self._keyed(documents).drop("document"), "mix-keys")
-        usual = keys.where((F.col("quality") > 0) & (F.col("quality") < math.inf))
-        (typical,) = usual.agg(F.avg("quality")).first()
-        ranges = _RANGES_PER_PARTITION * shuffle_width(documents.sparkSession)
-        keys = keys.withColumn("range", F.floor(-ranges * F.expm1(-F.col("key") * (typical or 1))))
+        keys = keys.withColumn("range", F.floor(shuffle_width(keys.sparkSession) * F.log("key")))
 
         sizes = keys.groupBy("origin", "range").agg(F.sum("size").alias("size"))
         sizes = materialize(sizes, "mix-ranges")
@@ -134,7 +132,8 @@ class Mixture:
         """Each source's ``target``, split into complete ``epochs`` and the ``rest`` in words.
 
         Sources fill up in the order of their limit per weight. If the first so many are full, the
-        others share what is left at some level per weight, and the true level is the highest.
+        others share what is left at some level per weight, and the true level is the highest. This
+        is the one step that a single task does, on one row per source.
         """
         sources = sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
         sources = sources.select("*", "origin.source").withColumns(
