@@ -97,15 +97,18 @@ class ToxicityScorer:
 def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """The ``doc_id``, ``text`` and ``toxic`` label of at most ``most`` distinct texts."""
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
-    chosen = (
+    texts = (
         documents.select("doc_id", F.xxhash64("text").alias("content"))
         .join(known.where(F.col("toxic").isin(0, 1)).distinct(), "doc_id")
         .groupBy("content")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(most)
     )
-    chosen = materialize(chosen.select("doc_id", "toxic"), "toxicity-examples")
+    chosen = materialize(texts.select("doc_id", "toxic"), "labelled-texts")
+    if (labelled := chosen.count()) > most:
+        # Thinning first spares the one task that makes the cut from seeing every label.
+        lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+        thinned = chosen.where(lot < (2 * most + 100) / labelled)
+        chosen = materialize(thinned.orderBy(lot, "doc_id").limit(most), "toxicity-examples")
     return documents.join(F.broadcast(chosen), "doc_id")
 
 
