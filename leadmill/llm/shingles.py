@@ -24,7 +24,7 @@ from leadmill.llm.words import offsets_of, positions_in, spaced_words
 from leadmill.session import shuffle_width
 from leadmill.storage.scratch import materialize
 
-_HEAVIEST_GROUPS = 1 << 14
+_MOST_HEAVY_GROUPS = 1 << 18
 _BYTES_PER_ROW = 64
 _CHUNKS_PER_TASK = 4
 _PACKET = pa.schema(
@@ -72,15 +72,16 @@ def shingle_corpus(
         F.count("*").alias("copies"),
     )
     groups = materialize(groups, "distinct-texts")
-    (total_bytes,) = groups.agg(F.sum("bytes")).first()
-    chunks = math.ceil((total_bytes or 1) / chunk_bytes)
+    with_copies = F.col("copies") * F.col("bytes")
+    distinct_bytes, all_bytes = groups.agg(F.sum("bytes"), F.sum(with_copies)).first()
+    chunks = math.ceil((distinct_bytes or 1) / chunk_bytes)
 
-    # The heaviest groups of copies are reduced before the shuffle, and all others after it.
-    heaviest = groups.where("copies > 1").orderBy(-F.col("copies") * F.col("bytes"), "digest")
-    heaviest = heaviest.limit(_HEAVIEST_GROUPS).select("digest", "text_id")
+    # Heavy groups of copies are reduced before the shuffle, and all others after it.
+    least_heavy = max(chunk_bytes // 16, (all_bytes or 0) // _MOST_HEAVY_GROUPS)
+    heavy = groups.where(with_copies - F.col("bytes") > least_heavy).select("digest", "text_id")
     tasks = max(min(shuffle_width(rows.sparkSession), 2 * chunks), chunks // _CHUNKS_PER_TASK)
     texts = (
-        rows.join(F.broadcast(heaviest), "digest", "left")
+        rows.join(F.broadcast(heavy), "digest", "left")
         .where(F.col("doc_id") == F.coalesce("text_id", "doc_id"))
         .select(F.pmod(F.xxhash64("digest"), F.lit(chunks)).alias("chunk"), *rows.columns)
         .repartition(tasks, "chunk")
