@@ -7,7 +7,7 @@ left outside the container of the article's paragraphs.
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import accumulate, groupby
 
 from leadmill.llm.markup import BLOCKS, HEADINGS, Element, Page
@@ -49,41 +49,63 @@ def article_text(page: Page, recurring: Mapping[int, bool]) -> str:
     Authors repeat themselves and pages get copied, so two things are spared: running text inside
     the article, unless nearly every page has it, and an article that recurs as a whole.
     """
-    template = [element for element in page.elements if element.fingerprint in recurring]
-    sitewide = [element for element in template if recurring[element.fingerprint]]
-    shown = _Text(page).without(filter(_is_unshown, page.elements))
-    text = shown.without(_furniture(page, shown, shown.without(sitewide)))
-    unique, varying = text.without(template), text.without(sitewide)
-    is_copy = recurring.get(page.elements[0].fingerprint, False)
-
-    headline = next((e for e in page.elements if e.tag == "h1" and varying.prose(e)), None)
-    body = (
-        _marked_article(page, text)
-        or _container(page, varying if headline else unique, headline)
-        or _container(page, text if is_copy else varying, None)
-    )
-    if not body:
-        return ""
-    inside = [e for e in page.elements[page.elements.index(body) + 1 :] if e.start < body.stop]
-    usual = _usual_kind(inside, text)
-
-    def is_foreign(element: Element) -> bool:
-        if element.tag not in BLOCKS or 2 * text.prose(element) > text.prose(body):
-            return False
-        is_prose = _kind(element) == usual or (element.tag in _PROSE and not _kind(element)[1])
-        if element.fingerprint in recurring:
-            if recurring[element.fingerprint]:
-                return not is_copy
-            if not is_prose and body.fingerprint not in recurring:
-                return True
-        is_list = element.tag in _BOXES or element.tag in ("ul", "ol") or not is_prose
-        return is_list and 3 * varying.prose(element) < varying.size(element)
-
-    start = body.start
-    if headline and headline.stop <= start and not varying.between(headline, body):
-        start = headline.start
-        text = text.without(e for e in sitewide if start <= e.start and e.stop <= body.start)
-    return text.without(filter(is_foreign, inside)).blocks(start, body.stop)
+    return _Reading(page, recurring).article()
+
+
+class _Reading:
+    """A page's ``text`` without its furniture, and the ``varying`` part that isn't sitewide."""
+
+    def __init__(self, page: Page, recurring: Mapping[int, bool]) -> None:
+        self.page, self.recurring = page, recurring
+        self.template = [each for each in page.elements if each.fingerprint in recurring]
+        self.sitewide = [each for each in self.template if recurring[each.fingerprint]]
+        is_only_page = recurring.get(page.elements[0].fingerprint, False)
+        shown = _Text(page).without(filter(_is_unshown, page.elements))
+        self.text = shown.without(_furniture(page, shown, shown.without(self.sitewide)))
+        self.varying = self.text if is_only_page else self.text.without(self.sitewide)
+        headlines = (each for each in page.elements if each.tag == "h1")
+        self.headline = next(filter(self.varying.prose, headlines), None)
+
+    def article(self) -> str:
+        if not (body := self._body()):
+            return ""
+        start, headline = body.start, self.headline
+        if headline and headline.stop <= start and not self.varying.between(headline, body):
+            start = headline.start
+        above = (each for each in self.sitewide if start <= each.start and each.stop <= body.start)
+        return self.text.without([*above, *self._intruders(body)]).blocks(start, body.stop)
+
+    def _body(self) -> Element | None:
+        """The article element, or the box of the page's own paragraphs, or its main content."""
+        marked = _marked_article(self.page, self.text)
+        if marked and marked.tag == "article":
+            return marked
+        own = self.varying if self.headline else self.text.without(self.template)
+        box = _container(self.page, own, self.headline) or _container(self.page, self.varying, None)
+        return box if not marked or (_holds(marked, box) and _holds(box, self.headline)) else marked
+
+    def _intruders(self, body: Element) -> Iterator[Element]:
+        """The template and the link lists inside the body."""
+        text, varying, elements = self.text, self.varying, self.page.elements
+        later = elements[elements.index(body) + 1 :]
+        inside = [each for each in later if each.start < body.stop and each.tag in BLOCKS]
+        usual, is_copied = _usual_kind(inside, text), body.fingerprint in self.recurring
+        paragraphs = (each for each in inside if each.tag in _PROSE and each is not self.headline)
+        written_in = {each.parent for each in paragraphs if varying.prose(each)}
+
+        for element in inside:
+            is_box, is_minor = element.tag in _BOXES, 2 * text.prose(element) <= text.prose(body)
+            is_prose = _kind(element) == usual or (not is_box and not _kind(element)[1])
+            is_list = is_box or element.tag in ("ul", "ol") or not is_prose
+            is_sitewide = text.size(element) > 0 and varying.size(element) == 0
+            recurs = element.fingerprint in self.recurring and not (is_prose or is_copied)
+            is_links = is_list and 3 * varying.prose(element) < varying.size(element)
+            # A heading from the template over nothing but further boxes, such as comments.
+            is_frame = is_box and element not in written_in and body in written_in
+            if (is_minor and (is_sitewide or recurs or is_links)) or (
+                is_frame and text.opening(element) != varying.opening(element)
+            ):
+                yield element
 
 
 class _Text:
@@ -199,6 +221,10 @@ def _container(page: Page, text: _Text, headline: Element | None) -> Element | N
     return best
 
 
+def _holds(outer: Element, inner: Element | None) -> bool:
+    return inner is not None and outer.start <= inner.start and inner.stop <= outer.stop
+
+
 def _kind(element: Element) -> tuple[str, str | None]:
     return element.tag, element.attributes.get("class")
 

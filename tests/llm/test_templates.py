@@ -77,6 +77,53 @@ def test_subtrees_that_recur_on_a_host_are_deleted_there_only(spark, request, jo
     assert found[52] == found[53] == ""
 
 
+LAYOUTS = {
+    "semantic": (
+        "<header><h1>{site}</h1><nav>{menu}</nav></header><div>{notice}</div><main><article>"
+        "<h1>{title}</h1>{start}<aside>{advert}</aside>{rest}</article>"
+        "<section>{comments}</section></main><aside>{links}</aside><footer>{site}</footer>"
+    ),
+    "named": (
+        "<div id='header'>{site}{menu}</div><div class='page with-sidebar'><div class='post'>"
+        "<h1>{title}</h1><div class='entry'>{start}<p class='ad-1'>{advert}</p>{rest}</div></div>"
+        "<div id='comments'>{comments}</div><div class='sidebar'>{notice}{links}</div></div>"
+    ),
+    "opaque": (
+        "<div class='a'>{site}{menu}</div><main><div class='b'><h1>{title}</h1>{start}"
+        "<div class='c'><a href='/'>{advert}</a></div><div class='d'>{notice}</div>{rest}</div>"
+        "<div class='e'>{comments}</div><div class='f'><p>{advert}</p>{links}</div></main>"
+    ),
+    "tabular": (
+        "<table><tr><td>{site}<td>{notice}<tr><td>{menu}<td><h1>{title}</h1>{start}{rest}"
+        "<div>{comments}</div><td><p>{advert}</p>{links}</table>"
+    ),
+}
+
+
+def test_articles_are_found_among_changing_furniture_in_any_layout(spark):
+    def links(*seeds):
+        return "<ul>" + "".join(f"<li><a href='/'>{babble(n, 4)}</a>" for n in seeds) + "</ul>"
+
+    rows, expected = [], {}
+    for page_id, (host, layout) in enumerate(list(LAYOUTS.items()) * 12):
+        title, *blocks = (babble(10 * page_id + n, 4 + n * (page_id % 7)) for n in range(5))
+        remarks = (babble(5000 + 3 * page_id + n, 30) for n in range(page_id % 3))
+        page = layout.format(
+            site=host,
+            menu=links(-1, -2, -3),
+            notice=babble(-4, 40),
+            title=title,
+            start=f"<p>{blocks[0]}</p>",
+            rest="<h2>{}</h2><ul><li>{}</li></ul><p>{}</p>".format(*blocks[1:]),
+            advert=babble(1000 + page_id, 12),
+            comments="<h3>Meinungen</h3>" + "".join(f"<div>Ann<p>{each}</div>" for each in remarks),
+            links=links(2000 + page_id, 3000 + page_id),
+        )
+        rows.append((page_id, f"https://{host}.example/{page_id}", page))
+        expected[page_id] = "\n".join([title, *blocks])
+    assert mapping(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
+
+
 def test_a_host_of_nothing_but_copies_keeps_its_article_however_long(spark):
     lines = [babble(n, 100) for n in range(2000)]
     page = f"<nav>Home</nav><article>{''.join(f'<p>{line}' for line in lines)}</article>"
