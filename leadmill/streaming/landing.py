@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.functions.columns import or_zero
-from leadmill.functions.paths import dataset_of
+from leadmill.functions.paths import dataset_of, is_month
 from leadmill.intake.manifest import expected_archives
+from leadmill.operators.months import list_months
 from leadmill.schemas import DATASETS, MONTH, text_schema
 from leadmill.session import concurrently
 from leadmill.sources.archives import FILE_KEY, ORIGIN, parse_blocks, read_blocks
-from leadmill.streaming.job import BATCH, StreamJob, cached
+from leadmill.streaming.job import BATCH, BatchLog, StreamJob, cached
 
 
 class ArchiveIngest(StreamJob):
@@ -73,14 +74,14 @@ class ArchiveIngest(StreamJob):
 class ReleaseWatch(StreamJob):
     """Keeps a status per month: how many expected archives are in, and when the last one came.
 
-    Spark's state holds each file's first arrival, whether or not it was listed at the time, so a
-    job resumed with a newer listing still counts it.
+    ``arrivals`` holds each file's first arrival, whether or not it was listed at the time, so a job
+    resumed with a newer listing still counts it. Its first batch therefore goes over all months,
+    and each later one only over those that it has files of.
     """
 
     streamed_table = "landed_files"
     streamed_columns = (*FILE_KEY, "size_bytes", "landed_at")
     static_tables = ("remote_listing",)
-    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, root: str, listing: DataFrame) -> None:
         super().__init__(spark, root)
@@ -90,15 +91,21 @@ class ReleaseWatch(StreamJob):
             f"{MONTH} string, expected_archives bigint, arrived_archives bigint, "
             "first_arrival timestamp, completed_at timestamp",
         )
+        schema = text_schema(FILE_KEY).add("landed_at", "timestamp")
+        self.arrivals = BatchLog(spark, f"{root}/arrivals", schema, _first_arrivals)
+        self._is_first_batch = True
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        arrived = stream.where(F.col("size_bytes") > 0)
-        return arrived.groupBy(FILE_KEY).agg(F.min("landed_at").alias("landed_at"))
+        return stream.where((F.col("size_bytes") > 0) & is_month("folder"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.arrivals.add(_first_arrivals(batch), batch_id)
+        touched = self.arrivals.read() if self._is_first_batch else batch
+        months = list_months(touched.withColumnRenamed("folder", MONTH))
         expected, arrived = F.count("*"), F.count("landed_at")
-        self.status.replace(
-            self.expected.join(batch, FILE_KEY, "left")
+        updated = (
+            self.expected.where(F.col("folder").isin(months))
+            .join(self.arrivals.read(), FILE_KEY, "left")
             .groupBy(F.col("folder").alias(MONTH))
             .agg(
                 expected.alias("expected_archives"),
@@ -108,6 +115,12 @@ class ReleaseWatch(StreamJob):
             )
             .where(F.col("arrived_archives") > 0)
         )
+        self.status.replace(self.status.read().where(~F.col(MONTH).isin(months)).union(updated))
+        self._is_first_batch = False
 
     def result(self) -> DataFrame:
         return self.status.read()
+
+
+def _first_arrivals(files: DataFrame) -> DataFrame:
+    return files.groupBy(FILE_KEY).agg(F.min("landed_at").alias("landed_at"))
