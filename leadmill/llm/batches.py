@@ -26,7 +26,10 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
 
 
 def bounded_runs(sizes: np.ndarray) -> Iterator[slice]:
-    """Consecutive rows of a few megabytes in all. A larger row is a run by itself, never cut."""
+    """Consecutive rows of a few megabytes in all. A larger row is a run by itself, never cut.
+
+    Workers outlive their tasks, so the memory that a run has freed goes back to the system.
+    """
     ends = np.cumsum(sizes)
     start = 0
     while start < len(sizes):
@@ -34,6 +37,8 @@ def bounded_runs(sizes: np.ndarray) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(ends, reach, "right")))
         yield slice(start, stop)
         start = stop
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
