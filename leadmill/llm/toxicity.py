@@ -28,6 +28,8 @@ from leadmill.storage.scratch import materialize
 _STEM_LETTERS = 5
 # Added to every distance, so that one identical example can't silence all other neighbours.
 _SOFTENING = 0.05
+# A standing vote for "clean", as of one near neighbour. Far ones alone can't condemn a text.
+_BENEFIT_OF_DOUBT = 50.0
 _EXAMPLE = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.float64()})
 _JUDGEMENT = pa.struct({"score": pa.float64(), "evidence": pa.list_(_EXAMPLE)})
 
@@ -275,4 +277,4 @@ class _Voters:
 def _toxic_share(cosines: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> float:
     """The toxic share of a vote in which a vector weighs the inverse square of its distance."""
     weights = (1 - cosines + _SOFTENING) ** -2 * (1 + np.log(texts))
-    return weights @ (toxic / texts) / weights.sum() if len(weights) else 0.0
+    return weights @ (toxic / texts) / (weights.sum() + _BENEFIT_OF_DOUBT)

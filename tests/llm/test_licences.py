@@ -34,7 +34,7 @@ def test_entire_texts_paragraphs_and_lines_are_matched(spark):
         (BSD_3_CLAUSE.replace("1.", "*").replace("2.", "(b)"), ["BSD-3-Clause"], True),
         (f"Copyright 2020 Ann\nAll rights reserved.\n\n{BSD_3_CLAUSE}", ["BSD-3-Clause"], True),
         (f"# Copyright 2020 Ann Other\n#\n{commented}\n\nimport os\n", ["Apache-2.0"], False),
-        (MIT.replace("without restriction", "with restriction"), [], False),
+        (MIT.replace("granted", "refused"), [], False),
         (MIT + " Except on Sundays.", [], False),
         ("It was never released under the MIT License.", [], False),
         (f"{babble(1, 200_000)}\nLicenced under the GPL v2", ["GPL-2.0"], False),
