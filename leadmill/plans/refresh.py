@@ -3,7 +3,8 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import dropwhile, takewhile
+from functools import partial
+from itertools import dropwhile, takewhile, zip_longest
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from leadmill.intake.manifest import LOOK_BACK_DAYS, changed_months
 from leadmill.plans.load import LoadReport, load_release, stage_release
 from leadmill.schemas import MONTH
 from leadmill.session import concurrently
-from leadmill.sources.releases import IncompleteRelease, read_release
-from leadmill.storage.folder import Folder
+from leadmill.sources.releases import IncompleteRelease, Release, read_release
+from leadmill.storage.folder import ClaimedFolder, Folder
 from leadmill.storage.scratch import scratch_folder
 from leadmill.storage.warehouse import Warehouse
 
@@ -45,32 +46,39 @@ def refresh(
     The run stops before the first month that hasn't fully landed or lacks a dataset; the months
     before it stay loaded. Damaged archives are skipped and listed in the warehouse's
     ``failed_archives``. Since the history never revises a row, ``allow_damaged=False`` stops at
-    such a month instead. A run in which nothing new has landed opens no archive, and only one
-    month at a time is kept unpacked.
+    such a month instead. A run in which nothing new has landed opens no archive.
+
+    Each month is unpacked while the one before it loads, and its files are removed once it has
+    loaded itself.
     """
     spark = listing.sparkSession
     warehouse = Warehouse(spark, warehouse_root)
     due, _ = concurrently(spark, lambda: _due_months(listing, landed, as_of, days), warehouse.setup)
     ready = list(takewhile(lambda status: status["is_complete"], due))
-    scratch = Folder(spark, scratch_folder(spark, "extracted"))
+    pending = _pending(warehouse, ready)
     loaded: list[LoadReport] = []
 
     def stop(month: str, reason: str) -> RefreshReport:
         log.warning("Stopping before %s: %s", month, reason)
         return RefreshReport(loaded, warehouse.failed_archives.read(), month, reason)
 
-    for month, fingerprint in _pending(warehouse, ready).items():
-        with scratch.staging() as extracted:
-            failed = extract_archives(landed.where(F.col("folder") == month), extracted.uri).failed
-            warehouse.failed_archives.replace_partitions(failed, [month])
-            if not allow_damaged and not failed.isEmpty():
+    def load(release: Release) -> None:
+        loaded.append(load_release(warehouse, stage_release(warehouse, release)))
+        warehouse.mark_delivery(pending[release.month])
+
+    unpack = partial(_unpack, warehouse, landed, Folder(spark, scratch_folder(spark, "extracted")))
+    upcoming = unpack(next(iter(pending), None))
+    for month, following in zip_longest(pending, list(pending)[1:]):
+        extracted = upcoming
+        try:
+            if not allow_damaged and not warehouse.failed_archives.read(month).isEmpty():
                 return stop(month, "damaged archives")
-            try:
-                release = read_release(spark, extracted.uri, month)
-            except IncompleteRelease as error:
-                return stop(month, f"no file of {', '.join(error.missing)}")
-            loaded.append(load_release(warehouse, stage_release(warehouse, release)))
-        warehouse.mark_delivery(fingerprint)
+            release = read_release(spark, extracted.uri, month)
+            _, upcoming = concurrently(spark, partial(load, release), partial(unpack, following))
+        except IncompleteRelease as error:
+            return stop(month, f"no file of {', '.join(error.missing)}")
+        finally:
+            extracted.remove()
 
     if len(ready) == len(due):
         return RefreshReport(loaded, warehouse.failed_archives.read())
@@ -99,3 +107,15 @@ def _pending(warehouse: Warehouse, ready: list[Row]) -> dict[str, str]:
     if ready and not pending and warehouse.current.partitions() != [ready[-1][MONTH]]:
         pending = ready[-1:]
     return {status[MONTH]: status["fingerprint"] for status in pending}
+
+
+def _unpack(
+    warehouse: Warehouse, landed: DataFrame, scratch: Folder, month: str | None
+) -> ClaimedFolder | None:
+    """Unpack the month, if there is one, into a new folder, and record its damaged archives."""
+    if month is None:
+        return None
+    folder = scratch.claim_subfolder(month)
+    failed = extract_archives(landed.where(F.col("folder") == month), folder.uri).failed
+    warehouse.failed_archives.replace_partitions(failed, [month])
+    return folder

@@ -60,7 +60,7 @@ class LeadSnapshots(StreamJob):
                 self.drafts.add(incoming, batch_id)
 
     def result(self) -> DataFrame:
-        return with_sound_keys(self.drafts.read())
+        return with_sound_keys(self.drafts.read()).select(*SNAPSHOT_COLUMNS)
 
 
 class StatusAlerts(StreamJob):

@@ -142,7 +142,9 @@ def test_a_backfill_stopped_at_any_table_is_finished_by_a_rerun(spark, warehouse
             table(spark, name, [{**row, MONTH: m} for row in golden.parsed(each) for m in months])
             for name, each in zip(names, DATASETS)
         )
-        return Registry(*tables)
+        establishments, companies, activities, municipalities = tables
+        new_codes = table(spark, "cnaes", [(month, "NEW", month) for month in months])
+        return Registry(establishments, companies, activities.union(new_codes), municipalities)
 
     backfill(warehouse, registry("2024-01"))
     finished = files_under(warehouse.history.folder.uri)

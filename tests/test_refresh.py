@@ -108,13 +108,14 @@ def test_only_months_from_the_first_changed_one_are_loaded_again(spark, warehous
     assert months_loaded() == warehouse.current.partitions() == MONTHS[-1:]
 
 
-def test_each_month_is_freed_before_the_next_is_unpacked(run, monkeypatch):
+def test_no_more_than_two_months_are_unpacked_at_a_time(run, monkeypatch):
     folders = []
 
     def extract(landed, target):
-        assert not any(map(files_under, folders))
+        assert not any(map(files_under, folders[:-1]))
         folders.append(target)
         return extract_archives(landed, target)
 
     monkeypatch.setattr("leadmill.plans.refresh.extract_archives", extract)
     assert len(run().loaded) == len(folders) == len(MONTHS)
+    assert not any(map(files_under, folders))
