@@ -28,7 +28,7 @@ def largest_inner_products(
     k: int,
     recall: float = 0.96,
     trees: int = 32,
-    leaf_size: int = 64,
+    leaf_size: int = 128,
     shard_rows: int = 1 << 15,
     block_rows: int = 1 << 14,
 ) -> DataFrame:
@@ -69,25 +69,25 @@ class ProjectionForest:
         self._nodes: list[np.ndarray | tuple[np.ndarray, float, int, int]] = []
 
         norms = np.linalg.norm(points, axis=1)
-        self._reach = norms.max()
-        lift = np.sqrt(1 - (norms / self._reach) ** 2)
-        sphere = np.column_stack([points / self._reach, lift]).astype(np.float32)
-        self._roots = [self._grow(sphere, np.arange(len(points))) for _ in range(trees)]
+        lift = np.sqrt(1 - (norms / norms.max()) ** 2)
+        self._sphere = np.column_stack([points / norms.max(), lift]).astype(np.float32)
+        self._roots = [self._grow(np.arange(len(points))) for _ in range(trees)]
         # Even if all trees offer the same points, this many entries hold enough distinct ones.
         self.budget = trees * self._wanted
         self._raise_budget(recall)
 
     def search(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found = self.candidates(query)
-        distances = -(self._points.take(found, axis=0) @ query)
-        rounding = 1e-12 * self._reach * np.linalg.norm(query)
+        # Single precision settles all but the candidates within its rounding error of the cut.
+        distances = -(self._sphere.take(found, axis=0) @ _on_sphere(query))
+        rounding = (len(query) + 4) * np.finfo(np.float32).eps
         best = found[distances <= kth_least(distances, self._wanted) + rounding]
         # Summed in component order, equal vectors get equal scores in every shard.
         return best, -np.cumsum(self._points[best] * query, axis=1)[:, -1]
 
     def candidates(self, query: np.ndarray) -> np.ndarray:
         """The points in the leaves that the query reaches by crossing the least of the splits."""
-        probe = np.append(query / np.linalg.norm(query), 0).astype(np.float32)
+        probe = _on_sphere(query)
         queue = [(0.0, root) for root in self._roots]
         leaves, gathered = [], 0
         while queue and gathered < self.budget:
@@ -104,18 +104,19 @@ class ProjectionForest:
         met[np.concatenate(leaves)] = True
         return np.flatnonzero(met)
 
-    def _grow(self, sphere: np.ndarray, members: np.ndarray) -> int:
+    def _grow(self, members: np.ndarray) -> int:
         """Add a tree over the members, and return the number of its root."""
         node = members
         if len(members) > max(self._leaf_size, 1):
-            one, other = sphere[members[self._random.choice(len(members), 2, replace=False)]]
+            points = self._sphere.take(members, axis=0)
+            one, other = points[self._random.choice(len(members), 2, replace=False)]
             direction = (one - other) / (np.linalg.norm(one - other) or 1)
-            heights = sphere.take(members, axis=0) @ direction
+            heights = points @ direction
             half = len(members) // 2
             order = np.argpartition(heights, [half - 1, half])
             threshold = float(heights[order[half - 1]] + heights[order[half]]) / 2
             lower, upper = members[order[:half]], members[order[half:]]
-            node = direction, threshold, self._grow(sphere, lower), self._grow(sphere, upper)
+            node = direction, threshold, self._grow(lower), self._grow(upper)
         self._nodes.append(node)
         return len(self._nodes) - 1
 
@@ -130,3 +131,7 @@ class ProjectionForest:
         needed = min(recall, 1) * sum(len(nearest) for _, nearest in truths)
         while needed > sum(np.isin(near, self.candidates(point)).sum() for point, near in truths):
             self.budget = math.ceil(self.budget * _BUDGET_GROWTH)
+
+
+def _on_sphere(query: np.ndarray) -> np.ndarray:
+    return np.append(query / np.linalg.norm(query), 0).astype(np.float32)
