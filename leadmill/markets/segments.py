@@ -13,24 +13,34 @@ from leadmill.storage.scratch import materialize
 PLACE = ["uf", "municipio_nome"]
 MARKET = [*PLACE, "cnae"]
 
-_GRAINS = ([], ["uf"], PLACE, ["cnae"], ["uf", "cnae"], MARKET)
-_GRAIN_WORDS = {"uf": "uf", "municipio_nome": "municipio", "cnae": "cnae"}
+_GRAINS = {
+    "all": [],
+    "uf": ["uf"],
+    "uf_municipio": PLACE,
+    "cnae": ["cnae"],
+    "uf_cnae": ["uf", "cnae"],
+    "uf_municipio_cnae": MARKET,
+}
+_COUNTS = ("lead_count", "with_email", "with_phone")
 
 
 def segment_sizes(history: DataFrame) -> DataFrame:
-    """Leads, distinct companies and contact coverage per month, at six ``grain``s of market."""
-    totals = [F.sum(name).alias(name) for name in ("lead_count", "with_email", "with_phone")]
-    words = [F.when(F.grouping(column) == 0, word) for column, word in _GRAIN_WORDS.items()]
-    grain = F.when(F.coalesce(*words).isNull(), "all").otherwise(F.concat_ws("_", *words))
+    """Leads, distinct companies and contact coverage per month, at six ``grain``s of market.
+
+    A company first shrinks to one row per market, however many leads it has. Those rows are brought
+    together before they are copied to the grains, so the copies are summed without a shuffle.
+    """
+    totals = [F.sum(name).alias(name) for name in _COUNTS]
+    per_market = history.groupBy(MONTH, company_of().alias(COMPANY), *MARKET).agg(
+        F.count("*").alias("lead_count"),
+        F.count("email").alias("with_email"),
+        F.count("telefone").alias("with_phone"),
+    )
     per_company = (
-        history.withColumn(COMPANY, company_of())
-        .groupingSets([[MONTH, COMPANY, *columns] for columns in _GRAINS], MONTH, COMPANY, *MARKET)
-        .agg(
-            grain.alias("grain"),
-            F.count("*").alias("lead_count"),
-            F.count("email").alias("with_email"),
-            F.count("telefone").alias("with_phone"),
-        )
+        per_market.repartition(MONTH, COMPANY)
+        .select(MONTH, COMPANY, *_COUNTS, F.inline(F.array(*map(_segment, _GRAINS))))
+        .groupBy(MONTH, COMPANY, "grain", *MARKET)
+        .agg(*totals)
     )
     return per_company.groupBy(MONTH, "grain", *MARKET).agg(
         totals[0], F.count("*").alias("companies"), *totals[1:]
@@ -89,6 +99,12 @@ def market_gaps(leads: DataFrame, top: int = 3) -> DataFrame:
     )
 
 
+def _segment(grain: str) -> Column:
+    """The row's market as the grain sees it, with nulls in the columns that it leaves out."""
+    columns = [name if name in _GRAINS[grain] else F.lit(None).alias(name) for name in MARKET]
+    return F.struct(F.lit(grain).alias("grain"), *columns)
+
+
 def _market_sizes(leads: DataFrame) -> DataFrame:
     counts = leads.dropna(subset=MARKET).groupBy(MARKET).agg(F.count("*").alias("lead_count"))
     return materialize(counts, "market-sizes")
