@@ -3,7 +3,8 @@
 Texts are stripped of what doesn't change a licence's meaning: case, punctuation, white space,
 list numbers, copyright lines and the choice between equivalent spellings. The digest of what
 remains is joined to the digests of known wordings. A match is therefore exact: a licence with one
-word changed is not that licence, and a text that merely mentions one doesn't match.
+word changed is not that licence, and a text that merely mentions one doesn't match. Lines may
+be wrapped anew, as long as each copyright claim keeps a line to itself.
 """
 
 import pyarrow as pa
@@ -13,15 +14,23 @@ from pyspark.sql import functions as F
 from leadmill.functions.columns import ColumnOrName
 from leadmill.llm.known_licences import known_wordings
 from leadmill.operators.evaluation import compute_once, spread
+from leadmill.storage.folder import literal
 from leadmill.storage.scratch import materialize
 
+# Indentation, comment marks and bullets.
+_MARGIN = r" \t\r#/*;%!(<>'=-"
 # A claim of copyright by a sign, a year or a placeholder, up to any reservation of rights.
 _COPYRIGHT_LINE = (
+    rf"(?md)^[{_MARGIN}]{{0,80}}?"
     r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[\[<{]y)|©|\(c\)[ \t]*+\d{4})"
     r".*?(?:(?=all rights reserved)|\n|\z)"
 )
-_LIST_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t]++\D)"
-_LINE_NOISE = rf"(?md)^[ \t#/*;%!(<>'=-]{{0,80}}?(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
+# A list number opens a paragraph or clause. One that merely opens a line, as after "section", may
+# have been wrapped there, and stays.
+_LIST_NUMBER = (
+    rf"((?:\A|[.:;]\s|\n[{_MARGIN}]{{0,80}}+\n)[\s{_MARGIN}]{{0,200}}+)"
+    r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=\s)"
+)
 
 # Spellings that mean the same in a licence, and the form that is kept.
 _EQUIVALENTS = {
@@ -54,6 +63,19 @@ def licence_catalogue(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table({"licence": list(licences), "text": list(texts)}))
 
 
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The wordings in a folder of UTF-8 files, one to a file, such as the SPDX licence list's.
+
+    This brings in licences that are too long to be built in. A file's name, less any ``.txt``, is
+    its ``licence``. An empty file matches nothing, and an empty folder gives no rows.
+    """
+    files = spark.read.text(literal(folder), wholetext=True)
+    # File names come percent-encoded, but their plus signs are no spaces.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    licence = F.regexp_replace(name, r"\.txt$", "")
+    return files.select(licence.alias("licence"), F.col("value").alias("text"))
+
+
 def canonical_digest(text: ColumnOrName) -> Column:
     """The SHA-256 of the text's canonical form, in hex. A null text counts as empty."""
     return _digest(_canonical_lines(text))
@@ -124,7 +146,8 @@ def _canonical_lines(text: ColumnOrName) -> Column:
     The last stands for a blank line. A line of nothing but comment marks isn't blank.
     """
     text = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("&"), F.lit(" and "))
-    text = F.regexp_replace(F.regexp_replace(text, _LINE_NOISE, ""), r"\n[ \t\r]*+\n", "\f")
+    text = F.regexp_replace(F.regexp_replace(text, _COPYRIGHT_LINE, ""), _LIST_NUMBER, "$1")
+    text = F.regexp_replace(text, r"\n[ \t\r]*+\n", "\f")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n\f]{2,}+|[^\p{L}\p{N}\n\f ]", " ")
     return F.regexp_replace(text, r"(?=[ \n\f]{2})(?:[ \n]*+(\f)| ?(\n))[ \n\f]*+", "$1$2")
 

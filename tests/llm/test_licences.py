@@ -3,7 +3,7 @@
 import textwrap
 
 from leadmill.llm.known_licences import APACHE_NOTICE, BSD_3_CLAUSE, MIT, RIGHTS_RESERVED
-from leadmill.llm.licences import canonical_digest, licence_catalogue, scan_licences
+from leadmill.llm.licences import canonical_digest, licence_catalogue, read_catalogue, scan_licences
 from leadmill.llm.queries import document_licences
 from tests.llm.corpus import babble, documents, read
 from tests.support import bag, frame, mapping, physical_plan
@@ -26,6 +26,16 @@ def test_only_differences_of_meaning_change_the_digest(spark):
     assert len(set(digests.values())) == len(others) + 2
 
 
+def test_the_digest_ignores_where_lines_break_but_not_which_section_is_cited(spark):
+    terms = "1. You may: a) copy it; b) sell it, under (i) this and section 7. 2. That is all."
+    same = [textwrap.fill(terms, width) for width in range(10, len(terms))]
+    same += [textwrap.indent(text, " * ").replace("\n", "\r\n") for text in same]
+    other = terms.replace("section 7.", "section\n8.")
+    texts = frame(spark, "text string", [(text,) for text in {*same, other}])
+    digests = mapping(texts.withColumn("digest", canonical_digest("text")), "text", "digest")
+    assert {digests[text] for text in same} == {digests[same[0]]} != {digests[other]}
+
+
 def test_entire_texts_paragraphs_and_lines_are_matched(spark):
     commented = textwrap.indent(APACHE_NOTICE, "# ", lambda line: True)
     cases = [
@@ -62,6 +72,19 @@ def test_a_catalogue_of_ones_own_may_have_ties_and_gaps(spark):
     assert scan_licences(documents(spark, []), frame(spark, CATALOGUE, wordings)).collect() == []
 
 
+def test_a_folder_of_long_wordings_extends_the_catalogue(spark, tmp_path):
+    assert read_catalogue(spark, str(tmp_path)).collect() == []
+    # The licence is made up for the test.
+    clauses = [babble(number, 300) for number in range(20)]
+    (tmp_path / "Long Terms-1.0+.txt").write_text("\n\n".join(clauses))
+    (tmp_path / "Empty.txt").touch()
+    catalogue = licence_catalogue(spark).union(read_catalogue(spark, str(tmp_path)))
+    rewrapped = "Copyright 2020 Ann Other\n" + textwrap.fill(" ".join(clauses).upper())
+    texts = documents(spark, [(1, rewrapped), (2, " ".join(clauses[1:])), (3, MIT), (4, "")])
+    found = mapping(scan_licences(texts, catalogue), "doc_id", "licences")
+    assert found == {1: ["Long Terms-1.0+"], 2: [], 3: ["MIT"], 4: []}
+
+
 def test_no_built_in_wording_stands_for_two_licences(spark):
     digests = licence_catalogue(spark).select(canonical_digest("text").alias("digest"), "licence")
     assert len(mapping(digests.distinct(), "digest", "licence")) > 1000
