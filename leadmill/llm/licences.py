@@ -26,9 +26,9 @@ _COPYRIGHT_LINE = (
     r".*?(?:(?=all rights reserved)|\n|\z)"
 )
 # A list number opens a paragraph or clause. One that merely opens a line, as after "section", may
-# have been wrapped there, and stays.
+# have been wrapped there, and stays. The leading class rules out most positions cheaply.
 _LIST_NUMBER = (
-    rf"((?:\A|[.:;]\s|\n[{_MARGIN}]{{0,80}}+\n)[\s{_MARGIN}]{{0,200}}+)"
+    rf"([.:;\n](?:(?<!\n)\s|(?<=\n)[{_MARGIN}]{{0,80}}+\n)[\s{_MARGIN}]{{0,200}}+)"
     r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=\s)"
 )
 
@@ -146,7 +146,9 @@ def _canonical_lines(text: ColumnOrName) -> Column:
     The last stands for a blank line. A line of nothing but comment marks isn't blank.
     """
     text = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("&"), F.lit(" and "))
-    text = F.regexp_replace(F.regexp_replace(text, _COPYRIGHT_LINE, ""), _LIST_NUMBER, "$1")
+    text = F.regexp_replace(text, _COPYRIGHT_LINE, "")
+    # The full stop makes the start of the text the start of a clause.
+    text = F.regexp_replace(F.concat(F.lit(". "), text), _LIST_NUMBER, "$1")
     text = F.regexp_replace(text, r"\n[ \t\r]*+\n", "\f")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n\f]{2,}+|[^\p{L}\p{N}\n\f ]", " ")
     return F.regexp_replace(text, r"(?=[ \n\f]{2})(?:[ \n]*+(\f)| ?(\n))[ \n\f]*+", "$1$2")
