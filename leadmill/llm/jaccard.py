@@ -7,7 +7,8 @@ prefix principle: Xiao, Wang, Lin and Yu, 2008). A neighbourhood is cut into blo
 and each task indexes one block.
 
 Exact copies are compared once. A crowd of near copies is connected through its most typical text,
-which every block gets, so only texts that stay apart from it have to visit the other blocks.
+which every block gets. Only texts that stay apart from it visit other blocks, and only those that
+hold one of their rare shingles, so a long chain of revisions costs in proportion to its length.
 """
 
 from dataclasses import dataclass
@@ -140,7 +141,7 @@ class JaccardJoin:
         )
         near = lookup_join(near.select("text_id", "neighbourhood"), layouts, ["neighbourhood"])
         placed = candidates.join(materialize(near, "blocks"), "text_id")
-        return placed.select(*_SET, "blocks", "pivot")
+        return placed.select(*_SET, "prefix", "blocks", "pivot")
 
     def _labels(self) -> DataFrame:
         """Each ``text_id`` that may link, with the least one of its component as ``label``."""
@@ -173,15 +174,17 @@ class JaccardJoin:
         return labels_of(across.union(labels))
 
     def _tiles(self, indexed: DataFrame, probing: DataFrame):
-        """Every block of a neighbourhood, once with each bounded ``visit`` of its probing texts."""
-        visits = probing.groupBy("neighbourhood").agg(self._blocks(_load()).alias("visits"))
+        """Each block, once with every bounded ``visit`` of the probing texts routed to it."""
+        block = ["neighbourhood", "block"]
+        routes = materialize(_routes(indexed, probing), "routes")
+        visits = routes.groupBy(*block).agg(self._blocks(F.col("load")).alias("visits"))
         visits = materialize(visits, "visits")
-        hosts = lookup_join(indexed, visits, ["neighbourhood"], "inner").withColumns(
-            {"block": _one_of("blocks"), "visit": F.explode(_all_of("visits"))}
-        )
-        guests = lookup_join(probing, visits, ["neighbourhood"], "inner").withColumns(
-            {"block": F.explode(_all_of("blocks")), "visit": _one_of("visits")}
-        )
+        hosts = indexed.select(*_SET, "label", _one_of("blocks").alias("block"))
+        hosts = lookup_join(hosts, visits, block, "inner")
+        hosts = hosts.withColumn("visit", F.explode(_all_of("visits")))
+        routes = lookup_join(routes, visits, block, "inner")
+        routes = routes.select("text_id", "block", _one_of("visits").alias("visit"))
+        guests = probing.join(routes, "text_id")
         return _grouped(_tile_rows(hosts, True, False).union(_tile_rows(guests, False, True)))
 
     def _blocks(self, load: Column) -> Column:
@@ -194,6 +197,22 @@ class JaccardJoin:
         return rows.select("doc_id", F.col("size").alias("n_shingles"), own.alias(name))
 
 
+def _routes(indexed: DataFrame, probing: DataFrame) -> DataFrame:
+    """Each probing text with every ``block`` where some prefix shares a shingle with its own."""
+    key, shingle = ["neighbourhood", "shingle"], F.explode("prefix").alias("shingle")
+    homes = indexed.select("neighbourhood", _one_of("blocks").alias("block"), shingle)
+    homes = materialize(homes.distinct(), "shingle-blocks")
+    # The shingles of a passage lie in the same set of blocks, so a text follows only one of them.
+    block_sets = homes.groupBy(*key).agg(F.bit_xor(F.xxhash64("block")).alias("block_set"))
+
+    texts = probing.select("neighbourhood", "text_id", _load().alias("load"), "prefix")
+    text = ["neighbourhood", "text_id", "load"]
+    asked = lookup_join(texts.select(*text, shingle), block_sets, key, "inner")
+    asked = asked.groupBy(*text, "block_set").agg(F.min("shingle").alias("shingle"))
+    found = lookup_join(materialize(asked, "followed-shingles"), homes, key, "inner")
+    return found.select(*text, "block").distinct()
+
+
 def _load() -> Column:
     return F.size("shared") + _LOAD_PER_TEXT
 

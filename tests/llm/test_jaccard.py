@@ -9,12 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadmill.llm import sql
+from leadmill.llm import jaccard, sql
 from leadmill.llm.count_tree import CountTree, TokenSets
 from leadmill.llm.jaccard import JaccardJoin, JoinSettings
 from leadmill.llm.queries import near_duplicate_groups
 from leadmill.llm.shingles import shingle_sets
 from leadmill.llm.words import offsets_of
+from leadmill.storage.scratch import materialize
 from tests.llm.corpus import babble, documents, read, sql_rows
 from tests.support import bag, values
 
@@ -118,6 +119,23 @@ def test_components_and_pairs_equal_brute_force_across_many_small_blocks(spark,
     assert bag(join.pairs()) == bag(links)
 
 
+def test_a_revision_visits_only_the_blocks_of_its_neighbours_in_a_long_chain(spark, monkeypatch):
+    stored = {}
+
+    def remembering(rows, purpose):
+        stored[purpose] = materialize(rows, purpose)
+        return stored[purpose]
+
+    monkeypatch.setattr(jaccard, "materialize", remembering)
+    chain = [(n, " ".join(f"w{at}" for at in range(10 * n, 10 * n + 100))) for n in range(600)]
+    join = JaccardJoin(documents(spark, chain), JoinSettings(block_shingles=6000))
+
+    assert bag(join.components()) == bag((n, 96, 0) for n in range(600))
+    assert stored["routes"].select("block").distinct().count() > 50
+    assert max(bag(stored["routes"].select("text_id")).values()) < 20
+    assert bag(join.pairs()) == bag((n, n + 1) for n in range(599))
+
+
 def test_one_row_of_each_group_stays_at_another_width_and_threshold(spark):
     rows = [(1, "a b c d"), (2, "a b c e"), (3, "a x y z"), (4, None), (5, None)]
     table = documents(spark, rows + rows[:2])
