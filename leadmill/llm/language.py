@@ -62,6 +62,9 @@ class LanguageIdentifier:
     def identify(self, text: ColumnOrName) -> Column:
         """A struct of the whole text's ``lang`` and a confidence ``score`` from 0 to 1.
 
+        The score is the language's chance among the learnt ones, times the share of the words in
+        which any of them knows a letter. A text in a script that none uses thus scores 0.
+
         A text that is null or has no letter is ``und`` with score 0, as is every text if nothing
         was learnt. Of equally good languages the first by name wins.
         """
@@ -151,11 +154,13 @@ class _Profiles:
             words = letter_words(texts)
             gains = self._word_gains(words.vocabulary)
             totals = np.array([words.sums(of_language[words.codes]) for of_language in gains])
+            lengths = np.maximum(words.lengths, 1)
+            legible = words.sums(gains.any(axis=0)[words.codes]) / lengths
             # Words aren't independent evidence, so confidence grows with the root of their number.
-            lead = (totals - totals.max(axis=0)) / np.sqrt(np.maximum(words.lengths, 1))
+            lead = (totals - totals.max(axis=0)) / np.sqrt(lengths)
             has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
             langs = pc.if_else(has_letter, self._languages.take(totals.argmax(axis=0)), langs)
-            scores = np.where(has_letter, 1 / np.exp(math.log(10) * lead).sum(axis=0), 0.0)
+            scores = np.where(has_letter, legible / np.exp(math.log(10) * lead).sum(axis=0), 0.0)
         return pa.StructArray.from_arrays([langs, pa.array(scores)], ["lang", "score"])
 
     def _word_gains(self, words: pa.Array) -> np.ndarray:

@@ -57,10 +57,16 @@ def test_backoff_equals_scoring_word_by_word(spark):
 
     long_text = babble(1, 500, SYLLABLES["aa"]) + " " + babble(2, 300_000, SYLLABLES["cc"])
     odd = identified(spark, model, [None, "", "12 + 3 ́", "字", long_text, "ung" * 200_000])
-    assert odd[:4] == [("und", 0.0)] * 3 + [("aa", pytest.approx(1 / 3))]
+    assert odd[:4] == [("und", 0.0)] * 3 + [("aa", 0.0)]
     assert [lang for lang, _ in odd[4:]] == ["cc", "bb"]
 
 
+def test_words_in_an_unlearnt_script_lower_the_score_even_without_a_rival_language(spark):
+    model = LanguageIdentifier.fit(documents(spark, [(1, babble(1, 40), "aa")]))
+    texts = ["ki lu bado me", "ki lu bado кошка", "ki кошка на ковре", "кошка на ковре"]
+    assert identified(spark, model, texts) == [("aa", share) for share in (1, 0.75, 0.25, 0)]
+
+
 def test_without_training_every_text_is_undetermined(spark):
     model = LanguageIdentifier.fit(documents(spark, []))
     assert identified(spark, model, ["word", None]) == [("und", 0.0)] * 2

@@ -17,18 +17,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     ]
     clean.append((120, babble(120, 9000, syllables["aa"]), None, "long"))
     toxic = [(n, babble(n, 60, syllables["aa"]) + " grolph snargle", "aa") for n in range(200, 230)]
-    letterless = [(300, None, "aa"), (301, "", "aa"), (302, "1 2 3 4 5 6", "bb")]
+    unknown = [(300, None, "aa"), (301, "", "aa"), (302, "1 2 3 4 5 6", "bb"), (303, "на ковре")]
     copies = [(400, clean[0][1], "aa"), (401, clean[1][1] + " ach", "bb"), clean[2]]
     labels = {"doc_id": [*range(100), *range(200, 220)], "toxic": [0] * 100 + [1] * 20}
     pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
 
-    source = documents(spark, clean + toxic + letterless + copies)
+    source = documents(spark, clean + toxic + unknown + copies)
     results = [source]
     for name, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], str(tmp_path)), name))
     _, civil, identified, distinct, mixed, packed = results
 
-    assert bag(civil) == bag(documents(spark, clean + letterless + copies))
+    assert bag(civil) == bag(documents(spark, clean + unknown + copies))
     assert bag(identified) == bag(documents(spark, clean + copies))
     assert bag(distinct) == bag(documents(spark, clean))
     assert mixed.columns == source.columns and bag(mixed).keys() < bag(distinct).keys()
