@@ -55,9 +55,9 @@ class Mixture:
     excess goes to the others by weight. ``quality`` gives a document's weight from a struct of its
     columns and its number of words.
 
-    Null is a source like any other. A source whose weight is null or not positive gets nothing,
-    and a document whose quality is so is drawn last. A null text has no words. Equal keys are
-    ordered by ``doc_id``, null first, and repeated rows count each time. Other columns may have
+    Null is a source like any other. A source whose weight is null, NaN or not positive gets
+    nothing, and a document whose quality is so is drawn last. A null text has no words. Equal keys
+    are ordered by ``doc_id``, null first, and repeated rows count each time. Other columns may have
     any names. No documents give no rows.
     """
 
@@ -136,9 +136,10 @@ class Mixture:
         is the one step that a single task does, on one row per source.
         """
         sources = sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
+        given = F.nanvl(self.source_weight.cast("double"), F.lit(0.0))
         sources = sources.select("*", "origin.source").withColumns(
             {
-                "weight": F.greatest(self.source_weight.cast("double"), F.lit(0.0)),
+                "weight": F.greatest(given, F.lit(0.0)),
                 "limit": F.col("source_size") * float(self.most_epochs),
             }
         )

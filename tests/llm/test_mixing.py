@@ -95,3 +95,9 @@ def test_each_source_of_the_corpus_meets_its_target_without_python(spark, small_
     assert ((sources.taken - sources.target).abs() <= 0.5).all()
     assert sources.target.sum() == pytest.approx(found["size"].sum())
     assert not any(word in physical_plan(mix) for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_a_weight_that_is_no_number_leaves_the_budget_to_the_other_sources(spark):
+    rows = documents(spark, [(1, "a b c d", None, "broken"), (2, "a b c d", None, "sound")])
+    mix = Mixture(named_weights({"broken": float("nan"), "sound": 1.0})).allocate(rows)
+    assert dict(mix.select("source", "taken").collect()) == {"broken": 0, "sound": 8}
