@@ -27,15 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.fields import activity_code, has_status, is_active, parse_date
-from leadmill.functions.matching import (
-    building_keys,
-    contact_keys,
-    name_key,
-    near_name_keys,
-    unit_key,
-)
+from leadmill.functions.matching import building_keys, contact_keys, name_key, unit_key
+from leadmill.networks.spellings import with_spellings
+from leadmill.operators.evaluation import fits_broadcast
 from leadmill.operators.graph import connected_components
-from leadmill.operators.joins import lookup_join
+from leadmill.operators.joins import lookup_join, possible_matches
 from leadmill.operators.records import collapse_max, identified
 from leadmill.schemas import CLOSED, COMPANY, MONTH
 from leadmill.session import concurrently
@@ -94,6 +90,9 @@ def business_identities(establishments: DataFrame, companies: DataFrame) -> Data
 def identity_links(establishments: DataFrame, companies: DataFrame) -> DataFrame:
     """Links ``a``-``b`` with their ``rule``: enough of them to connect all that the rules link."""
     keys = materialize(_rule_keys(establishments, companies), "identity-keys")
+    # Most keys are one company's and link nothing, which a far narrower shuffle can tell.
+    common = keys.groupBy("key").agg(_several_companies().alias("common")).where("common")
+    keys = materialize(possible_matches(keys, common, ["key"]), "common-keys")
     by_member = keys.groupBy("key", COMPANY).agg(
         F.count_distinct("cnpj").alias("sites"),
         *(F.min(name).alias(f"least_{name}") for name in ("cnpj", "unit", "closing")),
@@ -112,7 +111,7 @@ def identity_links(establishments: DataFrame, companies: DataFrame) -> DataFrame
 
 
 def _rule_keys(establishments: DataFrame, companies: DataFrame) -> DataFrame:
-    """Every ``key`` under which a ``rule`` might link a ``cnpj``, with its two values' spreads."""
+    """A ``key`` for each group in which a ``rule`` might link a ``cnpj``, with its two spreads."""
     spark = establishments.sparkSession
     records, legal_names = concurrently(
         spark, lambda: _records(establishments), lambda: _legal_names(companies)
@@ -127,31 +126,36 @@ def _rule_keys(establishments: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
     def having(rows: DataFrame, kind: str, shared: DataFrame) -> DataFrame:
-        values = rows.withColumn(kind, F.explode(f"{kind}s"))
+        values = rows.withColumn(kind, F.explode(f"{kind}s")).drop(f"{kind}s")
+        if not fits_broadcast(shared):
+            values = possible_matches(values, shared, [kind])
         return materialize(lookup_join(values, shared, [kind], "inner"), f"shared-{kind}s")
 
-    def named(rows: DataFrame) -> DataFrame:
+    def named(rows: DataFrame, *place: str) -> DataFrame:
         legal = lookup_join(rows.drop("name"), legal_names, [COMPANY], "inner")
-        either = rows.unionByName(legal).dropna(subset="name").distinct()
-        spread = lookup_join(either, names, ["name"], key_source=rows)
-        return spread.withColumn("spelling", F.explode(near_name_keys("name")))
+        either = rows.unionByName(legal).dropna(subset=["name", *place]).distinct()
+        either = materialize(either, "placed-names")
+        return lookup_join(with_spellings(either, place), names, ["name"], key_source=either)
 
+    own = ["cnpj", COMPANY, "name"]
     housed, reached = concurrently(
         spark,
-        lambda: having(records, "building", buildings),
-        lambda: having(records, "contact", contacts),
+        lambda: having(records.drop("municipio"), "building", buildings),
+        lambda: having(records.select(*own, "contacts", "municipio"), "contact", contacts),
+    )
+    both, at_building, at_contact = concurrently(
+        spark,
+        lambda: having(housed.drop("name"), "contact", contacts),
+        lambda: named(housed.select(*own, "building", "building_spread", "unit"), "building"),
+        lambda: named(reached, "contact", "municipio"),
     )
-    both = having(housed, "contact", contacts)
-    own = ["cnpj", COMPANY, "name"]
-    housed = named(housed.select(*own, "building", "building_spread", "unit"))
-    reached = named(reached.select(*own, "contact", "contact_spread", "municipio"))
     after_closure = F.sequence("closed", F.col("closed") + HANDOVER_MONTHS)
     events = both.withColumns({"time": F.col("opened"), "closing": F.lit(False)}).unionByName(
         both.withColumns({"time": F.explode(after_closure), "closing": F.lit(True)})
     )
     keys = [
-        _keyed(housed, "name_address", ["name", "building"], "spelling", "building"),
-        _keyed(reached, "name_contact", ["name", "contact"], "spelling", "contact", "municipio"),
+        _keyed(at_building, "name_address", ["name", "building"], "spelling", "building"),
+        _keyed(at_contact, "name_contact", ["name", "contact"], "spelling", "contact", "municipio"),
         _keyed(both, "address_contact", ["building", "contact"], "building", "contact", "activity"),
         _keyed(events, "handover", ["building", "contact"], "building", "contact", "time"),
     ]
@@ -212,6 +216,11 @@ def _proper_name(name: str) -> Column:
 def _shared(records: DataFrame, kind: str) -> DataFrame:
     """The buildings or contacts of several companies, with their number of establishments."""
     holders = records.select("cnpj", COMPANY, F.explode(f"{kind}s").alias(kind)).distinct()
-    spread = F.when(F.min(F.xxhash64(COMPANY)) != F.max(F.xxhash64(COMPANY)), F.count("*"))
+    spread = F.when(_several_companies(), F.count("*"))
     spreads = holders.groupBy(kind).agg(spread.alias(f"{kind}_spread")).dropna()
     return materialize(spreads, f"{kind}-spreads")
+
+
+def _several_companies() -> Column:
+    """An aggregate of fixed width that tells whether a group has more than one company."""
+    return F.min(F.xxhash64(COMPANY)) != F.max(F.xxhash64(COMPANY))

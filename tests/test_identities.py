@@ -6,7 +6,7 @@ import pytest
 
 from leadmill.networks import queries
 from leadmill.networks.filings import screen_filings
-from leadmill.networks.identities import business_identities
+from leadmill.networks.identities import _rule_keys, business_identities
 from leadmill.sources.sql import CNPJ
 from tests.support import bag, establishment, sql_rows, table
 
@@ -100,6 +100,23 @@ def test_each_member_shows_its_evidence_and_whom_to_contact(resolved):
     ]
 
 
+def test_a_name_like_no_other_at_its_place_is_not_keyed_once_per_letter(spark):
+    records = [
+        site(f"{n}-", n // 2, name, **phone(n // 2))
+        for n, name in enumerate(["FARMACIA DO BOSQUE", "CHURRASCARIA GAVIAO FELIZ"] * 10)
+    ]
+    keys = _rule_keys(table(spark, "estabelecimentos", records), table(spark, "empresas", []))
+    # A building is keyed by its postal code and by its street, each with and without the unit.
+    assert bag(keys.groupBy("rule").count()) == bag([("name_address", 80), ("name_contact", 20)])
+
+
+def test_businesses_are_the_same_when_no_table_is_broadcast(spark, resolved, no_broadcast):
+    records = [record for case in SAME.values() for record in case] + UNRELATED
+    companies = table(spark, "empresas", [("C", "PADARIAS SAO JORGE ME")])
+    found = business_identities(table(spark, "estabelecimentos", records), companies)
+    assert bag(found) == bag(resolved.values())
+
+
 def test_identities_partition_the_establishments_of_all_releases(spark, odd_dir):
     found = queries.resolve_business_identities(spark, odd_dir).toPandas()
     expected = sql_rows(odd_dir, f"SELECT DISTINCT {CNPJ} FROM estabelecimentos")
