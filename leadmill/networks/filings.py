@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.identifiers import cnpj_key
 from leadmill.networks.identities import business_identities
-from leadmill.operators.joins import lookup_join
+from leadmill.operators.evaluation import fits_broadcast
+from leadmill.operators.joins import lookup_join, possible_matches
 from leadmill.operators.months import stamp_month
 from leadmill.operators.records import identified
 from leadmill.schemas import COMPANY, MONTH
@@ -80,8 +81,12 @@ def compare_with_reviews(identities: DataFrame, reviews: DataFrame) -> DataFrame
         )
         .agg(latest.alias("reviewed_same"))
     )
+    pairs = reviewed = materialize(pairs, "reviewed-pairs")
     for side in "ab":
-        known = identities.select("cnpj", "business_id").toDF(f"cnpj_{side}", f"business_{side}")
-        pairs = lookup_join(pairs, known, [f"cnpj_{side}"])
+        on = [f"cnpj_{side}"]
+        known = identities.select("cnpj", "business_id").toDF(*on, f"business_{side}")
+        if not fits_broadcast(known):
+            known = possible_matches(known, reviewed, on)
+        pairs = lookup_join(pairs, known, on, key_source=reviewed)
     resolved = (F.col("business_a") == F.col("business_b")).alias("resolved_same")
     return pairs.select("cnpj_a", "cnpj_b", "reviewed_same", resolved)
