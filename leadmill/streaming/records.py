@@ -1,5 +1,7 @@
 """Jobs on the stream of establishment records. Records may come in any order and more than once."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,6 +9,7 @@ from pyspark.sql.types import StructType
 from leadmill.functions.fields import is_active
 from leadmill.operators.consolidate import CUT_COLUMNS, draft_leads, merge_drafts, with_sound_keys
 from leadmill.operators.dimensions import first_labels
+from leadmill.operators.evaluation import fits_broadcast
 from leadmill.operators.months import list_months
 from leadmill.operators.records import active_only, identified
 from leadmill.schemas import (
@@ -17,6 +20,7 @@ from leadmill.schemas import (
     SNAPSHOT_COLUMNS,
     text_schema,
 )
+from leadmill.storage.scratch import materialize
 from leadmill.streaming.job import BATCH, BatchLog, StreamJob, cached
 
 
@@ -48,6 +52,18 @@ class LeadSnapshots(StreamJob):
             schema.add(column, "long")
         self.drafts = BatchLog(spark, f"{root}/lead_snapshots", schema, merge_drafts)
 
+    @cached_property
+    def _sized_labels(self) -> list[DataFrame]:
+        """The labels, stored once for all batches where their code lists are large.
+
+        A list repeats its codes every month, and Spark takes the labels to be as large as the list.
+        Stored, they have their true size, so no batch is shuffled for labels that fit a broadcast.
+        """
+        return [
+            labels if fits_broadcast(labels) else materialize(labels, "labels")
+            for labels in self.labels
+        ]
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return active_only(stream)
 
@@ -56,7 +72,7 @@ class LeadSnapshots(StreamJob):
             if months := list_months(batch):
                 companies = self.companies.where(F.col(MONTH).isin(months))
                 companies = companies.join(batch.select(COMPANY).distinct(), COMPANY, "left_semi")
-                incoming = draft_leads(batch, companies, *self.labels, by_month=True)
+                incoming = draft_leads(batch, companies, *self._sized_labels, by_month=True)
                 self.drafts.add(incoming, batch_id)
 
     def result(self) -> DataFrame:

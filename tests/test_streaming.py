@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from leadmill.schemas import MUNICIPALITIES
+from leadmill.storage.scratch import materialize
 from leadmill.streaming.job import BatchLog, watch_folder
 from leadmill.streaming.landing import ArchiveIngest, ReleaseWatch
 from leadmill.streaming.records import LeadSnapshots, StatusAlerts
@@ -16,6 +17,7 @@ from tests.support import (
     bag,
     establishment,
     physical_plan,
+    setting,
     table,
     values,
     with_wrong_checksum,
@@ -101,6 +103,42 @@ def test_later_records_raise_values_and_withhold_leads_for_good(spark, deliver):
     assert send(seven("2024-02", "08", uf="TO")) == final
 
 
+def test_batches_share_the_labels_of_long_code_lists_and_are_not_shuffled_for_them(spark, tmp_path):
+    def code_list(label):
+        fields = "string(id % 3)", "md5(string(id))", "format_string('%04d-01', id)"
+        listed = spark.range(9000).selectExpr(*fields).toDF("codigo", label, "data_referencia")
+        return materialize(listed, "codes")
+
+    lists = code_list("descricao"), code_list("nome")
+    job, drafts = LeadSnapshots(spark, str(tmp_path), table(spark, "empresas", []), *lists), []
+    job.drafts.add = lambda rows, batch_id: drafts.append(rows)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "32k"):
+        for batch_id in range(2):
+            job.write_batch(table(spark, "estabelecimentos", [establishment("1/2/3")]), batch_id)
+        plan = physical_plan(drafts[1])
+    assert "Window" not in plan and "SortMergeJoin" not in plan
+    assert set(drafts[0].inputFiles()) == set(drafts[1].inputFiles())
+
+
+def test_stored_labels_keep_to_null_repeated_and_missing_codes(spark, deliver, no_broadcast):
+    codes = [("1", "A", "2024-01"), ("1", "B", "2024-01"), (None, "NO CODE", "2024-01")]
+    codes += [("2", None, "2023-12"), ("2", "RENAMED", "2024-01"), ("3", "LATE", "2024-02")]
+    new_job = partial(
+        LeadSnapshots,
+        companies=table(spark, "empresas", []),
+        activities=table(spark, "cnaes", [*codes, *codes, ("", "", "2024-01")]),
+        municipalities=table(spark, "municipios", []),
+    )
+    labels = {"1": "B", "2": None, "3": None, "4": None, "": "", None: None}
+    records = [
+        establishment(f"{at}/0/0", cnae_fiscal_principal=code, municipio=code)
+        for at, code in enumerate(labels)
+    ]
+    leads = deliver(new_job, "estabelecimentos", records * 2).result()
+    expected = [(code, label, None) for code, label in labels.items()]
+    assert bag(leads.select("cnae", "cnae_descricao", "municipio_nome")) == bag(expected)
+
+
 def test_alerts_show_at_once_and_are_withdrawn_if_the_month_contradicts_them(deliver):
     def send(*records):
         rows = [establishment(f"{key}/0/0", f"2024-0{n}", status) for key, n, status in records]
