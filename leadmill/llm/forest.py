Search the forest for groups of queries in nearest_embeddings

Symptom: Most of the query's CPU went into Python, which searched the forest for one query at a time.
Evidence: Of 13 s for one shard, walking the trees split by split took 5.7 s, the same walk for tuning 2.1 s, and copying out and ranking each query's candidates 3.1 s.
Fix: Groups of queries descend all trees a level at a time, and read the points they meet only once. Trees, candidates, ties and scores stay the same.
Effect: at 0.6 GB of input CPU 146 -> 111 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 3536 -> 1370 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 121 -> 45 s, peak JVM execution memory of a task 173 -> 173 MB; with hot keys, at 0.6 GB of input CPU 126 -> 104 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -1,16 +1,17 @@
 """Approximate largest inner products, from a forest of random-projection trees.
 
-Each tree halves the points again and again along random directions. A query walks all trees
-through one priority queue, always entering the branch that it missed most narrowly, until it has
-gathered enough leaves. Their points are then ranked by the exact inner product.
+Each tree halves the points again and again along random directions. A query takes the leaves of
+all trees in one order of priority, first those that it misses most narrowly, until it has gathered
+enough. Their points are then ranked by the exact inner product.
 
 One extra coordinate puts all points on a sphere, where the largest inner product is the least
 distance (Bachrach et al., 2014), so vectors needn't be normalised.
 """
 
-import heapq
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from leadmill.llm.tiles import kth_least, nearest_in_tiles
 
 _TRIAL_QUERIES = 64
 _BUDGET_GROWTH = 1.25
+_LEVEL_BYTES = 1 << 20
+_RANKED_TOGETHER = 32
 
 
 def largest_inner_products(
@@ -65,48 +68,106 @@ class ProjectionForest:
         self._wanted = min(wanted, len(points))
         self._leaf_size = leaf_size
         self._random = np.random.default_rng(0)
-        # A node is a leaf's points, or a split: direction, threshold, lower and upper node number.
-        self._nodes: list[np.ndarray | tuple[np.ndarray, float, int, int]] = []
 
         norms = np.linalg.norm(points, axis=1)
         lift = np.sqrt(1 - (norms / norms.max()) ** 2)
         self._sphere = np.column_stack([points / norms.max(), lift]).astype(np.float32)
-        self._roots = [self._grow(np.arange(len(points))) for _ in range(trees)]
+
+        # Node n splits into a lower half 2n and an upper half 2n + 1. The leaves follow the splits,
+        # all at one depth: a node that is small enough sooner has everything below its threshold.
+        self._roots = np.arange(trees, 2 * trees)
+        self._depth = (math.ceil(len(points) / max(leaf_size, 1)) - 1).bit_length()
+        self._splits = trees * 2**self._depth
+        self._directions = np.zeros((self._splits, self._sphere.shape[1]), np.float32)
+        self._thresholds = np.full(self._splits, np.inf)
+        self._leaves: list[np.ndarray] = []
+        for root in self._roots:
+            self._grow(root, np.arange(len(points)))
+        self._sizes = np.array([len(leaf) for leaf in self._leaves])
+        self._least_size = self._sizes[self._sizes > 0].min()
+
         # Even if all trees offer the same points, this many entries hold enough distinct ones.
         self.budget = trees * self._wanted
         self._raise_budget(recall)
 
-    def search(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found = self.candidates(query)
-        # Single precision settles all but the candidates within its rounding error of the cut.
-        distances = -(self._sphere.take(found, axis=0) @ _on_sphere(query))
-        rounding = (len(query) + 4) * np.finfo(np.float32).eps
-        best = found[distances <= kth_least(distances, self._wanted) + rounding]
+    def search_all(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What ``search`` gives for each query, at a fraction of the cost of asking one by one."""
+        return map(self.search, queries, self._shortlists(queries))
+
+    def search(
+        self, query: np.ndarray, shortlist: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The query's best candidates, looked for unless given, and their exact distances."""
+        if shortlist is None:
+            (shortlist,) = self._shortlists(np.atleast_2d(query))
         # Summed in component order, equal vectors get equal scores in every shard.
-        return best, -np.cumsum(self._points[best] * query, axis=1)[:, -1]
-
-    def candidates(self, query: np.ndarray) -> np.ndarray:
-        """The points in the leaves that the query reaches by crossing the least of the splits."""
-        probe = _on_sphere(query)
-        queue = [(0.0, root) for root in self._roots]
-        leaves, gathered = [], 0
-        while queue and gathered < self.budget:
-            detour, number = heapq.heappop(queue)
-            node = self._nodes[number]
-            while type(node) is tuple:
-                direction, threshold, lower, upper = node
-                margin = float(direction.dot(probe)) - threshold
-                heapq.heappush(queue, (detour + margin * margin, upper if margin < 0 else lower))
-                node = self._nodes[lower if margin < 0 else upper]
-            leaves.append(node)
-            gathered += len(node)
+        return shortlist, -np.cumsum(self._points[shortlist] * query, axis=1)[:, -1]
+
+    def candidates(self, query: np.ndarray, leaves: list[int] | None = None) -> np.ndarray:
+        """The points in the leaves that the query reaches, which are looked for unless given."""
+        if leaves is None:
+            (leaves,) = self._reached_leaves(np.atleast_2d(query))
+        return self._union([self._leaves[leaf] for leaf in leaves])
+
+    def _union(self, parts: list[np.ndarray]) -> np.ndarray:
         met = np.zeros(len(self._points), bool)
-        met[np.concatenate(leaves)] = True
+        met[np.concatenate(parts)] = True
         return np.flatnonzero(met)
 
-    def _grow(self, members: np.ndarray) -> int:
-        """Add a tree over the members, and return the number of its root."""
-        node = members
+    def _shortlists(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """The best of each query's own candidates. A group of queries reads a point only once."""
+        # Single precision settles all but the candidates within its rounding error of the cut.
+        rounding = (queries.shape[1] + 4) * np.finfo(np.float32).eps
+        candidates = map(self.candidates, queries, self._reached_leaves(queries))
+        places = np.zeros(len(self._points), int)
+        for probes in _probe_groups(queries, _RANKED_TOGETHER):
+            group = list(islice(candidates, len(probes)))
+            shared = self._union(group)
+            places[shared] = np.arange(len(shared))
+            for found, products in zip(group, probes @ self._sphere.take(shared, axis=0).T):
+                distances = -products.take(places.take(found))
+                yield found[distances <= kth_least(distances, self._wanted) + rounding]
+
+    def _reached_leaves(self, queries: np.ndarray) -> Iterator[list[int]]:
+        """Each query's nearest leaves, as many as fill the budget."""
+        count = math.ceil(self.budget / self._least_size)
+        # So few queries descend together that the directions they meet on a level stay small.
+        query_bytes = max(count, len(self._roots)) * self._sphere[0].nbytes
+        for probes in _probe_groups(queries, max(1, _LEVEL_BYTES // query_bytes)):
+            nearest = self._nearest_leaves(probes, count)
+            short = (self._sizes[nearest].cumsum(axis=1) < self.budget).sum(axis=1)
+            yield from (leaves[:enough].tolist() for leaves, enough in zip(nearest, short + 1))
+
+    def _nearest_leaves(self, probes: np.ndarray, count: int) -> np.ndarray:
+        """For each probe, a row of the ``count`` leaves with the least detour, in order.
+
+        A detour is the sum of the squared margins of the splits crossed. All trees are descended
+        together, a level at a time. A node has a leaf with its own detour and none with less, so
+        only the best ``count`` nodes of each level need to be followed.
+        """
+        rows = np.arange(len(probes))[:, None]
+        nodes = np.tile(self._roots, (len(probes), 1))
+        detours = np.zeros(nodes.shape)
+        # Ties go by the branch that a path last crossed into, known by its first leaf.
+        branches = nodes * 2**self._depth
+        for below in reversed(range(self._depth)):
+            heights = np.vecdot(self._directions.take(nodes, axis=0), probes[:, None])
+            margins = heights - self._thresholds[nodes]
+            above = margins >= 0
+            near, far = 2 * nodes + above, 2 * nodes + ~above
+            nodes = np.hstack([near, far])
+            detours = np.hstack([detours, detours + margins * margins])
+            branches = np.hstack([branches, far * 2**below])
+            best = rows, np.lexsort((branches, detours))[:, :count]
+            nodes, detours, branches = nodes[best], detours[best], branches[best]
+        return nodes - self._splits
+
+    def _grow(self, node: int, members: np.ndarray) -> None:
+        """Fill in the tree over the members, from this node down."""
+        if node >= self._splits:
+            self._leaves.append(members)
+            return
+        lower, upper = members, members[:0]
         if len(members) > max(self._leaf_size, 1):
             points = self._sphere.take(members, axis=0)
             one, other = points[self._random.choice(len(members), 2, replace=False)]
@@ -114,11 +175,11 @@ class ProjectionForest:
             heights = points @ direction
             half = len(members) // 2
             order = np.argpartition(heights, [half - 1, half])
-            threshold = float(heights[order[half - 1]] + heights[order[half]]) / 2
+            self._directions[node] = direction
+            self._thresholds[node] = float(heights[order[half - 1]] + heights[order[half]]) / 2
             lower, upper = members[order[:half]], members[order[half:]]
-            node = direction, threshold, self._grow(lower), self._grow(upper)
-        self._nodes.append(node)
-        return len(self._nodes) - 1
+        self._grow(2 * node, lower)
+        self._grow(2 * node + 1, upper)
 
     def _raise_budget(self, recall: float) -> None:
         """Search more until trial points find that share of their true neighbours."""
@@ -127,11 +188,22 @@ class ProjectionForest:
         for trial in trials:
             distances = -(self._points @ self._points[trial])
             nearest = np.argpartition(distances, self._wanted - 1)[: self._wanted]
-            truths.append((self._points[trial], nearest[nearest != trial]))
-        needed = min(recall, 1) * sum(len(nearest) for _, nearest in truths)
-        while needed > sum(np.isin(near, self.candidates(point)).sum() for point, near in truths):
+            truths.append(nearest[nearest != trial])
+        needed = min(recall, 1) * sum(len(nearest) for nearest in truths)
+        points = self._points[trials]
+
+        def hits() -> int:
+            found = map(self.candidates, points, self._reached_leaves(points))
+            return sum(np.isin(near, met).sum() for near, met in zip(truths, found))
+
+        while needed > hits():
             self.budget = math.ceil(self.budget * _BUDGET_GROWTH)
 
 
+def _probe_groups(queries: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    for start in range(0, len(queries), size):
+        yield np.array([_on_sphere(query) for query in queries[start : start + size]])
+
+
 def _on_sphere(query: np.ndarray) -> np.ndarray:
     return np.append(query / np.linalg.norm(query), 0).astype(np.float32)

@@ -8,6 +8,7 @@ Punjani and Fleet, 2012).
 """
 
 import math
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -82,6 +83,9 @@ class MultiIndex:
             sizes = np.bincount(keys, minlength=len(flips))
             self._tables.append((np.argsort(keys), offsets_of(sizes), sizes))
 
+    def search_all(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return map(self.search, queries)
+
     def search(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         query = np.ascontiguousarray(query).view(np.uint64)
         (keys,) = self._keys(query[None])

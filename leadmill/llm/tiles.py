@@ -5,7 +5,7 @@ indexes a shard and answers a block, and Spark merges each query's best rows fro
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import numpy as np
@@ -21,8 +21,8 @@ _MOST_TASKS = 1 << 17
 
 
 class Index(Protocol):
-    def search(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and distances of the nearest points, with all that tie with the last."""
+    def search_all(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each query's nearest points and their distances, with all that tie with the last."""
 
 
 def nearest_in_tiles(
@@ -64,8 +64,8 @@ def nearest_in_tiles(
         index = build_index(points, k + 1)
         asked, query_ids, query_offsets = _distinct_points(block)
         answers = []
-        for query, askers in zip(asked, np.split(query_ids, query_offsets[1:-1])):
-            near, distances = index.search(query)
+        askers_by_query = np.split(query_ids, query_offsets[1:-1])
+        for (near, distances), askers in zip(index.search_all(asked), askers_by_query):
             found = ids[positions_in(offsets[near], usable[near])]
             distances = np.repeat(distances, usable[near])
             order = np.lexsort((found, distances))

@@ -1,6 +1,8 @@
 """Both searches against comparing every query with every row."""
 
+import heapq
 import math
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -94,6 +96,51 @@ def test_the_forest_reads_a_small_share_of_clustered_vectors_of_any_norm():
     assert np.mean(recalls) >= 0.9 and np.mean(shares) <= 0.2
 
 
+def best_first(forest, query):
+    """The points that one priority queue over all trees gathers, going a split at a time."""
+    probe = np.append(query / np.linalg.norm(query), 0).astype(np.float32)
+    queue, gathered = [(0.0, [root]) for root in forest._roots], []
+    while queue and len(gathered) < forest.budget:
+        detour, path = heapq.heappop(queue)
+        while (node := path[-1]) < forest._splits:
+            margin = float(forest._directions[node].dot(probe)) - forest._thresholds[node]
+            heapq.heappush(queue, (detour + margin * margin, [*path, 2 * node + (margin < 0)]))
+            path.append(2 * node + (margin >= 0))
+        gathered.extend(forest._leaves[node - forest._splits])
+    return sorted(set(gathered))
+
+
+@pytest.mark.parametrize("leaf_size", [1, 7, 20, 500])
+@pytest.mark.parametrize("budget", [1, 30, 150, 10_000])
+def test_queries_searched_together_get_what_each_gathers_best_first(leaf_size, budget):
+    # On a grid, many margins are zero and many detours tie.
+    grid = np.indices((5, 5, 5)).reshape(3, -1).T - 2.0
+    points = grid[grid.any(axis=1)]
+    forest = ProjectionForest(points, 5, recall=0, trees=4, leaf_size=leaf_size)
+    forest.budget = budget
+    for query, (found, distances) in zip(points, forest.search_all(points), strict=True):
+        gathered = best_first(forest, query)
+        assert forest.candidates(query).tolist() == gathered
+        expected = sorted(zip(-(points[gathered] @ query), gathered))
+        assert sorted(zip(distances, found))[:5] == expected[:5]
+
+
+def test_a_group_of_queries_takes_one_step_for_each_level_of_the_trees():
+    points = np.random.default_rng(0).normal(size=(1024, 8))
+    forest = ProjectionForest(points, 5, recall=0.9, trees=8, leaf_size=32)
+    with mock.patch.object(np, "vecdot", wraps=np.vecdot) as steps:
+        assert len(list(forest.search_all(points[:200]))) == 200
+    assert steps.call_count == math.log2(1024 / 32)
+
+
+def test_deep_trees_pass_over_unusable_vectors_and_count_a_repeated_id_once(spark):
+    rows = [(key, [float(key % 7 + 1), float(key % 5)]) for key in range(45)] + [(50, [1.0])]
+    odd = [*enumerate([None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan]], 60), (None, [2.0, 2.0])]
+    vectors = frame(spark, VECTORS, [*rows, *rows[:5], (3, [9.0, 9.0]), *odd])
+    found = largest_inner_products(vectors, vectors, 50, trees=3, leaf_size=2)
+    assert bag(found) == bag(inner_products(rows, rows, 50))
+
+
 def test_the_embeddings_are_searched_with_high_recall_and_exact_scores(spark, large_dir):
     table = read(large_dir, "embeddings")
     rows = list(zip(table.vec_id, (vector.tolist() for vector in table.embedding)))
