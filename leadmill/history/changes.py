@@ -4,7 +4,7 @@ A lead has at most one row per month, so windows by ``cnpj`` stay small however
 companies, places and activities are.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmill.functions.columns import names_where
@@ -27,16 +27,16 @@ def change_feed(history: DataFrame) -> DataFrame:
     """
     before, after = F.col("before"), F.col("after")
     kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
-    differing = names_where(
-        {name: ~before[name].eqNullSafe(after[name]) for name in DESCRIPTIVE_COLUMNS}
-    )
+    columns = list(enumerate(DESCRIPTIVE_COLUMNS))
+    differing = names_where({name: ~before[at].eqNullSafe(after[at]) for at, name in columns})
+    compact = _compact(F.array(*DESCRIPTIVE_COLUMNS))
     return (
-        month_over_month(history, "cnpj", DESCRIPTIVE_COLUMNS, list_months(history))
+        month_over_month(history.withColumns(compact), "cnpj", list(compact), list_months(history))
         .where(~before.eqNullSafe(after))
-        .withColumn("lead", F.coalesce(after, before))
+        .withColumns({"before": _expanded(before), "after": _expanded(after)})
         .select(
             "cnpj",
-            "lead.*",
+            *[F.coalesce(after, before)[at].alias(name) for at, name in columns],
             MONTH,
             kind.alias("change_kind"),
             F.when(kind == "changed", differing).alias("changed_columns"),
@@ -44,6 +44,20 @@ def change_feed(history: DataFrame) -> DataFrame:
     )
 
 
+def _compact(texts: Column) -> dict[str, Column]:
+    """An array of texts as columns that are equal if it is, and take less room in a shuffle.
+
+    Spark gives each text in a row eight bytes of address and pads it, which for short texts is
+    about as much again. JSON needs three. It would alter invalid UTF-8, so that stays as it is.
+    """
+    valid = F.is_valid_utf8(F.concat_ws(" ", texts))
+    return {"json": F.when(valid, F.to_json(texts)), "verbatim": F.when(~valid, texts)}
+
+
+def _expanded(compact: Column) -> Column:
+    return F.coalesce(F.from_json(compact["json"], "array<string>"), compact["verbatim"])
+
+
 def validity_ranges(history: DataFrame) -> DataFrame:
     """One row per stretch of successive months in which a lead is present and unchanged."""
     months = list_months(history)
